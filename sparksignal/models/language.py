@@ -1,0 +1,111 @@
+"""A small neural language model over word pieces (Bengio et al., 2003), with a second head that classifies texts.
+
+The shared body embeds each piece and combines it with the few before it. One head predicts the next piece from
+that, which needs no labels; the other reads the mean over the whole text. Inputs are rows of the embedding, with
+``PADDING`` after the end of a text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparksignal.functions.arrays import to_lists, to_matrix
+from sparksignal.functions.numeric import argmax_class
+from sparksignal.models import layers
+from sparksignal.sources.parameters import Tensors
+
+PADDING = -1
+BODY = ("embedding", "context.kernel", "context.bias")
+CLASSIFIER = (*BODY, "class.kernel", "class.bias")
+
+_EMBEDDING_SIZE, _CONTEXT, _HIDDEN_SIZE = 16, 4, 32
+_SCORING_BATCH = 256
+
+
+def untrained_model(pieces: int, seed: int) -> Tensors:
+    """The body and the next-piece head, for a vocabulary of that many pieces."""
+    random = np.random.default_rng(seed)
+    body = {
+        "embedding": random.normal(0, 0.5, (pieces, _EMBEDDING_SIZE)).astype(np.float32),
+        "context.kernel": layers.initial_kernel(random, _CONTEXT, _EMBEDDING_SIZE, _HIDDEN_SIZE),
+        "context.bias": np.zeros(_HIDDEN_SIZE, np.float32),
+    }
+    return with_new_head(body, "next", pieces)
+
+
+def with_new_head(weights: Tensors, head: str, outputs: int) -> Tensors:
+    """The body of ``weights`` under a head that knows nothing yet."""
+    kernel = np.zeros((len(weights["context.bias"]), outputs), np.float32)
+    return {**{name: weights[name] for name in BODY}, f"{head}.kernel": kernel, f"{head}.bias": kernel[0].copy()}
+
+
+def model_inputs(tokens: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:
+    """Replace ``input_ids`` and ``attention_mask`` by ``inputs``. Token ids need not be consecutive."""
+    ids = tokens.sparkSession.sparkContext.broadcast(np.sort(list(vocabulary.values())))
+
+    def rows_of(input_ids, mask):
+        return to_lists(np.where(to_matrix(mask) == 1, np.searchsorted(ids.value, to_matrix(input_ids)), PADDING))
+
+    inputs = F.arrow_udf(rows_of, "array<bigint>")("input_ids", "attention_mask")
+    return tokens.withColumn("inputs", inputs).drop("input_ids", "attention_mask")
+
+
+def next_piece_gradients(weights: Tensors, inputs: np.ndarray, _labels: np.ndarray) -> Tensors:
+    """Gradients of the log loss of predicting each piece from those before it."""
+    context, hidden = _encode(weights, inputs)
+    text, place = np.nonzero(inputs[:, 1:] != PADDING)
+    flow, found = _head_gradients(weights, "next", hidden[text, place], inputs[text, place + 1])
+    upstream = np.zeros_like(hidden)
+    upstream[text, place] = flow
+    return found | _body_gradients(weights, inputs, context, upstream * (hidden > 0))
+
+
+def class_gradients(weights: Tensors, inputs: np.ndarray, labels: np.ndarray) -> Tensors:
+    """Gradients of the log loss of predicting each text's label."""
+    (context, hidden), shares = _encode(weights, inputs), _shares(inputs)
+    flow, found = _head_gradients(weights, "class", (hidden * shares).sum(axis=1), labels)
+    return found | _body_gradients(weights, inputs, context, flow[:, None] * shares * (hidden > 0))
+
+
+def classify_texts(rows: DataFrame, weights: Tensors) -> DataFrame:
+    """Replace ``inputs`` by the probability of each label, ``scores``, and the ``prediction``."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+
+    def score(batch):
+        model = shared.value
+        parts = np.split(to_matrix(batch), range(_SCORING_BATCH, len(batch), _SCORING_BATCH))
+        means = np.concatenate([(_encode(model, part)[1] * _shares(part)).sum(axis=1) for part in parts], dtype=float)
+        return to_lists(layers.softmax(means @ model["class.kernel"] + model["class.bias"]))
+
+    scored = rows.withColumn("scores", F.arrow_udf(score, "array<double>")("inputs")).drop("inputs")
+    return scored.withColumn("prediction", argmax_class("scores"))
+
+
+def _shares(inputs: np.ndarray) -> np.ndarray:
+    """Each place's weight in the mean over its text."""
+    present = (inputs != PADDING).astype(np.float32)[:, :, None]
+    return present / present.sum(axis=1, keepdims=True)
+
+
+def _encode(weights: Tensors, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    width = len(weights["context.kernel"])
+    context = layers.patches(np.pad(weights["embedding"][inputs], ((0, 0), (width - 1, 0), (0, 0))), width)
+    return context, np.maximum(layers.dense(context, weights["context.kernel"]) + weights["context.bias"], 0)
+
+
+def _head_gradients(weights: Tensors, head: str, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Tensors]:
+    errors = layers.cross_entropy_gradient(hidden @ weights[f"{head}.kernel"] + weights[f"{head}.bias"], targets)
+    flow, kernel, bias = layers.dense_gradients(hidden, weights[f"{head}.kernel"], errors)
+    return flow, {f"{head}.kernel": kernel, f"{head}.bias": bias}
+
+
+def _body_gradients(weights: Tensors, inputs: np.ndarray, context: np.ndarray, upstream: np.ndarray) -> Tensors:
+    flow, kernel, bias = layers.dense_gradients(context, weights["context.kernel"], upstream)
+    flow = layers.patch_gradients(flow, len(kernel))[:, len(kernel) - 1 :]
+    embedding = np.zeros_like(weights["embedding"])
+    np.add.at(embedding, inputs, flow)
+    return {"embedding": embedding, "context.kernel": kernel, "context.bias": bias}
