@@ -1,0 +1,57 @@
+"""Rows that a stateful operator holds back between micro-batches because they may still be revised."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+from sparksignal.streaming.feed import GRACE_MICROS
+
+# Bounds of the clock, in microseconds.
+DAWN, NEVER = -(2**63), 2**63 - 1
+_NUMPY_TYPES = {"bigint": np.int64, "int": np.int32, "double": np.float64, "boolean": np.bool_, "string": object}
+
+
+@dataclass(frozen=True)
+class Buffer:
+    """The columns, with their SQL types, of rows in which the highest ``version`` of each ``key`` counts."""
+
+    columns: Mapping[str, str]
+    key: Sequence[str] = ("ts",)
+
+    @property
+    def schema(self) -> str:
+        """The type under which the rows are kept in Spark's state store: one array per column."""
+        return f"struct<{', '.join(f'{name}: array<{kind}>' for name, kind in self.columns.items())}>"
+
+    def pack(self, rows: pd.DataFrame) -> tuple[list, ...]:
+        """The rows as a value of :attr:`schema`."""
+        return tuple(rows[name].tolist() for name in self.columns)
+
+    def unpack(self, packed: Sequence[list] | None) -> pd.DataFrame:
+        """The rows of a stored value; none for ``None``."""
+        arrays = zip(self.columns.items(), packed or [[]] * len(self.columns))
+        return pd.DataFrame({name: np.array(values, _NUMPY_TYPES[kind]) for (name, kind), values in arrays})
+
+    def merge(self, *parts: pd.DataFrame) -> pd.DataFrame:
+        """The rows that count among all parts, in the order of their key."""
+        rows = pd.DataFrame({name: np.concatenate([part[name] for part in parts]) for name in self.columns})
+        rows = rows.take(np.lexsort([rows[name] for name in ("version", *reversed(self.key))]))
+        return rows.drop_duplicates(self.key, keep="last", ignore_index=True)
+
+
+def take_deliveries(
+    buffer: Buffer, held: Sequence[list] | None, arrivals: Iterator[pd.DataFrame], open_from: int
+) -> tuple[pd.DataFrame, int, int]:
+    """Merge one symbol's new deliveries into its held bars, ignoring any for bars settled before ``open_from``.
+
+    Returns the bars, the time of the earliest delivery taken, and the time before which bars are settled now. As the
+    feed is in order of arrival, the symbol's own latest delivery proves how far the clock has moved.
+    """
+    new = pd.concat(arrivals)
+    taken = new[new["ts"] >= open_from]
+    changed_from = int(taken["ts"].min()) if len(taken) else NEVER
+    return buffer.merge(buffer.unpack(held), taken), changed_from, max(open_from, int(new["arrived"].max()) - GRACE_MICROS)
