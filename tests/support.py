@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -63,6 +64,18 @@ def _is_number(field: pa.Field) -> bool:
     return pa.types.is_floating(field.type)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def records(rows: DataFrame, *order: str) -> list[dict]:
+    """The rows as dictionaries, sorted by the named columns."""
+    return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change one session setting for a while."""
@@ -98,6 +111,14 @@ def write_table(folder: Path, table: str, rows: Sequence[dict]) -> str:
     return table_path(str(folder), table)
 
 
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write text files, given by name and lines, and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def deliveries(
     symbol: str, closes: Sequence[float | None], first_id: int = 0, start: datetime = START, step: timedelta = timedelta(days=1)
 ) -> list[dict]:
