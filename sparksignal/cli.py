@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from sparksignal.jobs import direction, ingest, market_state, shapes, stores, text, trading
-from sparksignal.runtime import open_session
+from sparksignal.runtime import open_session, scratch_scope
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
 
 JOBS = {
@@ -67,4 +67,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
-    JOBS[name](open_session(f"sparksignal {name}"), **options).show()
+    spark = open_session(f"sparksignal {name}")
+    with scratch_scope(spark):
+        JOBS[name](spark, **options).show()

@@ -31,8 +31,8 @@ class Euclidean:
         return np.zeros((len(paths), sum(map(len, shapes))))
 
     def distances(self, paths: np.ndarray, shapes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The distance from each row of ``paths`` to the same row of ``shapes``."""
-        return np.sqrt(np.square(paths - shapes).sum(axis=1))
+        """The distance from each row of ``paths`` to the same row of ``shapes``, summed in the order of the points."""
+        return np.sqrt(np.square(paths - shapes).cumsum(axis=1)[:, -1])
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from sparksignal.functions.arrays import to_matrix
 
+# A weight below this, fourteen orders of magnitude under double precision, no longer counts.
+_NEGLIGIBLE_WEIGHT = 1e-30
+
 
 @dataclass(frozen=True)
 class MacdSpans:
@@ -28,11 +33,26 @@ def decay(span: float) -> float:
     return 1 - 2 / (span + 1)
 
 
+def horizon(span: float) -> int:
+    """The number of rows after which a value's weight is negligible."""
+    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay(span))) if decay(span) else 0
+
+
+def ewm_mean(value: str, span: float, window: WindowSpec) -> Column:
+    """The normalised exponentially weighted mean of the window's rows so far.
+
+    This is the window function behind ``ewm`` in Spark's pandas API, which has no other DataFrame form. It runs the
+    recurrence in the JVM in one pass, where a closed form from public functions needs two more sorts per mean.
+    """
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return InternalFunction.ewm(F.col(value), 1 - decay(span), False).over(so_far)
+
+
 def window_macd(closes: Column, size: int, spans: MacdSpans = MacdSpans()) -> Column:
     """The last ``macd`` and ``macd_signal`` of an array of ``size`` closes that is taken as a whole series.
 
-    A missing close is NaN. Every row needs the means at each step of its own window, which matrix products over an
-    Arrow batch give several times faster than Spark's interpreted ``aggregate``.
+    A missing close is NaN, and an array of another size gives NULLs. Every row needs the means at each step of its
+    own window, which matrix products over an Arrow batch give several times faster than Spark's ``aggregate``.
     """
     age = np.arange(size) - np.arange(size)[:, None]
     fast, slow, signal = (np.triu(decay(span) ** np.abs(age)) for span in (spans.fast, spans.slow, spans.signal))
@@ -43,7 +63,9 @@ def window_macd(closes: Column, size: int, spans: MacdSpans = MacdSpans()) -> Co
             return np.where(known, values, 0) @ weights / (known @ weights)
 
     def last_values(windows):
-        values = to_matrix(windows, size)
+        full = windows.value_lengths().fill_null(0).to_numpy() == size
+        values = np.full((len(windows), size), np.nan)
+        values[full] = to_matrix(windows.filter(full), size)
         line = means(values, fast) - means(values, slow)
         results = [pa.array(result, from_pandas=True) for result in (line[:, -1], means(line, signal[:, -1]))]
         return pa.StructArray.from_arrays(results, ["macd", "macd_signal"])

@@ -11,36 +11,49 @@ import numpy as np
 from sparksignal.models.forest import Forest
 
 _BINS = 16
-# Trees are grown in sets of about this many pairs of tree and row.
-_PAIRS_AT_ONCE = 200_000
+# Trees are grown in sets of about this many pairs of tree and training row.
+_PAIRS_AT_ONCE = 100_000
+# Each node looks at one of 2**10 random sets of features, picked by the top bits of a hash of its place in its tree.
+_SUBSET_BITS = 10
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def forest_probabilities(forest: Forest, features: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> np.ndarray:
     """Train on ``features`` and 0/1 ``labels``, and return the probability of 1 for each ``unseen`` row."""
-    count = len(labels)
+    count, width = features.shape
     edges = np.sort(features, axis=0)[np.arange(1, _BINS) * count // _BINS]
-    columns = np.vstack([features, unseen]).T
-    bins = np.column_stack([np.searchsorted(edge, values) for edge, values in zip(edges.T, columns)])
+    bins, unseen = (np.column_stack(list(map(np.searchsorted, edges.T, rows.T))) for rows in (features, unseen))
 
     random = np.random.default_rng(forest.seed)
-    at_once = max(1, _PAIRS_AT_ONCE // len(bins))
+    subsets = random.random((2**_SUBSET_BITS, width)).argsort(axis=1)[:, : int(width**0.5)]
+    at_once = max(1, _PAIRS_AT_ONCE // count)
     votes = np.zeros(len(unseen))
     for grown in range(0, forest.trees, at_once):
         trees = min(at_once, forest.trees - grown)
         draws = random.integers(count, size=(trees, count)) + count * np.arange(trees)[:, None]
         copies = np.bincount(draws.ravel(), minlength=trees * count).reshape(trees, count)
-        votes += _tree_votes(bins[:count], labels, copies, bins[count:], forest.depth, random)
+        roots = random.integers(2**64, size=trees, dtype=np.uint64)
+        votes += _tree_votes(bins, labels, unseen, copies, roots, subsets, forest.depth)
     return votes / forest.trees
 
 
 def _tree_votes(
-    bins: np.ndarray, labels: np.ndarray, copies: np.ndarray, unseen: np.ndarray, depth: int, random: np.random.Generator
+    bins: np.ndarray,
+    labels: np.ndarray,
+    unseen: np.ndarray,
+    copies: np.ndarray,
+    place: np.ndarray,
+    subsets: np.ndarray,
+    depth: int,
 ) -> np.ndarray:
-    """Grow one tree per row of bootstrap ``copies`` while sending the unseen rows down, and sum their leaves' shares."""
-    trees, width = len(copies), bins.shape[1]
+    """Grow one tree per row of bootstrap ``copies`` while sending the unseen rows down, and sum their leaves' shares.
+
+    A branch that no unseen row enters isn't grown. That changes no other branch, because a node's random choice
+    follows from its ``place`` alone.
+    """
     node, row = np.nonzero(copies)
-    weight = copies[node, row]
-    unseen_node, unseen_row = np.indices((trees, len(unseen))).reshape(2, -1)
+    weight = copies[node, row].astype(float)
+    unseen_node, unseen_row = np.indices((len(copies), len(unseen))).reshape(2, -1)
     votes = np.zeros(len(unseen))
     for level in range(depth + 1):
         up_share = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
@@ -49,9 +62,9 @@ def _tree_votes(
         mixed, inside = np.flatnonzero(splits), splits[node]
         node, row, weight = node[inside], row[inside], weight[inside]
         if len(mixed):
-            offered = random.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
-            slot = (np.cumsum(splits) - 1)[node]
-            choice, cut[mixed], splits[mixed] = _best_cuts(slot, bins[row[:, None], offered[slot]], labels[row], weight)
+            offered, slot = subsets[place[mixed] >> (64 - _SUBSET_BITS)], (np.cumsum(splits) - 1)[node]
+            columns = [_cells(bins, row, features[slot]) for features in offered.T]
+            choice, cut[mixed], splits[mixed] = _best_cuts(slot, columns, labels[row], weight)
             feature[mixed] = offered[np.arange(len(mixed)), choice]
 
         in_leaf = ~splits[unseen_node]
@@ -59,25 +72,32 @@ def _tree_votes(
         unseen_node, unseen_row = unseen_node[~in_leaf], unseen_row[~in_leaf]
         if len(unseen_node) == 0:
             break
-        unseen_node = 2 * unseen_node + (unseen[unseen_row, feature[unseen_node]] > cut[unseen_node])
-        node = 2 * node + (bins[row, feature[node]] > cut[node])
-        # A branch that no unseen row enters can't affect the result and isn't grown.
+        unseen_node = 2 * unseen_node + (_cells(unseen, unseen_row, feature[unseen_node]) > cut[unseen_node])
+        node = 2 * node + (_cells(bins, row, feature[node]) > cut[node])
         entered = np.bincount(unseen_node, minlength=2 * len(up_share)) > 0
         renumbered, inside = np.cumsum(entered) - 1, entered[node]
         unseen_node, node, row, weight = renumbered[unseen_node], renumbered[node[inside]], row[inside], weight[inside]
+        place = (np.column_stack([place, place + 1]) * _GOLDEN_RATIO).ravel()[entered]
     return votes
 
 
-def _best_cuts(node: np.ndarray, bins: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per node, the offered feature and last left bin with the least Gini impurity, and whether any cut divides it."""
-    nodes, offered = node.max() + 1, bins.shape[1]
-    cell = (bins * offered + np.arange(offered)) * (2 * nodes) + (labels * nodes + node)[:, None]
-    left = np.bincount(cell.ravel(), weight.repeat(offered), _BINS * offered * 2 * nodes)
-    left = left.astype(np.float32).reshape(_BINS, offered, 2, nodes)
+def _cells(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``matrix[rows, columns]``, through the much faster flat lookup."""
+    return matrix.take(rows * matrix.shape[1] + columns)
+
+
+def _best_cuts(
+    node: np.ndarray, columns: list[np.ndarray], labels: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the column and last left bin with the least Gini impurity, and whether any cut divides it."""
+    nodes = node.max() + 1
+    cell = labels * nodes + node
+    histograms = [np.bincount(bins * (2 * nodes) + cell, weight, _BINS * 2 * nodes) for bins in columns]
+    left = np.stack([counts.reshape(_BINS, 2, nodes) for counts in histograms], axis=2, dtype=np.float32)
     for edge in range(1, _BINS):
         left[edge] += left[edge - 1]
     with np.errstate(invalid="ignore"):
-        impurity = sum(side[:, :, 0] * side[:, :, 1] / (side[:, :, 0] + side[:, :, 1]) for side in (left, left[-1] - left))
+        impurity = sum(side[:, 0] * side[:, 1] / (side[:, 0] + side[:, 1]) for side in (left, left[-1] - left))
     impurity = np.fmin(impurity, np.inf).reshape(-1, nodes)
-    cut, choice = np.divmod(impurity.argmin(axis=0), offered)
+    cut, choice = np.divmod(impurity.argmin(axis=0), len(columns))
     return choice, cut, np.isfinite(impurity.min(axis=0))

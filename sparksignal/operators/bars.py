@@ -12,7 +12,7 @@ from sparksignal.functions.clock import period_start
 from sparksignal.functions.numeric import finite, positive
 from sparksignal.operators.keyed import latest
 from sparksignal.operators.series import Series
-from sparksignal.runtime import materialize
+from sparksignal.runtime import checkpoint
 
 BAR_KEY = ("symbol", "ts")
 PRICES = ("open", "high", "low", "close")
@@ -143,7 +143,7 @@ def survivorship_gap(feed: DataFrame) -> DataFrame:
         .agg((F.max_by("close", "ts") / F.min_by("close", "ts") - 1).alias("change"))
         .withColumn("last_month", F.max("month").over(Window.partitionBy("symbol")))
     )
-    cohorts = materialize(
+    cohorts = checkpoint(
         symbol_months.groupBy("month", "last_month").agg(F.count("*").alias("n"), F.sum("change").alias("change"))
     )
     return (

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from sparksignal.functions.clock import epoch_micros
 from sparksignal.operators.keyed import look_up
-from sparksignal.runtime import broadcast_if_small, materialize
+from sparksignal.runtime import broadcast_if_small, checkpoint, materialize
 
 BLOCK = "_block"
 POSITION = "_position"
 IN_MARGIN = "_in_margin"
-INTERNAL = (BLOCK, POSITION, IN_MARGIN)
+TASK = "_task"
+BOOKKEEPING = (BLOCK, POSITION, IN_MARGIN, TASK)
 
 # Margins are this much wider than asked for, so that the windows that follow share the same shuffle.
 _SPARE_MARGIN = 256
@@ -32,6 +33,8 @@ _OVERCUT = 4
 
 # Output name -> (associative aggregate function, input expression).
 Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
+# The ordered window of a series -> new columns by name.
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 def last_known(value: Column) -> Column:
@@ -39,29 +42,12 @@ def last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How the rows that one task sees are grouped and ordered."""
-
-    groups: tuple[str, ...]
-    order: tuple[str, ...]
-
-    def window(self, *finer: str) -> WindowSpec:
-        """The ordered window, optionally subdivided by more columns."""
-        return Window.partitionBy(*self.groups, *finer).orderBy(*self.order)
-
-    def so_far(self, *finer: str) -> WindowSpec:
-        """All rows of the window up to and including the current one."""
-        return self.window(*finer).rowsBetween(Window.unboundedPreceding, 0)
-
-    def earlier(self) -> WindowSpec:
-        """All rows of the window before the current one."""
-        return self.window().rowsBetween(Window.unboundedPreceding, -1)
-
-
 @dataclass(frozen=True)
 class Blocks:
-    """Long series whose ``BLOCK`` column rises with the order and groups at most about ``size`` rows."""
+    """Long series whose ``BLOCK`` column rises with the order and groups at most about ``size`` rows.
+
+    Consecutive blocks go to consecutive tasks (``TASK``), which loads them more evenly than hashing would.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -77,18 +63,16 @@ class Blocks:
         """Cut each series into equal stretches of its order, and crowded stretches again, until all fit."""
         axes = _axes(rows, order)
         cut = F.col("_cut")
-        piece = F.floor((F.array(*axes)[cut.axis] - cut.low) / cut.extent * cut.pieces)
-        rows = materialize(rows).withColumn(BLOCK, F.array().cast("array<bigint>"))
+        piece = F.zeroifnull(F.floor((F.array(*axes)[cut.axis] - cut.low) / cut.extent * cut.pieces))
+        finer = {BLOCK: F.concat(BLOCK, F.array(piece)), TASK: F.pmod(F.col(TASK) + piece, tasks).cast("int")}
+        rows = materialize(rows).withColumns({BLOCK: F.array().cast("array<bigint>"), TASK: F.pmod(F.hash(*keys), tasks)})
         while True:
-            crowded = materialize(_crowded(rows, keys, axes, size))
+            crowded = checkpoint(_crowded(rows, keys, axes, size))
             count = crowded.count()
             if count == 0:
                 return cls(rows, keys, order, size, tasks)
-            rows = (
-                look_up(rows, broadcast_if_small(crowded, count), [*keys, BLOCK], "left")
-                .withColumn(BLOCK, F.concat(BLOCK, F.array(F.coalesce(piece, F.lit(0)))))
-                .select(*rows.columns)
-            )
+            with_cuts = look_up(rows, broadcast_if_small(crowded, count), [*keys, BLOCK], "left")
+            rows = with_cuts.withColumns(finer).drop("_cut")
 
     def own_rows(self) -> DataFrame:
         """Every row once, without the copies in the margins."""
@@ -122,7 +106,7 @@ class Blocks:
         rows = rows.withColumns({name: value for name, (_, value) in {**so_far, **overall}.items()})
 
         within = (
-            Window.partitionBy(*self.keys, BLOCK)
+            Window.partitionBy(*self._groups)
             .orderBy(F.desc("_seed"), *map(direction, self.order))
             .rowsBetween(Window.unboundedPreceding, 0)
         )
@@ -133,30 +117,35 @@ class Blocks:
         rows = (
             rows.withColumn("_seed", F.lit(False))
             .unionByName(self._seeds(rows, so_far, overall, direction(BLOCK)), allowMissingColumns=True)
-            .repartition(self.tasks, *self.keys, BLOCK)
+            .repartitionById(self.tasks, TASK)
             .withColumns(results)
             .where(~F.col("_seed"))
             .drop("_seed")
         )
         return replace(self, rows=rows, cheap_to_reread=False, has_positions=counting or self.has_positions, margin=None)
 
-    def transform(self, step: Callable[[DataFrame, Layout], DataFrame], before: int, after: int) -> Blocks:
-        """Apply windows that reach ``before`` rows back and ``after`` rows ahead, using up that much margin."""
+    def over(self, columns: WindowColumns, before: int, after: int) -> Blocks:
+        """Add window expressions that reach ``before`` rows back and ``after`` rows ahead, using up that much margin."""
         blocks = self
         if self.margin is None or before > self.margin[0] or after > self.margin[1]:
             spare = min(_SPARE_MARGIN, self.size)
             blocks = self.with_positions()._with_margin(before + spare, after + spare)
-        rows = step(blocks.rows, Layout((*self.keys, BLOCK), self.order))
+        rows = blocks.rows.withColumns(columns(Window.partitionBy(*self._groups).orderBy(*self.order)))
         return replace(blocks, rows=rows, margin=(blocks.margin[0] - before, blocks.margin[1] - after))
 
+    @property
+    def _groups(self) -> tuple[str, ...]:
+        return BLOCK, *self.keys, TASK
+
     def _with_margin(self, before: int, after: int) -> Blocks:
         """Cut anew by position and copy each row into every block that looks at it."""
         first, last = f"greatest({POSITION} - {after}, 0) div {self.size}", f"({POSITION} + {before}) div {self.size}"
         rows = (
             self.own_rows()
             .withColumn(BLOCK, F.explode(F.expr(f"sequence({first}, {last})")))
+            .withColumn(TASK, F.pmod(F.hash(*self.keys) + F.col(BLOCK), self.tasks).cast("int"))
             .withColumn(IN_MARGIN, F.expr(f"{BLOCK} != {POSITION} div {self.size}"))
-            .repartition(self.tasks, *self.keys, BLOCK)
+            .repartitionById(self.tasks, TASK)
         )
         return replace(self, rows=rows, cheap_to_reread=False, margin=(before, after))
 
@@ -174,7 +163,7 @@ class Blocks:
         whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = {name: aggregate(F.col(name)).over(earlier) for name, (aggregate, _) in so_far.items()}
         carried |= {name: aggregate(F.col(name)).over(whole) for name, (aggregate, _) in overall.items()}
-        return rows.groupBy(*self.keys, BLOCK).agg(*summaries).withColumns({**carried, "_seed": F.lit(True)})
+        return rows.groupBy(*self._groups).agg(*summaries).withColumns({**carried, "_seed": F.lit(True)})
 
 
 def _axes(rows: DataFrame, order: Sequence[str]) -> list[Column]:

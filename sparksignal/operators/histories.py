@@ -9,7 +9,7 @@ from sparksignal.functions.clock import epoch_micros
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import returns_and_volatility
 from sparksignal.operators.rolling import lags
-from sparksignal.runtime import broadcast_if_small, materialize
+from sparksignal.runtime import broadcast_if_small, checkpoint
 
 # Requests meet bars in stretches of time that hold about this many bars of a symbol.
 _BARS_PER_STRETCH = 1024
@@ -25,7 +25,7 @@ def requested_histories(feed: DataFrame, requests: DataFrame, window: int = 20)
     requests = requests.where(F.col("start_ts") <= F.col("end_ts"))
     hulls = requests.groupBy("symbol").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     wanted = feed.join(hulls, "symbol").where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-    extents = materialize(
+    extents = checkpoint(
         wanted.groupBy("symbol").agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparksignal.functions.numeric import all_known, class_name, share
 from sparksignal.operators.keyed import look_up
 from sparksignal.operators.series import Series
-from sparksignal.runtime import broadcast_if_small, materialize
+from sparksignal.runtime import broadcast_if_small, checkpoint
 
 
 def class_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +128,7 @@ def roc_auc(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     Rows are counted per distinct score first, and a group with very many scores is ranked in blocks.
     """
     levels = rows.groupBy(*groups, "p_up").agg(*_class_tallies(), F.expr("count_if(label = prediction) as hits"))
-    return _area(Series.of(materialize(levels), groups, ["p_up"]), F.expr("sum(hits) / sum(ups + downs) as accuracy"))
+    return _area(Series.of(checkpoint(levels), groups, ["p_up"]), F.expr("sum(hits) / sum(ups + downs) as accuracy"))
 
 
 def approx_roc_auc(rows: DataFrame, groups: Sequence[str], tolerance: float = 0.005, bins: int = 16_384) -> DataFrame:
@@ -141,7 +141,7 @@ def approx_roc_auc(rows: DataFrame, groups: Sequence[str], tolerance: float = 0.
         *_class_tallies(), F.expr("min(p_up) < max(p_up) as mixed")
     )
     doubt = F.expr("try_divide(sum(if(mixed, double(ups) * downs / 2, 0)), double(sum(ups)) * sum(downs)) as doubt")
-    estimates = materialize(_area(Series.bounded(histogram, groups, ["bin"]), doubt))
+    estimates = checkpoint(_area(Series.bounded(histogram, groups, ["bin"]), doubt))
     too_rough = F.zeroifnull("doubt") > tolerance
     columns = [*groups, "n_up", "n_down", "auc"]
     rough = estimates.where(too_rough).select(*groups)
@@ -170,7 +170,7 @@ def cv_summary(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of the non-null values of each group that has any, without holding a group in one task."""
-    levels = materialize(rows.where(all_known(value)).groupBy(*groups, value).count())
+    levels = checkpoint(rows.where(all_known(value)).groupBy(*groups, value).count())
     counts = (F.sum, F.col("count"))
     ranked = Series.of(levels, groups, [value]).accumulate({"reached": counts}, {"total": counts}).rows()
     middle = ranked.where("2 * reached >= total and 2 * (reached - count) <= total")

@@ -17,7 +17,7 @@ from sparksignal.functions.distances import Warping
 from sparksignal.operators.matching import PAGE_POINTS, PIECE_PATHS, Search, best_of, search_in_tiles
 from sparksignal.operators.series import Series
 from sparksignal.operators.splits import SEED
-from sparksignal.runtime import broadcast_if_small, materialize
+from sparksignal.runtime import broadcast_if_small, checkpoint, materialize
 
 _SKETCH_SIZE = 8
 _BITS_PER_AXIS = 6
@@ -38,7 +38,7 @@ def approximate_neighbours(
     placed_paths = paths.join(cells.where("not is_shape").drop("is_shape").withColumnRenamed("id", "path_id"), "path_id")
     placed_shapes = shapes.join(cells.where("is_shape").withColumnRenamed("id", "match_id"), "match_id")
     found = search_in_tiles(placed_paths, placed_shapes, search, ["_curve", "_stretch", "_cell"])
-    found = materialize(best_of(found, search))
+    found = checkpoint(best_of(found, search))
     unmatched = paths.join(found.where("size(matches) = 0"), "path_id", "left_semi")
     rescued = _search_by_length(unmatched, shapes, search, measure)
     return found if rescued is None else best_of(found.unionByName(rescued), search)
@@ -106,7 +106,7 @@ def _search_by_length(paths: DataFrame, shapes: DataFrame, search: Search, measu
     paths = paths.withColumn("_n", F.size("points"))
     reach = f"int(_n * {measure.percent}L div 100)"
     offered = shapes.groupBy(F.size("points").alias("_m")).count()
-    pairings = materialize(
+    pairings = checkpoint(
         paths.groupBy("_n")
         .agg(F.ceil(F.count("*") / PIECE_PATHS).alias("_pieces"))
         .where(F.expr(f"{reach} > 0") | F.lit(measure.symmetric))

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import Moments, all_known
-from sparksignal.functions.smoothing import decay
-from sparksignal.operators.blocks import Layout, last_known
+from sparksignal.functions.smoothing import ewm_mean, horizon
 from sparksignal.operators.series import Series
 
-# Exponential weights below this are left out; it is fourteen orders of magnitude under double precision.
-_NEGLIGIBLE_WEIGHT = 1e-30
-
 
 def lags(series: Series, value: str, offsets: Mapping[str, int]) -> Series:
     """Add one column per entry with the value that many rows earlier; a negative offset looks ahead."""
@@ -59,62 +54,18 @@ def trailing_moments(
 def ewm_means(series: Series, value: str, spans: Mapping[str, float], fill: bool = True) -> Series:
     """Add one exponentially weighted mean of the whole history per entry of ``spans``.
 
-    A null value has no weight but still ages the earlier ones. The mean doesn't move on such a row; it is repeated
-    there, or left NULL if ``fill`` is off.
-
-    Spark has no recursive window, so the recurrence is solved in closed form. Within a segment the weighted sum at
-    offset ``o`` is ``b^o`` times the running sum of ``x * b^-o``, plus what the previous segment ended on.
-    Segments are short enough for ``b^-o`` to stay finite, and so long that older ones have no weight left.
+    A null value has no weight but still ages the earlier ones. On a row with a value, everything beyond a fixed
+    horizon weighs nothing in double precision, so long series can be worked on in blocks. On a row without one, the
+    last mean is repeated however long ago it was, or left NULL if ``fill`` is off.
     """
-    for name in (name for name, span in spans.items() if decay(span) == 0):
-        series = series.with_columns({name: F.col(value).cast("double")})
-    by_length: dict[int, dict[str, float]] = {}
-    for name, span in spans.items():
-        if decay(span) > 0:
-            by_length.setdefault(_segment_length(decay(span)), {})[name] = decay(span)
-
-    series = series.numbered("_row")
-    for length, decays in by_length.items():
-        series = series.transform(_segment_means(value, decays, length), before=2 * length)
-    series = series.drop("_row")
+    known = F.col(value).isNotNull()
+    series = series.over(
+        lambda window: {name: F.when(known, ewm_mean(value, span, window)) for name, span in spans.items()},
+        before=horizon(max(spans.values())),
+    )
     return series.forward_fill({name: F.col(name) for name in spans}) if fill else series
 
 
-def _segment_length(factor: float) -> int:
-    """Rows after which a weight is negligible, raised to a power of 4 so that similar spans share a sort."""
-    return 4 ** max(0, math.ceil(math.log(math.log(_NEGLIGIBLE_WEIGHT, factor), 4)))
-
-
-def _segment_means(value: str, decays: Mapping[str, float], length: int) -> Callable[[DataFrame, Layout], DataFrame]:
-    """The step that computes weighted means on rows with a value, from segments of ``length`` rows."""
-    weights, terms, shrink = {}, {}, {}
-    for name, factor in decays.items():
-        weights[f"_weight_{name}"] = F.expr(f"if(`{value}` is null, 0, exp({-math.log(factor)!r}D * (_row % {length})))")
-        terms[f"_total_{name}"] = F.expr(f"_weight_{name} * coalesce(`{value}`, 0)")
-        terms[f"_weight_{name}"] = F.col(f"_weight_{name}")
-        shrink[f"_total_{name}"] = shrink[f"_weight_{name}"] = factor**length
-    at_end = F.expr(f"_row % {length} = {length - 1}")
-
-    def step(rows: DataFrame, layout: Layout) -> DataFrame:
-        in_segment, earlier = layout.so_far("_segment"), layout.earlier()
-
-        def carried(term: str) -> Column:
-            previous = last_known(F.when(at_end, F.col(term) * shrink[term])).over(earlier)
-            return F.col(term) + F.zeroifnull(previous)
-
-        known = F.col(value).isNotNull()
-        return (
-            rows.withColumns({**weights, "_segment": F.expr(f"_row div {length}")})
-            .withColumns({name: F.sum(term).over(in_segment) for name, term in terms.items()})
-            .withColumns(
-                {name: F.when(known, F.try_divide(carried(f"_total_{name}"), carried(f"_weight_{name}"))) for name in decays}
-            )
-            .drop("_segment", *terms)
-        )
-
-    return step
-
-
 def trailing_windows(series: Series, values: Mapping[str, str], size: int = 60) -> Series:
     """Keep the rows with ``size`` earlier rows, and add those rows' values as arrays, oldest first.
 

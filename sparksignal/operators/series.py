@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparksignal.operators.blocks import INTERNAL, POSITION, Aggregates, Blocks, Layout, last_known
+from sparksignal.operators.blocks import BOOKKEEPING, POSITION, Aggregates, Blocks, WindowColumns, last_known
 from sparksignal.operators.keyed import latest, look_up
-from sparksignal.runtime import broadcast_if_small, materialize
+from sparksignal.runtime import broadcast_if_small, checkpoint
 
 # Session setting: the most rows of one series that a task takes. By default it follows the size of the input.
 BLOCK_ROWS_SETTING = "spark.sparksignal.blockRows"
@@ -47,7 +47,7 @@ class Series:
 
         split = None
         if longest > limit:
-            long_keys = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
+            long_keys = checkpoint(sizes.where(F.col("_rows") > limit).select(*keys))
             long_keys = broadcast_if_small(long_keys, long_keys.count())
             long_rows, rows = (look_up(rows, long_keys, keys, how) for how in ("left_semi", "left_anti"))
             if version:
@@ -87,7 +87,7 @@ class Series:
 
     def keep(self, *names: str) -> Series:
         """Remove all columns but the keys, the order and the named ones."""
-        kept = {*self.keys, *self.order, *names, *INTERNAL}
+        kept = {*self.keys, *self.order, *names, *BOOKKEEPING}
         return self.map(lambda rows: rows.select(*[name for name in rows.columns if name in kept]))
 
     def where(self, condition: Column) -> Series:
@@ -111,14 +111,14 @@ class Series:
 
     def skip(self, count: int) -> Series:
         """Drop the first ``count`` rows of each series."""
-        numbered = self.whole.withColumn(POSITION, F.row_number().over(self._layout.window()))
+        numbered = self.whole.withColumn(POSITION, F.row_number().over(self._window))
         whole = numbered.where(F.col(POSITION) > count).drop(POSITION)
         return replace(self, whole=whole, split=self.split and self.split.skip(count))
 
     def numbered(self, position: str, length: str | None = None) -> Series:
         """Add each row's 0-based position and, if named, the number of rows in its series."""
         series = self.accumulate(overall={length: (F.sum, F.lit(1))}) if length else self
-        whole = series.whole.withColumn(position, F.row_number().over(self._layout.window()).cast("long") - 1)
+        whole = series.whole.withColumn(position, F.row_number().over(self._window).cast("long") - 1)
         split = series.split and series.split.with_positions()
         return replace(self, whole=whole, split=split and split.map(lambda rows: rows.withColumn(position, rows[POSITION])))
 
@@ -143,18 +143,14 @@ class Series:
         """Add the latest non-null value of each expression, however far back it lies."""
         return self.accumulate({name: (last_known, value) for name, value in columns.items()})
 
-    def over(self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0) -> Series:
+    def over(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Series:
         """Add window expressions that reach at most ``before`` rows back and ``after`` rows ahead."""
-        return self.transform(lambda rows, layout: rows.withColumns(dict(columns(layout.window()))), before, after)
-
-    def transform(self, step: Callable[[DataFrame, Layout], DataFrame], before: int = 0, after: int = 0) -> Series:
-        """Like :meth:`over`, for a step of several windows that together stay within the stated reach."""
-        split = self.split and self.split.transform(step, before, after)
-        return replace(self, whole=step(self.whole, self._layout), split=split)
+        split = self.split and self.split.over(columns, before, after)
+        return replace(self, whole=self.whole.withColumns(columns(self._window)), split=split)
 
     @property
-    def _layout(self) -> Layout:
-        return Layout(self.keys, self.order)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
 
 def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:

@@ -18,7 +18,7 @@ from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, s
 from sparksignal.operators.labels import MARKET_STATES
 from sparksignal.operators.metrics import exact_median
 from sparksignal.operators.series import Series
-from sparksignal.runtime import materialize
+from sparksignal.runtime import checkpoint
 
 # Adds ``p_up`` to rows with the nine features, and keeps all rows and columns.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -157,7 +157,7 @@ def cost_threshold_sweep(series: Series, threshold_pcts: Sequence[int], cost_bps
 def model_leaderboard(outcomes: Series, rules: TradingRules = TradingRules()) -> DataFrame:
     """Rank models by their median Sharpe ratio over symbols, next to accuracy, worst drawdown and mean turnover."""
     ledger = trade_ledger(outcomes.with_columns({"n_correct": F.col("correct").cast("int")}), rules)
-    performance = materialize(trading_performance(ledger, sums=["n_correct"]))
+    performance = checkpoint(trading_performance(ledger, sums=["n_correct"]))
     totals = performance.groupBy("model").agg(
         F.expr("sum(n_correct) / sum(n_bars) as accuracy"),
         F.count("*").alias("n_symbols"),

@@ -17,61 +17,61 @@ from sparksignal.runtime import fresh_location
 from sparksignal.sources.tables import load, table_path
 
 
-def prices(spark: SparkSession, folder: str) -> Series:
+def _prices(spark: SparkSession, folder: str) -> Series:
     """The usable close and volume of each symbol's current bars."""
     return price_series(load(spark, folder, "bars"), "close", "volume")
 
 
 def bar_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Simple returns, log returns and 20-bar volatility."""
-    return indicators.returns_and_volatility(prices(spark, folder)).rows("close", "returns", "log_returns", "volatility")
+    return indicators.returns_and_volatility(_prices(spark, folder)).rows("close", "returns", "log_returns", "volatility")
 
 
 def rolling_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Each close in standard deviations from the mean of its last 20 bars."""
-    return indicators.rolling_zscore(prices(spark, folder)).rows("norm_price")
+    return indicators.rolling_zscore(_prices(spark, folder)).rows("norm_price")
 
 
 def rolling_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Skewness and excess kurtosis of the last 20 returns."""
-    return indicators.rolling_moments(simple_returns(prices(spark, folder))).rows("skewness", "kurtosis")
+    return indicators.rolling_moments(simple_returns(_prices(spark, folder))).rows("skewness", "kurtosis")
 
 
 def rsi(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-bar relative strength index."""
-    return indicators.rsi(prices(spark, folder)).rows("rsi")
+    return indicators.rsi(_prices(spark, folder)).rows("rsi")
 
 
 def ewm_means(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted means of the close, for spans 12 and 26."""
     spans = {"ewm_12": 12, "ewm_26": 26}
-    return rolling.ewm_means(prices(spark, folder), "close", spans).rows(*spans)
+    return rolling.ewm_means(_prices(spark, folder), "close", spans).rows(*spans)
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
     """The MACD line and its signal line."""
-    return indicators.macd(prices(spark, folder)).rows("macd", "macd_signal")
+    return indicators.macd(_prices(spark, folder)).rows("macd", "macd_signal")
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     """20-bar Bollinger bands and the place of the close between them."""
-    return indicators.bollinger_bands(prices(spark, folder)).rows("lower_band", "upper_band", "bb_position")
+    return indicators.bollinger_bands(_prices(spark, folder)).rows("lower_band", "upper_band", "bb_position")
 
 
 def momentum_and_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Five-bar momentum, and volume valued at the 20-bar mean close."""
-    series = indicators.volume_value(indicators.momentum(simple_returns(prices(spark, folder))))
+    series = indicators.volume_value(indicators.momentum(simple_returns(_prices(spark, folder))))
     return series.rows("price_momentum", "volume_vwap")
 
 
 def financial_features(spark: SparkSession, folder: str) -> DataFrame:
     """All nine features of every bar."""
-    return indicators.financial_features(simple_returns(prices(spark, folder))).rows(*FEATURES)
+    return indicators.financial_features(simple_returns(_prices(spark, folder))).rows(*FEATURES)
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """The nine features as they could be known from the 60 bars before each bar."""
-    return indicators.point_in_time_features(simple_returns(prices(spark, folder))).rows(*FEATURES)
+    return indicators.point_in_time_features(simple_returns(_prices(spark, folder))).rows(*FEATURES)
 
 
 def feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,17 +83,17 @@ def feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The closes and volumes of the 60 bars before each bar."""
     arrays = {"closes": "close", "volumes": "volume"}
-    return rolling.trailing_windows(prices(spark, folder), arrays, indicators.LOOKBACK).rows("window_start", *arrays)
+    return rolling.trailing_windows(_prices(spark, folder), arrays, indicators.LOOKBACK).rows("window_start", *arrays)
 
 
 def return_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of each symbol's returns at lags 1 to 12."""
-    return autocorrelation(simple_returns(prices(spark, folder)), "returns")
+    return autocorrelation(simple_returns(_prices(spark, folder)), "returns")
 
 
 def next_direction_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each bar's next close is higher."""
-    labelled = labels.next_direction(prices(spark, folder), "close", "next_close")
+    labelled = labels.next_direction(_prices(spark, folder), "close", "next_close")
     return labelled.rows("close", "next_close", "label", "label_known")
 
 
@@ -104,5 +104,5 @@ def market_state_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_state_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The complete feature vectors with their market-state labels."""
-    rows = labels.market_state_training_set(prices(spark, folder))
+    rows = labels.market_state_training_set(_prices(spark, folder))
     return rows.rows(F.array(*FEATURES).alias("features"), "label", "label_known", "label_end")

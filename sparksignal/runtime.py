@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,10 +21,19 @@ Result = TypeVar("Result")
 # Most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark delete checkpoints that are no longer in use, which a stream would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression costs more than running many a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def open_session(name: str = "sparksignal", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the web page off. Everything else comes from ``settings`` or the cluster's defaults."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -47,12 +58,46 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def open_location(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location, which use the session's own credentials."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they survive the loss of any executor.
+
+    Later passes read only the columns they need, which makes this the choice for anything as large as an input.
+    """
+    spark = rows.sparkSession
+    location = fresh_location(spark, "rows")
+    if (written := _scratch_tables.get(None)) is not None:
+        written.append(location)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but quicker for a small summary, and it keeps the partitions as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within the block once it ends."""
+    written: list[str] = []
+    token = _scratch_tables.set(written)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for location in written:
+            files, path = open_location(spark, location)
+            files.delete(path, True)
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast; a larger one is left to a shuffle join."""
     return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
@@ -74,5 +119,5 @@ def in_parallel(
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's idle phases overlap another's work."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparksignal.operators.keyed import latest
-from sparksignal.runtime import in_parallel
+from sparksignal.runtime import in_parallel, open_location
 from sparksignal.sources.tables import require_columns
 
 _COMPLETE = "_SUCCESS"
@@ -35,13 +35,6 @@ _CSV = {
 }
 
 
-def open_location(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, which use the session's own credentials."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
-
-
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path, on any file system that the session can reach."""

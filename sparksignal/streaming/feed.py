@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sparksignal.functions.clock import MICROS_PER_HOUR, epoch_micros
 from sparksignal.operators.bars import usable
+from sparksignal.runtime import scratch_scope
 from sparksignal.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 16
@@ -50,7 +51,8 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -
         batch.persist()
         try:
             if batch.count():
-                store(batch, number)
+                with scratch_scope(batch.sparkSession):
+                    store(batch, number)
         finally:
             batch.unpersist()
 

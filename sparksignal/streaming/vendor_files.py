@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import period_start
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES
-from sparksignal.runtime import materialize
+from sparksignal.runtime import materialize, scratch_scope
 from sparksignal.sources.bar_files import dated_bars, parse_bar_lines, undated_lines
 from sparksignal.sources.lines import number_lines, scan_text
 from sparksignal.sources.results import MergeTable
@@ -32,6 +32,7 @@ def stream_bar_files(
     bars = MergeTable(spark, f"{output}/bars", VENDOR_BARS, period_start("ts", period))
     quarantine = open_quarantine(spark, output)
 
+    @scratch_scope(spark)
     def store(batch: DataFrame, number: int) -> None:
         parsed, name = materialize(parse_bar_lines(number_lines(batch))), f"batch{number}"
         rejected = undated_lines(parsed).withColumn("batch", F.lit(number))
