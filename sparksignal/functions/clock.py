@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import column
 
-MICROS_PER_HOUR = 3_600_000_000
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
-
 
 def instant(moment: str | date) -> Column:
     """A literal point on the exchange clock; a date stands for its midnight."""
@@ -22,12 +18,7 @@ def instant(moment: str | date) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the timestamp's own clock."""
-    return F.call_function("div", column(ts) - F.expr(_EPOCH), F.expr(_MICROSECOND))
-
-
-def from_epoch_micros(micros: Column | str) -> Column:
-    """The inverse of :func:`epoch_micros`."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * column(micros)
+    return F.call_function("div", column(ts) - instant("1970-01-01"), F.expr("interval '0.000001' second"))
 
 
 def period_start(ts: Column | str, period: str) -> Column:

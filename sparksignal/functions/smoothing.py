@@ -38,14 +38,14 @@ def horizon(span: float) -> int:
     return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay(span))) if decay(span) else 0
 
 
-def ewm_mean(value: str, span: float, window: WindowSpec) -> Column:
+def ewm_mean(value: Column, span: float, window: WindowSpec) -> Column:
     """The normalised exponentially weighted mean of the window's rows so far.
 
     This is the window function behind ``ewm`` in Spark's pandas API, which has no other DataFrame form. It runs the
     recurrence in the JVM in one pass, where a closed form from public functions needs two more sorts per mean.
     """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return InternalFunction.ewm(F.col(value), 1 - decay(span), False).over(so_far)
+    return InternalFunction.ewm(value, 1 - decay(span), False).over(so_far)
 
 
 def window_macd(closes: Column, size: int, spans: MacdSpans = MacdSpans()) -> Column:

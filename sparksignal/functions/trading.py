@@ -38,6 +38,6 @@ class RiskLimits:
         """The unsigned position size: 0 for a coin toss, ``max_position`` for certainty, NULL for no forecast."""
         return 2 * F.abs(column(p_up) - 0.5) * self.max_position
 
-    def breached(self, drawdown):
-        """Whether a drawdown (zero or negative; a column, an array or a number) is past the limit."""
+    def breached(self, drawdown: Column) -> Column:
+        """Whether a drawdown, which is zero or negative, is past the limit."""
         return drawdown < -self.max_drawdown - LIMIT_SLACK

@@ -14,7 +14,7 @@ from sparksignal.models.forest import Forest, predict_direction
 from sparksignal.models.logistic import linear_scorer
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.forecasts import STRATEGY_KEY, score_outcomes
-from sparksignal.operators.indicators import FEATURES
+from sparksignal.operators.indicators import FEATURES, simple_returns
 from sparksignal.operators.labels import market_state_training_set
 from sparksignal.operators.metrics import accuracy
 from sparksignal.operators.series import Series
@@ -40,7 +40,7 @@ def backtest_linear(
 ) -> DataFrame:
     """Trade every symbol on a stored linear scorer. Stores the ``ledger`` and returns each symbol's ``performance``."""
     scorer = linear_scorer(read_input(spark, weights, "model_weights"), FEATURES)
-    prices = price_series(read_input(spark, bars, "bars"), "close", "volume")
+    prices = simple_returns(price_series(read_input(spark, bars, "bars"), "close", "volume"))
     return _store_backtest(Results(spark, output), backtest(prices, scorer, TradingRules(cost=cost)))[1]
 
 
@@ -54,7 +54,7 @@ def backtest_forest(
     feed = read_input(spark, bars, "bars")
     history = price_series(feed.where(F.col("ts") < instant(cutoff)), "close", "volume")
     model = fit_as_of(materialize(market_state_training_set(history).rows()), cutoff, depth)
-    prices = price_series(feed, "close", "volume")
+    prices = simple_returns(price_series(feed, "close", "volume"))
     ledger = backtest(prices, partial(predict_direction, model), TradingRules(cost=cost), start=instant(cutoff))
     return _store_backtest(Results(spark, output), ledger)[0]
 

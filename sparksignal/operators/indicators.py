@@ -30,8 +30,12 @@ LOOKBACK = 60
 
 
 def simple_returns(series: Series) -> Series:
-    """Add ``last_close``, the latest known close, and its change ``returns``. A gap in the closes earns 0."""
-    return relative_change(series.forward_fill({"last_close": F.col("close")}), "last_close", 1, "returns")
+    """Add ``last_close``, the latest known close, and its change ``returns``. A gap in the closes earns 0.
+
+    Rows cut from a longer history may bring their ``last_close`` along.
+    """
+    known = F.coalesce(*[name for name in ("close", "last_close") if name in series.columns])
+    return relative_change(series.forward_fill({"last_close": known}), "last_close", 1, "returns")
 
 
 def log_returns(series: Series) -> Series:

@@ -60,7 +60,7 @@ def ewm_means(series: Series, value: str, spans: Mapping[str, float], fill: bool
     """
     known = F.col(value).isNotNull()
     series = series.over(
-        lambda window: {name: F.when(known, ewm_mean(value, span, window)) for name, span in spans.items()},
+        lambda window: {name: F.when(known, ewm_mean(F.col(value), span, window)) for name, span in spans.items()},
         before=horizon(max(spans.values())),
     )
     return series.forward_fill({name: F.col(name) for name in spans}) if fill else series

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import class_name
 from sparksignal.functions.trading import LIMIT_SLACK, RiskLimits, TradingRules
-from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
+from sparksignal.operators.indicators import LOOKBACK, point_in_time_features
 from sparksignal.operators.labels import MARKET_STATES
 from sparksignal.operators.metrics import exact_median
 from sparksignal.operators.series import Series
@@ -48,11 +48,19 @@ def backtest(
     lookback: int = LOOKBACK,
     start: Column | None = None,
 ) -> Series:
-    """The ledger of trading each bar, from ``start`` on, on what ``scorer`` makes of the ``lookback`` bars before it."""
-    features = point_in_time_features(simple_returns(prices), lookback)
+    """The ledger of trading each bar on what ``scorer`` makes of the ``lookback`` bars before it.
+
+    The prices went through ``simple_returns``. Bars before ``start`` only serve as history.
+    """
+    features = point_in_time_features(prices, lookback)
     if start is not None:
         features = features.where(F.col(prices.order[0]) >= start)
-    return trade_ledger(features.map(scorer).keep(*prices.columns, "returns", "p_up"), rules)
+    return trade_ledger(features.map(scorer).keep("returns", "p_up"), rules)
+
+
+def drawdown() -> Column:
+    """How far ``equity`` lies under its ``peak``, as a fraction of the peak; NULL for a peak of 0."""
+    return F.expr("try_divide(equity - peak, peak)")
 
 
 def equity_drawdown(ledger: Series) -> Series:
@@ -60,7 +68,7 @@ def equity_drawdown(ledger: Series) -> Series:
     return (
         ledger.accumulate({"equity": (F.product, 1 + F.col("net_return"))})
         .accumulate({"peak": (F.max, F.col("equity"))})
-        .with_columns({"drawdown": F.expr("try_divide(equity - peak, peak)")})
+        .with_columns({"drawdown": drawdown()})
     )
 
 

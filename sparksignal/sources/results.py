@@ -122,19 +122,19 @@ class Results:
 
 
 class Checkpoints:
-    """The state of a training run after each epoch. Of those that this object wrote, only the last few are kept."""
+    """The state of a long run after each step. Of the states that this object wrote, only the last few are kept."""
 
     def __init__(self, spark: SparkSession, path: str, keep: int):
         self._versions, self._keep, self._written = Versions(spark, path), keep, []
 
     def last(self) -> tuple[int, str | None]:
-        """The last finished epoch and the location of its table; 0 and ``None`` before the first."""
+        """The number of finished steps and the location of the state after them; 0 and ``None`` at the start."""
         newest = self._versions.newest()
-        return (int(newest.rpartition("epoch")[2]), newest) if newest else (0, None)
+        return (int(newest.rpartition("step")[2]), newest) if newest else (0, None)
 
-    def save(self, epoch: int, state: DataFrame) -> None:
-        """Store the state after an epoch."""
-        target = self._versions.upcoming(f"epoch{epoch}")
+    def save(self, steps: int, state: DataFrame) -> None:
+        """Store the state after that many steps."""
+        target = self._versions.upcoming(f"step{steps}")
         state.write.parquet(target)
         self._written.append(target)
         while len(self._written) > self._keep:

@@ -1,122 +1,57 @@
 """Each model's daily accuracy, from the stream of forecasts and the stream of bars.
 
-Both streams meet in one state per symbol, which holds what lies past the slower stream's watermark. Whenever rows
-arrive, the outcomes they affect are taken back and counted anew, so the table is right at every moment without
-waiting for corrections to end.
+The days that the slower stream hasn't left behind are carried and counted anew in every step, so the table is right
+at every moment without waiting for corrections to end. Of earlier days only each symbol's last close is carried.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparksignal.functions.clock import epoch_micros, from_epoch_micros, period_start
-from sparksignal.functions.numeric import probability, threshold_predict
+from sparksignal.functions.clock import period_start
+from sparksignal.operators.bars import current_bars
+from sparksignal.operators.forecasts import score_outcomes
+from sparksignal.operators.keyed import latest
+from sparksignal.operators.metrics import accuracy
+from sparksignal.runtime import checkpoint
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.buffers import Buffer
-from sparksignal.streaming.feed import (
-    FILES_PER_BATCH,
-    GRACE_HOURS,
-    event_time,
-    for_each_batch,
-    read_feed,
-    run,
-    timely_bars,
-)
+from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.feed import FILES_PER_BATCH, oldest_open_bar, read_feed, run, timely_bars
 
-_COUNTS = "model string, day date, n_rows bigint, n_correct bigint"
-# A bar has an empty model and its close as the value; a forecast's value is the class that it predicts.
-_EVENTS = Buffer(
-    {"ts": "bigint", "is_bar": "boolean", "model": "string", "version": "bigint", "value": "double"},
-    key=("ts", "is_bar", "model"),
-)
+DAILY_ACCURACY = "model string, day date, n_rows bigint, n_correct bigint, accuracy double"
 
 
 def stream_live_accuracy(
-    spark: SparkSession, forecasts: str, feed: str, output: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
+    spark: SparkSession,
+    forecasts: str,
+    feed: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep the table ``daily_accuracy`` current, counting only forecasts that were made before their bar."""
-    table = MergeTable(spark, f"{output}/daily_accuracy", f"{_COUNTS}, accuracy double", period_start("day", "year"))
-    changes = outcome_changes(
-        read_feed(spark, forecasts, "model_scores", files_per_batch), read_feed(spark, feed, "bars", files_per_batch)
-    )
-    run(for_each_batch(changes, lambda batch, number: table.merge(batch, _add_up, f"batch{number}")), output, follow)
+    table = MergeTable(spark, f"{output}/daily_accuracy", DAILY_ACCURACY, period_start("day", "year"))
+    bar_stream = timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
+    score_stream = read_feed(spark, forecasts, "model_scores", files_per_batch).where("scored_at < ts").drop("fold")
+
+    def advance(step: Step) -> DataFrame:
+        bars = step.rows.where("bar_id is not null").select(*bar_stream.columns)
+        days = _daily_accuracy(step.rows.where("score_id is not null"), bars)
+        table.upsert(checkpoint(days), ["model", "day"], name=step.name)
+        settled = F.col("ts") < step.settled_before
+        last_closes = latest(current_bars(bars.where(settled)).where("close is not null"), ["symbol"], "ts")
+        return step.rows.where(~settled).unionByName(last_closes, allowMissingColumns=True)
+
+    clocks = {"bar_clock": oldest_open_bar(), "score_clock": F.col("scored_at")}
+    midnights = {name: period_start(clock, "day").cast("timestamp_ntz") for name, clock in clocks.items()}
+    events = bar_stream.unionByName(score_stream, allowMissingColumns=True)
+    run(with_carry(events, output, midnights, advance), output, follow)
     return table.read().where("n_rows > 0")
 
 
-def outcome_changes(scores: DataFrame, feed: DataFrame) -> DataFrame:
-    """A stream of amounts, positive or negative, by which ``n_rows`` and ``n_correct`` of a model and day change."""
-    bars = (
-        timely_bars(feed, "close")
-        .selectExpr("symbol", "ts", "true as is_bar", "'' as model", "version", "close as value", "arrived")
-        .withColumn("arrived", F.timestamp_micros("arrived"))
-    )
-    forecasts = scores.where("scored_at < ts").select(
-        "symbol",
-        epoch_micros("ts").alias("ts"),
-        F.lit(False).alias("is_bar"),
-        "model",
-        F.col("score_id").alias("version"),
-        threshold_predict(probability("p_up")).cast("double").alias("value"),
-        event_time("scored_at").alias("arrived"),
-    )
-    bars, forecasts = (events.withWatermark("arrived", f"{GRACE_HOURS} hours") for events in (bars, forecasts))
-    return (
-        bars.unionByName(forecasts)
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _recount,
-            "model string, ts bigint, n_rows bigint, n_correct bigint",
-            f"settled_close double, events {_EVENTS.schema}",
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select("model", period_start(from_epoch_micros("ts"), "day").alias("day"), "n_rows", "n_correct")
-    )
-
-
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    sums = F.sum("n_rows").alias("n_rows"), F.sum("n_correct").alias("n_correct")
-    days = stored.drop("accuracy").unionByName(changes).groupBy("model", "day").agg(*sums)
-    return days.withColumn("accuracy", F.try_divide("n_correct", "n_rows"))
-
-
-def _recount(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Revise one symbol's outcomes from its earliest new row on, then forget what neither stream can change."""
-    settled_close, held = state.getOption or (math.nan, None)
-    events = _EVENTS.unpack(held)
-    if not state.hasTimedOut:
-        new = pd.concat(arrivals)
-        yield _outcomes(events, settled_close, new["ts"].min(), sign=-1)
-        events = _EVENTS.merge(events, new)
-        yield _outcomes(events, settled_close, new["ts"].min(), sign=1)
-
-    settled = events["ts"].searchsorted(state.getCurrentWatermarkMs() * 1000)
-    closes = [settled_close, *events["value"].to_numpy()[:settled][_priced(events)[:settled]][-1:]]
-    state.update((float(closes[-1]), _EVENTS.pack(events[settled:])))
-    if settled < len(events):
-        state.setTimeoutTimestamp(int(events["ts"].iloc[-1]) // 1000 + 1)
-
-
-def _priced(events: pd.DataFrame) -> np.ndarray:
-    return events["is_bar"].to_numpy() & ~np.isnan(events["value"].to_numpy())
-
-
-def _outcomes(events: pd.DataFrame, settled_close: float, start: int, sign: int) -> pd.DataFrame:
-    """One row, counting ``sign``, for each forecast from ``start`` on that its bar has proved right or wrong."""
-    ts, value, priced = events["ts"].to_numpy(), events["value"].to_numpy(), _priced(events)
-    moment = np.unique(ts, return_inverse=True)[1]
-    change = np.full(len(events), np.nan)
-    change[moment[priced]] = np.diff(value[priced], prepend=settled_close)
-    change = change[moment]
-    judged = ~events["is_bar"].to_numpy() & ~np.isnan(value) & ~np.isnan(change) & (ts >= start)
-    correct = (change > 0)[judged] == value[judged]
-    return pd.DataFrame(
-        {"model": events["model"].to_numpy()[judged], "ts": ts[judged], "n_rows": sign, "n_correct": sign * correct}
-    )
+def _daily_accuracy(scores: DataFrame, bars: DataFrame) -> DataFrame:
+    """A row for every model and day with a forecast, so that a day whose outcomes were corrected away is blanked."""
+    day = period_start("ts", "day").alias("day")
+    counted = accuracy(score_outcomes(scores, bars).rows("label", "prediction", day), ["model", "day"])
+    return scores.select("model", day).distinct().join(counted, ["model", "day"], "left")

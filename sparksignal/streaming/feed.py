@@ -1,26 +1,21 @@
 """Reading live feeds and running the queries on them.
 
-A feed is a folder into which Parquet files are dropped in order of arrival. ``files_per_batch`` bounds a
-micro-batch, and with it the rows of one symbol that a stateful operator sees at a time.
+A feed is a folder into which Parquet files are dropped in order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparksignal.functions.clock import MICROS_PER_HOUR, epoch_micros
-from sparksignal.operators.bars import usable
-from sparksignal.runtime import scratch_scope
+from sparksignal.operators.bars import BAR_KEY, usable
+from sparksignal.operators.series import Series
 from sparksignal.sources.tables import SCHEMAS
 
-FILES_PER_BATCH = 16
+FILES_PER_BATCH = 1000
 # A bar may be delivered or corrected for this long after its time. After that it is settled.
-GRACE_HOURS = 24
-GRACE_MICROS = GRACE_HOURS * MICROS_PER_HOUR
+GRACE = "24 hours"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -28,35 +23,19 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def event_time(ts: Column | str) -> Column:
-    """An exchange-clock time as the zoned timestamp that watermarks need, read as UTC whatever the session's zone."""
-    return F.timestamp_micros(epoch_micros(ts))
+def oldest_open_bar() -> Column:
+    """The earliest bar time that is still within its grace period when a delivery arrives."""
+    return F.expr(f"received_at - interval {GRACE}")
 
 
 def timely_bars(feed: DataFrame, *values: str) -> DataFrame:
-    """Deliveries within the grace period: ``symbol``, ``ts`` and ``arrived`` in microseconds, ``version``, values."""
-    return feed.select(
-        "symbol",
-        epoch_micros("ts").alias("ts"),
-        epoch_micros("received_at").alias("arrived"),
-        F.col("bar_id").alias("version"),
-        *map(usable, values),
-    ).where(F.col("arrived") - F.col("ts") <= GRACE_MICROS)
-
-
-def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each non-empty micro-batch, computed once, to ``store``, which must tolerate a repeat of the last one."""
+    """The deliveries that came within the grace period, with the usable form of the named values."""
+    return feed.where(F.col("ts") >= oldest_open_bar()).select(*BAR_KEY, "bar_id", "received_at", *map(usable, values))
 
-    def deliver(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                with scratch_scope(batch.sparkSession):
-                    store(batch, number)
-        finally:
-            batch.unpersist()
 
-    return stream.writeStream.outputMode("update").foreachBatch(deliver)
+def delivered_series(bars: DataFrame) -> Series:
+    """Each symbol's current bars with all their columns, so that they can still be corrected once carried on."""
+    return Series.of(bars.withColumn("_version", F.col("bar_id")), ["symbol"], ["ts"], version="_version")
 
 
 def run(writer: DataStreamWriter, output: str, follow: bool) -> None:

@@ -1,29 +1,26 @@
 """Each symbol's MACD over its whole history, kept current from the live feed.
 
-Settled bars live on as three weighted means. Only the bars that may still be corrected are held one by one.
+A symbol carries its unsettled bars and its last settled one, which holds the value and the total weight of the
+three means and so stands for everything before it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import from_epoch_micros, period_start
-from sparksignal.functions.smoothing import MacdSpans, decay
+from sparksignal.functions.clock import period_start
+from sparksignal.functions.smoothing import MacdSpans, decay, ewm_mean, horizon
 from sparksignal.operators.bars import BAR_KEY
+from sparksignal.operators.rolling import lags
+from sparksignal.operators.series import Series
+from sparksignal.runtime import materialize
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.buffers import DAWN, Buffer, take_deliveries
-from sparksignal.streaming.feed import FILES_PER_BATCH, for_each_batch, read_feed, run, timely_bars
+from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 MACD = "symbol string, ts timestamp_ntz, macd double, macd_signal double"
-_BARS = Buffer({"ts": "bigint", "version": "bigint", "close": "double"})
-# Value and total weight of the fast, the slow and the signal mean before any bar.
-_NO_HISTORY = ((0.0, 0.0),) * 3
+_MEMORY = {f"{mean}{part}": "double" for mean in ("fast", "slow", "macd_signal") for part in ("", "_weight")}
 
 
 def stream_macd(
@@ -36,52 +33,36 @@ def stream_macd(
 ) -> DataFrame:
     """Keep the table ``macd`` current. A row is rewritten if a late bar or a correction changes it."""
     table = MergeTable(spark, f"{output}/macd", MACD, period_start("ts", period))
-    revised = (
-        timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            partial(_revise, MacdSpans()),
-            "symbol string, ts bigint, macd double, macd_signal double",
-            f"open_from bigint, means array<struct<mean: double, weight: double>>, bars {_BARS.schema}",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("ts", from_epoch_micros("ts"))
-    )
-    run(for_each_batch(revised, lambda batch, number: table.upsert(batch, BAR_KEY, name=f"batch{number}")), output, follow)
+
+    def advance(step: Step) -> DataFrame:
+        bars = materialize(lags(resumed_macd(delivered_series(step.rows)), "ts", {"next_ts": -1}).rows())
+        table.upsert(bars.where(F.col("ts") >= step.open_from), BAR_KEY, name=step.name)
+        kept = bars.where(F.col("next_ts").isNull() | (F.col("next_ts") >= step.settled_before))
+        return kept.withColumns({name: F.when(F.col("ts") < step.settled_before, F.col(name)) for name in _MEMORY})
+
+    deliveries = timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
+    run(with_carry(deliveries, output, {"clock": oldest_open_bar()}, advance, _MEMORY), output, follow)
     return table.read()
 
 
-def _revise(spans: MacdSpans, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a symbol's indicator rows from its earliest new delivery on."""
-    open_from, means, held = state.getOption or (DAWN, _NO_HISTORY, None)
-    bars, changed_from, open_from = take_deliveries(_BARS, held, arrivals, open_from)
-    settled, closes = bars["ts"].searchsorted(open_from), bars["close"].tolist()
-    final, means = _advance(spans, means, closes[:settled])
-    provisional, _ = _advance(spans, means, closes[settled:])
-    state.update((open_from, means, _BARS.pack(bars[settled:])))
-    line, signal = zip(*final, *provisional)
-    rows = pd.DataFrame({"symbol": key[0], "ts": bars["ts"], "macd": line, "macd_signal": signal})
-    yield rows[bars["ts"].searchsorted(changed_from) :]
+def resumed_macd(series: Series, spans: MacdSpans = MacdSpans()) -> Series:
+    """Fill in the three means, their weights and ``macd``, going on from a first row that may already have them."""
+    means = _resumed_means(series.numbered("row_no"), "close", {"fast": spans.fast, "slow": spans.slow})
+    line = means.forward_fill({"fast": F.col("fast"), "slow": F.col("slow")}).with_columns({"macd": F.expr("fast - slow")})
+    return _resumed_means(line, "macd", {"macd_signal": spans.signal}).drop("row_no")
 
 
-def _advance(spans: MacdSpans, means: Sequence[tuple], closes: list[float]) -> tuple[Iterable[tuple], list[tuple]]:
-    """MACD and signal at each close, and the three means after the last one."""
-    fast, fast_end = _smooth(closes, spans.fast, *means[0])
-    slow, slow_end = _smooth(closes, spans.slow, *means[1])
-    line = [ahead - behind for ahead, behind in zip(fast, slow)]
-    signal, signal_end = _smooth(line, spans.signal, *means[2])
-    return zip(line, signal), [fast_end, slow_end, signal_end]
+def _resumed_means(series: Series, value: str, spans: dict[str, float]) -> Series:
+    """Exponential means in which a row that already has a mean enters with that mean's total weight instead of 1."""
 
+    def means(window) -> dict:
+        columns = {}
+        for name, span in spans.items():
+            own = f"coalesce({name}_weight, double({value} is not null))"
+            weight = ewm_mean(F.expr(own), span, window)
+            total = ewm_mean(F.expr(f"{own} * coalesce({name}, {value}, 0)"), span, window)
+            columns[name] = F.coalesce(name, F.when(F.col(value).isNotNull(), F.try_divide(total, weight)))
+            columns[f"{name}_weight"] = weight * (1 - F.pow(decay(span), F.col("row_no") + 1)) / (1 - decay(span))
+        return columns
 
-def _smooth(values: list[float], span: float, mean: float, weight: float) -> tuple[list[float], tuple[float, float]]:
-    """Continue an exponentially weighted mean. It is NaN until the first value, and NaN values only age it."""
-    factor, means = decay(span), []
-    for value in values:
-        if not math.isnan(value):
-            weight = weight * factor + 1
-            mean += (value - mean) / weight
-        elif weight:
-            weight = max(weight * factor, math.ulp(0))
-        means.append(mean if weight else math.nan)
-    return means, (mean, weight)
+    return series.over(means, horizon(max(spans.values())))

@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
+from sparksignal.functions.clock import epoch_micros, period_start
 from sparksignal.functions.numeric import positive
+from sparksignal.runtime import checkpoint
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.feed import FILES_PER_BATCH, GRACE_HOURS, event_time, for_each_batch, read_feed, run
+from sparksignal.streaming.feed import FILES_PER_BATCH, GRACE, read_feed, run
 
 
 def daily_quality(feed: DataFrame) -> DataFrame:
     """Per day of arrival, the deliveries and how many are undated, late or unpriced.
 
-    Copies of a delivery share its arrival time, so an id is remembered only until the watermark passes it.
+    Copies of a delivery share its arrival time, so an id is remembered only until the watermark passes it. A
+    watermark needs a zoned time; the exchange clock is read as UTC for it, whatever the session's zone.
     """
     return (
-        feed.withColumn("arrival", event_time("received_at"))
-        .withWatermark("arrival", f"{GRACE_HOURS} hours")
+        feed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        .withWatermark("arrival", GRACE)
         .dropDuplicates(["bar_id", "arrival"])
         .groupBy(F.window("arrival", "1 day"))
         .agg(
             F.count("*").alias("n_bars"),
             F.expr("count_if(ts is null) as n_no_ts"),
-            F.expr(f"count_if(received_at - ts > interval {GRACE_HOURS} hours) as n_late"),
+            F.expr(f"count_if(received_at - ts > interval {GRACE}) as n_late"),
             F.count_if(positive("close").isNull()).alias("n_bad_close"),
             F.min("ts").alias("oldest_ts"),
             F.min("received_at").cast("date").alias("day"),
@@ -39,5 +41,9 @@ def stream_feed_quality(
     """Keep the table ``feed_quality`` current with each day's late, undated and unpriced bars."""
     days = daily_quality(read_feed(spark, feed, "bars", files_per_batch))
     table = MergeTable(spark, f"{output}/feed_quality", days.schema, period_start("day", "year"))
-    run(for_each_batch(days, lambda batch, number: table.upsert(batch, ["day"], name=f"batch{number}")), output, follow)
+
+    def store(changed_days: DataFrame, number: int) -> None:
+        table.upsert(checkpoint(changed_days), ["day"], name=f"batch{number}")
+
+    run(days.writeStream.outputMode("update").foreachBatch(store), output, follow)
     return table.read()

@@ -1,33 +1,26 @@
 """Trading signals from the live feed.
 
-A signal is written as soon as its bar arrives, and rewritten if a late bar or a correction changes it. The state
-only decides which bars need another look; the signals come from the batch backtest, so the two can't disagree.
+A signal is written as soon as its bar arrives, and rewritten if a late bar or a correction changes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparksignal.functions.clock import from_epoch_micros, period_start
+from sparksignal.functions.clock import period_start
 from sparksignal.functions.trading import TradingRules
 from sparksignal.models.logistic import linear_scorer
 from sparksignal.operators.bars import BAR_KEY
-from sparksignal.operators.indicators import FEATURES, LOOKBACK
-from sparksignal.operators.series import Series
+from sparksignal.operators.indicators import FEATURES, LOOKBACK, simple_returns
+from sparksignal.operators.rolling import lags
 from sparksignal.operators.strategy import Scorer, backtest
 from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import read_input
-from sparksignal.streaming.buffers import DAWN, Buffer, take_deliveries
-from sparksignal.streaming.feed import FILES_PER_BATCH, for_each_batch, read_feed, run, timely_bars
+from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 SIGNALS = "symbol string, ts timestamp_ntz, p_up double, position int, net_return double"
-_BARS = Buffer({"ts": "bigint", "version": "bigint", "close": "double", "volume": "double"})
 
 
 def stream_signals(
@@ -54,43 +47,21 @@ def trade_stream(
     period: str = "quarter",
     follow: bool = False,
 ) -> DataFrame:
-    """Like :func:`stream_signals`, for any stream of deliveries and any scorer."""
+    """Like :func:`stream_signals`, for any stream of deliveries and any scorer.
+
+    A symbol carries its unsettled bars, the bar before them, whose position decides the next cost, and that bar's
+    lookback.
+    """
     table = MergeTable(bars.sparkSession, f"{output}/signals", SIGNALS, period_start("ts", period))
-    revised = (
-        timely_bars(bars, "close", "volume")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _bars_to_rescore,
-            "symbol string, ts bigint, close double, volume double, changed boolean",
-            f"open_from bigint, bars {_BARS.schema}",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
 
-    def store(batch: DataFrame, number: int) -> None:
-        signals = backtest(Series.of(batch, ["symbol"], ["ts"]), scorer, rules).rows().where(F.col("changed"))
-        touched = table.partitions_of(batch.where(F.col("changed")))
-        table.upsert(signals, BAR_KEY, name=f"batch{number}", partitions=touched)
+    def advance(step: Step) -> DataFrame:
+        prices, is_open = simple_returns(delivered_series(step.rows)), F.col("ts") >= step.open_from
+        signals = backtest(prices, scorer, rules).rows().where(is_open)
+        table.upsert(signals, BAR_KEY, name=step.name, partitions=table.partitions_of(step.rows.where(is_open)))
+        reach = lags(prices, "ts", {"needed_until": -(LOOKBACK + 1)}).rows()
+        kept = reach.where(F.col("needed_until").isNull() | (F.col("needed_until") >= step.settled_before))
+        return kept.withColumn("last_close", F.when(F.col("ts") < step.settled_before, F.col("last_close")))
 
-    run(for_each_batch(revised.withColumn("ts", from_epoch_micros("ts")), store), output, follow)
+    deliveries = timely_bars(bars, "close", "volume")
+    run(with_carry(deliveries, output, {"clock": oldest_open_bar()}, advance, {"last_close": "double"}), output, follow)
     return table.read()
-
-
-def _bars_to_rescore(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a symbol's bars from its earliest new delivery on as ``changed``, after the history that they need."""
-    open_from, held = state.getOption or (DAWN, None)
-    bars, changed_from, open_from = take_deliveries(_BARS, held, arrivals, open_from)
-    state.update((open_from, _BARS.pack(with_history(bars, open_from))))
-    needed = with_history(bars, changed_from)
-    yield needed.drop(columns="version").assign(symbol=key[0], changed=needed["ts"] >= changed_from)
-
-
-def with_history(bars: pd.DataFrame, start: int) -> pd.DataFrame:
-    """The bars from ``start`` on, and the earlier ones that their signals depend on.
-
-    Those are the previous bar, whose position decides the cost, its lookback, and the last close before that.
-    """
-    first = max(bars["ts"].searchsorted(start) - LOOKBACK - 1, 0)
-    last_priced = np.flatnonzero(~np.isnan(bars["close"].to_numpy()[:first]))[-1:]
-    return bars.take(np.concatenate([last_priced, np.arange(first, len(bars))]))

@@ -1,44 +1,29 @@
 """One alert per model and symbol, when the drawdown of trading on its forecasts first passes the limit.
 
-An alert can't be taken back, so a forecast is held until its bar's time has come and no newer one can replace it.
-The clock is the latest ``scored_at`` in the stream. Any row moves it, even one that is too late to be traded on,
-so a producer with nothing to say can send such a row as a heartbeat.
+An alert can't be taken back, so a forecast is carried until its bar's time has passed and no newer one can replace
+it. A strategy's last traded forecast is carried too, and holds its account. The clock is the latest ``scored_at``.
+Any row moves it, even one too late to be traded on, so a producer with nothing to say can send one as a heartbeat.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparksignal.functions.clock import epoch_micros, from_epoch_micros
-from sparksignal.functions.numeric import probability
+from sparksignal.functions.clock import period_start
 from sparksignal.functions.trading import RiskLimits, TradingRules
 from sparksignal.operators.bars import BAR_KEY
-from sparksignal.operators.forecasts import STRATEGY_KEY, realised_returns
-from sparksignal.runtime import materialize
+from sparksignal.operators.forecasts import STRATEGY_KEY, current_scores, realised_returns
+from sparksignal.operators.series import Series
+from sparksignal.operators.strategy import drawdown, trade_ledger
+from sparksignal.runtime import checkpoint, materialize
+from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import read_input
-from sparksignal.streaming.buffers import DAWN, NEVER, Buffer
-from sparksignal.streaming.feed import FILES_PER_BATCH, event_time, read_feed, run
-
-# The position is NaN for a forecast that is no probability; it still replaces earlier ones for its bar.
-_FORECASTS = Buffer({"ts": "bigint", "version": "bigint", "position": "double", "returns": "double"})
-
-
-class _Account(NamedTuple):
-    """A strategy's standing after the bars that it has traded."""
+from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.feed import FILES_PER_BATCH, read_feed, run
 
-    n_bars: int = 0
-    position: float = math.nan
-    equity: float = 1.0
-    peak: float = -math.inf
+ALERTS = "model string, symbol string, ts timestamp_ntz, n_bars bigint, equity double, peak double, drawdown double"
+_ACCOUNT = {"n_bars": "bigint", "equity": "double", "peak": "double", "alerted": "boolean"}
 
 
 def stream_drawdown_stops(
@@ -51,75 +36,43 @@ def stream_drawdown_stops(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Follow each strategy's equity against a static table of bars, and append its one stop alert to ``alerts``."""
-    scores = read_feed(spark, forecasts, "model_scores", files_per_batch)
-    returns = materialize(realised_returns(read_input(spark, bars, "bars")))
-    alerts = stop_alerts(scores, returns, TradingRules(cost=cost), RiskLimits(max_drawdown=max_drawdown))
-    run(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output, follow)
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
-
-
-def stop_alerts(scores: DataFrame, returns: DataFrame, rules: TradingRules, limits: RiskLimits) -> DataFrame:
-    """The stream of alerts, each with the time, number of bars, equity, peak and drawdown of the breach."""
-    position = F.when(probability("p_up").isNotNull(), rules.position().cast("double"))
-    return (
-        scores.withColumn("arrival", event_time("scored_at"))
-        .withWatermark("arrival", "1 second")
-        .where(F.col("arrival") < event_time("ts"))
-        .join(returns, list(BAR_KEY))
-        .select(
-            *STRATEGY_KEY,
-            "arrival",
-            epoch_micros("scored_at").alias("arrived"),
-            epoch_micros("ts").alias("ts"),
-            F.col("score_id").alias("version"),
-            position.alias("position"),
-            "returns",
-        )
-        .groupBy(*STRATEGY_KEY)
-        .applyInPandasWithState(
-            partial(_follow, rules.cost, limits),
-            "model string, symbol string, ts bigint, n_bars bigint, equity double, peak double, drawdown double",
-            "clock bigint, account struct<n_bars: bigint, position: double, equity: double, peak: double>,"
-            f" waiting {_FORECASTS.schema}",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+    """Follow each strategy's equity against a static table of bars, and add its one stop alert to ``alerts``."""
+    table = MergeTable(spark, f"{output}/alerts", ALERTS, period_start("ts", "year"))
+    scores = read_feed(spark, forecasts, "model_scores", files_per_batch).drop("fold")
+    # In time order within each file, so that a step reads only the row groups of its own stretch.
+    returns = materialize(realised_returns(read_input(spark, bars, "bars")).sortWithinPartitions("ts"))
+
+    def advance(step: Step) -> DataFrame:
+        waiting, accounts = step.rows.where("equity is null and scored_at < ts"), step.rows.where("equity is not null")
+        is_due = (F.col("ts") >= step.open_from) & (F.col("ts") < step.settled_before)
+        due = current_scores(waiting.where(is_due)).where("p_up is not null").join(returns.where(is_due), list(BAR_KEY))
+        series = Series.of(materialize(due.unionByName(accounts, allowMissingColumns=True)), STRATEGY_KEY, ["ts"])
+        accounts = checkpoint(_accounts(series, TradingRules(cost=cost), RiskLimits(max_drawdown=max_drawdown)))
+        alerts = accounts.where("breach is not null").select(*STRATEGY_KEY, "breach.*")
+        table.merge(alerts, DataFrame.unionByName, step.name)
+        return waiting.where(~is_due).unionByName(accounts, allowMissingColumns=True)
+
+    run(with_carry(scores, output, {"clock": F.col("scored_at")}, advance, _ACCOUNT), output, follow)
+    return table.read()
+
+
+def _accounts(series: Series, rules: TradingRules, limits: RiskLimits) -> DataFrame:
+    """Trade on from each series' carried account, if any. Returns the new account and a first ``breach``."""
+    curve = (
+        trade_ledger(series, rules)
+        .accumulate(
+            {
+                "n_bars": (F.sum, F.expr("coalesce(n_bars, 1)")),
+                "equity": (F.product, F.expr("coalesce(equity, 1 + net_return)")),
+            }
         )
-        .withColumn("ts", from_epoch_micros("ts"))
+        .accumulate({"peak": (F.max, F.greatest("peak", "equity"))})
+        .rows("p_up", *_ACCOUNT, drawdown().alias("drawdown"))
+    )
+    breached_at = F.when(limits.breached(F.col("drawdown")), F.col("ts"))
+    first_breach = F.min_by(F.struct("ts", "n_bars", "equity", "peak", "drawdown"), breached_at)
+    return curve.groupBy(*series.keys).agg(
+        *[F.max_by(name, "ts").alias(name) for name in ("ts", "p_up", "n_bars", "equity", "peak")],
+        (F.count_if("alerted") + F.count(breached_at) > 0).alias("alerted"),
+        F.when(F.count_if("alerted") == 0, first_breach).alias("breach"),
     )
-
-
-def _follow(
-    cost: float, limits: RiskLimits, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Trade the forecasts that have fallen due. After an alert the clock is at its end, so nothing is taken again."""
-    clock, account, held = state.getOption or (DAWN, _Account(), None)
-    new = [] if state.hasTimedOut else list(arrivals)
-    waiting = _FORECASTS.merge(_FORECASTS.unpack(held), *(part[part["ts"] > clock] for part in new))
-    clock = max(clock, state.getCurrentWatermarkMs() * 1000, *(int(part["arrived"].max()) for part in new))
-    due = waiting["ts"].searchsorted(clock, side="right")
-    account, breach = _trade(_Account(*account), waiting[:due], cost, limits)
-    if breach:
-        clock, due = NEVER, len(waiting)
-        yield pd.DataFrame([{**dict(zip(STRATEGY_KEY, key)), **breach}])
-    state.update((clock, tuple(account), _FORECASTS.pack(waiting[due:])))
-    if due < len(waiting):
-        state.setTimeoutTimestamp(int(waiting["ts"].iloc[due]) // 1000 + 1)
-
-
-def _trade(account: _Account, forecasts: pd.DataFrame, cost: float, limits: RiskLimits) -> tuple[_Account, dict | None]:
-    """The account after the valid forecasts, and the first breach among them."""
-    valid = forecasts["position"].notna().to_numpy()
-    if not valid.any():
-        return account, None
-    ts, position, returns = (forecasts[name].to_numpy()[valid] for name in ("ts", "position", "returns"))
-    net_return = position * returns - cost * (np.abs(np.diff(position, prepend=account.position)) > 0)
-    equity = np.cumprod(np.append(account.equity, 1 + net_return))[1:]
-    peak = np.maximum(np.maximum.accumulate(equity), account.peak)
-    drawdown = (equity - peak) / np.where(peak == 0, np.nan, peak)
-    n_bars = account.n_bars + 1 + np.arange(len(ts))
-
-    after = _Account(*(values[-1].item() for values in (n_bars, position, equity, peak)))
-    breaches = np.flatnonzero(limits.breached(drawdown))
-    curve = {"ts": ts, "n_bars": n_bars, "equity": equity, "peak": peak, "drawdown": drawdown}
-    return after, {name: values[breaches[0]] for name, values in curve.items()} if len(breaches) else None

@@ -12,7 +12,7 @@ from sparksignal.sources.bar_files import dated_bars, parse_bar_lines, undated_l
 from sparksignal.sources.lines import number_lines, scan_text
 from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import SCHEMAS
-from sparksignal.streaming.feed import run
+from sparksignal.streaming.feed import FILES_PER_BATCH, run
 
 VENDOR_BARS = f"symbol string, ts timestamp_ntz, line_no bigint, {', '.join(f'{name} double' for name in BAR_VALUES)}"
 
@@ -23,7 +23,12 @@ def open_quarantine(spark: SparkSession, output: str) -> MergeTable:
 
 
 def stream_bar_files(
-    spark: SparkSession, folder: str, output: str, period: str = "quarter", files_per_batch: int = 1000, follow: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    period: str = "quarter",
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Watch a folder for <symbol>_data.csv files and upsert them into ``bars``; a time's last line counts.
 

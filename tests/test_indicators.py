@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from sparksignal.functions.clock import epoch_micros, from_epoch_micros, in_market_hours
+from sparksignal.functions.clock import epoch_micros, in_market_hours
 from sparksignal.operators import indicators, labels
 from sparksignal.operators.autocorrelation import autocorrelation
 from sparksignal.operators.indicators import FEATURES, simple_returns
@@ -29,7 +29,7 @@ def test_market_hours_are_weekdays_from_nine_until_four(spark):
 def test_microseconds_ignore_the_sessions_daylight_saving(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 7)
     rows = spark.createDataFrame([(skipped_hour,)], "ts timestamp_ntz").select(epoch_micros("ts").alias("micros"))
-    assert rows.select("micros", from_epoch_micros("micros")).first() == (1_710_037_800_000_007, skipped_hour)
+    assert rows.first().micros == 1_710_037_800_000_007
 
 
 def test_returns_bridge_a_gap_and_log_returns_do_not(spark):

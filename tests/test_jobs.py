@@ -214,7 +214,7 @@ def test_language_model_learns_and_keeps_two_checkpoints(spark, results, tmp_pat
     inputs = _shared("sample_rows"), _shared("token_vocab")
     first = text.finetune_language_model(spark, *inputs, results.location)
     assert _held_out_accuracy(results, records(first), "scores") >= 0.9
-    assert sorted(folder.name[-6:] for folder in tmp_path.glob("out/checkpoints/*")) == ["epoch2", "epoch3"]
+    assert sorted(folder.name[-5:] for folder in tmp_path.glob("out/checkpoints/*")) == ["step2", "step3"]
     assert_same_rows(text.finetune_language_model(spark, *inputs, str(tmp_path / "again"), results.path("pretrained")), first, 1e-5)
     monkeypatch.setattr(text, "train_epoch", _refuse)
     assert_same_rows(text.finetune_language_model(spark, *inputs, results.location), first, 1e-5)

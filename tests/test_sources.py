@@ -127,7 +127,7 @@ def test_a_training_run_removes_only_its_own_old_checkpoints(spark, tmp_path):
     checkpoints = Checkpoints(spark, str(tmp_path), keep=2)
     for epoch in (2, 3, 4):
         checkpoints.save(epoch, spark.range(1))
-    assert sorted(folder.name[-6:] for folder in tmp_path.iterdir()) == ["epoch1", "epoch3", "epoch4"]
+    assert sorted(folder.name[-5:] for folder in tmp_path.iterdir()) == ["step1", "step3", "step4"]
     assert checkpoints.last()[0] == 4
 
 

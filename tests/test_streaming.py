@@ -11,11 +11,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparksignal.plans import bars_sql, forecasts_sql, indicators_sql, models_sql
-from sparksignal.sources.results import MergeTable
+from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import table_path
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
 from tests import odd_tables
-from tests.support import arrow_table, assert_same_rows, deliveries, random_closes, run_sql, write_files, write_table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    blocks_of,
+    deliveries,
+    random_closes,
+    run_sql,
+    write_files,
+    write_table,
+)
 
 TIMELY_BARS = "timely_bars AS (FROM bars WHERE received_at <= ts + INTERVAL 24 HOUR), bars AS (FROM timely_bars)"
 TIMELY_SCORES = "timely_scores AS (FROM model_scores WHERE scored_at < ts), model_scores AS (FROM timely_scores)"
@@ -51,26 +60,29 @@ def output(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-def _held(spark, output: str, array: str) -> int:
-    """The most rows that any key holds in the stream's state."""
-    state = spark.read.format("statestore").load(f"{output}/checkpoint")
-    return state.selectExpr(f"max(size(value.groupState.{array}.ts))").first()[0]
+def _most_carried(spark, output: str) -> int:
+    """The most rows that any symbol carries."""
+    carried = Results(spark, output).read("carry")
+    return max(count for _, count in carried.groupBy("symbol").count().collect())
 
 
 def test_signals_equal_the_backtest(spark, odd_folder, bars, output):
+    weights = table_path(odd_folder, "model_weights")
     for _ in range(2):
         bars.deliver(2)
-        found = signals.stream_signals(spark, bars.folder, table_path(odd_folder, "model_weights"), output, files_per_batch=1)
+        found = signals.stream_signals(spark, bars.folder, weights, output, files_per_batch=1)
     assert_same_rows(found, run_sql(odd_folder, f"WITH {TIMELY_BARS} FROM ({models_sql.LINEAR_LEDGER})"))
-    assert _held(spark, output, "bars") <= 62 + 24 * 4 + 1
+    assert _most_carried(spark, output) <= 63
 
 
-def test_macd_never_starts_afresh(spark, odd_folder, bars, output):
+@pytest.mark.parametrize("block_rows", [200, 100_000])
+def test_macd_never_starts_afresh(spark, odd_folder, bars, output, block_rows):
     for _ in range(2):
         bars.deliver(2)
-        found = macd.stream_macd(spark, bars.folder, output, files_per_batch=1)
+        with blocks_of(spark, block_rows):
+            found = macd.stream_macd(spark, bars.folder, output, files_per_batch=1)
     assert_same_rows(found, run_sql(odd_folder, f"WITH {TIMELY_BARS} FROM ({indicators_sql.MACD})"))
-    assert _held(spark, output, "bars") <= 24 * 4 + 1
+    assert _most_carried(spark, output) <= 3
 
 
 def test_a_correction_at_the_last_moment_revises_written_rows(spark, tmp_path, output):
