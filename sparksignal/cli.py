@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from sparksignal.jobs import direction, ingest, market_state, shapes, stores, text, trading
-from sparksignal.runtime import open_session, scratch_scope
+from sparksignal.runtime import open_session, scratch_scope, shared_folder
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
 
 JOBS = {
@@ -68,5 +68,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
     spark = open_session(f"sparksignal {name}")
+    shared_folder(spark)
     with scratch_scope(spark):
         JOBS[name](spark, **options).show()

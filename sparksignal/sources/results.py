@@ -8,7 +8,7 @@ no run deletes or writes over the files of another.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,6 +22,9 @@ from sparksignal.sources.tables import require_columns
 
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)(?:-(.*))?")
+_PARTITION = "part"
+# The label of a version that holds only the partitions which one batch changed starts with this.
+_MERGE = "merge"
 
 # CSV settings under which any text and every microsecond read back as they were written.
 _CSV = {
@@ -35,6 +38,15 @@ _CSV = {
 }
 
 
+def _partition_folders(location: str, entries: Sequence[str]) -> dict[str, str]:
+    prefix = f"{_PARTITION}="
+    return {entry.removeprefix(prefix): f"{location}/{entry}" for entry in entries if entry.startswith(prefix)}
+
+
+def _label(location: str) -> str:
+    return _VERSION.fullmatch(location.rpartition("/")[2])[2] or ""
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path, on any file system that the session can reach."""
@@ -53,8 +65,20 @@ class Versions:
 
     def newest(self) -> str | None:
         """The location of the last finished version."""
-        finished = (name for name in reversed(self.started().values()) if _COMPLETE in self.names(name))
-        return next((f"{self.path}/{name}" for name in finished), None)
+        return next((location for location, _ in self.finished()), None)
+
+    def finished(self) -> Iterator[tuple[str, list[str]]]:
+        """The location and the entries of each finished version, newest first."""
+        for name in reversed(self.started().values()):
+            if _COMPLETE in (entries := self.names(name)):
+                yield f"{self.path}/{name}", entries
+
+    def partitions(self) -> dict[str, str]:
+        """For a table that takes in batches, the folder with the newest finished copy of each partition."""
+        folders: dict[str, str] = {}
+        for location, entries in self.finished():
+            folders = _partition_folders(location, entries) | folders
+        return folders
 
     def upcoming(self, label: str | None = None) -> str:
         """The location for the next version."""
@@ -95,8 +119,15 @@ class Results:
         in_parallel(self.spark, lambda name: self.store(name, tables[name]), tables)
 
     def read(self, name: str) -> DataFrame:
-        """The current content of a Parquet table."""
-        return self.spark.read.parquet(self.path(name))
+        """The current content of a Parquet table, be it stored whole or by a :class:`MergeTable`."""
+        return self.spark.read.parquet(*self._current(name))
+
+    def obsolete(self, name: str) -> list[str]:
+        """The earlier versions of a result that hold none of its current content, and may be removed."""
+        needed = [f"{folder}/" for folder in self._current(name)]
+        started = [f"{self.location}/{name}/{version}" for version in self._versions(name).started().values()]
+        earlier = started[: started.index(self.path(name))]
+        return [version for version in earlier if not any(folder.startswith(f"{version}/") for folder in needed)]
 
     def store_csv(self, name: str, rows: DataFrame, schema: str) -> None:
         """Replace a headed CSV report with the columns of ``schema``."""
@@ -117,6 +148,10 @@ class Results:
         """Load the current version of a model."""
         return PipelineModel.load(self.path(name))
 
+    def _current(self, name: str) -> list[str]:
+        newest = self.path(name)
+        return list(self._versions(name).partitions().values()) if _label(newest).startswith(_MERGE) else [newest]
+
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{name}")
 
@@ -155,14 +190,12 @@ class MergeTable:
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition.cast("string")
-        self._batches: set[str] = set()
-        self._folders: dict[str, str] = {}
-        for version in self._versions.started().values():
-            self._take_in(version)
+        self._labels = {_label(location) for location, _ in self._versions.finished()}
+        self._folders = self._versions.partitions()
 
     def has_merged(self, batch_name: str) -> bool:
         """Whether a batch of this name is already part of the table."""
-        return batch_name in self._batches
+        return f"{_MERGE}-{batch_name}" in self._labels
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
@@ -188,10 +221,11 @@ class MergeTable:
             return
         if partitions is None and self._folders:
             partitions = self.partitions_of(batch)
-        target = self._versions.upcoming(name)
-        merged = combine(self.read(partitions), batch).select(*self._schema.names, self.partition.alias("part"))
-        merged.hint("rebalance", "part").write.parquet(target, partitionBy="part")
-        self._take_in(target.rpartition("/")[2])
+        target = self._versions.upcoming(f"{_MERGE}-{name}" if name else _MERGE)
+        merged = combine(self.read(partitions), batch).select(*self._schema.names, self.partition.alias(_PARTITION))
+        merged.hint("rebalance", _PARTITION).write.parquet(target, partitionBy=_PARTITION)
+        self._labels.add(_label(target))
+        self._folders |= _partition_folders(*next(self._versions.finished()))
 
     def upsert(
         self,
@@ -208,11 +242,3 @@ class MergeTable:
             return latest(both, keys, version or "_arrival")
 
         self.merge(batch, newest, name, partitions)
-
-    def _take_in(self, version: str) -> None:
-        entries = self._versions.names(version)
-        if _COMPLETE in entries:
-            self._batches.add(_VERSION.fullmatch(version)[2])
-            for entry in entries:
-                if entry.startswith("part="):
-                    self._folders[entry.removeprefix("part=")] = f"{self._versions.path}/{version}/{entry}"

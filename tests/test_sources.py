@@ -110,10 +110,19 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read().isEmpty()
     table.upsert(_batch(spark, range(25), 2), ["id"], "version")
     table.upsert(_batch(spark, range(20, 27), 1), ["id"], "version")
-    assert [folder.name for folder in tmp_path.glob("v000002/part=*")] == ["part=2"]
+    assert [folder.name for folder in tmp_path.glob("v000002*/part=*")] == ["part=2"]
     assert sorted(_merge_table(spark, tmp_path).read().collect()) == [(id, 2 if id < 25 else 1) for id in range(27)]
 
 
+def test_results_read_a_merged_table_and_name_the_versions_it_no_longer_needs(spark, tmp_path):
+    table = _merge_table(spark, tmp_path / "numbers")
+    for version, ids in enumerate((range(15), range(3), range(5), range(0))):
+        table.upsert(_batch(spark, ids, version), ["id"])
+    results = Results(spark, str(tmp_path))
+    assert_same_rows(results.read("numbers"), table.read())
+    assert results.obsolete("numbers") == [f"{tmp_path}/numbers/v000002-merge"]
+
+
 def test_a_named_batch_is_merged_exactly_once_even_after_a_failure(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped midway"):
         _merge_table(spark, tmp_path).upsert(_failing(spark).withColumn("version", F.lit(0)), ["id"], name="monday")
