@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sparksignal.functions.clock import instant, period_start
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES, backfill, current_bars, price_series
 from sparksignal.operators.indicators import FEATURES, financial_features, simple_returns
-from sparksignal.runtime import broadcast_if_small, checkpoint, materialize, spread
+from sparksignal.operators.keyed import Lookup
+from sparksignal.runtime import materialize, spread
 from sparksignal.sources import bar_files
 from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import read_input
@@ -67,10 +68,10 @@ def apply_update(store: MergeTable, feed: DataFrame, update: DataFrame) -> None:
 
     Features look only backwards, so those are each updated symbol's rows from its earliest updated bar on.
     """
-    changes = checkpoint(update.where("ts is not null").groupBy("symbol").agg(F.min("ts").alias("changed_from")))
-    changes = broadcast_if_small(changes, changes.count())
-    features = _features(feed.join(changes, "symbol", "left_semi"), refreshed=True)
-    store.upsert(materialize(features.join(changes, "symbol").where("ts >= changed_from").drop("changed_from")), BAR_KEY)
+    earliest = update.where("ts is not null").groupBy("symbol").agg(F.min("ts").alias("changed_from"))
+    changes = Lookup(earliest, ["symbol"])
+    features = _features(changes.join(feed, "left_semi"), refreshed=True)
+    store.upsert(materialize(changes.join(features).where("ts >= changed_from")), BAR_KEY)
 
 
 def refresh_features(spark: SparkSession, bars: str, output: str, update_from: str, period: str = "quarter") -> DataFrame:

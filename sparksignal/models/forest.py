@@ -18,6 +18,8 @@ from sparksignal.sources.tables import SchemaError
 
 _FEWEST_TASK_ROWS = 5_000
 _MOST_TASK_ROWS = 1_000_000
+# From this depth on it pays to remember each row's node instead of walking down from the root at every level.
+_DEEP = 8
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ class Forest:
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
+            cacheNodeIds=self.depth >= _DEEP,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
         return Pipeline(stages=[assembler, forest]).fit(examples)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparksignal.functions.clock import epoch_micros
-from sparksignal.operators.keyed import look_up
-from sparksignal.runtime import broadcast_if_small, checkpoint, materialize
+from sparksignal.operators.keyed import Lookup
+from sparksignal.runtime import materialize
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -65,14 +65,11 @@ class Blocks:
         cut = F.col("_cut")
         piece = F.zeroifnull(F.floor((F.array(*axes)[cut.axis] - cut.low) / cut.extent * cut.pieces))
         finer = {BLOCK: F.concat(BLOCK, F.array(piece)), TASK: F.pmod(F.col(TASK) + piece, tasks).cast("int")}
-        rows = materialize(rows).withColumns({BLOCK: F.array().cast("array<bigint>"), TASK: F.pmod(F.hash(*keys), tasks)})
-        while True:
-            crowded = checkpoint(_crowded(rows, keys, axes, size))
-            count = crowded.count()
-            if count == 0:
-                return cls(rows, keys, order, size, tasks)
-            with_cuts = look_up(rows, broadcast_if_small(crowded, count), [*keys, BLOCK], "left")
-            rows = with_cuts.withColumns(finer).drop("_cut")
+        uncut = {BLOCK: F.array().cast("array<bigint>"), TASK: F.pmod(F.hash(*keys), tasks)}
+        rows = materialize(rows).withColumns(uncut)
+        while (crowded := Lookup(_crowded(rows, keys, axes, size), [*keys, BLOCK])).size:
+            rows = crowded.join(rows, "left").withColumns(finer).drop("_cut")
+        return cls(rows, keys, order, size, tasks)
 
     def own_rows(self) -> DataFrame:
         """Every row once, without the copies in the margins."""
@@ -122,7 +119,8 @@ class Blocks:
             .where(~F.col("_seed"))
             .drop("_seed")
         )
-        return replace(self, rows=rows, cheap_to_reread=False, has_positions=counting or self.has_positions, margin=None)
+        has_positions = counting or self.has_positions
+        return replace(self, rows=rows, cheap_to_reread=False, has_positions=has_positions, margin=None)
 
     def over(self, columns: WindowColumns, before: int, after: int) -> Blocks:
         """Add window expressions that reach ``before`` rows back and ``after`` rows ahead, using up that much margin."""

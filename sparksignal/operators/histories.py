@@ -8,45 +8,38 @@ from pyspark.sql import functions as F
 from sparksignal.functions.clock import epoch_micros
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import returns_and_volatility
+from sparksignal.operators.keyed import Lookup
 from sparksignal.operators.rolling import lags
-from sparksignal.runtime import broadcast_if_small, checkpoint
+from sparksignal.runtime import shuffle_tasks
 
 # Requests meet bars in stretches of time that hold about this many bars of a symbol.
 _BARS_PER_STRETCH = 1024
 
 
-def requested_histories(feed: DataFrame, requests: DataFrame, window: int = 20) -> DataFrame:
+def requested_histories(
+    feed: DataFrame, requests: DataFrame, window: int = 20, requests_per_task: int = 256
+) -> DataFrame:
     """The bars of each request, with returns and volatility as if nothing before its start were known.
 
     The windows run once per symbol, not once per request. Every value notes the oldest close it rests on, and is
     blanked for the requests that start after that. The range join is an equi-join on symbol and stretch of time, so
     a request only meets the bars near its range, and a busy symbol spreads over many keys.
     """
-    requests = requests.where(F.col("start_ts") <= F.col("end_ts"))
-    hulls = requests.groupBy("symbol").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
-    wanted = feed.join(hulls, "symbol").where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-    extents = checkpoint(
-        wanted.groupBy("symbol").agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.ceil(F.count("*") / _BARS_PER_STRETCH).alias("stretches"),
-        )
-    )
-    extents = broadcast_if_small(extents, extents.count())
-
-    wanted = feed.join(extents, "symbol").where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
-    series = price_series(wanted, "close").forward_fill({"priced_at": F.when(F.col("close").isNotNull(), F.col("ts"))})
+    requests = requests.where("start_ts <= end_ts")
+    extents = _wanted_extents(feed, requests)
+    series = price_series(extents.join(feed).where("ts between first_ts and last_ts"), "close")
+    series = series.forward_fill({"priced_at": F.expr("if(close is null, null, ts)")})
     series = lags(returns_and_volatility(series, window), "priced_at", {"returns_from": 1, "volatility_from": window})
-    bars = series.rows().join(extents, "symbol").select(*series.columns, _stretch(F.col("ts")).alias("stretch"))
+    bars = extents.join(series.rows()).select(*series.columns, _stretch(F.col("ts")).alias("stretch"))
 
     covered = F.sequence(_stretch(F.greatest("start_ts", "first_ts")), _stretch(F.least("end_ts", "last_ts")))
     pieces = (
-        requests.join(extents, "symbol")
+        extents.join(requests)
         .where("start_ts <= last_ts and end_ts >= first_ts")
         .select("request_id", "symbol", "start_ts", "end_ts", F.explode(covered).alias("stretch"))
     )
     return (
-        bars.join(pieces, ["symbol", "stretch"])
+        _meet(bars, pieces, requests_per_task)
         .where("ts between start_ts and end_ts")
         .selectExpr(
             "request_id",
@@ -60,7 +53,37 @@ def requested_histories(feed: DataFrame, requests: DataFrame, window: int = 20)
     )
 
 
+def _wanted_extents(feed: DataFrame, requests: DataFrame) -> Lookup:
+    """Per symbol, the span of its history that any request may need, and the width of a stretch in microseconds."""
+    span = epoch_micros(F.max("ts")) - epoch_micros(F.min("ts")) + 1
+    held = feed.groupBy("symbol").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        (span / F.ceil(F.count("*") / _BARS_PER_STRETCH)).alias("width"),
+    )
+    asked = requests.groupBy("symbol").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+    overlaps = (
+        held.join(asked, "symbol")
+        .where("start_ts <= last_ts and end_ts >= first_ts")
+        .selectExpr("symbol", "greatest(first_ts, start_ts) as first_ts", "least(last_ts, end_ts) as last_ts", "width")
+    )
+    return Lookup(overlaps, ["symbol"])
+
+
 def _stretch(ts: Column) -> Column:
-    """The number of the equal stretch of its symbol's extent that a time falls in."""
-    first = epoch_micros("first_ts")
-    return F.floor((epoch_micros(ts) - first) / (epoch_micros("last_ts") - first + 1) * F.col("stretches"))
+    """The number of the stretch of its symbol's extent that a time falls in."""
+    return F.floor((epoch_micros(ts) - epoch_micros("first_ts")) / F.col("width"))
+
+
+def _meet(bars: DataFrame, pieces: DataFrame, requests_per_task: int) -> DataFrame:
+    """Join by stretch. The requests for a much-wanted stretch are dealt out to several copies of its bars."""
+    keys = ["symbol", "stretch"]
+    copies = pieces.groupBy(*keys).agg(F.ceil(F.count("*") / requests_per_task).alias("copies"))
+    popular = Lookup(copies.where("copies > 1"), keys)
+    if popular.size == 0:
+        return bars.join(pieces, keys)
+    bars = popular.join(bars, "left").withColumn("copy", F.explode(F.expr("sequence(0L, coalesce(copies, 1) - 1)")))
+    pieces = popular.join(pieces, "left").withColumn("copy", F.expr("pmod(xxhash64(request_id), coalesce(copies, 1))"))
+    tasks = shuffle_tasks(bars.sparkSession)
+    bars, pieces = (side.drop("copies").repartition(tasks, *keys, "copy") for side in (bars, pieces))
+    return bars.join(pieces, [*keys, "copy"])

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparksignal.runtime import BROADCAST_ROWS, checkpoint
+
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` for each key. Rows with the same key and version must be copies.
@@ -17,8 +19,31 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` the way grouping treats them: NULL is a key like any other."""
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+class Lookup:
+    """A narrow table with one row per key, computed once, that can be joined to rows however skewed their keys are.
+
+    Keys match the way grouping treats them: NULL is a key like any other.
+    """
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
+        self._entries, self._keys, self._broadcast_rows = checkpoint(entries), keys, broadcast_rows
+        self.size = self._entries.count()
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the entries to ``rows`` by an inner, left, semi or anti join.
+
+        A small table is broadcast. Of a larger one only the entries of the busiest keys in ``rows`` are, which
+        leaves the shuffle join no key with more than a tiny share of the rows.
+        """
+        if self.size <= self._broadcast_rows:
+            return self._join(rows, F.broadcast(self._entries), how)
+        busiest = rows.groupBy(*self._keys).count().orderBy(F.desc("count")).limit(self._broadcast_rows // 10)
+        busiest = F.broadcast(checkpoint(busiest.select(*self._keys)))
+        busy, quiet = (self._join(rows, busiest, kind) for kind in ("left_semi", "left_anti"))
+        busy_entries = F.broadcast(self._join(self._entries, busiest, "left_semi"))
+        return self._join(busy, busy_entries, how).union(self._join(quiet, self._entries, how))
+
+    def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+        aliases = {key: f"_lookup_{key}" for key in self._keys}
+        matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        return rows.join(entries.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import all_known, class_name, share
-from sparksignal.operators.keyed import look_up
+from sparksignal.operators.keyed import Lookup
 from sparksignal.operators.series import Series
-from sparksignal.runtime import broadcast_if_small, checkpoint
+from sparksignal.runtime import checkpoint
 
 
 def class_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -144,11 +144,10 @@ def approx_roc_auc(rows: DataFrame, groups: Sequence[str], tolerance: float = 0.
     estimates = checkpoint(_area(Series.bounded(histogram, groups, ["bin"]), doubt))
     too_rough = F.zeroifnull("doubt") > tolerance
     columns = [*groups, "n_up", "n_down", "auc"]
-    rough = estimates.where(too_rough).select(*groups)
-    count = rough.count()
-    if count == 0:
+    rough = Lookup(estimates.where(too_rough).select(*groups), groups)
+    if rough.size == 0:
         return estimates.select(*columns)
-    exact = roc_auc(look_up(rows, broadcast_if_small(rough, count), groups, "left_semi"), groups)
+    exact = roc_auc(rough.join(rows, "left_semi"), groups)
     return estimates.where(~too_rough).select(*columns).unionByName(exact.select(*columns))
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparksignal.operators.blocks import BOOKKEEPING, POSITION, Aggregates, Blocks, WindowColumns, last_known
-from sparksignal.operators.keyed import latest, look_up
-from sparksignal.runtime import broadcast_if_small, checkpoint
+from sparksignal.operators.keyed import Lookup, latest
 
 # Session setting: the most rows of one series that a task takes. By default it follows the size of the input.
 BLOCK_ROWS_SETTING = "spark.sparksignal.blockRows"
@@ -47,9 +46,8 @@ class Series:
 
         split = None
         if longest > limit:
-            long_keys = checkpoint(sizes.where(F.col("_rows") > limit).select(*keys))
-            long_keys = broadcast_if_small(long_keys, long_keys.count())
-            long_rows, rows = (look_up(rows, long_keys, keys, how) for how in ("left_semi", "left_anti"))
+            long_keys = Lookup(sizes.where(F.col("_rows") > limit).select(*keys), keys)
+            long_rows, rows = long_keys.join(rows, "left_semi"), long_keys.join(rows, "left_anti")
             if version:
                 long_rows = latest(long_rows, [*keys, *order], version).drop(version)
             split = Blocks.cut(long_rows, keys, order, limit, tasks)
@@ -119,8 +117,9 @@ class Series:
         """Add each row's 0-based position and, if named, the number of rows in its series."""
         series = self.accumulate(overall={length: (F.sum, F.lit(1))}) if length else self
         whole = series.whole.withColumn(position, F.row_number().over(self._window).cast("long") - 1)
-        split = series.split and series.split.with_positions()
-        return replace(self, whole=whole, split=split and split.map(lambda rows: rows.withColumn(position, rows[POSITION])))
+        copied = {position: F.col(POSITION)}
+        split = series.split and series.split.with_positions().map(lambda rows: rows.withColumns(copied))
+        return replace(self, whole=whole, split=split)
 
     def accumulate(
         self, so_far: Aggregates | None = None, overall: Aggregates | None = None, backward: bool = False

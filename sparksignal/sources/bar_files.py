@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparksignal.functions.cells import cell_number, cell_text, cell_timestamp, split_cells
 from sparksignal.functions.numeric import all_known, evaluated_once, positive
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES
-from sparksignal.operators.keyed import latest
+from sparksignal.operators.keyed import Lookup, latest
 
 SUFFIX = "_data.csv"
 # The header names that are read; a file may give them in any order, leave some out and add others.
@@ -32,11 +32,12 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     def cell(heading: str) -> Column:
         return F.get("_cells", F.col("_place")[heading])
 
-    values = [cell_timestamp(cell("timestamp")).alias("ts"), *[cell_number(cell(name)).alias(name) for name in BAR_VALUES]]
+    values = [cell_timestamp(cell("timestamp")).alias("ts")]
+    values += [cell_number(cell(name)).alias(name) for name in BAR_VALUES]
     symbol = F.left("file_name", F.length("file_name") - len(SUFFIX)).alias("symbol")
     return (
-        lines.where("line_no > 1")
-        .join(layouts, "file_name", "left")
+        Lookup(layouts, ["file_name"])
+        .join(lines.where("line_no > 1"), "left")
         .withColumn("_cells", evaluated_once(split_cells("line")))
         .select(*lines.columns, symbol, evaluated_once(F.struct(*values)).alias("_bar"))
         .select(*lines.columns, "symbol", "_bar.*")

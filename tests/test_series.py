@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparksignal.operators.blocks import BLOCK
+from sparksignal.operators.keyed import Lookup
 from sparksignal.operators.rolling import lags, strided_windows
 from sparksignal.operators.series import Series
 from tests.support import assert_same_rows, blocks_of, in_order, one_series, records
@@ -77,6 +78,14 @@ def test_the_highest_version_counts_among_many_copies(spark, limit):
         assert in_order(Series.of(rows, ["key"], ["ts"], version="version"), "x") == [448, 448, 449, 449]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(spark, how):
+    rows = spark.range(600).selectExpr("id", "case when id < 200 then null when id < 300 then 4 else id end as key")
+    entries = spark.range(0, 500, 2).selectExpr("nullif(id, 0) as key", "id * 10 as found")
+    shuffled, broadcast = (Lookup(entries, ["key"], limit).join(rows, how) for limit in (30, 1000))
+    assert_same_rows(shuffled, broadcast)
+
+
 def test_an_empty_table_is_an_empty_series(readings):
     assert _running(Series.of(readings.where("false"), ["key"], ["ts"])).rows().isEmpty()
 
