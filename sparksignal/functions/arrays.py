@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,8 +20,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def by_length(lists: pa.Array | pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Lists of unequal length as one ``(row numbers, matrix)`` pair per length."""
+class SameLength(NamedTuple):
+    """The lists of one length: their row numbers in the column, and their values."""
+
+    rows: np.ndarray
+    matrix: np.ndarray
+
+
+def by_length(lists: pa.Array | pa.ChunkedArray) -> list[SameLength]:
+    """Lists of unequal length as one matrix per length, shortest first."""
     lengths = pc.list_value_length(lists).to_numpy()
     groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-    return [(rows, to_matrix(lists.take(rows))) for rows in groups]
+    return [SameLength(rows, to_matrix(lists.take(rows))) for rows in groups]

@@ -47,10 +47,8 @@ def next_step(
     results = Results(spark, output)
     model, rows = fit_next_step(read_input(spark, points, "walk_points"), train_share, depth)
     scored = predict_direction(model, rows.where(has_role(TEST))).fillna({"p_up": 0.5, "prediction": 0})
-    predictions = results.store(
-        "predictions",
-        scored.selectExpr("series_id", "idx", "value", "target", "p_up", "prediction", "prediction = target as correct"),
-    )
+    scored = scored.select("series_id", "idx", "value", "target", "p_up", "prediction")
+    predictions = results.store("predictions", scored.withColumn("correct", F.col("prediction") == F.col("target")))
     judged = predictions.withColumnRenamed("target", "label")
     results.store_all(
         split_summary=metrics.split_summary(rows.withColumnRenamed("target", "label"), [], LAG_FEATURES),

@@ -18,6 +18,7 @@ from sparksignal.operators.bars import BAR_KEY, price_series
 from sparksignal.operators.indicators import FEATURES, simple_returns
 from sparksignal.operators.labels import MARKET_STATES, known_before, market_state, market_state_training_set
 from sparksignal.operators.series import Series
+from sparksignal.operators.splits import walk_forward_blocks
 from sparksignal.runtime import in_parallel, materialize
 from sparksignal.sources.results import Results
 from sparksignal.sources.tables import read_input
@@ -43,14 +44,17 @@ def label_states(spark: SparkSession, bars: str, output: str) -> DataFrame:
     return Results(spark, output).store("states", rows, partition_by="state")
 
 
-def validate_pooled(spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth) -> DataFrame:
+def validate_pooled(
+    spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth
+) -> DataFrame:
     """Validate one market-state forest for all symbols by walking forward through each symbol's history.
 
     Stores ``predictions``, ``class_counts``, ``matrix_size``, ``fold_accuracy`` and its ``accuracy_summary``, and for
     the last fold the ``classification_report``, ``confusion_matrix`` and ``feature_importances``.
     """
-    results, rows = Results(spark, output), materialize(training_set(spark, bars).rows(*FEATURES, "label"))
-    predictions, model = pooled_walk_forward(Series.of(rows, ["symbol"], ["ts"]), FEATURES, Forest(depth=depth), folds)
+    results = Results(spark, output)
+    rows = materialize(walk_forward_blocks(training_set(spark, bars).keep(*FEATURES, "label"), folds))
+    predictions, model = pooled_walk_forward(rows, BAR_KEY, FEATURES, Forest(depth=depth), folds)
     fold_accuracy, last_fold = metrics.accuracy(predictions, ["fold"]), predictions.where(F.col("fold") == folds)
     results.store_all(
         predictions=predictions,

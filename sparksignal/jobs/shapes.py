@@ -27,7 +27,8 @@ def _examples(spark: SparkSession, paths: str) -> DataFrame:
 def _report(results: Results, scored: DataFrame) -> DataFrame:
     predictions = results.store("predictions", scored.select("path_id", "label", "role", "probabilities", "prediction"))
     tested = predictions.where(has_role(TEST))
-    results.store_all(accuracy=metrics.accuracy(tested), confusion_matrix=metrics.named_confusion_matrix(tested, SHAPES))
+    matrix = metrics.named_confusion_matrix(tested, SHAPES)
+    results.store_all(accuracy=metrics.accuracy(tested), confusion_matrix=matrix)
     return predictions
 
 

@@ -14,7 +14,8 @@ from sparksignal.sources import bar_files
 from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import read_input
 
-_FEATURE_STORE = f"symbol string, ts timestamp_ntz, {', '.join(f'{name} double' for name in FEATURES)}, refreshed boolean"
+_FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
+_FEATURE_STORE = f"symbol string, ts timestamp_ntz, {_FEATURE_COLUMNS}, refreshed boolean"
 
 
 def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "quarter") -> DataFrame:
@@ -47,7 +48,8 @@ def backfill_bars(spark: SparkSession, bars: str, file_lines: str, output: str,
     """
     current = current_bars(read_input(spark, bars, "bars")).select(*BAR_KEY, *BAR_VALUES, F.lit("feed").alias("origin"))
     store = MergeTable(spark, f"{output}/bars", current.schema, period_start("ts", period))
-    store.merge(current, lambda _, rows: rows, name="feed")
+    if store.is_empty():
+        store.append(current)
     lines = spread(read_input(spark, file_lines, "bar_file_lines"))
     store.merge(materialize(bar_files.priced_bars(bar_files.parse_bar_lines(lines))), backfill)
     return store.read()
@@ -74,14 +76,16 @@ def apply_update(store: MergeTable, feed: DataFrame, update: DataFrame) -> None:
     store.upsert(materialize(changes.join(features).where("ts >= changed_from")), BAR_KEY)
 
 
-def refresh_features(spark: SparkSession, bars: str, output: str, update_from: str, period: str = "quarter") -> DataFrame:
+def refresh_features(
+    spark: SparkSession, bars: str, output: str, update_from: str, period: str = "quarter"
+) -> DataFrame:
     """Bring the table ``features`` up to date with the bars received from a given time on.
 
     If the table isn't there yet, it is first built from the bars received before that time.
     """
     feed, store = read_input(spark, bars, "bars"), open_feature_store(spark, output, period)
     is_update = F.col("received_at") >= instant(update_from)
-    if not store.has_merged("first"):
-        store.merge(_features(feed.where(~is_update), refreshed=False), lambda _, rows: rows, name="first")
+    if store.is_empty():
+        store.append(_features(feed.where(~is_update), refreshed=False))
     apply_update(store, feed, feed.where(is_update))
     return store.read()

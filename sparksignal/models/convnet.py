@@ -48,8 +48,9 @@ def initial_weights(channels: int, classes: int, seed: int) -> Tensors:
         weights[f"conv{layer}.kernel"] = layers.initial_kernel(random, width, channels, filters)
         weights |= {name.format(layer): np.full(filters, start, np.float32) for name, start in _PER_FILTER.items()}
         channels = filters
-    head = {"dense.kernel": layers.initial_kernel(random, channels, classes), "dense.bias": np.zeros(classes, np.float32)}
-    return weights | head
+    weights["dense.kernel"] = layers.initial_kernel(random, channels, classes)
+    weights["dense.bias"] = np.zeros(classes, np.float32)
+    return weights
 
 
 def probabilities(weights: Tensors, inputs: np.ndarray) -> np.ndarray:
@@ -62,9 +63,9 @@ def probabilities(weights: Tensors, inputs: np.ndarray) -> np.ndarray:
 def gradients(weights: Tensors, inputs: np.ndarray, labels: np.ndarray) -> Tensors:
     """Gradients of a batch's mean log loss. The running statistics in ``weights`` move towards the batch's."""
     scores, traces = _forward(weights, inputs, training=True)
-    found, last = {}, traces[len(CONVOLUTIONS)].outputs
+    last = traces[len(CONVOLUTIONS)].outputs
     errors = layers.cross_entropy_gradient(scores, labels)
-    flow, found["dense.kernel"], found["dense.bias"] = layers.dense_gradients(last.mean(1), weights["dense.kernel"], errors)
+    flow, found = layers.dense_gradients(weights, "dense", last.mean(axis=1), errors)
     flow = np.broadcast_to(flow[:, None] / last.shape[1], last.shape)
     for layer, trace in reversed(traces.items()):
         if layer == POOLED_LAYER:
@@ -73,18 +74,17 @@ def gradients(weights: Tensors, inputs: np.ndarray, labels: np.ndarray) -> Tenso
         found[f"norm{layer}.beta"], found[f"norm{layer}.gamma"] = shift, stretch
         flow = flow - (shift + trace.standardised * stretch) / (flow.shape[0] * flow.shape[1])
         flow *= trace.active * (weights[f"norm{layer}.gamma"] / trace.deviation)
-        kernel = weights[f"conv{layer}.kernel"]
-        flow, found[f"conv{layer}.kernel"], found[f"conv{layer}.bias"] = layers.dense_gradients(trace.patches, kernel, flow)
-        flow = layers.patch_gradients(flow, len(kernel))
+        flow, own = layers.dense_gradients(weights, f"conv{layer}", trace.patches, flow)
+        found |= own
+        flow = layers.patch_gradients(flow, len(weights[f"conv{layer}.kernel"]))
     return found
 
 
 def _forward(weights: Tensors, values: np.ndarray, training: bool) -> tuple[np.ndarray, dict[int, _Trace]]:
     traces = {}
     for layer in CONVOLUTIONS:
-        kernel = weights[f"conv{layer}.kernel"]
-        patches = layers.patches(values, len(kernel))
-        values = np.maximum(layers.dense(patches, kernel) + weights[f"conv{layer}.bias"], 0)
+        patches = layers.patches(values, len(weights[f"conv{layer}.kernel"]))
+        values = np.maximum(layers.dense(weights, f"conv{layer}", patches), 0)
         mean, variance = running = weights[f"norm{layer}.mean"], weights[f"norm{layer}.variance"]
         if training:
             mean, variance = values.mean((0, 1)), values.var((0, 1))
@@ -95,7 +95,7 @@ def _forward(weights: Tensors, values: np.ndarray, training: bool) -> tuple[np.n
         outputs = weights[f"norm{layer}.gamma"] * standardised + weights[f"norm{layer}.beta"]
         traces[layer] = _Trace(patches, values > 0, standardised, deviation, outputs)
         values = np.maximum(outputs[:, :-1:2], outputs[:, 1::2]) if layer == POOLED_LAYER else outputs
-    return values.mean(axis=1) @ weights["dense.kernel"] + weights["dense.bias"], traces
+    return layers.dense(weights, "dense", values.mean(axis=1)), traces
 
 
 def _unpool(unpooled: np.ndarray, upstream: np.ndarray) -> np.ndarray:

@@ -79,7 +79,7 @@ def classify_texts(rows: DataFrame, weights: Tensors) -> DataFrame:
         model = shared.value
         parts = np.split(to_matrix(batch), range(_SCORING_BATCH, len(batch), _SCORING_BATCH))
         means = np.concatenate([(_encode(model, part)[1] * _shares(part)).sum(axis=1) for part in parts], dtype=float)
-        return to_lists(layers.softmax(means @ model["class.kernel"] + model["class.bias"]))
+        return to_lists(layers.softmax(layers.dense(model, "class", means)))
 
     scored = rows.withColumn("scores", F.arrow_udf(score, "array<double>")("inputs")).drop("inputs")
     return scored.withColumn("prediction", argmax_class("scores"))
@@ -94,18 +94,17 @@ def _shares(inputs: np.ndarray) -> np.ndarray:
 def _encode(weights: Tensors, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     width = len(weights["context.kernel"])
     context = layers.patches(np.pad(weights["embedding"][inputs], ((0, 0), (width - 1, 0), (0, 0))), width)
-    return context, np.maximum(layers.dense(context, weights["context.kernel"]) + weights["context.bias"], 0)
+    return context, np.maximum(layers.dense(weights, "context", context), 0)
 
 
 def _head_gradients(weights: Tensors, head: str, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Tensors]:
-    errors = layers.cross_entropy_gradient(hidden @ weights[f"{head}.kernel"] + weights[f"{head}.bias"], targets)
-    flow, kernel, bias = layers.dense_gradients(hidden, weights[f"{head}.kernel"], errors)
-    return flow, {f"{head}.kernel": kernel, f"{head}.bias": bias}
+    errors = layers.cross_entropy_gradient(layers.dense(weights, head, hidden), targets)
+    return layers.dense_gradients(weights, head, hidden, errors)
 
 
 def _body_gradients(weights: Tensors, inputs: np.ndarray, context: np.ndarray, upstream: np.ndarray) -> Tensors:
-    flow, kernel, bias = layers.dense_gradients(context, weights["context.kernel"], upstream)
-    flow = layers.patch_gradients(flow, len(kernel))[:, len(kernel) - 1 :]
-    embedding = np.zeros_like(weights["embedding"])
-    np.add.at(embedding, inputs, flow)
-    return {"embedding": embedding, "context.kernel": kernel, "context.bias": bias}
+    width = len(weights["context.kernel"])
+    flow, found = layers.dense_gradients(weights, "context", context, upstream)
+    found["embedding"] = np.zeros_like(weights["embedding"])
+    np.add.at(found["embedding"], inputs, layers.patch_gradients(flow, width)[:, width - 1 :])
+    return found

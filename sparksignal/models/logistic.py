@@ -126,6 +126,8 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -scores))
 
 
-def _terms(features: Sequence[str], centers: Sequence[float], scales: Sequence[float], weights: Sequence[float]) -> pa.Table:
+def _terms(
+    features: Sequence[str], centers: Sequence[float], scales: Sequence[float], weights: Sequence[float]
+) -> pa.Table:
     columns = [[*features, "intercept"], [*centers, 0.0], [*scales, 1.0], weights]
     return pa.table(columns, names=["term", "center", "scale", "coefficient"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from sparksignal.models.forest import Forest, predict_direction
 from sparksignal.models.small_forest import forest_probabilities
 from sparksignal.operators.series import Series
-from sparksignal.operators.splits import TEST, TRAIN, expanding_folds, has_role, walk_forward_blocks
-from sparksignal.runtime import fresh_location, in_parallel, materialize, shuffle_tasks
-from sparksignal.sources.results import Results
+from sparksignal.operators.splits import TEST, TRAIN, deal_to_folds, has_role, walk_forward_blocks
+from sparksignal.runtime import in_parallel, materialize, shuffle_tasks
 
 # A fold with at most this many training rows gets its forest inside one task.
 SMALL_FOLD_ROWS = 100_000
@@ -25,55 +25,78 @@ _FITS_PER_UNION = 50
 
 
 def pooled_walk_forward(
-    series: Series, features: Sequence[str], forest: Forest = Forest(), folds: int = 5
+    blocks: DataFrame, keys: Sequence[str], features: Sequence[str], forest: Forest = Forest(), folds: int = 5
 ) -> tuple[DataFrame, PipelineModel | None]:
-    """Fit one forest per fold on all series together. Returns the scored test rows and the last fold's model."""
-    rows = materialize(walk_forward_blocks(series.keep(*features, "label"), folds))
-    keys = [*series.keys, *series.order]
+    """Fit one forest per fold on the materialized ``walk_forward_blocks`` of all series, whose rows have ``keys``.
+
+    Returns the scored test rows and the last fold's model.
+    """
 
     def validate(fold: int) -> tuple[DataFrame, PipelineModel | None]:
-        model = forest.fit(rows.where(F.col("tested_in") < fold), keys, features)
-        scored = predict_direction(model, rows.where(F.col("tested_in") == fold))
-        return materialize(scored.select(*keys, F.col("tested_in").alias("fold"), "label", "p_up", "prediction")), model
+        model = forest.fit(blocks.where(F.col("tested_in") < fold), keys, features)
+        tested = blocks.where(F.col("tested_in") == fold).withColumnRenamed("tested_in", "fold")
+        return materialize(predict_direction(model, tested).select(*keys, "fold", "label", "p_up", "prediction")), model
 
-    predictions, models = zip(*in_parallel(rows.sparkSession, validate, range(1, folds + 1)))
+    predictions, models = zip(*in_parallel(blocks.sparkSession, validate, range(1, folds + 1)))
     return reduce(DataFrame.union, predictions), models[-1]
 
 
 def separate_walk_forward(
-    series: Series, features: Sequence[str], forest: Forest = Forest(), folds: int = 5, small_rows: int = SMALL_FOLD_ROWS
+    series: Series,
+    features: Sequence[str],
+    forest: Forest = Forest(),
+    folds: int = 5,
+    small_rows: int = SMALL_FOLD_ROWS,
 ) -> DataFrame:
     """Fit one forest per series and fold, and return the scored test rows with their fold's ``n_train``.
 
     Small folds are trained inside tasks, side by side. A larger one gets a distributed MLlib fit of its own, so no
     task ever holds a long series. Which way a fold goes depends on nothing but its own size.
     """
-    keys, group = [*series.keys, *series.order], [*series.keys, "fold"]
-    kept = [*keys, "fold", "n_train", "label"]
-    rows = materialize(expanding_folds(series, folds).select(*kept, "role", "row_no", *features))
-    spark = rows.sparkSession
-
-    def fit_and_score(fold: pa.Table) -> pa.Table:
-        fold = fold.sort_by("row_no")
-        trained = fold["n_train"][0].as_py()
-        matrix = np.column_stack([fold[name].to_numpy() for name in features])
-        p_up = forest_probabilities(forest, matrix[:trained], fold["label"].to_numpy()[:trained], matrix[trained:])
-        return fold.select(kept).slice(trained).append_column("p_up", pa.array(p_up))
-
-    is_small = F.col("n_train") <= small_rows
-    small = rows.where(is_small).repartition(shuffle_tasks(spark), *group).groupBy(*group)
-    parts = [small.applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))]
-
-    if not rows.where(~is_small).isEmpty():
+    rows = deal_to_folds(materialize(walk_forward_blocks(series.keep(*features, "label"), folds)), folds)
+    fits = _SeparateFits(forest, [*series.keys, "fold"], features, [*series.keys, *series.order])
+    small, large = rows.where(F.col("n_train") <= small_rows), rows.where(F.col("n_train") > small_rows)
+    scored = reduce(DataFrame.union, fits.across_cluster(large), fits.inside_tasks(small))
+    return scored.withColumn("prediction", F.expr("int(p_up > 0.5)"))
+
+
+@dataclass(frozen=True)
+class _SeparateFits:
+    """The two ways to give every ``group`` of rows its own forest and to score the group's test rows with it."""
+
+    forest: Forest
+    group: Sequence[str]
+    features: Sequence[str]
+    identity: Sequence[str]
+
+    def inside_tasks(self, rows: DataFrame) -> DataFrame:
+        forest, features, kept = self.forest, self.features, self._kept
+
+        def fit_and_score(fold: pa.Table) -> pa.Table:
+            fold = fold.sort_by("row_no")
+            trained = fold["n_train"][0].as_py()
+            matrix, labels = np.column_stack([fold[name].to_numpy() for name in features]), fold["label"].to_numpy()
+            p_up = forest_probabilities(forest, matrix[:trained], labels[:trained], matrix[trained:])
+            return fold.select(kept).slice(trained).append_column("p_up", pa.array(p_up))
+
+        groups = rows.repartition(shuffle_tasks(rows.sparkSession), *self.group).groupBy(*self.group)
+        return groups.applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
+
+    def across_cluster(self, rows: DataFrame) -> Iterator[DataFrame]:
+        if rows.isEmpty():
+            return
         # Sorted files let each fit skip the row groups of all other folds.
-        large = Results(spark, fresh_location(spark, "large-folds")).store("rows", rows.where(~is_small).sort(*group, "row_no"))
+        rows = materialize(rows.sort(*self.group, "row_no"))
+
+        def fit_and_score(fold: Row) -> DataFrame:
+            own = reduce(DataFrame.where, [F.col(name).eqNullSafe(fold[name]) for name in self.group], rows)
+            model = self.forest.fit(own.where(has_role(TRAIN)), self.identity, self.features)
+            return materialize(predict_direction(model, own.where(has_role(TEST))).select(*self._kept, "p_up"))
 
-        def fit_large(fold: Row) -> DataFrame:
-            own = reduce(DataFrame.where, [F.col(name).eqNullSafe(fold[name]) for name in group], large)
-            model = forest.fit(own.where(has_role(TRAIN)), keys, features)
-            return materialize(predict_direction(model, own.where(has_role(TEST))).select(*kept, "p_up"))
+        waiting = rows.select(*self.group).distinct().toLocalIterator()
+        for batch in batched(waiting, _FITS_PER_UNION):
+            yield materialize(reduce(DataFrame.union, in_parallel(rows.sparkSession, fit_and_score, batch)))
 
-        waiting = large.select(*group).distinct().toLocalIterator()
-        while batch := list(islice(waiting, _FITS_PER_UNION)):
-            parts.append(materialize(reduce(DataFrame.union, in_parallel(spark, fit_large, batch))))
-    return reduce(DataFrame.union, parts).withColumn("prediction", F.expr("int(p_up > 0.5)"))
+    @property
+    def _kept(self) -> list[str]:
+        return [*self.identity, "fold", "n_train", "label"]

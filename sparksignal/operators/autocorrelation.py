@@ -26,7 +26,11 @@ def autocorrelation(series: Series, value: str, max_lag: int = 12) -> DataFrame:
         lags(centred, "x", offsets)
         .rows()
         .groupBy(*series.keys)
-        .agg(F.expr(f"array({correlations}) as acf"), F.count("*").alias("n"), (F.min(value) < F.max(value)).alias("varies"))
+        .agg(
+            F.expr(f"array({correlations}) as acf"),
+            F.count("*").alias("n"),
+            (F.min(value) < F.max(value)).alias("varies"),
+        )
         .where("varies")
         .withColumn("pacf", F.arrow_udf(_partial_autocorrelations, "array<double>")("acf"))
         .select(*series.keys, "n", F.posexplode(F.arrays_zip("acf", "pacf")))

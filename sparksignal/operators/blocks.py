@@ -123,7 +123,7 @@ class Blocks:
         return replace(self, rows=rows, cheap_to_reread=False, has_positions=has_positions, margin=None)
 
     def over(self, columns: WindowColumns, before: int, after: int) -> Blocks:
-        """Add window expressions that reach ``before`` rows back and ``after`` rows ahead, using up that much margin."""
+        """Add window expressions that reach ``before`` rows back and ``after`` ahead, using up that much margin."""
         blocks = self
         if self.margin is None or before > self.margin[0] or after > self.margin[1]:
             spare = min(_SPARE_MARGIN, self.size)

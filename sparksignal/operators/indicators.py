@@ -54,7 +54,7 @@ def returns_and_volatility(series: Series, window: int = 20) -> Series:
 
 
 def rolling_moments(series: Series, window: int = 20) -> Series:
-    """Add ``volatility``, ``skewness`` and excess ``kurtosis`` of the last ``returns``: 0, 0 and -3 if all are equal."""
+    """Add ``volatility``, ``skewness`` and excess ``kurtosis`` of the last ``returns``: 0, 0 and -3 for equal ones."""
     return trailing_moments(
         series,
         "returns",

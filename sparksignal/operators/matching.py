@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sparksignal.functions.arrays import by_length
+from sparksignal.functions.arrays import SameLength, by_length
 from sparksignal.functions.distances import Measure, slices
 from sparksignal.operators.sequences import usable_sequences
 from sparksignal.runtime import materialize, shuffle_tasks
@@ -27,8 +27,9 @@ _MATCHES = "array<struct<distance: double, match_id: bigint, match_label: int>>"
 PAGE_POINTS = 250_000
 # The number of paths that meet a page in one task.
 PIECE_PATHS = 2_000
-# A lower bound is summed in another order than the distance, so it may exceed it by rounding errors.
+# A lower bound is summed in another order than the distance, so it may exceed it in the last digits.
 _BOUND_SLACK = 1 + 1e-9
+_NO_HITS = np.empty((3, 0))
 
 
 def as_shapes(rows: DataFrame, key: str) -> DataFrame:
@@ -38,7 +39,7 @@ def as_shapes(rows: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Search:
-    """What to keep for each path and named measure: its ``nearest`` few shapes, those ``within`` a distance, or both."""
+    """What to keep for each path and named measure: the ``nearest`` few shapes, and only ``within`` a distance."""
 
     measures: Mapping[str, Measure]
     nearest: int | None = None
@@ -54,20 +55,23 @@ class Search:
         shapes = shapes.sort_by("match_id")
         path_groups, shape_groups = by_length(paths["points"]), by_length(shapes["points"])
         for name, measure in self.measures.items():
-            found = [np.empty((3, 0)), *(hits for group in path_groups for hits in self._hits(measure, *group, shape_groups))]
-            shape, distance, path = (found := np.hstack(found))[:, np.lexsort(found)]
-            if self.nearest:
-                kept = np.arange(len(path)) - np.searchsorted(path, path) < self.nearest
-                shape, distance, path = shape[kept], distance[kept], path[kept]
-            identity = [shapes[field].take(shape.astype(int)).combine_chunks() for field in ("match_id", "match_label")]
-            matches = pa.StructArray.from_arrays([pa.array(distance), *identity], ["distance", "match_id", "match_label"])
-            starts = np.searchsorted(path, np.arange(len(paths) + 1)).astype(np.int32)
-            paths = paths.append_column(name, pa.ListArray.from_arrays(starts, matches))
+            hits = [found for group in path_groups for found in self._hits(measure, group, shape_groups)]
+            paths = paths.append_column(name, self._match_lists(np.hstack([_NO_HITS, *hits]), len(paths), shapes))
         return paths
 
-    def _hits(self, measure: Measure, path_rows: np.ndarray, paths: np.ndarray, shape_groups: list) -> Iterator[np.ndarray]:
-        """Rows of shape number, distance and path number, for paths of one length."""
-        groups = [group for group in shape_groups if measure.comparable(paths.shape[1], group[1].shape[1])]
+    def _match_lists(self, hits: np.ndarray, path_count: int, shapes: pa.Table) -> pa.ListArray:
+        """Sort hits into one list per path."""
+        shape, distance, path = hits[:, np.lexsort(hits)]
+        kept = np.arange(len(path)) - np.searchsorted(path, path) < (self.nearest or math.inf)
+        matched = shapes.select(["match_id", "match_label"]).take(shape[kept].astype(int))
+        fields = [pa.array(distance[kept]), *(column.combine_chunks() for column in matched.columns)]
+        starts = np.searchsorted(path[kept], np.arange(path_count + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, ["distance", *matched.column_names]))
+
+    def _hits(self, measure: Measure, path_group: SameLength, shape_groups: list[SameLength]) -> Iterator[np.ndarray]:
+        """Matrices whose three rows are shape number, distance and path number, for paths of one length."""
+        path_rows, paths = path_group
+        groups = [group for group in shape_groups if measure.comparable(paths.shape[1], group.matrix.shape[1])]
         if not groups:
             return
         shape_rows, matrices = np.concatenate([rows for rows, _ in groups]), [matrix for _, matrix in groups]

@@ -35,7 +35,8 @@ def approximate_neighbours(
     """
     search = Search({"matches": measure}, nearest=1)
     cells = materialize(_assign_cells(paths, shapes, curves, cell_size).withColumn("_pages", F.lit(1)))
-    placed_paths = paths.join(cells.where("not is_shape").drop("is_shape").withColumnRenamed("id", "path_id"), "path_id")
+    path_cells = cells.where("not is_shape").drop("is_shape").withColumnRenamed("id", "path_id")
+    placed_paths = paths.join(path_cells, "path_id")
     placed_shapes = shapes.join(cells.where("is_shape").withColumnRenamed("id", "match_id"), "match_id")
     found = search_in_tiles(placed_paths, placed_shapes, search, ["_curve", "_stretch", "_cell"])
     found = checkpoint(best_of(found, search))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparksignal.functions.arrays import by_length, to_lists
 from sparksignal.functions.numeric import Moments, evaluated_once
 
 TIME_DOMAIN_FEATURES = ("n", "mean", "variance", "skewness", "kurtosis")
@@ -51,15 +54,21 @@ def time_domain_features(rows: DataFrame) -> DataFrame:
 
 def spectral_features(rows: DataFrame, frequencies: int = FREQUENCIES) -> DataFrame:
     """Add ``spectrum``: the first Fourier coefficients, up to half the length, as ``(k, re, im, power)``."""
-    angle = "2 * pi() * (bigint(k) * t % size(points)) / size(points)"
-    real, imaginary = (
-        f"aggregate(transform(points, (x, t) -> x * {wave}({angle})), 0D, (total, term) -> total {sign} term)"
-        for wave, sign in (("cos", "+"), ("sin", "-"))
-    )
-    wanted = f"sequence(0, int(least({frequencies - 1}, size(points) div 2)))"
-    coefficients = f"transform({wanted}, k -> struct({real} as re, {imaginary} as im))"
+
+    def transform(points):
+        coefficients = np.zeros((len(points), frequencies), complex)
+        for members, matrix in by_length(points):
+            found = np.fft.rfft(matrix)[:, :frequencies]
+            coefficients[members, : found.shape[1]] = found
+        return pa.StructArray.from_arrays([to_lists(coefficients.real), to_lists(coefficients.imag)], ["re", "im"])
+
+    allowed = "slice(arrays_zip(_fourier.re, _fourier.im), 1, int(size(points) div 2) + 1)"
     with_power = "(c, k) -> struct(k as k, c.re as re, c.im as im, (c.re * c.re + c.im * c.im) / size(points) as power)"
-    return rows.withColumn("spectrum", evaluated_once(F.expr(f"transform({coefficients}, {with_power})")))
+    return (
+        rows.withColumn("_fourier", F.arrow_udf(transform, "re array<double>, im array<double>")("points"))
+        .withColumn("spectrum", evaluated_once(F.expr(f"transform({allowed}, {with_power})")))
+        .drop("_fourier")
+    )
 
 
 def shape_features(rows: DataFrame) -> DataFrame:

@@ -47,11 +47,11 @@ def walk_forward_blocks(series: Series, folds: int = 5) -> DataFrame:
     """Mark the ``folds`` equal blocks at the end of each series that walk-forward validation tests on.
 
     ``tested_in`` is the fold that tests the row, 0 for the rows before the first block. A fold trains on all rows
-    with a smaller number, so every row appears only once. Series with too few rows for the blocks are left out.
+    with a smaller number, so every row appears only once. It is NULL in series with too few rows for the blocks.
     """
-    rows = series.numbered("row_no", "n_rows").rows().where(F.col("n_rows") > folds)
     from_end = f"(n_rows - 1 - row_no) div nullif(n_rows div {folds + 1}, 0)"
-    return rows.withColumn("tested_in", F.expr(f"int(greatest({folds} - {from_end}, 0))"))
+    tested_in = F.expr(f"if(n_rows > {folds}, int(greatest({folds} - {from_end}, 0)), null)")
+    return series.numbered("row_no", "n_rows").rows().withColumn("tested_in", tested_in)
 
 
 def expanding_folds(series: Series, folds: int = 5, gap: int = 0) -> DataFrame:
@@ -59,11 +59,17 @@ def expanding_folds(series: Series, folds: int = 5, gap: int = 0) -> DataFrame:
 
     ``gap`` rows before each test block are left out, for labels that look that far ahead.
     """
+    return deal_to_folds(walk_forward_blocks(series, folds), folds, gap)
+
+
+def deal_to_folds(blocks: DataFrame, folds: int, gap: int = 0) -> DataFrame:
+    """Turn the rows of :func:`walk_forward_blocks` into those of :func:`expanding_folds`."""
     tested = F.col("fold") == F.col("tested_in")
+    test_start = f"n_rows - ({folds + 1} - fold) * (n_rows div {folds + 1})"
     return (
-        walk_forward_blocks(series, folds)
+        blocks.where("tested_in is not null")
         .withColumn("fold", F.explode(F.expr(f"sequence(greatest(tested_in, 1), {folds})")))
-        .withColumn("n_train", F.expr(f"greatest(n_rows - ({folds + 1} - fold) * (n_rows div {folds + 1}) - {gap}, 0)"))
+        .withColumn("n_train", F.expr(f"greatest({test_start} - {gap}, 0)"))
         .where(tested | (F.col("row_no") < F.col("n_train")))
         .withColumn("role", _role(~tested))
         .drop("tested_in")

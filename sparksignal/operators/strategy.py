@@ -158,7 +158,8 @@ def cost_threshold_sweep(series: Series, threshold_pcts: Sequence[int], cost_bps
         return rows.withColumn("cost_bps", F.explode(F.lit(list(cost_bps))))
 
     settings = series.keep("p_up", "returns").regroup([*series.keys, "threshold_pct", "cost_bps"], step=per_setting)
-    rules = TradingRules(F.expr("threshold_pct / 100"), F.expr("(100 - threshold_pct) / 100"), F.expr("cost_bps / 10000"))
+    percent = F.col("threshold_pct")
+    rules = TradingRules(long_above=percent / 100, short_below=(100 - percent) / 100, cost=F.col("cost_bps") / 10_000)
     return trading_performance(trade_ledger(settings, rules))
 
 

@@ -19,7 +19,8 @@ def number(text: str) -> str:
 
 FILE_BARS = f"""
 WITH split AS MATERIALIZED (
-    SELECT file_name, line_no, {CELLS} AS cells FROM bar_file_lines WHERE regexp_full_match(file_name, '.+_data[.]csv')),
+    SELECT file_name, line_no, {CELLS} AS cells
+    FROM bar_file_lines WHERE regexp_full_match(file_name, '.+_data[.]csv')),
 typed AS (
     SELECT file_name[:-10] AS symbol, body.line_no, body.cells[list_position(head.cells, 'timestamp')] AS stamp,
            {", ".join(number(f"body.cells[list_position(head.cells, '{name}')]") + f" AS {name}" for name in VALUES)}
@@ -38,7 +39,8 @@ BAR_FAULT_COUNTS = f"""
 SELECT symbol, count(*) AS n_rows, count(*) - count(DISTINCT bar_id) AS n_repeats,
        count(DISTINCT bar_id) FILTER (ts IS NULL) AS n_no_ts,
        count(DISTINCT bar_id) FILTER (ts IS NOT NULL) - count(DISTINCT ts) AS n_superseded,
-       count(DISTINCT bar_id) FILTER ({" OR ".join(f"isfinite({name}) IS NOT TRUE" for name in VALUES)}) AS n_incomplete,
+       count(DISTINCT bar_id) FILTER ({" OR ".join(f"isfinite({name}) IS NOT TRUE" for name in VALUES)})
+           AS n_incomplete,
        count(DISTINCT bar_id) FILTER ({" OR ".join(f"isfinite({name}) AND {name} <= 0" for name in VALUES[:4])})
            AS n_nonpositive,
        count(DISTINCT bar_id) FILTER (isfinite(high) AND isfinite(low) AND high < low) AS n_high_below_low,
@@ -97,5 +99,6 @@ WITH months AS (
     FROM ({PRICES}) WHERE close IS NOT NULL GROUP BY ALL)
 SELECT month, count(*) AS n_symbols, count(*) FILTER (survives) AS n_survivors, avg(change) AS mean_return,
        avg(change) FILTER (survives) AS survivor_return, survivor_return - mean_return AS gap
-FROM (SELECT *, symbol IN (SELECT symbol FROM months WHERE month = (SELECT max(month) FROM months)) AS survives FROM months)
+FROM (SELECT *, symbol IN (SELECT symbol FROM months WHERE month = (SELECT max(month) FROM months)) AS survives
+      FROM months)
 GROUP BY month"""

@@ -34,7 +34,8 @@ def performance_of(ledger: str, keys: str) -> str:
            if(stddev_pop(net_return) < 1e-12, NULL, sqrt(252) * (avg(net_return) - 0.02 / 252) / stddev_pop(net_return))
                AS sharpe_ratio,
            min(drawdown) AS max_drawdown, count(*) FILTER (net_return > 0) / n_bars AS win_rate,
-           coalesce(sum(greatest(net_return, 0)) / -sum(net_return) FILTER (net_return < 0), 'inf'::DOUBLE) AS profit_factor,
+           coalesce(sum(greatest(net_return, 0)) / -sum(net_return) FILTER (net_return < 0), 'inf'::DOUBLE)
+               AS profit_factor,
            coalesce(sum(traded), 0) / n_bars AS turnover
     FROM ({_with_drawdown(cleaned, keys)}) GROUP BY {keys}"""
 
@@ -65,7 +66,8 @@ FROM (SELECT model, [{", ".join(f"count(*) FILTER (2 * label + prediction = {cel
 CLASSIFICATION_REPORT = f"""
 WITH classes AS MATERIALIZED (
     SELECT model, class, count(*) FILTER (label = class) AS n, count(*) FILTER (correct AND label = class) AS hits,
-           coalesce(hits / nullif(count(*) FILTER (prediction = class), 0), 0) AS p, coalesce(hits / nullif(n, 0), 0) AS r,
+           coalesce(hits / nullif(count(*) FILTER (prediction = class), 0), 0) AS p,
+           coalesce(hits / nullif(n, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM (SELECT *, unnest([0, 1]) AS class FROM ({_OUTCOMES})) GROUP BY model, class)
 SELECT model, if(class = 1, 'Up', 'Down') AS entry, p AS precision, r AS recall, f AS f1, n AS support FROM classes
@@ -118,7 +120,8 @@ SELECT model, symbol, ts, stopped, size, position, net_return, drawdown
 FROM ({_with_drawdown(with_net_returns(_GATED_POSITIONS, _STRATEGY, size="size"))})"""
 
 STOP_LOSS_TRADES = f"""
-WITH runs AS (SELECT *, count(*) FILTER (cost > 0) OVER (PARTITION BY model, symbol ORDER BY ts) AS run FROM ({TRADE_LEDGER})),
+WITH runs AS (
+    SELECT *, count(*) FILTER (cost > 0) OVER (PARTITION BY model, symbol ORDER BY ts) AS run FROM ({TRADE_LEDGER})),
 curves AS (
     SELECT *, product(1 + position * returns) OVER (PARTITION BY model, symbol, run ORDER BY ts) - 1 AS earned
     FROM runs WHERE position != 0),
@@ -129,8 +132,10 @@ SELECT model, symbol, min(ts) AS entry_ts, position, coalesce(stop, max(ts)) AS
 FROM stops GROUP BY model, symbol, run, position, stop"""
 
 _SWEPT_POSITIONS = f"""
-SELECT *, CASE WHEN p_up > above THEN 1 WHEN p_up < below THEN -1 ELSE 0 END AS position, unnest([0, 5, 10, 20]) AS cost_bps
-FROM (SELECT *, unnest([55, 60, 70]) AS threshold_pct, unnest([0.55, 0.6, 0.7]) AS above, unnest([0.45, 0.4, 0.3]) AS below
+SELECT *, CASE WHEN p_up > above THEN 1 WHEN p_up < below THEN -1 ELSE 0 END AS position,
+       unnest([0, 5, 10, 20]) AS cost_bps
+FROM (SELECT *, unnest([55, 60, 70]) AS threshold_pct,
+             unnest([0.55, 0.6, 0.7]) AS above, unnest([0.45, 0.4, 0.3]) AS below
       FROM ({_OUTCOMES}))"""
 
 COST_THRESHOLD_SWEEP = f"""

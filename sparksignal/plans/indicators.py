@@ -24,7 +24,8 @@ def _prices(spark: SparkSession, folder: str) -> Series:
 
 def bar_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Simple returns, log returns and 20-bar volatility."""
-    return indicators.returns_and_volatility(_prices(spark, folder)).rows("close", "returns", "log_returns", "volatility")
+    series = indicators.returns_and_volatility(_prices(spark, folder))
+    return series.rows("close", "returns", "log_returns", "volatility")
 
 
 def rolling_zscore(spark: SparkSession, folder: str) -> DataFrame:

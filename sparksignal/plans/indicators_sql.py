@@ -31,7 +31,8 @@ def with_returns(source: str, window: str = BY_SYMBOL) -> str:
     """Add ``filled``, ``returns`` and ``log_returns``."""
     return f"""
     SELECT *, filled / lag(filled) OVER ({window}) - 1 AS returns, ln(close / lag(close) OVER ({window})) AS log_returns
-    FROM (SELECT *, last_value(close IGNORE NULLS) OVER ({window} ROWS UNBOUNDED PRECEDING) AS filled FROM ({source}))"""
+    FROM (SELECT *, last_value(close IGNORE NULLS) OVER ({window} ROWS UNBOUNDED PRECEDING) AS filled
+          FROM ({source}))"""
 
 
 def with_volatility(source: str, window: str = BY_SYMBOL) -> str:
@@ -44,7 +45,8 @@ def with_bands(source: str) -> str:
     """Add ``norm_price`` and the Bollinger columns."""
     return f"""
     SELECT *, if(close_flat, NULL, (close - close_m1) / sd) AS norm_price,
-           if(close_flat, close, close_m1 - 2 * sd) AS lower_band, if(close_flat, close, close_m1 + 2 * sd) AS upper_band,
+           if(close_flat, close, close_m1 - 2 * sd) AS lower_band,
+           if(close_flat, close, close_m1 + 2 * sd) AS upper_band,
            if(close_flat, NULL, (close - lower_band) / (upper_band - lower_band)) AS bb_position
     FROM (SELECT *, sqrt(close_m2 * 20 / 19) AS sd FROM ({_with_moments(source, "close")}))"""
 
@@ -71,7 +73,8 @@ def _with_bounded_features(source: str) -> str:
     moments = with_bands(_with_moments(source, "returns"))
     return f"""
     SELECT *,
-           if(count(*) OVER w = 14, 100 * sum(greatest(change, 0)) OVER w / nullif(sum(abs(change)) OVER w, 0), NULL) AS rsi,
+           if(count(*) OVER w = 14, 100 * sum(greatest(change, 0)) OVER w / nullif(sum(abs(change)) OVER w, 0), NULL)
+               AS rsi,
            sqrt(returns_m2 * 20 / 19) AS volatility,
            if(returns_flat, 0, sqrt(20 * 19) / 18 * returns_m3 / pow(returns_m2, 1.5)) AS skewness,
            if(returns_flat, -3, (21 * (returns_m4 / pow(returns_m2, 2) - 3) + 6) * 19 / (18 * 17)) AS kurtosis,
@@ -102,7 +105,8 @@ def _window_mean(value: str, span: int) -> str:
 
 POINT_IN_TIME_FEATURES = f"""
 WITH shifted AS MATERIALIZED (
-    SELECT * EXCLUDE (ts), lead(ts) OVER ({BY_SYMBOL}) AS traded, list(close) OVER ({BY_SYMBOL} ROWS 59 PRECEDING) AS closes
+    SELECT * EXCLUDE (ts), lead(ts) OVER ({BY_SYMBOL}) AS traded,
+           list(close) OVER ({BY_SYMBOL} ROWS 59 PRECEDING) AS closes
     FROM ({_BOUNDED_FEATURES})),
 steps AS (
     SELECT symbol, traded, unnest(closes) AS x, unnest(range(60)) AS step
@@ -127,7 +131,8 @@ FROM (SELECT symbol, ts, close, lead(close) OVER ({BY_SYMBOL}) AS next_close FRO
 _LABELLED = f"""
 SELECT *, if(forward_sum > 1e-12, 1, 0) AS label, forward_sum IS NOT NULL AS label_known
 FROM (SELECT *, lead(ts, 20) OVER ({BY_SYMBOL}) AS label_end,
-             if(count(returns) OVER w = 20 AND row_number() OVER ({BY_SYMBOL}) > 19, sum(returns) OVER w, NULL) AS forward_sum
+             if(count(returns) OVER w = 20 AND row_number() OVER ({BY_SYMBOL}) > 19, sum(returns) OVER w, NULL)
+                 AS forward_sum
       FROM ({RETURNS}) WINDOW w AS ({BY_SYMBOL} ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING))"""
 
 MARKET_STATE_LABELS = f"""

@@ -8,7 +8,8 @@ _TENSORS = ", ".join(
     for part in ("center", "scale", "coef", "bias")
 )
 _TERMS = " + ".join(
-    f"coef[{place}] * ({name} - center[{place}]) / scale[{place}]" for place, name in enumerate(FEATURES.split(", "), start=1)
+    f"coef[{place}] * ({name} - center[{place}]) / scale[{place}]"
+    for place, name in enumerate(FEATURES.split(", "), start=1)
 )
 _POSITIONS = f"""
 SELECT symbol, ts, returns, 1 / (1 + exp(-(bias[1] + {_TERMS}))) AS p_up, {POSITION} AS position

@@ -17,7 +17,8 @@ FROM sample_rows"""
 TIME_DOMAIN_FEATURES = f"""
 SELECT path_id, n, mean, CASE WHEN n >= 2 THEN if(flat, 0, m2 * n / (n - 1)) END AS variance,
        CASE WHEN n >= 3 THEN if(flat, 0, sqrt(n * (n - 1.0)) / (n - 2) * m3 / pow(m2, 1.5)) END AS skewness,
-       CASE WHEN n >= 4 THEN if(flat, 0, ((n + 1) * (m4 / pow(m2, 2) - 3) + 6) * (n - 1) / (n - 2) / (n - 3)) END AS kurtosis
+       CASE WHEN n >= 4 THEN if(flat, 0, ((n + 1) * (m4 / pow(m2, 2) - 3) + 6) * (n - 1) / (n - 2) / (n - 3)) END
+           AS kurtosis
 FROM (SELECT path_id, n, mean, min(x) = max(x) AS flat, avg(pow(x - mean, 2)) AS m2, avg(pow(x - mean, 3)) AS m3,
              avg(pow(x - mean, 4)) AS m4
       FROM ({_POINTS}) GROUP BY ALL)"""
@@ -29,7 +30,8 @@ FROM (SELECT *, unnest(range(least(7, n // 2) + 1)) AS k FROM ({_POINTS})) GROUP
 
 SHAPE_FEATURES = f"""
 SELECT path_id, count(*) FILTER (x > before AND x > after)::INT AS n_peaks,
-       count(*) FILTER (x < before AND x < after)::INT AS n_troughs, count(*) FILTER (side != last_side)::INT AS n_crossings
+       count(*) FILTER (x < before AND x < after)::INT AS n_troughs,
+       count(*) FILTER (side != last_side)::INT AS n_crossings
 FROM (SELECT *, lag(x) OVER w AS before, lead(x) OVER w AS after, lag(side IGNORE NULLS) OVER w AS last_side
       FROM (SELECT *, if(abs(x - mean) > 1e-9, x > mean, NULL) AS side FROM ({_POINTS}))
       WINDOW w AS (PARTITION BY path_id ORDER BY t))

@@ -6,7 +6,8 @@ from sparksignal.plans.indicators_sql import BY_SYMBOL, RETURNS
 def numbered(source: str, key: str, order: str) -> str:
     """Add each row's 0-based ``row_no`` and its series' length ``n``."""
     return f"""
-    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1 AS row_no, count(*) OVER (PARTITION BY {key}) AS n
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1 AS row_no,
+           count(*) OVER (PARTITION BY {key}) AS n
     FROM ({source})"""
 
 
@@ -22,7 +23,8 @@ _ROLE = "if(row_no < n * 4 // 5, 'train', 'test') AS role"
 _BAR_TIMES = "SELECT DISTINCT symbol, ts FROM bars WHERE ts IS NOT NULL"
 
 LAG_FEATURE_TABLE = """
-SELECT series_id, idx, value, lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3,
+SELECT series_id, idx, value,
+       lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3,
        value - lag_1 AS rate_of_change, rate_of_change - (lag_1 - lag_2) AS acceleration,
        avg(value) OVER five AS rolling_mean_5, stddev_samp(value) OVER five AS rolling_std_5,
        if(lead(value) OVER w > value, 1, 0) AS target
@@ -40,7 +42,8 @@ SELECT series_id, coalesce(role, 'all') AS role, count(*) AS n_rows, count(*) FI
 FROM ({_SPLIT}) split GROUP BY series_id, ROLLUP (split.role)"""
 
 _BLOCKS = """
-SELECT *, ntile(5) OVER (PARTITION BY series_id ORDER BY idx)::INT AS fold FROM (SELECT DISTINCT series_id, idx FROM walk_points)"""
+SELECT *, ntile(5) OVER (PARTITION BY series_id ORDER BY idx)::INT AS fold
+FROM (SELECT DISTINCT series_id, idx FROM walk_points)"""
 
 BLOCKED_FOLDS = f"SELECT series_id, idx, fold, {_ROLE} FROM ({numbered(_BLOCKS, 'series_id, fold', 'idx')})"
 
@@ -51,7 +54,8 @@ SELECT symbol, ts, fold,
        CASE WHEN ts >= opens THEN 'test'
             WHEN count(*) FILTER (ts < opens) OVER (PARTITION BY symbol, fold ORDER BY ts DESC) > 20 THEN 'train'
             ELSE 'gap' END AS role
-FROM (SELECT *, make_date(2024, 3 * fold - 2, 1) AS opens FROM (SELECT *, unnest([1, 2, 3, 4]) AS fold FROM ({_BAR_TIMES})))
+FROM (SELECT *, make_date(2024, 3 * fold - 2, 1) AS opens
+      FROM (SELECT *, unnest([1, 2, 3, 4]) AS fold FROM ({_BAR_TIMES})))
 WHERE ts < opens + INTERVAL 3 MONTH"""
 
 _MOMENTUM_CALLS = f"""

@@ -78,6 +78,7 @@ def audit_files(parsed: DataFrame) -> DataFrame:
     """Per file, its faulty, off-grid and repeated lines, its missing months and its ``status``."""
     counts = ("n_bad_date", "n_bad_value", "n_kept", "n_off_grid", "n_repeated")
     on_grid = "bigint(months_between(max(month), min(month))) + int(min(first_date) = min(month))"
+    status = F.expr("case when n_kept = 0 then 'empty' when n_repeated > 0 then 'rejected' else 'ok' end")
     return (
         _months(parsed)
         .groupBy("file_name")
@@ -86,5 +87,5 @@ def audit_files(parsed: DataFrame) -> DataFrame:
             *[F.sum(name).alias(name) for name in counts],
             F.expr(f"coalesce({on_grid} - count(value), 0) as n_missing_months"),
         )
-        .withColumn("status", F.expr("case when n_kept = 0 then 'empty' when n_repeated > 0 then 'rejected' else 'ok' end"))
+        .withColumn("status", status)
     )

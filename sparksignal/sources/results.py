@@ -193,9 +193,9 @@ class MergeTable:
         self._labels = {_label(location) for location, _ in self._versions.finished()}
         self._folders = self._versions.partitions()
 
-    def has_merged(self, batch_name: str) -> bool:
-        """Whether a batch of this name is already part of the table."""
-        return f"{_MERGE}-{batch_name}" in self._labels
+    def is_empty(self) -> bool:
+        """Whether no row has been stored yet."""
+        return not self._folders
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
@@ -217,16 +217,21 @@ class MergeTable:
 
         Unless the touched ``partitions`` are given, the batch is read once more to find them.
         """
-        if name is not None and self.has_merged(name):
+        label = f"{_MERGE}-{name}" if name else _MERGE
+        if name and label in self._labels:
             return
         if partitions is None and self._folders:
             partitions = self.partitions_of(batch)
-        target = self._versions.upcoming(f"{_MERGE}-{name}" if name else _MERGE)
+        target = self._versions.upcoming(label)
         merged = combine(self.read(partitions), batch).select(*self._schema.names, self.partition.alias(_PARTITION))
         merged.hint("rebalance", _PARTITION).write.parquet(target, partitionBy=_PARTITION)
-        self._labels.add(_label(target))
+        self._labels.add(label)
         self._folders |= _partition_folders(*next(self._versions.finished()))
 
+    def append(self, batch: DataFrame, name: str | None = None, partitions: Collection[str] | None = None) -> None:
+        """Add rows whose keys are all new."""
+        self.merge(batch, DataFrame.unionByName, name, partitions)
+
     def upsert(
         self,
         batch: DataFrame,

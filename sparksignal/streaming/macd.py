@@ -48,7 +48,8 @@ def stream_macd(
 def resumed_macd(series: Series, spans: MacdSpans = MacdSpans()) -> Series:
     """Fill in the three means, their weights and ``macd``, going on from a first row that may already have them."""
     means = _resumed_means(series.numbered("row_no"), "close", {"fast": spans.fast, "slow": spans.slow})
-    line = means.forward_fill({"fast": F.col("fast"), "slow": F.col("slow")}).with_columns({"macd": F.expr("fast - slow")})
+    means = means.forward_fill({"fast": F.col("fast"), "slow": F.col("slow")})
+    line = means.with_columns({"macd": F.col("fast") - F.col("slow")})
     return _resumed_means(line, "macd", {"macd_signal": spans.signal}).drop("row_no")
 
 

@@ -49,7 +49,7 @@ def stream_drawdown_stops(
         series = Series.of(materialize(due.unionByName(accounts, allowMissingColumns=True)), STRATEGY_KEY, ["ts"])
         accounts = checkpoint(_accounts(series, TradingRules(cost=cost), RiskLimits(max_drawdown=max_drawdown)))
         alerts = accounts.where("breach is not null").select(*STRATEGY_KEY, "breach.*")
-        table.merge(alerts, DataFrame.unionByName, step.name)
+        table.append(alerts, step.name)
         return waiting.where(~is_due).unionByName(accounts, allowMissingColumns=True)
 
     run(with_carry(scores, output, {"clock": F.col("scored_at")}, advance, _ACCOUNT), output, follow)

@@ -41,7 +41,7 @@ def stream_bar_files(
     def store(batch: DataFrame, number: int) -> None:
         parsed, name = materialize(parse_bar_lines(number_lines(batch))), f"batch{number}"
         rejected = undated_lines(parsed).withColumn("batch", F.lit(number))
-        quarantine.merge(rejected, DataFrame.unionByName, name, partitions=[str(number)])
+        quarantine.append(rejected, name, partitions=[str(number)])
         bars.upsert(dated_bars(parsed), BAR_KEY, "line_no", name)
 
     lines = scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)

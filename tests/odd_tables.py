@@ -65,7 +65,8 @@ def scores() -> list[dict]:
                 value = [float(p_up), None if len(rows) % 4 == 0 else 1 - float(p_up)][attempt]
                 fold = None if ts.month == 12 else ts.month % 5 + 1
                 rows.append(
-                    dict(score_id=len(rows), model=model, symbol=symbol, ts=ts, fold=fold, p_up=value, scored_at=ts - early)
+                    dict(model=model, symbol=symbol, ts=ts, fold=fold, p_up=value, scored_at=ts - early)
+                    | {"score_id": len(rows)}
                 )
     return rows + rows[::50]
 
@@ -81,8 +82,9 @@ def _lines(files: dict[str, list[str]]) -> list[dict]:
 def bar_files() -> dict[str, list[str]]:
     """Vendor price files by name."""
     days = [f"{date(2024, 1, 1) + timedelta(days=day)},{close},{day}" for day, close in enumerate(random_closes(90, 6))]
+    header = "timestamp,close,volume"
     return {
-        "VOID_data.csv": ["timestamp,close,volume", *reversed(days), days[3], "2024-01-05,n/a,1", "timestamp,close,volume"],
+        "VOID_data.csv": [header, *reversed(days), days[3], "2024-01-05,n/a,1", header],
         "Ø+A B_P_data.csv": [
             'note, "volume",close ,timestamp,close,open',
             '"a, ""quoted"" note",1.5E4," 35.18 ",2024-04-08 09:15:00,9,+.5',
@@ -107,13 +109,13 @@ def monthly_files() -> dict[str, list[str]]:
     """Monthly files by name."""
     noise = np.random.default_rng(3).normal(0, 3, 200)
     months = [date(2001 + month // 12, month % 12 + 1, 1) for month in range(200)]
-    seasonal = [f"{day},{100 + 20 * math.sin(day.month * math.pi / 6) + noise[place]:.1f}" for place, day in enumerate(months)]
+    seasonal = [f"{day},{100 + 20 * math.sin(day.month * math.pi / 6) + off:.1f}" for day, off in zip(months, noise)]
     return {
         "wind output.csv": ["Monthly output", "", "month,output", *seasonal],
         "gas 5%.csv": [*seasonal[100:0:-1], '2009-06-01,"1,204.5"', "2009-7-1, 9.5e+01 ,final,", *seasonal[103:150]],
         "flat.csv": [f"{day},0.1" for day in months[:40]],
         "rising.csv": [f"{day},{min(place, 30) - place % 2 * (place > 30)}" for place, day in enumerate(months[:60])],
-        "mid-month.csv": ["2003-01-15,1", "2003-03-01,2", "2003-03-20,5", "2003-05-02,3", "2003-02-30,4", "2003-04-01,1d"],
+        "mid-month.csv": "2003-01-15,1 2003-03-01,2 2003-03-20,5 2003-05-02,3 2003-02-30,4 2003-04-01,1d".split(),
         "twice.csv": [*seasonal[:30], "2001-3-1,7"],
         "one day.csv": ["2003-01-15,1"],
         "nothing.csv": ["--", "2003-01-01", "2003-01-01,NaN"],
@@ -126,7 +128,8 @@ def walk_points() -> list[dict]:
     rows = [{"series_id": 1, "idx": place**2, "value": value} for place, value in enumerate(values)]
     rows += [{"series_id": 1, "idx": idx, "value": 1.0} for idx in (-(2**63), 2**63 - 1)]
     for length in (1, 3, 5, 6, 7, 11):
-        rows += [{"series_id": -length, "idx": idx, "value": value} for idx, value in enumerate(random_closes(length, length))]
+        readings = enumerate(random_closes(length, length))
+        rows += [{"series_id": -length, "idx": idx, "value": value} for idx, value in readings]
     return rows + rows[::9]
 
 
@@ -143,13 +146,13 @@ def paths() -> list[dict]:
     rows = [{"points": shape(place % 6, length, random), "label": place % 6} for place, length in enumerate(lengths)]
     rows += [{"points": points, "label": 0} for points in (None, [], [1.0, None], [NAN] * 60, [INF, 1.0], [0.1] * 60)]
     rows += [rows[0], rows[1], rows[2], {"points": [1.0, 2.0, 2.0, 1.0, 1.5, 0.0, 3.0], "label": 9}]
-    return [{**row, "path_id": place, "label": None if place % 4 == 1 else row["label"]} for place, row in enumerate(rows)]
+    return [row | {"path_id": place} | ({"label": None} if place % 4 == 1 else {}) for place, row in enumerate(rows)]
 
 
 def patterns() -> list[dict]:
     """Clean shapes, one of them entered twice under different labels, and two unusable ones."""
     random = np.random.default_rng(5)
-    rows = [{"points": shape(label, length, random, 0), "label": label} for length in (60, 57, 30, 10) for label in range(6)]
+    rows = [{"points": shape(label, n, random, 0), "label": label} for n in (60, 57, 30, 10) for label in range(6)]
     rows += [{**rows[0], "label": 3}, {"points": [], "label": 0}, {"points": [NAN] * 60, "label": 1}]
     return [{**row, "pattern_id": 100 - place} for place, row in enumerate(rows)]
 
@@ -161,7 +164,7 @@ def samples() -> list[dict]:
     rows[0][:12] = [None, NAN, INF, -INF, 0.0, 1e-4, -2.5e-5, 1e16, 1e23, 98765432.125, 5e-324, 9999999999999998.0]
     rows[1] = [None] * 50
     labels = [None, 2, *[0, 1] * 99]
-    return [{"sample_id": place, "label": labels[place], **dict(zip(SAMPLE_CELLS, row))} for place, row in enumerate(rows)]
+    return [dict(zip(SAMPLE_CELLS, row), sample_id=place, label=labels[place]) for place, row in enumerate(rows)]
 
 
 def vocabulary() -> list[dict]:
@@ -225,10 +228,11 @@ def write_odd_tables(folder: Path) -> None:
         "sample_rows": samples(),
         "token_vocab": vocabulary(),
         "model_weights": [
-            {"tensor_name": name, "dims": list(tensor.shape), "weights": tensor.ravel()} for name, tensor in tensors().items()
+            {"tensor_name": name, "dims": list(tensor.shape), "weights": tensor.ravel()}
+            for name, tensor in tensors().items()
         ],
         "load_requests": [
-            dict(zip(("request_id", "symbol", "start_ts", "end_ts"), (place, *span))) for place, span in enumerate(spans)
+            dict(zip(("symbol", "start_ts", "end_ts"), span), request_id=place) for place, span in enumerate(spans)
         ],
         "corporate_actions": [
             dict(zip(("action_id", "symbol", "ex_date", "kind", "amount"), (place, *notice)))

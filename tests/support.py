@@ -45,7 +45,8 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert found.column_names == expected.column_names
     assert len(found) == len(expected)
     exact_first = sorted((field for field in found.schema if not pa.types.is_list(field.type)), key=_is_number)
-    found, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (found, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     for name in found.column_names:
         ours, theirs = found[name], expected[name]
         assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {name}"
@@ -120,7 +121,11 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
 
 
 def deliveries(
-    symbol: str, closes: Sequence[float | None], first_id: int = 0, start: datetime = START, step: timedelta = timedelta(days=1)
+    symbol: str,
+    closes: Sequence[float | None],
+    first_id: int = 0,
+    start: datetime = START,
+    step: timedelta = timedelta(days=1),
 ) -> list[dict]:
     """Evenly spaced bars of one symbol, each received a minute after its time."""
     return [
@@ -145,7 +150,8 @@ def one_series(spark: SparkSession, **columns: Sequence[float | None]) -> Series
     """A single series with the given number columns, in the order of ``ts`` = 0, 1, 2 and so on."""
     values = {name: pa.array(cells, pa.float64()) for name, cells in columns.items()}
     count = len(next(iter(values.values())))
-    return Series.of(spark.createDataFrame(pa.table({"key": ["a"] * count, "ts": range(count), **values})), ["key"], ["ts"])
+    rows = spark.createDataFrame(pa.table({"key": ["a"] * count, "ts": range(count), **values}))
+    return Series.of(rows, ["key"], ["ts"])
 
 
 def in_order(rows: Series | DataFrame, name: str) -> list:

@@ -17,11 +17,21 @@ from sparksignal.operators.indicators import FEATURES, simple_returns
 from sparksignal.operators.rolling import ewm_means
 from sparksignal.plans import indicators as queries
 from sparksignal.plans import indicators_sql
-from tests.support import assert_same_rows, blocks_of, data_folder, in_order, one_series, random_closes, records, run_sql
+from tests.support import (
+    assert_same_rows,
+    blocks_of,
+    data_folder,
+    in_order,
+    one_series,
+    random_closes,
+    records,
+    run_sql,
+)
 
 
 def test_market_hours_are_weekdays_from_nine_until_four(spark):
-    times = [datetime(2024, 1, 5, *clock) for clock in ((8, 59), (9, 0), (15, 59), (16, 0))] + [datetime(2024, 1, 6, 10)]
+    friday = [datetime(2024, 1, 5, *clock) for clock in ((8, 59), (9, 0), (15, 59), (16, 0))]
+    times = [*friday, datetime(2024, 1, 6, 10)]
     rows = spark.createDataFrame([(ts,) for ts in times], "ts timestamp_ntz")
     assert in_order(rows.where(in_market_hours("ts")), "ts") == times[1:3]
 

@@ -92,14 +92,14 @@ def test_publishing_twice_leaves_the_same_rows(spark, odd_folder, tmp_path):
     assert len(list(tmp_path.glob("predictions/v000002/model=*"))) == 3
 
 
-def _walk_forward_rows(folder: str, columns: str):
+def _walk_forward_rows(columns: str):
     folds = splits_sql.in_expanding_folds(indicators_sql.MARKET_STATE_TRAINING_SET, "symbol", "ts")
-    return run_sql(folder, f"SELECT {columns} FROM ({folds}) WHERE role = 'test'")
+    return run_sql(data_folder("sf0.01"), f"SELECT {columns} FROM ({folds}) WHERE role = 'test'")
 
 
 def test_pooled_market_state_job(spark, results):
     found = market_state.validate_pooled(spark, _shared("bars"), results.location)
-    assert_same_rows(found.drop("p_up", "prediction"), _walk_forward_rows(data_folder("sf0.01"), "symbol, ts, fold, label"))
+    assert_same_rows(found.drop("p_up", "prediction"), _walk_forward_rows("symbol, ts, fold, label"))
     rows = found.toArrow().to_pandas()
     assert roc_area(rows["label"], rows["p_up"]) >= 0.57 and (rows["prediction"] == (rows["p_up"] > 0.5)).all()
 
@@ -115,7 +115,7 @@ def test_pooled_market_state_job(spark, results):
 
 def test_per_symbol_market_state_job(spark, results):
     found = market_state.validate_per_symbol(spark, _shared("bars"), results.location)
-    expected = _walk_forward_rows(data_folder("sf0.01"), "symbol, ts, fold, n - (6 - fold) * (n // 6) AS n_train, label")
+    expected = _walk_forward_rows("symbol, ts, fold, n - (6 - fold) * (n // 6) AS n_train, label")
     assert_same_rows(found.drop("p_up", "prediction"), expected)
     rows = found.toArrow().to_pandas()
     assert roc_area(rows["label"], rows["p_up"]) >= 0.55 and rows["p_up"].between(0, 1).all()
@@ -152,7 +152,8 @@ def test_retraining_uses_what_was_known_and_is_not_repeated(spark, odd_folder, t
 def test_later_bars_never_change_the_forests_trades(spark, tmp_path):
     def ledger(name: str, bars: list[dict]):
         (tmp_path / name).mkdir()
-        found = trading.backtest_forest(spark, write_table(tmp_path / name, "bars", bars), str(tmp_path / name), "2024-07-01")
+        feed = write_table(tmp_path / name, "bars", bars)
+        found = trading.backtest_forest(spark, feed, str(tmp_path / name), "2024-07-01")
         return found.where("ts <= '2024-09-02'").select("symbol", "ts", "p_up", "position")
 
     bars = pq.read_table(_shared("bars", "sf0.001")).to_pylist()
@@ -180,7 +181,8 @@ def test_monthly_job_equals_fitting_each_fold_by_itself(spark, odd_folder, resul
     folder = write_files(tmp_path / "in", odd_tables.monthly_files())
     found = {row.file_name: row[1:] for row in direction.monthly_updown(spark, folder, results.location).collect()}
     expected = {}
-    for name, own in run_sql(odd_folder, monthly_sql.SUPERVISED_TABLE).to_pandas().sort_values("month").groupby("file_name"):
+    table = run_sql(odd_folder, monthly_sql.SUPERVISED_TABLE).to_pandas().sort_values("month")
+    for name, own in table.groupby("file_name"):
         x, y, size, scores = own[monthly_features()].to_numpy(), own["up"].to_numpy(), len(own) // 6, []
         for start in range(len(own) - 5 * size, len(own), size):
             scaled = (x - x[:start].mean(axis=0)) / np.where(x[:start].std(axis=0) < 1e-9, 1, x[:start].std(axis=0))
@@ -215,14 +217,16 @@ def test_language_model_learns_and_keeps_two_checkpoints(spark, results, tmp_pat
     first = text.finetune_language_model(spark, *inputs, results.location)
     assert _held_out_accuracy(results, records(first), "scores") >= 0.9
     assert sorted(folder.name[-5:] for folder in tmp_path.glob("out/checkpoints/*")) == ["step2", "step3"]
-    assert_same_rows(text.finetune_language_model(spark, *inputs, str(tmp_path / "again"), results.path("pretrained")), first, 1e-5)
+    from_given_weights = text.finetune_language_model(spark, *inputs, f"{tmp_path}/again", results.path("pretrained"))
+    assert_same_rows(from_given_weights, first, 1e-5)
     monkeypatch.setattr(text, "train_epoch", _refuse)
     assert_same_rows(text.finetune_language_model(spark, *inputs, results.location), first, 1e-5)
 
 
 @pytest.mark.parametrize("job", [text.classify_text, text.finetune_language_model])
 def test_text_jobs_score_odd_samples(spark, odd_folder, results, job):
-    rows = records(job(spark, table_path(odd_folder, "sample_rows"), table_path(odd_folder, "token_vocab"), results.location))
+    inputs = table_path(odd_folder, "sample_rows"), table_path(odd_folder, "token_vocab")
+    rows = records(job(spark, *inputs, results.location))
     assert len(rows) == 198 and _held_out_accuracy(results, rows, "scores") >= 0.9
 
 
@@ -237,7 +241,8 @@ def test_shapes_are_recognised(spark, results, job):
 def test_only_long_usable_paths_with_a_known_shape_are_classified(spark, odd_folder, results, job):
     wanted = """
     SELECT path_id FROM price_paths
-    WHERE label BETWEEN 0 AND 5 AND len(points) >= 20 AND len(list_filter(points, lambda x: isfinite(x))) = len(points)"""
+    WHERE label BETWEEN 0 AND 5 AND len(points) >= 20
+      AND len(list_filter(points, lambda x: isfinite(x))) = len(points)"""
     found = job(spark, table_path(odd_folder, "price_paths"), results.location)
     assert_same_rows(found.select("path_id"), run_sql(odd_folder, wanted))
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
@@ -44,9 +43,9 @@ def _usable(rows):
 PATHS, PATTERNS = _usable(odd_tables.paths()), _usable(odd_tables.patterns())
 
 
-def _ranked(points, measure=plain_distance):
+def _ranked(points, measure=plain_distance, library=PATTERNS):
     """``(distance, pattern_id, label)`` of the patterns at a finite distance, nearest first."""
-    found = sorted((measure(points, row["points"]), row["pattern_id"], row["label"]) for row in PATTERNS)
+    found = sorted((measure(points, row["points"]), row["pattern_id"], row["label"]) for row in library)
     return [match for match in found if math.isfinite(match[0])]
 
 
@@ -96,7 +95,7 @@ def test_nearest_pattern_and_vote(spark, odd_folder):
 
 
 def test_band_comparison(spark, odd_folder):
-    measures = {f"dtw_{percent}": lambda a, b, percent=percent: plain_distance(a, b, percent) for percent in (5, 10, 20)}
+    measures = {f"dtw_{percent}": partial(plain_distance, percent=percent) for percent in (5, 10, 20)}
     measures["euclidean"] = lambda a, b: math.dist(a, b) if len(a) == len(b) else math.inf
     labelled = [row for row in PATHS if row["label"] is not None]
     found = {row.method: row[1:] for row in sequences.band_comparison(spark, odd_folder).collect()}
@@ -124,7 +123,7 @@ def test_pattern_scan(spark):
             closes, times = bars["close"].to_numpy()[start : start + 60], list(bars["ts"][start : start + 60])
             if np.ptp(closes) > 0:
                 scaled = ((closes - closes.mean()) / closes.std()).tolist()
-                distance, *pattern = min((plain_distance(scaled, row["points"]), row["pattern_id"], row["label"]) for row in library)
+                distance, *pattern = _ranked(scaled, library=library)[0]
                 expected += [(symbol, times[0], times[-1], *pattern, approx(distance))] * (distance <= 15)
     assert expected and sorted(map(tuple, sequences.pattern_scan(spark, folder).collect())) == expected
 
@@ -150,7 +149,8 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark):
 def test_a_path_whose_cells_hold_no_comparable_shape_is_searched_exactly(spark):
     paths = frame(spark, "price_paths", PATHS)
     shapes = matching.as_shapes(paths.where("label is not null"), "path_id")
-    found = approximate_neighbours(paths.where("label is null").select("path_id", "points"), shapes, curves=1, cell_size=1)
+    unlabelled = paths.where("label is null").select("path_id", "points")
+    found = approximate_neighbours(unlabelled, shapes, curves=1, cell_size=1)
     lengths = {len(row["points"]) for row in PATHS if row["label"] is not None}
     assert {row["path_id"]: len(row["matches"]) for row in records(found)} == {
         row["path_id"]: any(Warping().comparable(len(row["points"]), length) for length in lengths)

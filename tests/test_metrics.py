@@ -44,7 +44,8 @@ def test_monthly_areas_are_near_the_true_ones(spark):
     for row in found:
         own = groups.get_group((row["model"], row["month"]))
         assert (row["n_up"], row["n_down"]) == (own["label"].sum(), (own["label"] == 0).sum())
-        assert row["auc"] == (approx(roc_area(own["label"], own["p_up"]), abs=0.005) if own["label"].nunique() == 2 else None)
+        exact = roc_area(own["label"], own["p_up"])
+        assert row["auc"] == (None if np.isnan(exact) else approx(exact, abs=0.005))
 
 
 def test_report_counts_a_class_that_is_never_predicted_as_zero(spark):
@@ -67,7 +68,8 @@ def test_confusion_matrix_has_its_empty_cells(spark):
 def test_exact_median(spark, block_rows):
     random = np.random.default_rng(1)
     groups = {size: random.integers(30, size=size).astype(float).tolist() for size in (1, 2, 3, 4, 50, 51)}
-    rows = spark.createDataFrame([(size, x) for size, values in groups.items() for x in (*values, None)], "size int, x double")
+    with_nulls = [(size, x) for size, values in groups.items() for x in (*values, None)]
+    rows = spark.createDataFrame(with_nulls, "size int, x double")
     with blocks_of(spark, block_rows):
         found = dict(metrics.exact_median(rows, ["size"], "x", "median").collect())
     assert found == {size: np.median(values) for size, values in groups.items()}

@@ -132,7 +132,8 @@ def test_window_scores_equal_the_network_written_out(spark, odd_folder):
             for layer in "123":
                 kernel = weights[f"conv{layer}.kernel"]
                 x = np.array([np.tensordot(x[t : t + len(kernel)], kernel) for t in range(len(x) - len(kernel) + 1)])
-                gamma, beta, mean, variance = (weights[f"norm{layer}.{part}"] for part in ("gamma", "beta", "mean", "variance"))
+                parts = ("gamma", "beta", "mean", "variance")
+                gamma, beta, mean, variance = (weights[f"norm{layer}.{part}"] for part in parts)
                 x = gamma * ((x + weights[f"conv{layer}.bias"]).clip(0) - mean) / np.sqrt(variance + 0.001) + beta
                 x = x.reshape(-1, 2, 128).max(axis=1) if layer == "2" else x
             scores = np.exp(x.mean(axis=0) @ weights["dense.kernel"] + weights["dense.bias"])
@@ -193,6 +194,7 @@ def test_shards_are_averaged_by_their_size(spark):
     def pull(weights, inputs, labels):
         return {"w": np.full_like(weights["w"], -inputs.mean())}
 
-    one_down_two_up = spark.range(0, 3, 1, numPartitions=2).selectExpr("array(if(id = 0, -1D, 1D)) as inputs", "0 as label")
+    rows = spark.range(0, 3, 1, numPartitions=2)
+    one_down_two_up = rows.selectExpr("array(if(id = 0, -1D, 1D)) as inputs", "0 as label")
     trained = train_epoch(one_down_two_up, {"w": np.zeros((2, 20_000))}, pull, rate=1, batch_size=8, seed=0)
     np.testing.assert_allclose(trained["w"], 1 / 3, atol=1e-4)

@@ -73,7 +73,7 @@ def test_rows_with_one_time_are_cut_by_the_next_order_column(spark):
 
 @pytest.mark.parametrize("limit", [10, 10_000])
 def test_the_highest_version_counts_among_many_copies(spark, limit):
-    rows = spark.range(900).selectExpr("'a' as key", "if(id < 897, 0, id) as ts", "id div 2 as version", "id div 2 as x")
+    rows = spark.range(900).selectExpr("'a' as key", "if(id < 897, 0, id) as ts", "id div 2 as x", "x as version")
     with blocks_of(spark, limit):
         assert in_order(Series.of(rows, ["key"], ["ts"], version="version"), "x") == [448, 448, 449, 449]
 

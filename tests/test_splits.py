@@ -51,6 +51,7 @@ def test_random_split_is_even_and_ignores_the_layout(spark):
 
 def test_scaling_uses_training_rows_only_and_leaves_constants_unscaled(spark):
     rows = spark.createDataFrame(
-        [("a", 0, "train", 1.0, 5.0), ("a", 1, "train", 3.0, 5.0), ("a", 2, "test", 12.0, 7.0)], "key: string, ts: int, role: string, x: double, y: double"
+        [("a", 0, "train", 1.0, 5.0), ("a", 1, "train", 3.0, 5.0), ("a", 2, "test", 12.0, 7.0)],
+        "key string, ts int, role string, x double, y double",
     )
     assert in_order(splits.standard_scale(rows, ["key"], ["x", "y"]), "scaled") == [[-1, 0], [1, 0], [10, 2]]

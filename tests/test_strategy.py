@@ -61,5 +61,7 @@ def test_size_follows_confidence_up_to_the_limit(spark):
 def test_a_stopped_trade_is_not_entered_again(spark):
     series = one_series(spark, p_up=[1, 1, 1, 0, 0.5, 0], returns=[0.01, -0.05, 0.5, 0.02, 0.1, -0.01])
     trades = records(strategy.stop_loss_trades(strategy.trade_ledger(series)), "entry_ts")
-    assert [(row["entry_ts"], row["exit_ts"], row["stopped"]) for row in trades] == [(0, 1, True), (3, 3, False), (5, 5, False)]
-    assert (trades[0]["trade_return"], trades[0]["unstopped_return"]) == approx((1.01 * 0.95 - 1, 1.01 * 0.95 * 1.5 - 1))
+    exits = [(row["entry_ts"], row["exit_ts"], row["stopped"]) for row in trades]
+    assert exits == [(0, 1, True), (3, 3, False), (5, 5, False)]
+    assert trades[0]["trade_return"] == approx(1.01 * 0.95 - 1)
+    assert trades[0]["unstopped_return"] == approx(1.01 * 0.95 * 1.5 - 1)

@@ -92,7 +92,8 @@ def test_a_correction_at_the_last_moment_revises_written_rows(spark, tmp_path, o
     feed = Feed(tmp_path / "in", "bars", rows, "received_at", [rows[-2]["received_at"], datetime.max])
     feed.deliver(2)
     write_table(tmp_path, "bars", rows)
-    assert_same_rows(macd.stream_macd(spark, feed.folder, output, files_per_batch=1), run_sql(str(tmp_path), indicators_sql.MACD))
+    found = macd.stream_macd(spark, feed.folder, output, files_per_batch=1)
+    assert_same_rows(found, run_sql(str(tmp_path), indicators_sql.MACD))
 
 
 def test_feed_quality_counts_each_delivery_once(spark, odd_folder, bars, output):
@@ -102,11 +103,14 @@ def test_feed_quality_counts_each_delivery_once(spark, odd_folder, bars, output)
     os.utime(f"{bars.folder}/again.parquet", (1_700_000_001,) * 2)
     bars.deliver(2)
     expected = """
-    SELECT received_at::DATE AS day, count(DISTINCT bar_id) AS n_bars, count(DISTINCT bar_id) FILTER (ts IS NULL) AS n_no_ts,
+    SELECT received_at::DATE AS day, count(DISTINCT bar_id) AS n_bars,
+           count(DISTINCT bar_id) FILTER (ts IS NULL) AS n_no_ts,
            count(DISTINCT bar_id) FILTER (received_at - INTERVAL 1 DAY > ts) AS n_late,
-           count(DISTINCT bar_id) FILTER ((isfinite(close) AND close > 0) IS NOT TRUE) AS n_bad_close, min(ts) AS oldest_ts
+           count(DISTINCT bar_id) FILTER ((isfinite(close) AND close > 0) IS NOT TRUE) AS n_bad_close,
+           min(ts) AS oldest_ts
     FROM bars GROUP BY day"""
-    assert_same_rows(quality.stream_feed_quality(spark, bars.folder, output, files_per_batch=1), run_sql(odd_folder, expected))
+    found = quality.stream_feed_quality(spark, bars.folder, output, files_per_batch=1)
+    assert_same_rows(found, run_sql(odd_folder, expected))
 
 
 DAILY_ACCURACY = f"""
@@ -125,7 +129,7 @@ def test_live_accuracy_whichever_stream_runs_ahead(spark, odd_folder, tmp_path,
     assert_same_rows(found, run_sql(odd_folder, DAILY_ACCURACY))
 
 
-def test_a_batch_that_is_replayed_after_a_crash_is_not_counted_twice(spark, odd_folder, tmp_path, bars, output, monkeypatch):
+def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, odd_folder, tmp_path, bars, output, monkeypatch):
     scores = Feed(tmp_path / "scores", "model_scores", odd_tables.scores(), "scored_at")
     bars.deliver(4)
     scores.deliver(4)
@@ -149,11 +153,13 @@ def test_each_strategy_raises_one_alert_at_its_first_breach(spark, odd_folder, t
     scores = Feed(tmp_path / "scores", "model_scores", [*rows, heartbeat], "scored_at")
     for _ in range(2):
         scores.deliver(2)
-        found = stops.stream_drawdown_stops(spark, scores.folder, table_path(odd_folder, "bars"), output, limit, files_per_batch=1)
+        inputs = scores.folder, table_path(odd_folder, "bars")
+        found = stops.stream_drawdown_stops(spark, *inputs, output, limit, files_per_batch=1)
     expected = f"""
     WITH {TIMELY_SCORES}
     SELECT DISTINCT ON (model, symbol) model, symbol, ts, n_bars, equity, peak, drawdown
-    FROM (SELECT *, count(*) OVER (PARTITION BY model, symbol ORDER BY ts) AS n_bars FROM ({forecasts_sql.EQUITY_DRAWDOWN}))
+    FROM (SELECT *, count(*) OVER (PARTITION BY model, symbol ORDER BY ts) AS n_bars
+          FROM ({forecasts_sql.EQUITY_DRAWDOWN}))
     WHERE drawdown < -{limit} - 1e-9 ORDER BY ts"""
     assert found.count() > 0
     assert_same_rows(found, run_sql(odd_folder, expected))

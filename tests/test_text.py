@@ -9,14 +9,16 @@ from tests.support import data_folder, records
 
 def test_numbers_are_written_with_the_fewest_digits(spark, odd_folder):
     words = records(sequences.sample_texts(spark, odd_folder), "sample_id")[0]["text"].split(" ")
-    assert " ".join(words[:12]) == "nan nan inf -inf 0.0 0.0001 -2.5e-05 1e+16 1e+23 98765432.125 5e-324 9999999999999998.0"
+    assert words[:7] == ["nan", "nan", "inf", "-inf", "0.0", "0.0001", "-2.5e-05"]
+    assert words[7:12] == ["1e+16", "1e+23", "98765432.125", "5e-324", "9999999999999998.0"]
 
 
 def _check_against_an_independent_tokenizer(spark, folder):
     ids = {row["token"]: row["token_id"] for row in records(load(spark, folder, "token_vocab"))}
     tokenizer = Tokenizer(models.WordPiece(ids, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    texts, found = (records(query(spark, folder), "sample_id") for query in (sequences.sample_texts, sequences.sample_tokens))
+    texts = records(sequences.sample_texts(spark, folder), "sample_id")
+    found = records(sequences.sample_tokens(spark, folder), "sample_id")
     for text, row in zip(texts, found, strict=True):
         used = [ids["[CLS]"], *tokenizer.encode(text["text"]).ids[:126], ids["[SEP]"]]
         assert row["input_ids"] == used + [ids["[PAD]"]] * (128 - len(used))
