@@ -5,12 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame, SparkSession
 
 from sparksignal.jobs import direction, ingest, market_state, shapes, stores, text, trading
 from sparksignal.runtime import open_session, scratch_scope, shared_folder
+from sparksignal.sources.results import Results
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
 
+
+def store_query(spark: SparkSession, name: str, folder: str, output: str) -> DataFrame:
+    """Run a ready-made query, such as forecasts.model_leaderboard, on a folder of tables and store it by its name."""
+    query = resolve_name(f"sparksignal.plans.{name}")
+    return Results(spark, output).store(query.__name__, query(spark, folder))
+
+
 JOBS = {
+    "query": store_query,
     "load-bar-files": ingest.load_bar_files,
     "load-monthly-files": ingest.load_monthly_files,
     "validate-bars": ingest.validate_bars,

@@ -1,7 +1,8 @@
-"""Copy-free moves between Arrow list columns and NumPy, for code that runs inside tasks."""
+"""Moves between Arrow columns and NumPy matrices, for code that runs inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
+def stack_columns(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """The named number columns side by side."""
+    return np.column_stack([table[name].to_numpy() for name in names])
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -36,7 +36,12 @@ class RiskLimits:
 
     def size(self, p_up: Column | str = "p_up") -> Column:
         """The unsigned position size: 0 for a coin toss, ``max_position`` for certainty, NULL for no forecast."""
-        return 2 * F.abs(column(p_up) - 0.5) * self.max_position
+        confidence = 2 * F.abs(column(p_up) - 0.5)
+        return F.when(confidence > 1, 1.0).otherwise(confidence) * self.max_position
+
+    def allowed_size(self, drawdown: Column, p_up: Column | str = "p_up") -> Column:
+        """The :meth:`size`, or 0 once the drawdown is past the limit."""
+        return F.when(self.breached(drawdown), 0.0).otherwise(self.size(p_up))
 
     def breached(self, drawdown: Column) -> Column:
         """Whether a drawdown, which is zero or negative, is past the limit."""

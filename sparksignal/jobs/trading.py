@@ -63,7 +63,8 @@ def publish_evaluation(spark: SparkSession, scores: str, bars: str, output: str)
     """Store judged forecasts as ``predictions``, one folder per model, and their ``accuracy`` per symbol as CSV."""
     results = Results(spark, output)
     outcomes = score_outcomes(read_input(spark, scores, "model_scores"), read_input(spark, bars, "bars"), "fold")
-    predictions = results.store("predictions", outcomes.rows(), partition_by="model")
+    # A folder name can't tell empty text from NULL, and a model's name is never NULL.
+    predictions = results.store("predictions", outcomes.rows(), partition_by="model").fillna({"model": ""})
     extras = F.sum("label").alias("n_up"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     report = accuracy(predictions, STRATEGY_KEY, *extras)
     results.store_csv("accuracy", report, ACCURACY_REPORT)

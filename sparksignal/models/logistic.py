@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sparksignal.functions.arrays import to_matrix
-from sparksignal.functions.numeric import scale_of
+from sparksignal.functions.arrays import stack_columns
+from sparksignal.functions.numeric import CONSTANT_SPREAD, scale_of
 from sparksignal.operators.series import Series
-from sparksignal.operators.splits import TRAIN, expanding_folds, has_role, standard_scale
+from sparksignal.operators.splits import walk_forward_blocks
 from sparksignal.operators.strategy import Scorer
 from sparksignal.runtime import materialize, shuffle_tasks
 from sparksignal.sources.parameters import read_tensors
@@ -60,42 +60,51 @@ def pooled_coefficients(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def separate_coefficients(series: Series, features: Sequence[str], label: str) -> DataFrame:
     """Fit one model on each series that has both labels, which must fit a task. Returns a row per series and term."""
-    keys = list(series.keys)
-    rows = series.rows(*features, label, F.lit(TRAIN).alias("role"))
-    schema = f"{rows.select(*keys).schema.toDDL()}, {_TERMS}"
+    keys, rows = series.keys, series.rows(*features, label)
 
     def fit(table: pa.Table) -> pa.Table:
-        weights = newton_fit(to_matrix(table["scaled"]), table[label].to_numpy())
-        fitted = np.zeros(len(features) + 1) if weights is None else weights
-        terms = _terms(features, table["center"][0].as_py(), table["scale"][0].as_py(), fitted)
+        matrix = stack_columns(table, features)
+        center, scale = _standardisation(matrix)
+        weights = newton_fit((matrix - center) / scale, table[label].to_numpy())
+        terms = _terms(features, center, scale, np.zeros(len(features) + 1) if weights is None else weights)
         for key in keys:
             terms = terms.append_column(key, pa.repeat(table[key][0], len(terms)))
         return terms.slice(0, 0) if weights is None else terms
 
-    scaled = standard_scale(rows.repartition(shuffle_tasks(rows.sparkSession), *keys), keys, features)
-    return scaled.select(*keys, "center", "scale", "scaled", label).groupBy(*keys).applyInArrow(fit, schema)
+    return _per_series(rows, keys).applyInArrow(fit, f"{rows.select(*keys).schema.toDDL()}, {_TERMS}")
 
 
 def logistic_walk_forward(series: Series, features: Sequence[str], label: str, folds: int = 5) -> DataFrame:
-    """Fit a scaler and a model per series and fold, and return the test rows with ``p_up``.
+    """Fit a scaler and a model per series and fold, and return the test rows with ``fold``, ``label`` and ``p_up``.
 
-    Each series must fit a task. A fold whose training rows have only one label is left out.
+    Each series must fit a task, which then runs all its folds. A fold that trains on only one label is left out.
     """
-    group = [*series.keys, "fold"]
-    rows = expanding_folds(series, folds).withColumnRenamed(label, "label")
-    rows = standard_scale(rows.repartition(shuffle_tasks(rows.sparkSession), *group), group, features)
-    kept = [*group, *series.order, "n_rows", "label"]
+    kept = [*series.keys, *series.order, "n_rows", "fold", "label"]
+    rows = walk_forward_blocks(series, folds).withColumnsRenamed({label: "label", "tested_in": "fold"})
+    rows = rows.where("fold is not null").select(*kept, *features)
 
     def fit_and_score(table: pa.Table) -> pa.Table:
-        matrix, trains = to_matrix(table["scaled"]), table["trains"].to_numpy()
-        weights = newton_fit(matrix[trains], table["label"].to_numpy()[trains])
-        if weights is None:
-            return table.select(kept).slice(0, 0).append_column("p_up", pa.array([], pa.float64()))
-        p_up = _sigmoid((matrix[~trains] * weights[:-1]).sum(axis=1) + weights[-1])
-        return table.select(kept).filter(~trains).append_column("p_up", pa.array(p_up))
-
-    folded = rows.select(*kept, "scaled", has_role(TRAIN).alias("trains")).groupBy(*group)
-    return folded.applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
+        matrix, labels, tested_in = stack_columns(table, features), table["label"].to_numpy(), table["fold"].to_numpy()
+        p_up = np.full(len(table), np.nan)
+        for fold in range(1, folds + 1):
+            trains, tests = tested_in < fold, tested_in == fold
+            center, scale = _standardisation(matrix[trains])
+            scaled = (matrix - center) / scale
+            if (weights := newton_fit(scaled[trains], labels[trains])) is not None:
+                p_up[tests] = _sigmoid((scaled[tests] * weights[:-1]).sum(axis=1) + weights[-1])
+        return table.select(kept).append_column("p_up", pa.array(p_up)).filter(~np.isnan(p_up))
+
+    return _per_series(rows, series.keys).applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
+
+
+def _per_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _standardisation(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's mean and population deviation, or 1 in place of the deviation of a constant column."""
+    deviation = (matrix - matrix[0]).std(axis=0)
+    return matrix.mean(axis=0), np.where(deviation < CONSTANT_SPREAD, 1, deviation)
 
 
 def newton_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray | None:

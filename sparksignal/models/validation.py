@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sparksignal.functions.arrays import stack_columns
 from sparksignal.models.forest import Forest, predict_direction
 from sparksignal.models.small_forest import forest_probabilities
 from sparksignal.operators.series import Series
@@ -75,7 +75,7 @@ class _SeparateFits:
         def fit_and_score(fold: pa.Table) -> pa.Table:
             fold = fold.sort_by("row_no")
             trained = fold["n_train"][0].as_py()
-            matrix, labels = np.column_stack([fold[name].to_numpy() for name in features]), fold["label"].to_numpy()
+            matrix, labels = stack_columns(fold, features), fold["label"].to_numpy()
             p_up = forest_probabilities(forest, matrix[:trained], labels[:trained], matrix[trained:])
             return fold.select(kept).slice(trained).append_column("p_up", pa.array(p_up))
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from sparksignal.operators.blocks import BOOKKEEPING, POSITION, Aggregates, Blocks, WindowColumns, last_known
 from sparksignal.operators.keyed import Lookup, latest
+from sparksignal.runtime import shuffle_tasks
 
 # Session setting: the most rows of one series that a task takes. By default it follows the size of the input.
 BLOCK_ROWS_SETTING = "spark.sparksignal.blockRows"
-_FEWEST_BLOCK_ROWS = 50_000
-_MOST_BLOCK_ROWS = 2_000_000
+# Blocks cost extra shuffles, so a series is cut only if it exceeds one core's share of the input, within these bounds.
+_LOWEST_LIMIT, _HIGHEST_LIMIT = 50_000, 1_000_000
+_BLOCKS_PER_LIMIT = 4
 _ROWS_PER_TASK = 500_000
 
 
@@ -42,7 +44,7 @@ class Series:
         keys, order = tuple(keys), tuple(order)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         total, longest = (value or 0 for value in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
-        limit, tasks = _sizing(rows.sparkSession, total)
+        limit, block_rows, tasks = _sizing(rows.sparkSession, total)
 
         split = None
         if longest > limit:
@@ -50,7 +52,7 @@ class Series:
             long_rows, rows = long_keys.join(rows, "left_semi"), long_keys.join(rows, "left_anti")
             if version:
                 long_rows = latest(long_rows, [*keys, *order], version).drop(version)
-            split = Blocks.cut(long_rows, keys, order, limit, tasks)
+            split = Blocks.cut(long_rows, keys, order, block_rows, tasks)
 
         whole = rows.repartition(tasks, *keys)
         return cls(keys, order, _last_versions(whole, keys, order, version) if version else whole, split)
@@ -152,12 +154,14 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
 
-def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:
-    """The longest series that stays whole, and the number of tasks, for an input of ``total`` rows."""
+def _sizing(spark: SparkSession, total: int) -> tuple[int, int, int]:
+    """For ``total`` rows: the longest series that stays whole, the rows in a block, and the number of tasks."""
     cores = spark.sparkContext.defaultParallelism
-    fair_share = min(max(total // (4 * cores), _FEWEST_BLOCK_ROWS), _MOST_BLOCK_ROWS)
-    tasks = max(cores, min(total // _ROWS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, None) or fair_share), tasks
+    tasks = max(cores, min(total // _ROWS_PER_TASK, shuffle_tasks(spark)))
+    if chosen := spark.conf.get(BLOCK_ROWS_SETTING, None):
+        return int(chosen), int(chosen), tasks
+    limit = min(max(total // cores, _LOWEST_LIMIT), _HIGHEST_LIMIT)
+    return limit, limit // _BLOCKS_PER_LIMIT, tasks
 
 
 def _last_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: str) -> DataFrame:

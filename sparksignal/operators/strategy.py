@@ -107,11 +107,14 @@ def risk_gated_ledger(
     and after it nothing is held. So the ungated curve tells where ``stopped`` begins, with no recursion.
     """
     sized = series.keep("p_up", "returns").with_columns({"position": rules.position(), "size": limits.size()})
-    breach = F.when(limits.breached(F.col("drawdown")), F.struct(*series.order))
-    ungated = equity_drawdown(_settle(sized, rules)).accumulate({"_breach": (F.min, breach)})
-    stopped = F.coalesce(F.col("_breach") < F.struct(*series.order), F.lit(False))
-    gated = ungated.with_columns({"stopped": stopped}).with_columns(
-        {"position": F.expr("if(stopped, 0, position)"), "size": F.expr("if(stopped, 0, size)")}
+    ungated = equity_drawdown(_settle(sized, rules)).accumulate({"_worst": (F.min, F.col("drawdown"))})
+    worst = F.zeroifnull("_worst_before")
+    gated = lags(ungated.keep("p_up", "returns", "_worst"), "_worst", {"_worst_before": 1}).with_columns(
+        {
+            "stopped": limits.breached(worst),
+            "position": F.when(limits.breached(worst), 0).otherwise(rules.position()),
+            "size": limits.allowed_size(worst),
+        }
     )
     return equity_drawdown(_settle(gated.keep("stopped", "position", "size", "returns"), rules))
 

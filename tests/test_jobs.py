@@ -254,6 +254,11 @@ def test_command_line_runs_a_job_with_its_settings(spark, odd_folder, results, c
     assert {row.cost for row in results.read("ledger").collect()} == {0, 0.25}
 
 
+def test_command_line_stores_a_query(spark, odd_folder, results):
+    cli.main(["query", "--name", "bars.daily_bars", "--folder", odd_folder, "--output", results.location])
+    assert_same_rows(results.read("daily_bars"), run_sql(odd_folder, bars_sql.DAILY_BARS))
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -58,6 +58,13 @@ def test_size_follows_confidence_up_to_the_limit(spark):
     assert in_order(ledger, "size") == approx([0.3, 0, 0.5])
 
 
+def test_the_gate_takes_any_drawdown_and_never_sizes_a_missing_forecast(spark):
+    cases = [(0.2, -0.02), (0.2, -0.021), (None, 0.0), (7.0, 0.0)]
+    rows = spark.createDataFrame(cases, "p_up double, drawdown double")
+    sizes = [size for (size,) in rows.select(RiskLimits().allowed_size(rows.drawdown)).collect()]
+    assert sizes == [approx(0.6), 0, None, 1]
+
+
 def test_a_stopped_trade_is_not_entered_again(spark):
     series = one_series(spark, p_up=[1, 1, 1, 0, 0.5, 0], returns=[0.01, -0.05, 0.5, 0.02, 0.1, -0.01])
     trades = records(strategy.stop_loss_trades(strategy.trade_ledger(series)), "entry_ts")
