@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparksignal.functions.arrays import stack_columns
@@ -19,7 +19,7 @@ from sparksignal.functions.numeric import CONSTANT_SPREAD, scale_of
 from sparksignal.operators.series import Series
 from sparksignal.operators.splits import walk_forward_blocks
 from sparksignal.operators.strategy import Scorer
-from sparksignal.runtime import materialize, shuffle_tasks
+from sparksignal.runtime import materialize
 from sparksignal.sources.parameters import read_tensors
 
 _TERMS = "term string, center double, scale double, coefficient double"
@@ -71,7 +71,7 @@ def separate_coefficients(series: Series, features: Sequence[str], label: str) -
             terms = terms.append_column(key, pa.repeat(table[key][0], len(terms)))
         return terms.slice(0, 0) if weights is None else terms
 
-    return _per_series(rows, keys).applyInArrow(fit, f"{rows.select(*keys).schema.toDDL()}, {_TERMS}")
+    return rows.groupBy(*keys).applyInArrow(fit, f"{rows.select(*keys).schema.toDDL()}, {_TERMS}")
 
 
 def logistic_walk_forward(series: Series, features: Sequence[str], label: str, folds: int = 5) -> DataFrame:
@@ -94,11 +94,7 @@ def logistic_walk_forward(series: Series, features: Sequence[str], label: str, f
                 p_up[tests] = _sigmoid((scaled[tests] * weights[:-1]).sum(axis=1) + weights[-1])
         return table.select(kept).append_column("p_up", pa.array(p_up)).filter(~np.isnan(p_up))
 
-    return _per_series(rows, series.keys).applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
-
-
-def _per_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+    return rows.groupBy(*series.keys).applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
 
 
 def _standardisation(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

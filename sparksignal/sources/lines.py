@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sparksignal.runtime import materialize
+from sparksignal.runtime import materialize, spread
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
             _decoded(_decoded(F.col("file"))).alias("file_name"),
         )
     )
-    return lines.join(splits, ["file", "split"]).select("file_name", F.expr("id + shift as line_no"), "line")
+    return spread(lines).join(splits, ["file", "split"]).select("file_name", F.expr("id + shift as line_no"), "line")
 
 
 def _decoded(name: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparksignal.functions.cells import cell_date, cell_number, split_cells
 from sparksignal.functions.numeric import evaluated_once
 from sparksignal.operators.series import Series
+from sparksignal.runtime import shuffle_tasks
 
 
 def parse_monthly_lines(lines: DataFrame) -> DataFrame:
@@ -44,6 +45,11 @@ def _months(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Bring each file's months together. Spark skips the shuffle if they already are."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), "file_name")
+
+
 def month_grid(parsed: DataFrame) -> DataFrame:
     """``(file_name, month, value)`` for every first of a month within a file's dates; nothing is filled or summed.
 
@@ -54,6 +60,7 @@ def month_grid(parsed: DataFrame) -> DataFrame:
     return (
         _months(parsed)
         .where("month is not null")
+        .transform(_by_file)
         .withColumns(
             {
                 "repeats": F.sum("n_repeated").over(whole),
@@ -71,7 +78,7 @@ def month_grid(parsed: DataFrame) -> DataFrame:
 
 def monthly_series(grid: DataFrame) -> Series:
     """A month grid as series. Four-digit years leave each at most 120,000 rows."""
-    return Series.bounded(grid, ["file_name"], ["month"])
+    return Series.bounded(_by_file(grid), ["file_name"], ["month"])
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:
