@@ -93,7 +93,7 @@ def train(spark: SparkSession, bars: str, output: str, cutoff: str, depth: int =
     model = fit_as_of(rows, cutoff, depth)
     if model:
         results.store_model("model", model)
-    holdout = predict_direction(model, rows.where(F.col("ts") >= instant(cutoff)) if model else rows.limit(0))
+    holdout = predict_direction(model, rows.where(F.col("ts") >= instant(cutoff))).where(F.lit(model is not None))
     return results.store("holdout", holdout.select(*BAR_KEY, *_SCORES))
 
 
@@ -125,6 +125,6 @@ def _retrain(rows: DataFrame, start: date, results: Results, depth: int) -> None
     elif model := fit_as_of(rows, start, depth):
         results.store_model("model", model)
     n_train = F.lit(rows.where(known_before(instant(start))).count()).cast("long").alias("n_train")
-    quarter = rows.where(period_start("ts", "quarter") == start) if model else rows.limit(0)
+    quarter = rows.where(period_start("ts", "quarter") == start).where(F.lit(model is not None))
     scores = predict_direction(model, quarter).select(*BAR_KEY, F.lit(start).alias("quarter"), n_train, *_SCORES)
     results.store("accuracy", metrics.accuracy(results.store("scores", scores).where("label_known"), ["quarter"]))

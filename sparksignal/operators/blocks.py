@@ -63,7 +63,7 @@ class Blocks:
         """Cut each series into equal stretches of its order, and crowded stretches again, until all fit."""
         axes = _axes(rows, order)
         cut = F.col("_cut")
-        piece = F.zeroifnull(F.floor((F.array(*axes)[cut.axis] - cut.low) / cut.extent * cut.pieces))
+        piece = F.zeroifnull(F.floor((F.array(*axes.values())[cut.axis] - cut.low) / cut.extent * cut.pieces))
         finer = {BLOCK: F.concat(BLOCK, F.array(piece)), TASK: F.pmod(F.col(TASK) + piece, tasks).cast("int")}
         uncut = {BLOCK: F.array().cast("array<bigint>"), TASK: F.pmod(F.hash(*keys), tasks)}
         rows = materialize(rows).withColumns(uncut)
@@ -164,7 +164,7 @@ class Blocks:
         return rows.groupBy(*self._groups).agg(*summaries).withColumns({**carried, "_seed": F.lit(True)})
 
 
-def _axes(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+def _axes(rows: DataFrame, order: Sequence[str]) -> dict[str, Column]:
     """The leading numeric or temporal order columns as finite doubles that sort the same way."""
     axes = []
     for name in order:
@@ -177,16 +177,16 @@ def _axes(rows: DataFrame, order: Sequence[str]) -> list[Column]:
             break
     if not axes:
         raise TypeError(f"A long series needs a numeric or temporal first order column, not {order[0]!r}.")
-    return [F.least(F.greatest(axis, F.lit(-1e307)), F.lit(1e307)) for axis in axes]
+    return {name: F.least(F.greatest(axis, F.lit(-1e307)), F.lit(1e307)) for name, axis in zip(order, axes)}
 
 
-def _crowded(rows: DataFrame, keys: Sequence[str], axes: Sequence[Column], size: int) -> DataFrame:
-    """Blocks of more than ``size`` rows, each with a ``_cut`` along the first axis on which its rows differ."""
+def _crowded(rows: DataFrame, keys: Sequence[str], axes: Mapping[str, Column], size: int) -> DataFrame:
+    """Blocks of more than ``size`` rows, each with a ``_cut`` along the first order column on which its rows differ."""
     pieces = F.ceil(F.count("*") * _OVERCUT / size).alias("pieces")
-    cuts = []
-    for index, axis in enumerate(axes):
+    wanted = F.when(F.count("*") <= size, None)
+    for index, (name, axis) in enumerate(axes.items()):
         low, extent = F.min(axis), F.max(axis) - F.min(axis)
         cut = F.struct(F.lit(index).alias("axis"), low.alias("low"), extent.alias("extent"), pieces)
-        cuts.append(F.when(extent > 0, cut))
-    wanted = F.when(F.count("*") > size, F.coalesce(*cuts))
+        # Huge integers can differ and still be the same double; a later column must not reorder them.
+        wanted = wanted.when(extent > 0, cut).when(F.min(name) < F.max(name), None)
     return rows.groupBy(*keys, BLOCK).agg(wanted.alias("_cut")).where(F.col("_cut").isNotNull())

@@ -17,7 +17,8 @@ BLOCK_ROWS_SETTING = "spark.sparksignal.blockRows"
 # Blocks cost extra shuffles, so a series is cut only if it exceeds one core's share of the input, within these bounds.
 _LOWEST_LIMIT, _HIGHEST_LIMIT = 50_000, 1_000_000
 _BLOCKS_PER_LIMIT = 4
-_ROWS_PER_TASK = 500_000
+# The session's number of shuffle partitions is used as far as it gives every task between these many rows.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 500_000, 20_000_000
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,7 @@ class Series:
 def _sizing(spark: SparkSession, total: int) -> tuple[int, int, int]:
     """For ``total`` rows: the longest series that stays whole, the rows in a block, and the number of tasks."""
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, min(total // _ROWS_PER_TASK, shuffle_tasks(spark)))
+    tasks = max(cores, min(total // _FEWEST_TASK_ROWS, shuffle_tasks(spark)), total // _MOST_TASK_ROWS)
     if chosen := spark.conf.get(BLOCK_ROWS_SETTING, None):
         return int(chosen), int(chosen), tasks
     limit = min(max(total // cores, _LOWEST_LIMIT), _HIGHEST_LIMIT)

@@ -60,7 +60,7 @@ def with_carry(
         if number < finished:
             return
         carried = spark.read.schema(batch.schema).parquet(*filter(None, [location]))
-        before = _readings(carried.limit(1), clocks)
+        before = _readings(carried, clocks)
         after = list(map(max, before, _readings(batch, clocks)))
         rows = carried.union(batch.where(F.col("ts") >= instant(min(before)))).select(*columns)
         kept = advance(Step(f"batch{number}", rows, instant(min(before)), instant(min(after))))

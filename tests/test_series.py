@@ -71,6 +71,12 @@ def test_rows_with_one_time_are_cut_by_the_next_order_column(spark):
     assert series.numbered("row_no").rows().where("row_no != line").isEmpty()
 
 
+def test_integers_too_large_for_a_double_keep_their_order(spark):
+    rows = spark.range(60).selectExpr("'a' as key", f"{2**62} + id as ts", "-id as line")
+    with blocks_of(spark, 10):
+        assert in_order(Series.of(rows, ["key"], ["ts", "line"]).numbered("row_no"), "row_no") == list(range(60))
+
+
 @pytest.mark.parametrize("limit", [10, 10_000])
 def test_the_highest_version_counts_among_many_copies(spark, limit):
     rows = spark.range(900).selectExpr("'a' as key", "if(id < 897, 0, id) as ts", "id div 2 as x", "x as version")
