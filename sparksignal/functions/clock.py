@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import column
 
+PERIODS = ("day", "week", "month", "quarter", "year")
+
 
 def instant(moment: str | date) -> Column:
     """A literal point on the exchange clock; a date stands for its midnight."""
@@ -22,7 +24,9 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def period_start(ts: Column | str, period: str) -> Column:
-    """The first day of the timestamp's ``day``, ``week``, ``month``, ``quarter`` or ``year``."""
+    """The first day of the calendar period that the timestamp lies in."""
+    if period not in PERIODS:
+        raise ValueError(f"A period is one of {', '.join(PERIODS)}, not {period!r}.")
     day = column(ts).cast("date")
     return day if period == "day" else F.trunc(day, period)
 

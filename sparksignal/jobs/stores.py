@@ -1,4 +1,7 @@
-"""Jobs that keep stored tables up to date. The tables are partitioned by calendar ``period`` of the bar's time."""
+"""Jobs that keep stored tables up to date.
+
+A table is partitioned by the calendar ``period`` of the bar's time, which must be the same in all runs on it.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ _FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
 _FEATURE_STORE = f"symbol string, ts timestamp_ntz, {_FEATURE_COLUMNS}, refreshed boolean"
 
 
-def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "quarter") -> DataFrame:
+def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "month") -> DataFrame:
     """Merge the feed into the table ``bars``, one batch per quarter of arrival, keeping the highest bar_id.
 
     A restart skips the batches that are already in, unless the feed has gained rows for them since. Undated rows
@@ -27,7 +30,7 @@ def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "quar
     feed = read_input(spark, bars, "bars")
     Results(spark, output).store("quarantine", feed.where("ts is null"))
     dated = feed.where("ts is not null").select(*BAR_KEY, "bar_id", *BAR_VALUES, "received_at")
-    store = MergeTable(spark, f"{output}/bars", dated.schema, period_start("ts", period))
+    store = MergeTable(spark, f"{output}/bars", dated.schema, "ts", period)
 
     batches = (
         dated.groupBy(period_start("received_at", "quarter").alias("start"), store.partition.alias("partition"))
@@ -41,13 +44,13 @@ def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "quar
     return store.read()
 
 
-def backfill_bars(spark: SparkSession, bars: str, file_lines: str, output: str, period: str = "quarter") -> DataFrame:
+def backfill_bars(spark: SparkSession, bars: str, file_lines: str, output: str, period: str = "month") -> DataFrame:
     """Store the feed's current bars as ``bars`` and merge vendor history into them, filling gaps and bad closes.
 
     The feed is taken in once per output location, so later runs only add further vendor lines.
     """
     current = current_bars(read_input(spark, bars, "bars")).select(*BAR_KEY, *BAR_VALUES, F.lit("feed").alias("origin"))
-    store = MergeTable(spark, f"{output}/bars", current.schema, period_start("ts", period))
+    store = MergeTable(spark, f"{output}/bars", current.schema, "ts", period)
     if store.is_empty():
         store.append(current)
     lines = spread(read_input(spark, file_lines, "bar_file_lines"))
@@ -55,9 +58,9 @@ def backfill_bars(spark: SparkSession, bars: str, file_lines: str, output: str,
     return store.read()
 
 
-def open_feature_store(spark: SparkSession, output: str, period: str = "quarter") -> MergeTable:
+def open_feature_store(spark: SparkSession, output: str, period: str = "month") -> MergeTable:
     """The table ``features`` under an output location."""
-    return MergeTable(spark, f"{output}/features", _FEATURE_STORE, period_start("ts", period))
+    return MergeTable(spark, f"{output}/features", _FEATURE_STORE, "ts", period)
 
 
 def _features(feed: DataFrame, refreshed: bool) -> DataFrame:
@@ -77,7 +80,7 @@ def apply_update(store: MergeTable, feed: DataFrame, update: DataFrame) -> None:
 
 
 def refresh_features(
-    spark: SparkSession, bars: str, output: str, update_from: str, period: str = "quarter"
+    spark: SparkSession, bars: str, output: str, update_from: str, period: str = "month"
 ) -> DataFrame:
     """Bring the table ``features`` up to date with the bars received from a given time on.
 

@@ -17,6 +17,7 @@ from sparksignal.operators.rolling import lags
 from sparksignal.operators.series import Series
 
 TRAIN, TEST, GAP = "train", "test", "gap"
+# The seed of every random choice: splits, forests and initial weights.
 SEED = 42
 # The random split narrows its search for the last test row until at most this many rows remain to be sorted.
 _SORTED_DRAWS = 10_000

@@ -24,6 +24,7 @@ from sparksignal.runtime import checkpoint
 # Adds ``p_up`` to rows with the nine features, and keeps all rows and columns.
 Scorer = Callable[[DataFrame], DataFrame]
 
+# The Sharpe ratio's trading days per year and yearly risk-free rate.
 TRADING_DAYS = 252
 RISK_FREE_RATE = 0.02
 # A net return, or a spread of them, no larger than this is floating-point noise.

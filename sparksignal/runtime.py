@@ -25,7 +25,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets Spark delete checkpoints that are no longer in use, which a stream would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every column expression costs more than running many a query.
+    # Recording the Python line of every column expression makes wide queries slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")

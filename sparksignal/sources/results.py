@@ -12,17 +12,17 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparksignal.functions.clock import period_start
 from sparksignal.operators.keyed import latest
 from sparksignal.runtime import in_parallel, open_location
 from sparksignal.sources.tables import require_columns
 
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)(?:-(.*))?")
-_PARTITION = "part"
 # The label of a version that holds only the partitions which one batch changed starts with this.
 _MERGE = "merge"
 
@@ -39,14 +39,20 @@ _CSV = {
 
 
 def _partition_folders(location: str, entries: Sequence[str]) -> dict[str, str]:
-    prefix = f"{_PARTITION}="
-    return {entry.removeprefix(prefix): f"{location}/{entry}" for entry in entries if entry.startswith(prefix)}
+    return {entry: f"{location}/{entry}" for entry in entries if "=" in entry}
 
 
 def _label(location: str) -> str:
     return _VERSION.fullmatch(location.rpartition("/")[2])[2] or ""
 
 
+def _keep_last(spark: SparkSession, written: list[str], count: int) -> None:
+    """Remove all but the last few of the folders that this run has ``written``."""
+    while len(written) > count:
+        files, oldest = open_location(spark, written.pop(0))
+        files.delete(oldest, True)
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path, on any file system that the session can reach."""
@@ -172,26 +178,30 @@ class Checkpoints:
         target = self._versions.upcoming(f"step{steps}")
         state.write.parquet(target)
         self._written.append(target)
-        while len(self._written) > self._keep:
-            files, oldest = open_location(self._versions.spark, self._written.pop(0))
-            files.delete(oldest, True)
+        _keep_last(self._versions.spark, self._written, self._keep)
 
 
 class MergeTable:
     """A partitioned Parquet table that takes in batches, for one writer at a time.
 
     A merge reads and rewrites only the partitions that its batch touches. The table consists of the newest finished
-    copy of each partition. A batch's name is kept in its version's name, so a batch is never applied twice.
+    copy of each partition. A batch's name is kept in its version's name, so a batch is never applied twice. Of the
+    copies that this object wrote itself, it keeps the last two of each partition: one to read, and one for readers
+    that are still at work.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: Column):
-        """``partition`` derives a row's partition, a date or an integer, from its key."""
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, column: str, period: str | None):
+        """Rows are partitioned by the calendar ``period`` of a time ``column``, or by an integer column's value."""
         self._spark = spark
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = partition.cast("string")
+        self.partition = (period_start(column, period) if period else F.col(column)).cast("string")
+        self._partition_name = f"{column}_{period or 'value'}"
         self._labels = {_label(location) for location, _ in self._versions.finished()}
         self._folders = self._versions.partitions()
+        self._written: dict[str, list[str]] = {}
+        if others := {entry.partition("=")[0] for entry in self._folders} - {self._partition_name}:
+            raise ValueError(f"{path} is partitioned by {others.pop()}, not by {self._partition_name}.")
 
     def is_empty(self) -> bool:
         """Whether no row has been stored yet."""
@@ -203,7 +213,8 @@ class MergeTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
-        folders = [folder for value, folder in self._folders.items() if partitions is None or value in partitions]
+        wanted = self._folders if partitions is None else {f"{self._partition_name}={value}" for value in partitions}
+        folders = [folder for entry, folder in self._folders.items() if entry in wanted]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def merge(
@@ -223,10 +234,14 @@ class MergeTable:
         if partitions is None and self._folders:
             partitions = self.partitions_of(batch)
         target = self._versions.upcoming(label)
-        merged = combine(self.read(partitions), batch).select(*self._schema.names, self.partition.alias(_PARTITION))
-        merged.hint("rebalance", _PARTITION).write.parquet(target, partitionBy=_PARTITION)
+        merged = combine(self.read(partitions), batch).select(*self._schema.names)
+        merged = merged.withColumn(self._partition_name, self.partition).hint("rebalance", self._partition_name)
+        merged.write.parquet(target, partitionBy=self._partition_name)
         self._labels.add(label)
-        self._folders |= _partition_folders(*next(self._versions.finished()))
+        for entry, folder in _partition_folders(target, self._versions.names(target.rpartition("/")[2])).items():
+            self._folders[entry] = folder
+            self._written.setdefault(entry, []).append(folder)
+            _keep_last(self._spark, self._written[entry], 2)
 
     def append(self, batch: DataFrame, name: str | None = None, partitions: Collection[str] | None = None) -> None:
         """Add rows whose keys are all new."""

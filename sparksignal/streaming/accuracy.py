@@ -31,7 +31,7 @@ def stream_live_accuracy(
     follow: bool = False,
 ) -> DataFrame:
     """Keep the table ``daily_accuracy`` current, counting only forecasts that were made before their bar."""
-    table = MergeTable(spark, f"{output}/daily_accuracy", DAILY_ACCURACY, period_start("day", "year"))
+    table = MergeTable(spark, f"{output}/daily_accuracy", DAILY_ACCURACY, "day", "year")
     bar_stream = timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
     score_stream = read_feed(spark, forecasts, "model_scores", files_per_batch).where("scored_at < ts").drop("fold")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
 from sparksignal.functions.smoothing import MacdSpans, decay, ewm_mean, horizon
 from sparksignal.operators.bars import BAR_KEY
 from sparksignal.operators.rolling import lags
@@ -27,12 +26,12 @@ def stream_macd(
     spark: SparkSession,
     feed: str,
     output: str,
-    period: str = "quarter",
+    period: str = "day",
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
     """Keep the table ``macd`` current. A row is rewritten if a late bar or a correction changes it."""
-    table = MergeTable(spark, f"{output}/macd", MACD, period_start("ts", period))
+    table = MergeTable(spark, f"{output}/macd", MACD, "ts", period)
 
     def advance(step: Step) -> DataFrame:
         bars = materialize(lags(resumed_macd(delivered_series(step.rows)), "ts", {"next_ts": -1}).rows())

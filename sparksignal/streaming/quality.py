@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import epoch_micros, period_start
+from sparksignal.functions.clock import epoch_micros
 from sparksignal.functions.numeric import positive
 from sparksignal.runtime import checkpoint
 from sparksignal.sources.results import MergeTable
@@ -40,7 +40,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep the table ``feed_quality`` current with each day's late, undated and unpriced bars."""
     days = daily_quality(read_feed(spark, feed, "bars", files_per_batch))
-    table = MergeTable(spark, f"{output}/feed_quality", days.schema, period_start("day", "year"))
+    table = MergeTable(spark, f"{output}/feed_quality", days.schema, "day", "year")
 
     def store(changed_days: DataFrame, number: int) -> None:
         table.upsert(checkpoint(changed_days), ["day"], name=f"batch{number}")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
 from sparksignal.functions.trading import TradingRules
 from sparksignal.models.logistic import linear_scorer
 from sparksignal.operators.bars import BAR_KEY
@@ -29,7 +28,7 @@ def stream_signals(
     weights: str,
     output: str,
     cost: float = TradingRules.cost,
-    period: str = "quarter",
+    period: str = "day",
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
@@ -44,7 +43,7 @@ def trade_stream(
     scorer: Scorer,
     output: str,
     rules: TradingRules = TradingRules(),
-    period: str = "quarter",
+    period: str = "day",
     follow: bool = False,
 ) -> DataFrame:
     """Like :func:`stream_signals`, for any stream of deliveries and any scorer.
@@ -52,7 +51,7 @@ def trade_stream(
     A symbol carries its unsettled bars, the bar before them, whose position decides the next cost, and that bar's
     lookback.
     """
-    table = MergeTable(bars.sparkSession, f"{output}/signals", SIGNALS, period_start("ts", period))
+    table = MergeTable(bars.sparkSession, f"{output}/signals", SIGNALS, "ts", period)
 
     def advance(step: Step) -> DataFrame:
         prices, is_open = simple_returns(delivered_series(step.rows)), F.col("ts") >= step.open_from

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
 from sparksignal.functions.trading import RiskLimits, TradingRules
 from sparksignal.operators.bars import BAR_KEY
 from sparksignal.operators.forecasts import STRATEGY_KEY, current_scores, realised_returns
@@ -37,7 +36,7 @@ def stream_drawdown_stops(
     follow: bool = False,
 ) -> DataFrame:
     """Follow each strategy's equity against a static table of bars, and add its one stop alert to ``alerts``."""
-    table = MergeTable(spark, f"{output}/alerts", ALERTS, period_start("ts", "year"))
+    table = MergeTable(spark, f"{output}/alerts", ALERTS, "ts", "year")
     scores = read_feed(spark, forecasts, "model_scores", files_per_batch).drop("fold")
     # In time order within each file, so that a step reads only the row groups of its own stretch.
     returns = materialize(realised_returns(read_input(spark, bars, "bars")).sortWithinPartitions("ts"))

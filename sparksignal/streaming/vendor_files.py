@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES
 from sparksignal.runtime import materialize, scratch_scope
 from sparksignal.sources.bar_files import dated_bars, parse_bar_lines, undated_lines
@@ -19,14 +18,14 @@ VENDOR_BARS = f"symbol string, ts timestamp_ntz, line_no bigint, {', '.join(f'{n
 
 def open_quarantine(spark: SparkSession, output: str) -> MergeTable:
     """The lines without a valid timestamp, with the number of the ``batch`` that brought them."""
-    return MergeTable(spark, f"{output}/quarantine", f"batch bigint, {SCHEMAS['bar_file_lines']}", F.col("batch"))
+    return MergeTable(spark, f"{output}/quarantine", f"batch bigint, {SCHEMAS['bar_file_lines']}", "batch", None)
 
 
 def stream_bar_files(
     spark: SparkSession,
     folder: str,
     output: str,
-    period: str = "quarter",
+    period: str = "month",
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
@@ -34,7 +33,7 @@ def stream_bar_files(
 
     Files must appear whole, by a rename or an object-store upload. Undated lines go to ``quarantine``.
     """
-    bars = MergeTable(spark, f"{output}/bars", VENDOR_BARS, period_start("ts", period))
+    bars = MergeTable(spark, f"{output}/bars", VENDOR_BARS, "ts", period)
     quarantine = open_quarantine(spark, output)
 
     @scratch_scope(spark)

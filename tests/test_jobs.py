@@ -74,9 +74,9 @@ def test_backfilling_twice_changes_nothing(spark, odd_folder, tmp_path):
 
 def test_refreshing_features_twice_changes_nothing(spark, odd_folder, tmp_path):
     for _ in range(2):
-        stored = stores.refresh_features(spark, table_path(odd_folder, "bars"), str(tmp_path), "2024-12-01")
+        stored = stores.refresh_features(spark, table_path(odd_folder, "bars"), str(tmp_path), "2024-12-01", "quarter")
     assert_same_rows(stored, run_sql(odd_folder, bars_sql.REFRESHED_FEATURES))
-    assert [folder.name for folder in tmp_path.glob("features/v000003*/part=*")] == ["part=2024-10-01"]
+    assert [folder.name for folder in tmp_path.glob("features/v000003*/ts_quarter=*")] == ["ts_quarter=2024-10-01"]
 
 
 def test_each_market_state_has_its_own_folder(spark, odd_folder, tmp_path):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from sparksignal.jobs import ingest
 from sparksignal.plans import bars_sql, monthly_sql
@@ -98,11 +98,15 @@ def test_a_csv_report_reads_back_exactly(spark, tmp_path):
 
 
 def _merge_table(spark, folder: Path) -> MergeTable:
-    return MergeTable(spark, str(folder), "id bigint, version int", F.expr("id div 10"))
+    return MergeTable(spark, str(folder), "id bigint, version int, tens bigint", "tens", None)
+
+
+def _stored_versions(spark, folder: Path) -> list:
+    return sorted(_merge_table(spark, folder).read().select("id", "version").collect())
 
 
 def _batch(spark, ids: range, version: int):
-    return spark.range(ids.start, ids.stop).withColumn("version", F.lit(version))
+    return spark.range(ids.start, ids.stop).selectExpr("id", f"{version} as version", "id div 10 as tens")
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -110,8 +114,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read().isEmpty()
     table.upsert(_batch(spark, range(25), 2), ["id"], "version")
     table.upsert(_batch(spark, range(20, 27), 1), ["id"], "version")
-    assert [folder.name for folder in tmp_path.glob("v000002*/part=*")] == ["part=2"]
-    assert sorted(_merge_table(spark, tmp_path).read().collect()) == [(id, 2 if id < 25 else 1) for id in range(27)]
+    assert [folder.name for folder in tmp_path.glob("v000002*/tens_value=*")] == ["tens_value=2"]
+    assert _stored_versions(spark, tmp_path) == [(id, 2 if id < 25 else 1) for id in range(27)]
 
 
 def test_results_read_a_merged_table_and_name_the_versions_it_no_longer_needs(spark, tmp_path):
@@ -123,12 +127,30 @@ def test_results_read_a_merged_table_and_name_the_versions_it_no_longer_needs(sp
     assert results.obsolete("numbers") == [f"{tmp_path}/numbers/v000002-merge"]
 
 
+def test_a_writer_removes_only_its_own_outdated_copies_of_a_partition(spark, tmp_path):
+    _merge_table(spark, tmp_path).upsert(_batch(spark, range(3), 0), ["id"])
+    table = _merge_table(spark, tmp_path)
+    for version, ids in enumerate((range(12), range(3), range(3)), start=1):
+        table.upsert(_batch(spark, ids, version), ["id"])
+    kept = sorted(f"{folder.parent.name[6]}/{folder.name}" for folder in tmp_path.glob("*/tens_value=*"))
+    assert kept == ["1/tens_value=0", "2/tens_value=1", "3/tens_value=0", "4/tens_value=0"]
+    assert _stored_versions(spark, tmp_path) == [(id, 3 if id < 3 else 1) for id in range(12)]
+
+
+def test_a_table_cannot_be_opened_with_another_period(spark, tmp_path):
+    days = spark.sql("select date '2024-01-01' as day")
+    MergeTable(spark, str(tmp_path), days.schema, "day", "month").append(days)
+    with pytest.raises(ValueError, match="by day_month, not by day_year"):
+        MergeTable(spark, str(tmp_path), days.schema, "day", "year")
+
+
 def test_a_named_batch_is_merged_exactly_once_even_after_a_failure(spark, tmp_path):
+    broken = _failing(spark).selectExpr("id", "0 as version", "0L as tens")
     with pytest.raises(PySparkException, match="stopped midway"):
-        _merge_table(spark, tmp_path).upsert(_failing(spark).withColumn("version", F.lit(0)), ["id"], name="monday")
+        _merge_table(spark, tmp_path).upsert(broken, ["id"], name="monday")
     for version in (1, 2):
         _merge_table(spark, tmp_path).upsert(_batch(spark, range(2), version), ["id"], name="monday")
-    assert sorted(_merge_table(spark, tmp_path).read().collect()) == [(0, 1), (1, 1)]
+    assert _stored_versions(spark, tmp_path) == [(0, 1), (1, 1)]
 
 
 def test_a_training_run_removes_only_its_own_old_checkpoints(spark, tmp_path):
@@ -140,6 +162,12 @@ def test_a_training_run_removes_only_its_own_old_checkpoints(spark, tmp_path):
     assert checkpoints.last()[0] == 4
 
 
+def test_a_cluster_is_never_given_a_machine_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     def files(rows):
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]

@@ -70,7 +70,7 @@ def test_signals_equal_the_backtest(spark, odd_folder, bars, output):
     weights = table_path(odd_folder, "model_weights")
     for _ in range(2):
         bars.deliver(2)
-        found = signals.stream_signals(spark, bars.folder, weights, output, files_per_batch=1)
+        found = signals.stream_signals(spark, bars.folder, weights, output, period="year", files_per_batch=1)
     assert_same_rows(found, run_sql(odd_folder, f"WITH {TIMELY_BARS} FROM ({models_sql.LINEAR_LEDGER})"))
     assert _most_carried(spark, output) <= 63
 
@@ -80,7 +80,7 @@ def test_macd_never_starts_afresh(spark, odd_folder, bars, output, block_rows):
     for _ in range(2):
         bars.deliver(2)
         with blocks_of(spark, block_rows):
-            found = macd.stream_macd(spark, bars.folder, output, files_per_batch=1)
+            found = macd.stream_macd(spark, bars.folder, output, period="year", files_per_batch=1)
     assert_same_rows(found, run_sql(odd_folder, f"WITH {TIMELY_BARS} FROM ({indicators_sql.MACD})"))
     assert _most_carried(spark, output) <= 3
 
