@@ -43,6 +43,8 @@ class Series:
         that counts; that column is dropped. The input is read more than once, so materialize a costly one first.
         """
         keys, order = tuple(keys), tuple(order)
+        if not keys or not order:
+            raise ValueError("Series need a key and an order column; give a single series a constant key.")
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         total, longest = (value or 0 for value in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
         limit, block_rows, tasks = _sizing(rows.sparkSession, total)

@@ -96,6 +96,11 @@ def test_an_empty_table_is_an_empty_series(readings):
     assert _running(Series.of(readings.where("false"), ["key"], ["ts"])).rows().isEmpty()
 
 
+def test_series_need_a_key(readings):
+    with pytest.raises(ValueError, match="constant key"):
+        Series.of(readings, [], ["ts"])
+
+
 def test_series_cannot_be_regrouped_across_keys(readings):
     with pytest.raises(ValueError, match="refine"):
         Series.bounded(readings, ["key"], ["ts"]).regroup(["x"])
