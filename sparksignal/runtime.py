@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+_table_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def open_session(name: str = "sparksignal", master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -69,13 +71,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they survive the loss of any executor.
 
     Later passes read only the columns they need, which makes this the choice for anything as large as an input.
+    The table lasts until it is released, the enclosing :func:`scratch_scope` ends, or else the application does.
     """
     spark = rows.sparkSession
     location = fresh_location(spark, "rows")
-    if (written := _scratch_tables.get(None)) is not None:
-        written.append(location)
+    scope = _scratch_tables.get(None)
+    if scope is not None:
+        scope.append(location)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    if scope is None:
+        files, path = open_location(spark, location)
+        files.deleteOnExit(path)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _table_locations[table] = location
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if location := _table_locations.pop(table, None):
+            _remove_scratch(table.sparkSession, location)
+
+
+def _remove_scratch(spark: SparkSession, location: str) -> None:
+    files, path = open_location(spark, location)
+    files.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -94,8 +115,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(token)
         for location in written:
-            files, path = open_location(spark, location)
-            files.delete(path, True)
+            _remove_scratch(spark, location)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one session setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:

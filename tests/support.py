@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparksignal.operators.series import BLOCK_ROWS_SETTING, Series
+from sparksignal.runtime import setting
 from sparksignal.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 1, 1)
@@ -77,20 +78,6 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one session setting for a while."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def blocks_of(spark: SparkSession, rows: int):
     """Treat every series of more than that many rows as too long for one task."""
     return setting(spark, BLOCK_ROWS_SETTING, rows)

@@ -12,12 +12,13 @@ from pyspark.errors import PySparkException
 from sparksignal.jobs import ingest
 from sparksignal.plans import bars_sql, monthly_sql
 from sparksignal.runtime import materialize, scratch_scope, shared_folder
+from sparksignal.runtime import setting
 from sparksignal.sources import parameters
 from sparksignal.sources.lines import read_lines
 from sparksignal.sources.results import Checkpoints, MergeTable, Results
 from sparksignal.sources.tables import SchemaError, load, require_columns
 from tests import odd_tables
-from tests.support import assert_same_rows, records, run_sql, setting, write_files
+from tests.support import assert_same_rows, records, run_sql, write_files
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
