@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparksignal.llm.columns import uniform, unwrap, wrap
+from sparksignal.llm.scratch import compacted
 from sparksignal.operators.keyed import Lookup
 from sparksignal.runtime import checkpoint, materialize, release
 
@@ -127,14 +128,15 @@ def _cell(resolution: int) -> Column:
 
 def _cut_offs(units: DataFrame, quotas: DataFrame) -> DataFrame:
     """Add the ``cut_off`` below which the finest cells hold the size nearest to what each source wants."""
-    searches = quotas.where("wanted > 0").select("source", "rate", "wanted")
+    searches = Lookup(quotas.where("wanted > 0").select("source", "rate", "wanted"), ["source"])
     within_last_cell = F.lit(True)
     for resolution in _RESOLUTIONS:
-        inside = Lookup(searches, ["source"]).join(units).where(within_last_cell)
+        inside = searches.join(units).where(within_last_cell)
         histogram = inside.groupBy("source", "rate", "wanted", _cell(resolution).alias("cell"))
         histogram = histogram.agg(F.sum("size").alias("cell_size"))
         before = F.sum("cell_size").over(Window.partitionBy("source").orderBy("cell")) - F.col("cell_size")
-        searches = histogram.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= cell_size")
+        reached = histogram.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= cell_size")
+        searches = Lookup(compacted(reached, searches.size), ["source"])
         within_last_cell = _cell(resolution) == F.col("cell")
     cut_off = F.col("cell") + (2 * F.col("wanted") >= F.col("cell_size")).cast("long")
-    return Lookup(searches.select("source", cut_off.alias("cut_off")), ["source"]).join(quotas, "left")
+    return searches.join(quotas.drop("rate", "wanted"), "left").withColumn("cut_off", cut_off)
