@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -42,19 +43,35 @@ def open_session(name: str = "sparksignal", master: str | None = None, settings:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. On a cluster, a folder of the
+    local file system is accepted once a trial write has shown it to be a shared mount.
     """
     context = spark.sparkContext
+    is_local = re.fullmatch(r"local(\[.*\])?", context.master)
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="sparksignal-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    if not is_local:
+        _require_shared(spark, folder.rstrip("/"))
     return folder.rstrip("/")
 
 
+@cache
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    trial, tasks = f"{folder}/trial-{uuid.uuid4().hex}", spark.sparkContext.defaultParallelism
+    if open_location(spark, trial)[0].getUri().getScheme() != "file":
+        return
+    spark.range(tasks, numPartitions=tasks).write.csv(trial)
+    visible = spark.read.schema("id bigint").csv(trial).count()
+    _remove_scratch(spark, trial)
+    if visible < tasks:
+        raise RuntimeError(f"What executors write to {folder} isn't visible here; it must be a shared folder.")
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """An unused location in the shared folder, for a run that was given no output location."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

@@ -10,9 +10,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,12 @@ def _keep_last(spark: SparkSession, written: list[str], count: int) -> None:
         files.delete(oldest, True)
 
 
+def fingerprint(*columns: Column | str, where: Column | None = None) -> Column:
+    """An aggregate that names a set of rows whatever their order, for telling whether a stored result is of them."""
+    hashes = F.when(F.lit(True) if where is None else where, F.xxhash64(*columns)).cast("decimal(38,0)")
+    return F.hex(F.xxhash64(F.count(hashes), F.sum(hashes)))
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path, on any file system that the session can reach."""
@@ -103,9 +110,10 @@ class Results:
     spark: SparkSession
     location: str
 
-    def has(self, name: str) -> bool:
-        """Whether a finished result of this name exists."""
-        return self._versions(name).newest() is not None
+    def has(self, name: str, source: str | None = None) -> bool:
+        """Whether a finished result of this name exists and, if one is given, was stored with that ``source``."""
+        newest = self._versions(name).newest()
+        return newest is not None and source in (None, _label(newest))
 
     def path(self, name: str) -> str:
         """The folder with the current files of a result."""
@@ -114,9 +122,14 @@ class Results:
             raise FileNotFoundError(f"No finished result {name!r} under {self.location}.")
         return newest
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a Parquet table, optionally with one folder per value of a column, and return it as read back."""
-        target = self._versions(name).upcoming()
+    def store(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, source: str | None = None
+    ) -> DataFrame:
+        """Replace a Parquet table, optionally with one folder per value of a column, and return it as read back.
+
+        ``source`` is a :func:`fingerprint` of what the table was made from.
+        """
+        target = self._versions(name).upcoming(source)
         rows.write.parquet(target, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
@@ -143,10 +156,10 @@ class Results:
         """The current content of a CSV report; a line that doesn't fit ``schema`` is an error."""
         return self.spark.read.options(**_CSV, mode="FAILFAST").schema(schema).csv(self.path(name))
 
-    def store_model(self, name: str, model: PipelineModel) -> None:
-        """Replace a fitted model."""
+    def store_model(self, name: str, model: PipelineModel, source: str | None = None) -> None:
+        """Replace a fitted model. ``source`` is a :func:`fingerprint` of what it learnt from."""
         versions = self._versions(name)
-        target = versions.upcoming()
+        target = versions.upcoming(source)
         model.save(target)
         versions.mark_finished(target)
 
@@ -211,6 +224,12 @@ class MergeTable:
         """The partitions that the rows belong to."""
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
+    def partitions_between(self, first: date, last: date) -> list[str]:
+        """The stored calendar partitions that can hold any day from ``first`` to ``last``."""
+        starts = [entry.partition("=")[2] for entry in self._folders]
+        earliest = max((start for start in starts if start <= str(first)), default="")
+        return [start for start in starts if earliest <= start <= str(last)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions."""
         wanted = self._folders if partitions is None else {f"{self._partition_name}={value}" for value in partitions}
@@ -245,7 +264,7 @@ class MergeTable:
 
     def append(self, batch: DataFrame, name: str | None = None, partitions: Collection[str] | None = None) -> None:
         """Add rows whose keys are all new."""
-        self.merge(batch, DataFrame.unionByName, name, partitions)
+        self.merge(batch.select(*self._schema.names), DataFrame.union, name, partitions)
 
     def upsert(
         self,

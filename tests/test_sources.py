@@ -11,8 +11,7 @@ from pyspark.errors import PySparkException
 
 from sparksignal.jobs import ingest
 from sparksignal.plans import bars_sql, monthly_sql
-from sparksignal.runtime import materialize, scratch_scope, shared_folder
-from sparksignal.runtime import setting
+from sparksignal.runtime import materialize, scratch_scope, setting, shared_folder
 from sparksignal.sources import parameters
 from sparksignal.sources.lines import read_lines
 from sparksignal.sources.results import Checkpoints, MergeTable, Results
