@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +17,9 @@ from sparksignal.functions.numeric import all_known
 from sparksignal.operators.splits import SEED
 from sparksignal.sources.tables import SchemaError
 
-_FEWEST_TASK_ROWS = 5_000
-_MOST_TASK_ROWS = 1_000_000
+# Every task sends statistics for every node, so their number is only the root of the rows over the first figure,
+# unless a task would exceed the second.
+_TASK_UNIT, _MOST_TASK_ROWS = 10_000, 1_000_000
 # From this depth on it pays to remember each row's node instead of walking down from the root at every level.
 _DEEP = 8
 
@@ -27,7 +29,7 @@ class Forest:
     """Settings of a forest. Each split chooses among the square root of the number of features."""
 
     trees: int = 100
-    depth: int = 6
+    depth: int = 10
     seed: int = SEED
 
     def fit(
@@ -36,18 +38,19 @@ class Forest:
         """Train on all ``rows``, which are read twice; ``None`` if there are none.
 
         MLlib draws its bootstrap samples by partition and row order. Laying the rows out by their ``keys`` first
-        makes the model depend on the training rows alone, and lets a lost task draw the same samples again.
+        makes the model depend on the training rows alone, not on the cluster, and lets a lost task draw the same
+        samples again.
         """
         count = rows.count()
         if count == 0:
             return None
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(count // _FEWEST_TASK_ROWS, cores), count // _MOST_TASK_ROWS)
+        tasks = math.ceil(max(math.sqrt(count / _TASK_UNIT), count / _MOST_TASK_ROWS))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
         examples = (
             rows.repartition(tasks, *keys)
             .sortWithinPartitions(*keys)
             .select(*features, F.col(label).cast("double").alias("_class", metadata=nominal))
+            .persist()
         )
         forest = RandomForestClassifier(
             featuresCol="_vector",
@@ -62,7 +65,10 @@ class Forest:
             cacheNodeIds=self.depth >= _DEEP,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
-        return Pipeline(stages=[assembler, forest]).fit(examples)
+        try:
+            return Pipeline(stages=[assembler, forest]).fit(examples)
+        finally:
+            examples.unpersist()
 
 
 def feature_names(model: PipelineModel) -> list[str]:

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.functions.arrays import stack_columns
 from sparksignal.models.forest import Forest, predict_direction
-from sparksignal.models.small_forest import forest_probabilities
+from sparksignal.models.grouped_forest import score_groups
 from sparksignal.operators.series import Series
-from sparksignal.operators.splits import TEST, TRAIN, deal_to_folds, has_role, walk_forward_blocks
-from sparksignal.runtime import in_parallel, materialize, shuffle_tasks
-
-# A fold with at most this many training rows gets its forest inside one task.
-SMALL_FOLD_ROWS = 100_000
-_FITS_PER_UNION = 50
+from sparksignal.operators.splits import deal_to_folds, walk_forward_blocks
+from sparksignal.runtime import in_parallel, materialize
 
 
 def pooled_walk_forward(
@@ -42,61 +34,10 @@ def pooled_walk_forward(
 
 
 def separate_walk_forward(
-    series: Series,
-    features: Sequence[str],
-    forest: Forest = Forest(),
-    folds: int = 5,
-    small_rows: int = SMALL_FOLD_ROWS,
+    series: Series, features: Sequence[str], forest: Forest = Forest(), folds: int = 5
 ) -> DataFrame:
-    """Fit one forest per series and fold, and return the scored test rows with their fold's ``n_train``.
-
-    Small folds are trained inside tasks, side by side. A larger one gets a distributed MLlib fit of its own, so no
-    task ever holds a long series. Which way a fold goes depends on nothing but its own size.
-    """
+    """Fit one forest per series and fold, and return the scored test rows with their fold's ``n_train``."""
     rows = deal_to_folds(materialize(walk_forward_blocks(series.keep(*features, "label"), folds)), folds)
-    fits = _SeparateFits(forest, [*series.keys, "fold"], features, [*series.keys, *series.order])
-    small, large = rows.where(F.col("n_train") <= small_rows), rows.where(F.col("n_train") > small_rows)
-    scored = reduce(DataFrame.union, fits.across_cluster(large), fits.inside_tasks(small))
-    return scored.withColumn("prediction", F.expr("int(p_up > 0.5)"))
-
-
-@dataclass(frozen=True)
-class _SeparateFits:
-    """The two ways to give every ``group`` of rows its own forest and to score the group's test rows with it."""
-
-    forest: Forest
-    group: Sequence[str]
-    features: Sequence[str]
-    identity: Sequence[str]
-
-    def inside_tasks(self, rows: DataFrame) -> DataFrame:
-        forest, features, kept = self.forest, self.features, self._kept
-
-        def fit_and_score(fold: pa.Table) -> pa.Table:
-            fold = fold.sort_by("row_no")
-            trained = fold["n_train"][0].as_py()
-            matrix, labels = stack_columns(fold, features), fold["label"].to_numpy()
-            p_up = forest_probabilities(forest, matrix[:trained], labels[:trained], matrix[trained:])
-            return fold.select(kept).slice(trained).append_column("p_up", pa.array(p_up))
-
-        groups = rows.repartition(shuffle_tasks(rows.sparkSession), *self.group).groupBy(*self.group)
-        return groups.applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
-
-    def across_cluster(self, rows: DataFrame) -> Iterator[DataFrame]:
-        if rows.isEmpty():
-            return
-        # Sorted files let each fit skip the row groups of all other folds.
-        rows = materialize(rows.sort(*self.group, "row_no"))
-
-        def fit_and_score(fold: Row) -> DataFrame:
-            own = reduce(DataFrame.where, [F.col(name).eqNullSafe(fold[name]) for name in self.group], rows)
-            model = self.forest.fit(own.where(has_role(TRAIN)), self.identity, self.features)
-            return materialize(predict_direction(model, own.where(has_role(TEST))).select(*self._kept, "p_up"))
-
-        waiting = rows.select(*self.group).distinct().toLocalIterator()
-        for batch in batched(waiting, _FITS_PER_UNION):
-            yield materialize(reduce(DataFrame.union, in_parallel(rows.sparkSession, fit_and_score, batch)))
-
-    @property
-    def _kept(self) -> list[str]:
-        return [*self.identity, "fold", "n_train", "label"]
+    scored = score_groups(rows, [*series.keys, "fold"], "row_no", features, forest)
+    prediction = F.expr("int(p_up > 0.5) as prediction")
+    return scored.select(*series.keys, *series.order, "fold", "n_train", "label", "p_up", prediction)
