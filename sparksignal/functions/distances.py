@@ -40,16 +40,21 @@ class Warping:
     """Dynamic time warping within a band (Sakoe and Chiba, 1978), with a penalty for drifting in time.
 
     Matching point ``i`` of ``n`` with point ``j`` of ``m`` costs their absolute difference times
-    ``1 + |i/n - j/m|``. With ``r`` being ``percent`` of the shorter length, ``j`` may lie ``r`` steps behind ``i``
-    and ``r - 1`` steps ahead, so the two directions differ unless the band is made ``symmetric``.
+    ``1 + |i/n - j/m|``. With ``r`` being any ``percent`` of the shorter length, rounded down, ``j`` may lie ``r``
+    steps behind ``i`` and ``r - 1`` steps ahead, so the two directions differ unless the band is made ``symmetric``.
     """
 
-    percent: int = 10
+    percent: float = 10
     symmetric: bool = False
 
+    @property
+    def billionths(self) -> int:
+        """The band as a whole number, so that rounding down isn't thrown off by binary fractions."""
+        return round(self.percent * 10**7)
+
     def band(self, n, m):
         """How far ``j`` may lie behind and ahead of ``i``."""
-        reach = np.minimum(n, m) * self.percent // 100
+        reach = np.minimum(n, m, dtype=np.int64) * self.billionths // 10**9
         return reach, reach if self.symmetric else reach - 1
 
     def comparable(self, n: int, m: int) -> bool:

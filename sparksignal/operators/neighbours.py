@@ -105,7 +105,7 @@ def _places(sketches: DataFrame, curves: int) -> Column:
 def _search_by_length(paths: DataFrame, shapes: DataFrame, search: Search, measure: Warping) -> DataFrame | None:
     """Compare paths with all shapes of about their length; ``None`` if there are no such pairs."""
     paths = paths.withColumn("_n", F.size("points"))
-    reach = f"int(_n * {measure.percent}L div 100)"
+    reach = f"int(_n * {measure.billionths}L div {10**9})"
     offered = shapes.groupBy(F.size("points").alias("_m")).count()
     pairings = checkpoint(
         paths.groupBy("_n")

@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, data_folder, frame, records, run_sql
 def plain_distance(a, b, percent=10, symmetric=False) -> float:
     """The cheapest chain of allowed cells, by recursion from the last cell."""
     n, m = len(a), len(b)
-    reach = min(n, m) * percent // 100
+    reach = int(min(n, m) * percent // 100)
 
     @cache
     def cheapest(i: int, j: int) -> float:
