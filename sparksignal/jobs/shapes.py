@@ -1,15 +1,17 @@
-"""Jobs that learn to recognise chart shapes in price paths."""
+"""Jobs that discover chart shapes in price paths, or learn to recognise known ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparksignal.functions.distances import Warping
 from sparksignal.functions.numeric import all_known, argmax_class, finite
 from sparksignal.models.convnet import MIN_STEPS
 from sparksignal.models.forest import Forest, predict_probabilities
-from sparksignal.models.shape_network import resampled, score_windows, train_network
+from sparksignal.models.shape_network import score_paths, train_network
 from sparksignal.operators import metrics
+from sparksignal.operators.prototypes import assign_to_prototypes, choose_prototypes
 from sparksignal.operators.sequences import SHAPES, feature_matrix, usable_sequences
 from sparksignal.operators.splits import TEST, TRAIN, has_role, random_split
 from sparksignal.runtime import materialize, spread
@@ -47,14 +49,34 @@ def classify_by_features(spark: SparkSession, paths: str, output: str, depth: in
     return _report(Results(spark, output), scored.withColumn("prediction", argmax_class("probabilities")))
 
 
-def classify_by_network(spark: SparkSession, paths: str, output: str, epochs: int = 6, steps: int = 32) -> DataFrame:
-    """Classify chart shapes with the convolutional network, on whole paths resampled to a common length.
+def classify_by_network(spark: SparkSession, paths: str, output: str, epochs: int = 6) -> DataFrame:
+    """Classify chart shapes with the convolutional network, on whole paths at their own length.
 
     Stores the ``weights``, all ``predictions``, and the ``accuracy`` and ``confusion_matrix`` of a held-out fifth.
     """
     results = Results(spark, output)
-    rows = materialize(_examples(spark, paths).select("path_id", "label", resampled("points", steps).alias("inputs")))
+    rows = materialize(_examples(spark, paths).select("path_id", "label", F.col("points").alias("inputs")))
     rows = random_split(rows, "path_id")
     weights = train_network(rows.where(has_role(TRAIN)), "path_id", len(SHAPES), epochs)
     results.store("weights", tensor_table(spark, weights))
-    return _report(results, score_windows(rows, ["inputs"], weights, standardise=False))
+    return _report(results, score_paths(rows, weights))
+
+
+def discover_patterns(
+    spark: SparkSession, paths: str, output: str, prototypes: int = 24, band: float = 0.125
+) -> DataFrame:
+    """Cluster all usable paths around typical ones, under time warping within a ``band`` of the shorter length.
+
+    Stores each path's cluster as ``assignments``, and the ``prototypes`` with their cluster sizes. These are numbered
+    by ``label`` from the largest cluster on, and can serve as a pattern library.
+    """
+    results, measure = Results(spark, output), Warping(100 * band)
+    rows = spread(usable_sequences(read_input(spark, paths, "price_paths")).select("path_id", "points"))
+    chosen = choose_prototypes(rows, prototypes, measure)
+    assignments = results.store("assignments", assign_to_prototypes(rows, chosen, measure))
+    sizes = assignments.groupBy(F.col("prototype_id").alias("path_id")).count()
+    label = "row_number() over (order by count desc, path_id) - 1 as label"
+    library = chosen.join(sizes, "path_id", "left")
+    library = library.selectExpr("path_id as pattern_id", "points", label, "zeroifnull(count) as size")
+    results.store("prototypes", library)
+    return assignments

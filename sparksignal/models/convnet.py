@@ -1,7 +1,9 @@
-"""A convolutional classifier of short multi-channel sequences, as run inside tasks.
+"""A convolutional classifier of multi-channel sequences, as run inside tasks.
 
 Three unpadded convolutions, each followed by ReLU and batch normalisation, with max pooling by two after the
 second; then the mean over steps and a softmax layer. The input needs at least ``MIN_STEPS`` steps.
+
+The sequences of a batch lie end to end as ``(steps, channels)``, so each keeps its own length.
 """
 
 from __future__ import annotations
@@ -26,19 +28,21 @@ TENSOR_NAMES = (
     "dense.kernel",
     "dense.bias",
 )
-# The weight of each training batch in the running statistics.
-_STATISTICS_RATE = 0.2
+# The weight of each training example in the running statistics.
+_STATISTICS_RATE = 0.005
 _SCORING_BATCH = 64
 
 
 class _Trace(NamedTuple):
     """What a layer keeps from the forward pass for the backward pass."""
 
+    starts: np.ndarray
     patches: np.ndarray
     active: np.ndarray
     standardised: np.ndarray
     deviation: np.ndarray
     outputs: np.ndarray
+    lengths: np.ndarray
 
 
 def initial_weights(channels: int, classes: int, seed: int) -> Tensors:
@@ -53,54 +57,79 @@ def initial_weights(channels: int, classes: int, seed: int) -> Tensors:
     return weights
 
 
-def probabilities(weights: Tensors, inputs: np.ndarray) -> np.ndarray:
-    """Class probabilities for ``(examples, steps, channels)``."""
-    starts = range(0, len(inputs), _SCORING_BATCH)
-    scores = [_forward(weights, inputs[start : start + _SCORING_BATCH], training=False)[0] for start in starts]
-    return layers.softmax(np.concatenate(scores, dtype=np.float64))
+def probabilities(weights: Tensors, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Class probabilities for sequences of these lengths."""
+    cuts = np.arange(_SCORING_BATCH, len(lengths), _SCORING_BATCH)
+    batches = zip(np.split(steps, np.cumsum(lengths)[cuts - 1]), np.split(lengths, cuts))
+    means = np.concatenate([_forward(weights, *batch, training=False)[0] for batch in batches], dtype=np.float64)
+    return layers.softmax(layers.dense(weights, "dense", means))
 
 
-def gradients(weights: Tensors, inputs: np.ndarray, labels: np.ndarray) -> Tensors:
-    """Gradients of a batch's mean log loss. The running statistics in ``weights`` move towards the batch's."""
-    scores, traces = _forward(weights, inputs, training=True)
-    last = traces[len(CONVOLUTIONS)].outputs
-    errors = layers.cross_entropy_gradient(scores, labels)
-    flow, found = layers.dense_gradients(weights, "dense", last.mean(axis=1), errors)
-    flow = np.broadcast_to(flow[:, None] / last.shape[1], last.shape)
+def gradients(weights: Tensors, steps: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[float, Tensors]:
+    """A batch's mean log loss and its gradients. The running statistics in ``weights`` move towards the batch's."""
+    means, traces = _forward(weights, steps, lengths, training=True)
+    loss, errors = layers.cross_entropy(layers.dense(weights, "dense", means), labels)
+    flow, found = layers.dense_gradients(weights, "dense", means, errors)
+    lengths = traces[len(CONVOLUTIONS)].lengths
+    flow = np.repeat(flow / lengths[:, None].astype(flow.dtype), lengths, axis=0)
     for layer, trace in reversed(traces.items()):
         if layer == POOLED_LAYER:
-            flow = _unpool(trace.outputs, flow)
-        shift, stretch = flow.sum((0, 1)), (flow * trace.standardised).sum((0, 1))
+            flow = _unpool(trace, flow)
+        shift, stretch = flow.sum(axis=0), (flow * trace.standardised).sum(axis=0)
         found[f"norm{layer}.beta"], found[f"norm{layer}.gamma"] = shift, stretch
-        flow = flow - (shift + trace.standardised * stretch) / (flow.shape[0] * flow.shape[1])
+        flow = flow - (shift + trace.standardised * stretch) * _shares(trace.lengths, flow.dtype)[:, None]
         flow *= trace.active * (weights[f"norm{layer}.gamma"] / trace.deviation)
-        flow, own = layers.dense_gradients(weights, f"conv{layer}", trace.patches, flow)
+        of_patches, own = layers.dense_gradients(weights, f"conv{layer}", trace.patches, flow)
         found |= own
-        flow = layers.patch_gradients(flow, len(weights[f"conv{layer}.kernel"]))
-    return found
+        width = len(weights[f"conv{layer}.kernel"])
+        flow = np.zeros((trace.starts[-1] + width, of_patches.shape[1] // width), flow.dtype)
+        for offset, part in enumerate(np.split(of_patches, width, axis=1)):
+            flow[trace.starts + offset] += part
+    return loss, found
 
 
-def _forward(weights: Tensors, values: np.ndarray, training: bool) -> tuple[np.ndarray, dict[int, _Trace]]:
+def _forward(
+    weights: Tensors, values: np.ndarray, lengths: np.ndarray, training: bool
+) -> tuple[np.ndarray, dict[int, _Trace]]:
+    """Each sequence's mean of the last layer's outputs."""
     traces = {}
     for layer in CONVOLUTIONS:
-        patches = layers.patches(values, len(weights[f"conv{layer}.kernel"]))
+        width = len(weights[f"conv{layer}.kernel"])
+        starts, lengths = _runs(lengths, width, stride=1)
+        patches = values[starts[:, None] + np.arange(width)].reshape(len(starts), -1)
         values = np.maximum(layers.dense(weights, f"conv{layer}", patches), 0)
         mean, variance = running = weights[f"norm{layer}.mean"], weights[f"norm{layer}.variance"]
         if training:
-            mean, variance = values.mean((0, 1)), values.var((0, 1))
+            shares = _shares(lengths, values.dtype)
+            mean = shares @ values
+            variance = shares @ (values - mean) ** 2
             for statistic, observed in zip(running, (mean, variance)):
-                statistic += _STATISTICS_RATE * (observed - statistic)
+                statistic += (1 - (1 - _STATISTICS_RATE) ** len(lengths)) * (observed - statistic)
         deviation = np.sqrt(variance + NORM_EPSILON)
         standardised = (values - mean) / deviation
         outputs = weights[f"norm{layer}.gamma"] * standardised + weights[f"norm{layer}.beta"]
-        traces[layer] = _Trace(patches, values > 0, standardised, deviation, outputs)
-        values = np.maximum(outputs[:, :-1:2], outputs[:, 1::2]) if layer == POOLED_LAYER else outputs
-    return layers.dense(weights, "dense", values.mean(axis=1)), traces
+        traces[layer], values = _Trace(starts, patches, values > 0, standardised, deviation, outputs, lengths), outputs
+        if layer == POOLED_LAYER:
+            pairs, lengths = _runs(lengths, 2, stride=2)
+            values = np.maximum(outputs[pairs], outputs[pairs + 1])
+    return np.stack([own.mean(axis=0) for own in np.split(values, np.cumsum(lengths)[:-1])]), traces
+
+
+def _runs(lengths: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``width`` steps start that lie within one sequence, and how many each sequence has."""
+    counts = (lengths - width) // stride + 1
+    unused = lengths - stride * counts
+    return stride * np.arange(counts.sum()) + np.repeat(np.cumsum(unused) - unused, counts), counts
+
+
+def _shares(lengths: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """Each step's weight in a batch's statistics. Sequences count equally, so a very long one doesn't swamp them."""
+    return np.repeat(1 / (lengths * len(lengths)), lengths).astype(kind)
 
 
-def _unpool(unpooled: np.ndarray, upstream: np.ndarray) -> np.ndarray:
+def _unpool(trace: _Trace, upstream: np.ndarray) -> np.ndarray:
     """Send each pair's gradient to the step that held the maximum."""
-    downstream = np.zeros_like(unpooled)
-    first_won = unpooled[:, :-1:2] >= unpooled[:, 1::2]
-    downstream[:, :-1:2], downstream[:, 1::2] = upstream * first_won, upstream * ~first_won
+    pairs, downstream = _runs(trace.lengths, 2, stride=2)[0], np.zeros_like(trace.outputs)
+    first_won = trace.outputs[pairs] >= trace.outputs[pairs + 1]
+    downstream[pairs], downstream[pairs + 1] = upstream * first_won, upstream * ~first_won
     return downstream

@@ -2,67 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.functions.arrays import by_length, to_lists, to_matrix
+from sparksignal.functions.arrays import to_lists, to_matrix
 from sparksignal.functions.numeric import argmax_class
 from sparksignal.models import convnet
-from sparksignal.models.training import shard, train_epoch
+from sparksignal.models.training import Schedule, initial_state, train_steps, weights_of
 from sparksignal.operators.splits import SEED
 from sparksignal.sources.parameters import Tensors
 
 
-def score_windows(windows: DataFrame, channels: Sequence[str], weights: Tensors, standardise: bool = True) -> DataFrame:
+def score_windows(windows: DataFrame, channels: Sequence[str], weights: Tensors) -> DataFrame:
     """Replace the equally long array columns ``channels`` by the network's ``probabilities`` and ``prediction``.
 
-    With ``standardise``, each channel is first brought to mean 0 and deviation 1 within its window, or to zeros if
-    it is constant.
+    Each channel is first brought to mean 0 and deviation 1 within its window, or to zeros if it is constant.
     """
-    shared = windows.sparkSession.sparkContext.broadcast(weights)
 
-    def score(*columns):
+    def standardised(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         inputs = np.stack([to_matrix(values) for values in columns], axis=2)
-        if standardise:
-            varies = np.ptp(inputs, axis=1, keepdims=True) > 0
-            centred = inputs - inputs.mean(axis=1, keepdims=True)
-            inputs = centred / np.where(varies, inputs.std(axis=1, keepdims=True), np.inf)
-        return to_lists(convnet.probabilities(shared.value, inputs))
+        varies = np.ptp(inputs, axis=1, keepdims=True) > 0
+        centred = inputs - inputs.mean(axis=1, keepdims=True)
+        inputs = centred / np.where(varies, inputs.std(axis=1, keepdims=True), np.inf)
+        return inputs.reshape(-1, len(columns)), np.full(*inputs.shape[:2])
 
-    scored = windows.withColumn("probabilities", F.arrow_udf(score, "array<double>")(*channels))
-    return scored.withColumn("prediction", argmax_class("probabilities")).drop(*channels)
+    return _score(windows, channels, weights, standardised)
 
 
-def resampled(points: Column | str, steps: int) -> Column:
-    """A sequence of any length as the means of ``steps`` equal stretches, so that every point contributes.
-
-    The means are damped by ``asinh``, which keeps one wild path from swamping the statistics of its training batch.
-    """
-
-    def resample(batch):
-        result = np.empty((len(batch), steps), np.float32)
-        for rows, matrix in by_length(batch):
-            n = matrix.shape[1]
-            covered = (np.linspace(0, n, steps + 1) - np.arange(n)[:, None]).clip(0, 1)
-            means = matrix @ np.diff(covered, axis=1) * (steps / n)
-            result[rows] = np.arcsinh(means)
-        return to_lists(result)
-
-    return F.arrow_udf(resample, "array<float>")(points)
+def score_paths(paths: DataFrame, weights: Tensors) -> DataFrame:
+    """Replace ``inputs`` of any length by the ``probabilities`` and ``prediction`` of a :func:`train_network`."""
+    return _score(paths, ["inputs"], weights, _end_to_end)
 
 
 def train_network(
     examples: DataFrame, key: str, classes: int, epochs: int = 6, rate: float = 0.002, batch_size: int = 32
 ) -> Tensors:
-    """Train on one-channel ``inputs`` of equal length and their ``label``. The learning rate falls linearly."""
+    """Train on one-channel ``inputs``, each at its own length, and their ``label``. Shards are averaged every epoch."""
+
+    def gradients(weights: Tensors, inputs: pa.Array, labels: np.ndarray) -> tuple[float, Tensors]:
+        return convnet.gradients(weights, *_end_to_end(inputs), labels)
+
+    schedule = Schedule.of(examples, key, epochs, batch_size)
+    state, epoch_steps = initial_state(convnet.initial_weights(1, classes, SEED)), max(1, schedule.steps // epochs)
+    for first in range(0, schedule.steps, epoch_steps):
+        state, _ = train_steps(schedule, range(first, first + epoch_steps), state, gradients, rate)
+    return weights_of(state)
+
+
+def _end_to_end(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The points are damped by ``asinh``, which keeps one wild path from swamping the statistics of its batch."""
+    return np.arcsinh(paths.flatten().to_numpy()).astype(np.float32)[:, None], paths.value_lengths().to_numpy()
+
+
+def _score(rows: DataFrame, columns: Sequence[str], weights: Tensors, as_batch: Callable) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
 
-    def gradients(weights: Tensors, inputs: np.ndarray, labels: np.ndarray) -> Tensors:
-        return convnet.gradients(weights, inputs[:, :, None], labels)
+    def score(*arrays):
+        return to_lists(convnet.probabilities(shared.value, *as_batch(*arrays)))
 
-    shards, weights = shard(examples, key), convnet.initial_weights(1, classes, SEED)
-    for epoch in range(epochs):
-        weights = train_epoch(shards, weights, gradients, rate * (1 - epoch / epochs), batch_size, SEED + epoch)
-    return weights
+    scored = rows.withColumn("probabilities", F.arrow_udf(score, "array<double>")(*columns))
+    return scored.withColumn("prediction", argmax_class("probabilities")).drop(*columns)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sparksignal.functions.numeric import argmax_class, evaluated_once
 
 _HASHED_FEATURES = 2**14
-_PENALTY = 0.02
-_ITERATIONS = 20
+_PENALTY = 0.1
+# The fit ends when the objective has stopped falling; the number of iterations is only a guard that is never near.
+_TOLERANCE, MAX_ITERATIONS = 1e-6, 10_000
 
 
 def _with_terms(tokens: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _with_terms(tokens: DataFrame) -> DataFrame:
 def fit_token_classifier(tokens: DataFrame) -> PipelineModel:
     """Learn ``label`` from ``input_ids`` and ``attention_mask``."""
     counts = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=_ITERATIONS, family="binomial")
+    regression = LogisticRegression(regParam=_PENALTY, maxIter=MAX_ITERATIONS, tol=_TOLERANCE, family="binomial")
     return Pipeline(stages=[counts, regression]).fit(_with_terms(tokens))
 
 

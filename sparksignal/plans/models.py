@@ -13,6 +13,7 @@ from sparksignal.operators.bars import BAR_KEY, price_series
 from sparksignal.operators.indicators import FEATURES, LOOKBACK
 from sparksignal.operators.rolling import strided_windows
 from sparksignal.operators.supervised import LAG_FEATURES
+from sparksignal.plans.splits import TEST_QUARTERS
 from sparksignal.runtime import fresh_location
 from sparksignal.sources.parameters import read_tensors
 from sparksignal.sources.results import Results
@@ -34,6 +35,12 @@ def per_symbol_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return market_state.validate_per_symbol(spark, table_path(folder, "bars"), fresh_location(spark, "per-symbol"))
 
 
+def calendar_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes, accuracy and ROC area of one logistic model for all symbols, per label horizon and tested quarter."""
+    output = fresh_location(spark, "calendar-validation")
+    return market_state.validate_on_calendar(spark, table_path(folder, "bars"), output, TEST_QUARTERS)
+
+
 def quarterly_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of a market-state forest that is retrained at the start of each quarter."""
     output = fresh_location(spark, "quarterly")
@@ -87,8 +94,8 @@ def text_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples classified by a small language model that is pretrained on their text and then fine-tuned."""
-    inputs = table_path(folder, "sample_rows"), table_path(folder, "token_vocab")
+    """The samples classified by the supplied language model after it was fine-tuned on their text."""
+    inputs = [table_path(folder, name) for name in ("sample_rows", "token_vocab", "token_vectors", "encoder_weights")]
     return text.finetune_language_model(spark, *inputs, fresh_location(spark, "language-model"))
 
 
@@ -102,6 +109,11 @@ def shapes_by_network(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.classify_by_network(spark, table_path(folder, "price_paths"), fresh_location(spark, "shape-network"))
 
 
+def discovered_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price path with the nearest of 24 typical paths under time warping."""
+    return shapes.discover_patterns(spark, table_path(folder, "price_paths"), fresh_location(spark, "patterns"))
+
+
 def window_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The supplied convolutional network's classes for each symbol's disjoint 60-bar windows of close and volume."""
     weights = read_tensors(load(spark, folder, "model_weights"), convnet.TENSOR_NAMES)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 SAMPLE_CELLS = tuple(f"t{step:02}" for step in range(50))
 
 _FILE_LINES = "file_name string, line_no bigint, line string"
+_TENSORS = "tensor_name string, dims array<int>, weights array<double>"
 
 SCHEMAS = {
     "bars": "bar_id bigint, symbol string, ts timestamp_ntz, open double, high double, low double, close double,"
@@ -23,8 +24,10 @@ SCHEMAS = {
     " scored_at timestamp_ntz",
     "load_requests": "request_id bigint, symbol string, start_ts timestamp_ntz, end_ts timestamp_ntz",
     "corporate_actions": "action_id bigint, symbol string, ex_date date, kind string, amount double",
-    "model_weights": "tensor_name string, dims array<int>, weights array<double>",
+    "model_weights": _TENSORS,
     "token_vocab": "token_id bigint, token string",
+    "token_vectors": "token string, vector array<double>",
+    "encoder_weights": _TENSORS,
 }
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
+from sparksignal.models import encoder
 from sparksignal.models import convnet
 from sparksignal.sources.tables import SAMPLE_CELLS
 from tests.support import deliveries, random_closes, write_table
@@ -190,6 +191,21 @@ def tensors() -> dict[str, np.ndarray]:
     return network | {name: np.array(values, float) for name, values in linear.items()}
 
 
+def encoder_tensors() -> dict[str, np.ndarray]:
+    """An untrained encoder of the supplied one's shape, with a vector for each piece of the vocabulary."""
+    random, tensors = np.random.default_rng(5), {}
+    shapes = {"position": (128, 32), "token": (len(vocabulary()), 32), "kernel": (32, 32)}
+    shapes |= {"up.kernel": (32, 64), "up.bias": (64,), "down.kernel": (64, 32)}
+    for name in (*encoder.TENSOR_NAMES, "input.token"):
+        shape = shapes.get(name.partition(".")[2]) or shapes.get(name.rpartition(".")[2], (32,))
+        tensors[name] = random.normal(name.endswith("gamma"), 0.1, shape)
+    return tensors
+
+
+def _tensor_rows(tensors: dict[str, np.ndarray]) -> list[dict]:
+    return [{"tensor_name": name, "dims": list(own.shape), "weights": own.ravel()} for name, own in tensors.items()]
+
+
 def write_odd_tables(folder: Path) -> None:
     """Write all input tables."""
     spans = [
@@ -227,10 +243,12 @@ def write_odd_tables(folder: Path) -> None:
         "pattern_library": patterns(),
         "sample_rows": samples(),
         "token_vocab": vocabulary(),
-        "model_weights": [
-            {"tensor_name": name, "dims": list(tensor.shape), "weights": tensor.ravel()}
-            for name, tensor in tensors().items()
+        "token_vectors": [
+            {"token": piece["token"], "vector": vector}
+            for piece, vector in zip(vocabulary(), encoder_tensors()["input.token"])
         ],
+        "encoder_weights": _tensor_rows(encoder_tensors()),
+        "model_weights": _tensor_rows(tensors()),
         "load_requests": [
             dict(zip(("symbol", "start_ts", "end_ts"), span), request_id=place) for place, span in enumerate(spans)
         ],

@@ -5,21 +5,24 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pytest import approx
 
-from sparksignal.models import convnet, language, layers
+from sparksignal.models import convnet, encoder
 from sparksignal.models.forest import Forest, feature_importances, predict_direction
+from sparksignal.models.grouped_forest import score_groups
 from sparksignal.models.logistic import newton_fit, pooled_coefficients
-from sparksignal.models.shape_network import resampled
-from sparksignal.models.small_forest import forest_probabilities
-from sparksignal.models.training import train_epoch
+from sparksignal.models.shape_network import train_network
+from sparksignal.models.token_classifier import MAX_ITERATIONS, fit_token_classifier
+from sparksignal.models.training import Schedule, initial_state, train_steps
 from sparksignal.models.validation import separate_walk_forward
 from sparksignal.operators.series import Series
 from sparksignal.operators.supervised import monthly_features
-from sparksignal.plans import indicators_sql, models, monthly, monthly_sql
+from sparksignal.plans import indicators_sql, models, monthly, monthly_sql, sequences
+from sparksignal.runtime import materialize, setting
 from sparksignal.sources.tables import SchemaError
 from tests import odd_tables
-from tests.support import assert_same_rows, data_folder, records, roc_area, run_sql
+from tests.support import assert_same_rows, blocks_of, data_folder, records, roc_area, run_sql
 
 FEW_TREES = Forest(trees=10, depth=4)
 
@@ -72,29 +75,30 @@ def test_each_monthly_series_with_both_labels_gets_its_own_model(spark, odd_fold
         np.testing.assert_allclose(found.loc[name].loc[[*monthly_features(), "intercept"]], expected, atol=1e-7)
 
 
-def test_small_forest_learns_a_rule_but_not_noise():
-    (features, labels), (unseen, truth) = _separable(3000, 1), _separable(1000, 2)
-    assert np.mean((forest_probabilities(Forest(), features, labels, unseen) > 0.5) == truth) > 0.95
-    coin = np.random.default_rng(3).integers(2, size=4000)
-    assert roc_area(coin[3000:], forest_probabilities(Forest(), features, coin[:3000], unseen)) == approx(0.5, abs=0.06)
-
-
-def test_small_forest_on_degenerate_training_rows():
-    unseen = np.random.default_rng(0).normal(size=(5, 4))
-    assert forest_probabilities(Forest(), unseen[:1], np.array([1]), unseen).tolist() == [1] * 5
-    assert forest_probabilities(Forest(), unseen, np.zeros(5, int), unseen).tolist() == [0] * 5
-    assert forest_probabilities(Forest(), np.ones((40, 4)), np.arange(40) % 2, unseen) == approx([0.5] * 5, abs=0.05)
-
-
-def test_small_forest_does_not_depend_on_the_rows_it_scores():
-    (features, labels), (unseen, _) = _separable(3000, 1), _separable(500, 2)
-    together, alone = (forest_probabilities(Forest(), features, labels, rows) for rows in (unseen, unseen[:3]))
-    assert together[:3] == approx(alone, abs=1e-12)
-
-
-def test_forest_ignores_the_layout_of_its_rows_and_ranks_the_deciding_features_first(spark):
+def test_each_group_learns_its_own_rule_and_nothing_from_noise(spark):
+    features, rule = _separable(2000, 1)
+    coin = np.random.default_rng(3).integers(2, size=2000)
+    cases = {"rule": (rule, 1000), "opposite": (1 - rule, 1000), "coin": (coin, 1000)}
+    cases |= {"down": (0 * coin, 50), "one": (rule, 1)}
+    tables = [
+        pa.table(
+            {"key": [key] * 2000, "ts": range(2000), **dict(zip("wxyz", features.T)), "label": labels}
+            | {"role": ["train"] * trained + ["test"] * (2000 - trained)}
+        )
+        for key, (labels, trained) in cases.items()
+    ]
+    scored = score_groups(spark.createDataFrame(pa.concat_tables(tables)), ["key"], "ts", list("wxyz"), FEW_TREES)
+    groups = dict(list(scored.toArrow().to_pandas().groupby("key")))
+    assert all(((groups[key].p_up > 0.5) == groups[key].label).mean() > 0.93 for key in ("rule", "opposite"))
+    assert roc_area(groups["coin"].label, groups["coin"].p_up) == approx(0.5, abs=0.06)
+    assert set(groups["down"].p_up) == {0} and set(groups["one"].p_up) == {rule[0]}
+
+
+def test_forest_ignores_layout_and_core_count_and_ranks_the_deciding_features_first(spark, monkeypatch):
     rows = _examples(spark, 12_000)
-    first, second = (FEW_TREES.fit(laid_out, ["ts"], list("wxyz")) for laid_out in (rows, rows.repartition(5, "z")))
+    first = FEW_TREES.fit(rows, ["ts"], list("wxyz"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    second = FEW_TREES.fit(rows.repartition(5, "z"), ["ts"], list("wxyz"))
     assert_same_rows(predict_direction(first, rows), predict_direction(second, rows), tolerance=0)
     ranking = records(feature_importances(spark, first, list("wxyz")), "rank")
     assert {row["feature"] for row in ranking[:2]} == {"w", "x"}
@@ -110,15 +114,16 @@ def test_forest_copes_with_one_label_and_with_missing_values(spark):
         predict_direction(model, rows.drop("x"))
 
 
-def test_large_folds_are_trained_across_the_cluster_and_series_stay_apart(spark):
+def test_a_series_gets_the_same_forests_spread_over_tasks_or_alone_in_one(spark):
     def validate(rows):
-        return separate_walk_forward(Series.of(rows, ["key"], ["ts"]), list("wxyz"), FEW_TREES, folds=2, small_rows=400)
+        scored = separate_walk_forward(Series.of(rows, ["key"], ["ts"]), list("wxyz"), FEW_TREES, folds=2)
+        return scored.where("key = 'long'").toArrow()
 
-    both = validate(_examples(spark, 900, "long").union(_examples(spark, 90, "short")))
-    scores = both.where("key = 'long'").groupBy("n_train").agg({"*": "count"}).collect()
-    assert sorted(scores) == [(300, 300), (600, 300)]
-    assert both.where("key = 'long' and label = prediction").count() > 0.9 * 600
-    assert_same_rows(both.where("key = 'short'"), validate(_examples(spark, 90, "short")), tolerance=0)
+    with blocks_of(spark, 100), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        spread = validate(_examples(spark, 900, "long").union(_examples(spark, 90, "short")))
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        assert_same_rows(spread, validate(_examples(spark, 900, "long").coalesce(1)), tolerance=0)
+    assert spread.to_pandas().n_train.value_counts().to_dict() == {300: 300, 600: 300}
 
 
 def test_window_scores_equal_the_network_written_out(spark, odd_folder):
@@ -143,58 +148,85 @@ def test_window_scores_equal_the_network_written_out(spark, odd_folder):
     assert [row["prediction"] for row in found] == np.argmax(expected, axis=1).tolist()
 
 
-def test_resampling_keeps_a_spike_anywhere_in_a_long_path(spark):
-    rows = spark.createDataFrame([([0.0] * 3999 + [100.0],), ([0.5] * 21,)], "points array<double>")
-    long, short = (np.sinh(row[0]) for row in rows.select(resampled("points", 32)).collect())
-    assert long.tolist() == approx([0] * 31 + [0.8], abs=1e-6) and short.tolist() == approx([0.5] * 32)
+def test_a_path_scores_the_same_alone_and_among_paths_of_other_lengths():
+    weights, lengths = odd_tables.tensors(), np.array([20, 401, 23] * 25)
+    steps = np.random.default_rng(2).normal(size=(lengths.sum(), 2))
+    paths = np.split(steps, lengths.cumsum()[:-1])
+    alone = [convnet.probabilities(weights, path, np.array([len(path)]))[0] for path in paths]
+    np.testing.assert_allclose(convnet.probabilities(weights, steps, lengths), alone, atol=1e-12)
 
 
-def _assert_gradients(weights, gradients, loss):
+def test_network_ignores_layout_and_core_count(spark, monkeypatch):
+    waves = "transform(sequence(0, 20 + id % 5), t -> sin(t * id)) as inputs"
+    paths = spark.range(300).selectExpr("id", "int(id % 2) as label", waves)
+    first = train_network(paths, "id", classes=2, epochs=1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    with setting(spark, "spark.sql.shuffle.partitions", 3):
+        np.testing.assert_equal(train_network(paths.repartition(5), "id", classes=2, epochs=1), first)
+
+
+def _assert_gradients(weights, differentiate):
     """Each tensor's gradient predicts the change of the loss in a random direction."""
     random = np.random.default_rng(0)
-    for name, gradient in gradients.items():
+    for name, gradient in differentiate(weights)[1].items():
         step = random.normal(size=gradient.shape) * 1e-8
-        change = loss({**weights, name: weights[name] + step}) - loss({**weights, name: weights[name] - step})
-        assert change / 2 == approx((gradient * step).sum(), rel=1e-3, abs=1e-14), name
+        ahead, behind = (differentiate({**weights, name: weights[name] + sign * step})[0] for sign in (1, -1))
+        assert (ahead - behind) / 2 == approx((gradient * step).sum(), rel=1e-3, abs=1e-14), name
+
+
+def test_network_gradients():
+    lengths, labels = np.array([23, 20, 40, 21]), np.array([0, 2, 1, 2])
+    steps = np.random.default_rng(1).normal(size=(lengths.sum(), 2))
+    _assert_gradients(odd_tables.tensors(), lambda weights: convnet.gradients(weights, steps, lengths, labels))
+
+
+def _encoder_with_output() -> dict:
+    output = {"class.kernel": np.random.default_rng(1).normal(size=(32, 2)), "class.bias": np.array([0.1, 0.3])}
+    return odd_tables.encoder_tensors() | output
 
 
-@pytest.fixture
-def loss_of(monkeypatch):
-    """Turn a function that computes gradients into one that returns the log loss it differentiated."""
-    losses, original = [], layers.cross_entropy_gradient
+def test_encoder_gradients_cover_every_tensor():
+    inputs, labels = pa.array([[3, 9, 9, 0], [3] + [7, 8] * 63 + [0]]), np.array([0, 1])
+    weights = _encoder_with_output()
+    assert set(encoder.gradients(weights, inputs, labels)[1]) == set(weights)
+    _assert_gradients(weights, lambda changed: encoder.gradients(changed, inputs, labels))
 
-    def observed(scores, labels):
-        losses.append(-np.log(layers.softmax(scores)[np.arange(len(labels)), labels]).mean())
-        return original(scores, labels)
 
-    def loss(gradients, inputs, labels):
-        return lambda weights: gradients(weights, inputs, labels) and losses[-1]
+def test_encoder_equals_its_formulas_written_out():
+    weights, tokens = _encoder_with_output(), [3, 12, 4, 40, 0]
 
-    monkeypatch.setattr(layers, "cross_entropy_gradient", observed)
-    return loss
+    def dense(name, x):
+        return x @ weights[f"{name}.kernel"] + weights[f"{name}.bias"]
 
+    def norm(name, x):
+        standard = (x - x.mean(1, keepdims=True)) / np.sqrt(x.var(1, keepdims=True) + 1e-12)
+        return weights[f"{name}.gamma"] * standard + weights[f"{name}.beta"]
 
-def test_network_gradients(loss_of):
-    inputs, labels = np.random.default_rng(1).normal(size=(4, 23, 2)), np.array([0, 2, 1, 2])
-    weights = odd_tables.tensors()
-    _assert_gradients(weights, convnet.gradients(weights, inputs, labels), loss_of(convnet.gradients, inputs, labels))
+    x = norm("input.norm", weights["input.token"][tokens] + weights["input.position"][:5])
+    for layer in encoder.LAYERS:
+        heads = zip(*(np.hsplit(dense(f"{layer}.{part}", x), 2) for part in ("query", "key", "value")))
+        weighed = [(np.exp(query @ key.T / 4), value) for query, key, value in heads]
+        attention = np.hstack([shares @ value / shares.sum(1, keepdims=True) for shares, value in weighed])
+        x = norm(f"{layer}.norm1", x + dense(f"{layer}.output", attention))
+        raised = dense(f"{layer}.up", x)
+        x = norm(f"{layer}.norm2", x + dense(f"{layer}.down", raised / (1 + np.exp(-1.702 * raised))))
+    scores = np.exp(dense("class", x[0]))
+    np.testing.assert_allclose(encoder.probabilities(weights, pa.array([tokens]))[0], scores / scores.sum())
 
 
-@pytest.mark.parametrize("gradients", [language.next_piece_gradients, language.class_gradients])
-def test_language_model_gradients(loss_of, gradients):
-    random, untrained = np.random.default_rng(1), language.untrained_model(9, seed=1)
-    both_heads = untrained | language.with_new_head(untrained, "class", 2)
-    weights = {name: random.normal(0, 0.3, tensor.shape) for name, tensor in both_heads.items()}
-    inputs, labels = random.integers(9, size=(3, 10)), np.array([0, 1, 1])
-    inputs[0, 6:] = language.PADDING
-    _assert_gradients(weights, gradients(weights, inputs, labels), loss_of(gradients, inputs, labels))
+def test_token_classifier_runs_to_convergence(spark):
+    tokens = materialize(sequences.sample_tokens(spark, data_folder("sf0.01")).where("label in (0, 1)"))
+    objectives = fit_token_classifier(tokens).stages[-1].summary.objectiveHistory
+    assert len(objectives) < MAX_ITERATIONS and objectives[-1] == approx(objectives[-2], rel=1e-6)
 
 
-def test_shards_are_averaged_by_their_size(spark):
-    def pull(weights, inputs, labels):
-        return {"w": np.full_like(weights["w"], -inputs.mean())}
+def test_every_epoch_has_each_example_once_and_shards_are_averaged_by_their_size(spark):
+    def remember_inputs(weights, inputs, labels):
+        weights["w"][...] = inputs.flatten().to_numpy().mean()
+        return labels.mean(), {}
 
-    rows = spark.range(0, 3, 1, numPartitions=2)
-    one_down_two_up = rows.selectExpr("array(if(id = 0, -1D, 1D)) as inputs", "0 as label")
-    trained = train_epoch(one_down_two_up, {"w": np.zeros((2, 20_000))}, pull, rate=1, batch_size=8, seed=0)
-    np.testing.assert_allclose(trained["w"], 1 / 3, atol=1e-4)
+    examples = spark.range(600).selectExpr("id", "array(double(id)) as inputs", "int(id < 150) as label")
+    schedule = Schedule.of(examples, "id", epochs=2, batch_size=600)
+    assert len(schedule.shard_sizes) == schedule.steps == 2 and schedule.batches.count() == 1200
+    state, loss = train_steps(schedule, range(1, 2), initial_state({"w": np.zeros(20_000)}), remember_inputs, rate=1)
+    assert state["w"] == approx(299.5) and loss == approx(0.25)
