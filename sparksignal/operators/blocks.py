@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -99,29 +100,38 @@ class Blocks:
         if counting:
             so_far = {**so_far, POSITION: (F.sum, F.lit(1))}
         direction = F.desc if backward else F.asc
-        rows = self.own_rows() if self.cheap_to_reread else materialize(self.own_rows())
-        rows = rows.withColumns({name: value for name, (_, value) in {**so_far, **overall}.items()})
+        rows = self._rereadable().withColumns({name: value for name, (_, value) in {**so_far, **overall}.items()})
 
-        within = (
-            Window.partitionBy(*self._groups)
-            .orderBy(F.desc("_seed"), *map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
+        within = self._from_seed(direction)
         results = {name: aggregate(F.col(name)).over(within) for name, (aggregate, _) in so_far.items()}
         results |= {name: F.first(name).over(within) for name in overall}
         if counting:
             results[POSITION] -= 1
-        rows = (
-            rows.withColumn("_seed", F.lit(False))
-            .unionByName(self._seeds(rows, so_far, overall, direction(BLOCK)), allowMissingColumns=True)
-            .repartitionById(self.tasks, TASK)
-            .withColumns(results)
-            .where(~F.col("_seed"))
-            .drop("_seed")
-        )
+        rows = self._seeded(rows, self._seeds(rows, so_far, overall, direction(BLOCK)), results)
         has_positions = counting or self.has_positions
         return replace(self, rows=rows, cheap_to_reread=False, has_positions=has_positions, margin=None)
 
+    def compound(self, growth: Column, level: str, peak: str) -> Blocks:
+        """Add a running product and its running maximum from one set of seeds.
+
+        A block's highest level is its highest or, under a negative start, its lowest own product times the product
+        of all blocks before it.
+        """
+        rows = self._rereadable().withColumn(level, growth)
+        in_block = Window.partitionBy(*self._groups).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        own = rows.withColumn(level, F.product(level).over(in_block)).groupBy(*self._groups)
+        summaries = own.agg(
+            F.max_by(level, F.struct(*self.order)).alias(level), F.min(level).alias("_low"), F.max(level).alias("_high")
+        )
+        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        seeds = summaries.withColumn(level, F.product(level).over(earlier))
+        highest = F.greatest(*(F.coalesce(level, F.lit(1.0)) * F.col(extreme) for extreme in ("_low", "_high")))
+        seeds = seeds.withColumn(peak, F.max(highest).over(earlier)).drop("_low", "_high")
+
+        within = self._from_seed(F.asc)
+        steps = {level: F.product(level).over(within)}, {peak: F.max(F.greatest(peak, level)).over(within)}
+        return replace(self, rows=self._seeded(rows, seeds, *steps), cheap_to_reread=True, margin=None)
+
     def over(self, columns: WindowColumns, before: int, after: int) -> Blocks:
         """Add window expressions that reach ``before`` rows back and ``after`` ahead, using up that much margin."""
         blocks = self
@@ -135,6 +145,20 @@ class Blocks:
     def _groups(self) -> tuple[str, ...]:
         return BLOCK, *self.keys, TASK
 
+    def _rereadable(self) -> DataFrame:
+        return self.own_rows() if self.cheap_to_reread else materialize(self.own_rows())
+
+    def _from_seed(self, direction: Callable[[str], Column]) -> WindowSpec:
+        """The frame from a block's seed up to each of its rows."""
+        ordered = Window.partitionBy(*self._groups).orderBy(F.desc("_seed"), *map(direction, self.order))
+        return ordered.rowsBetween(Window.unboundedPreceding, 0)
+
+    def _seeded(self, rows: DataFrame, seeds: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+        """Put each block's seed before its rows, add the columns of each step in turn, and take the seeds out."""
+        both = rows.withColumn("_seed", F.lit(False)).unionByName(seeds.withColumn("_seed", F.lit(True)), True)
+        both = reduce(lambda added, step: added.withColumns(step), steps, both.repartitionById(self.tasks, TASK))
+        return both.where(~F.col("_seed")).drop("_seed")
+
     def _with_margin(self, before: int, after: int) -> Blocks:
         """Cut anew by position and copy each row into every block that looks at it."""
         first, last = f"greatest({POSITION} - {after}, 0) div {self.size}", f"({POSITION} + {before}) div {self.size}"
@@ -161,7 +185,7 @@ class Blocks:
         whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = {name: aggregate(F.col(name)).over(earlier) for name, (aggregate, _) in so_far.items()}
         carried |= {name: aggregate(F.col(name)).over(whole) for name, (aggregate, _) in overall.items()}
-        return rows.groupBy(*self._groups).agg(*summaries).withColumns({**carried, "_seed": F.lit(True)})
+        return rows.groupBy(*self._groups).agg(*summaries).withColumns(carried)
 
 
 def _axes(rows: DataFrame, order: Sequence[str]) -> dict[str, Column]:

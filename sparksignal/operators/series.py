@@ -143,6 +143,12 @@ class Series:
         split = self.split and self.split.accumulate(so_far, overall, backward)
         return replace(self, whole=self.whole.withColumns(columns), split=split)
 
+    def compound(self, growth: Column, level: str, peak: str) -> Series:
+        """Add ``level``, the product of the non-null ``growth`` up to each row, and ``peak``, its running maximum."""
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = self.whole.withColumn(level, F.product(growth).over(so_far)).withColumn(peak, F.max(level).over(so_far))
+        return replace(self, whole=whole, split=self.split and self.split.compound(growth, level, peak))
+
     def forward_fill(self, columns: Mapping[str, Column]) -> Series:
         """Add the latest non-null value of each expression, however far back it lies."""
         return self.accumulate({name: (last_known, value) for name, value in columns.items()})

@@ -12,12 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparksignal.functions.clock import period_start
 from sparksignal.functions.numeric import class_name
 from sparksignal.functions.trading import LIMIT_SLACK, RiskLimits, TradingRules
 from sparksignal.operators.indicators import LOOKBACK, point_in_time_features
 from sparksignal.operators.labels import MARKET_STATES
 from sparksignal.operators.metrics import exact_median
-from sparksignal.operators.rolling import lags
 from sparksignal.operators.series import Series
 from sparksignal.runtime import checkpoint
 
@@ -67,11 +67,7 @@ def drawdown() -> Column:
 
 def equity_drawdown(ledger: Series) -> Series:
     """Add compounded ``equity``, its running ``peak`` and the ``drawdown`` from it. Starting capital is no peak."""
-    return (
-        ledger.accumulate({"equity": (F.product, 1 + F.col("net_return"))})
-        .accumulate({"peak": (F.max, F.col("equity"))})
-        .with_columns({"drawdown": drawdown()})
-    )
+    return ledger.compound(1 + F.col("net_return"), "equity", "peak").with_columns({"drawdown": drawdown()})
 
 
 def trading_performance(ledger: Series, risk_free_rate: float = RISK_FREE_RATE, sums: Sequence[str] = ()) -> DataFrame:
@@ -106,19 +102,41 @@ def risk_gated_ledger(
     """The ledger and drawdown of confidence-sized positions that are closed for good after the first breach.
 
     The stop seems to depend on its own effect, but until the first breach the gated strategy is the ungated one,
-    and after it nothing is held. So the ungated curve tells where ``stopped`` begins, with no recursion.
+    and after it only the cost of closing the last position is paid. So the ungated curve and its state at the first
+    breach give every row, with no recursion and no second curve.
     """
     sized = series.keep("p_up", "returns").with_columns({"position": rules.position(), "size": limits.size()})
-    ungated = equity_drawdown(_settle(sized, rules)).accumulate({"_worst": (F.min, F.col("drawdown"))})
-    worst = F.zeroifnull("_worst_before")
-    gated = lags(ungated.keep("p_up", "returns", "_worst"), "_worst", {"_worst_before": 1}).with_columns(
-        {
-            "stopped": limits.breached(worst),
-            "position": F.when(limits.breached(worst), 0).otherwise(rules.position()),
-            "size": limits.allowed_size(worst),
-        }
+    ungated = equity_drawdown(_settle(sized.numbered("_row"), rules))
+    closing_cost = F.when(F.col("position") != 0, rules.cost).otherwise(0.0).alias("closing_cost")
+    state = F.when(limits.breached(F.col("drawdown")), F.struct("_row", closing_cost, "equity", "peak"))
+    stopped = F.expr("coalesce(_row > _breach._row, false)")
+    after_stop = {
+        "position": "0",
+        "size": "0D",
+        "net_return": "if(_row = _breach._row + 1, 0 - _breach.closing_cost, 0)",
+        "drawdown": "try_divide(_breach.equity * (1 - _breach.closing_cost) - _breach.peak, _breach.peak)",
+    }
+    gated = {name: F.when(stopped, F.expr(value)).otherwise(F.col(name)) for name, value in after_stop.items()}
+    ledger = ungated.accumulate({"_breach": (F.min, state)}).with_columns({"stopped": stopped, **gated})
+    return ledger.keep("returns", "stopped", *gated)
+
+
+def portfolio_days(ledger: DataFrame) -> Series:
+    """Each model's days as one equally weighted portfolio of the symbols it has ledger rows for on that day.
+
+    Orders fill at the bar's open, so a change of position misses the ``opening_gap``. ``net_return`` is the day's
+    return after that slippage, and ``slippage_cost`` how much higher it would have been without.
+    """
+    slippage = F.expr("coalesce(traded * opening_gap, 0)")
+    holdings = ledger.groupBy("model", "symbol", period_start("ts", "day").alias("day")).agg(
+        F.product(1 + F.col("net_return") - slippage).alias("filled"), F.product(1 + F.col("net_return")).alias("ideal")
+    )
+    days = holdings.groupBy("model", "day").agg(
+        F.count("*").alias("n_symbols"),
+        F.expr("avg(filled - 1) as net_return"),
+        F.expr("avg(ideal - filled) as slippage_cost"),
     )
-    return equity_drawdown(_settle(gated.keep("stopped", "position", "size", "returns"), rules))
+    return Series.bounded(days, ["model"], ["day"])
 
 
 def stop_loss_trades(ledger: Series, max_loss: float = 0.02) -> DataFrame:
