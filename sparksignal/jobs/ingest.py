@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparksignal.functions.clock import in_date_range, in_market_hours
@@ -18,31 +20,37 @@ _RETURNS = ("returns", "log_returns", "volatility")
 
 
 def load_bar_files(
-    spark: SparkSession, folder: str, output: str, start: str | None = None, end: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    start: str | None = None,
+    end: str | None = None,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
-    """Load a folder of <symbol>_data.csv files for a date range, with returns and volatility.
+    """Load a folder of <symbol>_data.csv files, or those of some symbols, for a date range, with returns.
 
     Stores ``bars`` and, as ``quarantine``, the lines without a valid timestamp. Returns start afresh at ``start``.
     """
     results = Results(spark, output)
-    parsed = materialize(bar_files.parse_bar_lines(read_lines(spark, folder)))
+    parsed = materialize(bar_files.parse_bar_lines(bar_files.read_bar_lines(spark, folder, symbols or None)))
     results.store("quarantine", bar_files.undated_lines(parsed))
     bars = bar_files.dated_bars(parsed).where(in_date_range("ts", start, end))
     series = returns_and_volatility(Series.of(bars, ["symbol"], ["ts", "line_no"]))
     return results.store("bars", series.rows().select("symbol", "line_no", "ts", *BAR_VALUES, *_RETURNS))
 
 
-def load_monthly_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load a folder of headerless date,value files and put each on a grid of month starts.
+def load_monthly_files(spark: SparkSession, folder: str, output: str, frequency: str = "MS") -> DataFrame:
+    """Load a folder of headerless date,value files onto grids of month (MS), quarter (QS) or year starts (YS).
 
     Stores ``series``, the unreadable lines as ``quarantine``, and the ``rejected_files`` that give a date twice.
     """
     results = Results(spark, output)
-    parsed = materialize(monthly_files.parse_monthly_lines(read_lines(spark, folder)))
+    parsed = monthly_files.parse_monthly_lines(read_lines(spark, folder))
+    months = materialize(monthly_files.count_months(parsed))
     results.store_all(
-        series=monthly_files.month_grid(parsed),
+        series=monthly_files.at_frequency(monthly_files.month_grid(months), frequency),
         quarantine=monthly_files.dropped_lines(parsed),
-        rejected_files=monthly_files.audit_files(parsed).where("status = 'rejected'"),
+        rejected_files=monthly_files.audit_files(months).where("status = 'rejected'"),
     )
     return results.read("series")
 

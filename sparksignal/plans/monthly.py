@@ -9,21 +9,21 @@ from sparksignal.operators import baselines, splits
 from sparksignal.operators.series import Series
 from sparksignal.operators.supervised import monthly_features, monthly_supervised_table
 from sparksignal.runtime import spread
-from sparksignal.sources.monthly_files import audit_files, month_grid, monthly_series, parse_monthly_lines
+from sparksignal.sources.monthly_files import audit_files, count_months, month_grid, monthly_series, parse_monthly_lines
 from sparksignal.sources.tables import load
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_monthly_lines(spread(load(spark, folder, "monthly_file_lines")))
+def _counted(spark: SparkSession, folder: str) -> DataFrame:
+    return count_months(parse_monthly_lines(spread(load(spark, folder, "monthly_file_lines"))))
 
 
 def _months(spark: SparkSession, folder: str) -> Series:
-    return monthly_series(month_grid(_parsed(spark, folder)))
+    return monthly_series(month_grid(_counted(spark, folder)))
 
 
 def file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's unreadable lines, repeated and missing months, and whether it can be used."""
-    return audit_files(_parsed(spark, folder))
+    return audit_files(_counted(spark, folder))
 
 
 def head_and_tail(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.cells import cell_number, cell_text, cell_timestamp, split_cells
 from sparksignal.functions.numeric import all_known, evaluated_once, positive
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES
 from sparksignal.operators.keyed import Lookup, latest
+from sparksignal.sources.lines import read_lines
 
 SUFFIX = "_data.csv"
 # The header names that are read; a file may give them in any order, leave some out and add others.
 HEADINGS = ("timestamp", *BAR_VALUES)
 
 
+def read_bar_lines(spark: SparkSession, folder: str, symbols: Collection[str] | None = None) -> DataFrame:
+    """The numbered lines of a folder's price files, or only of those of the given symbols."""
+    return read_lines(spark, folder, f"*{SUFFIX}", None if symbols is None else [name + SUFFIX for name in symbols])
+
+
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Add ``symbol``, ``ts`` and the bar's values to the data lines of price files; other files are ignored.
 

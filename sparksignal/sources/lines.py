@@ -8,6 +8,8 @@ Spark skips files whose names begin with ``.`` or ``_``. Deliver such names perc
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,16 +17,22 @@ from pyspark.sql.streaming import DataStreamReader
 from sparksignal.runtime import materialize, spread
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder, numbered from 1 within its file."""
-    return number_lines(scan_text(spark.read, folder))
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str | None = None, names: Collection[str] | None = None
+) -> DataFrame:
+    """Every line of a folder's files, numbered from 1 within its file.
+
+    Files that don't match the glob ``pattern`` or aren't among the ``names``, where these are given, are never opened.
+    """
+    scan = scan_text(spark.read, folder, pattern)
+    return number_lines(scan if names is None else scan.where(_file_name().isin(list(names))))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str | None = None) -> DataFrame:
     """The lines of a folder, batch or stream, each with its file and the byte offset of its ``split``."""
     return (
         reader.schema("value string")
-        .text(folder, lineSep="\n")
+        .text(folder, lineSep="\n", pathGlobFilter=pattern)
         .select(
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -48,12 +56,16 @@ def number_lines(scan: DataFrame) -> DataFrame:
             "file",
             "split",
             (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
-            _decoded(_decoded(F.col("file"))).alias("file_name"),
+            _file_name().alias("file_name"),
         )
     )
     return spread(lines).join(splits, ["file", "split"]).select("file_name", F.expr("id + shift as line_no"), "line")
 
 
+def _file_name() -> Column:
+    return _decoded(_decoded(F.col("file")))
+
+
 def _decoded(name: Column) -> Column:
     """Undo one level of percent-encoding, if there is one. Spark itself reports file names as parts of a URI."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -10,6 +10,9 @@ from sparksignal.functions.numeric import evaluated_once
 from sparksignal.operators.series import Series
 from sparksignal.runtime import shuffle_tasks
 
+# The months from one point of a grid to the next, for month, quarter and year starts.
+FREQUENCIES = {"MS": 1, "QS": 3, "YS": 12}
+
 
 def parse_monthly_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``date`` and ``value``, and its ``fault``: ``bad_date``, ``bad_value`` or NULL if it is kept."""
@@ -27,7 +30,7 @@ def dropped_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault is not null").select("file_name", "line_no", "line", "fault")
 
 
-def _months(parsed: DataFrame) -> DataFrame:
+def count_months(parsed: DataFrame) -> DataFrame:
     """Lines counted per file and month; dropped lines fall under a NULL month.
 
     The days that occur are bits of one integer. However many lines a file has, at most one row per calendar month
@@ -50,16 +53,16 @@ def _by_file(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), "file_name")
 
 
-def month_grid(parsed: DataFrame) -> DataFrame:
+def month_grid(months: DataFrame) -> DataFrame:
     """``(file_name, month, value)`` for every first of a month within a file's dates; nothing is filled or summed.
 
-    A file that gives the same day twice is left out whole. Mid-month dates only extend the range.
+    A file that gives the same day twice is left out whole. Mid-month dates only extend the range. The input comes
+    from :func:`count_months`.
     """
     file = Window.partitionBy("file_name").orderBy("month")
     whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _months(parsed)
-        .where("month is not null")
+        months.where("month is not null")
         .transform(_by_file)
         .withColumns(
             {
@@ -76,19 +79,30 @@ def month_grid(parsed: DataFrame) -> DataFrame:
     )
 
 
+def months_per_step(frequency: str) -> int:
+    """The length of one step at a frequency."""
+    if frequency not in FREQUENCIES:
+        raise ValueError(f"A frequency is one of {', '.join(FREQUENCIES)}, not {frequency!r}.")
+    return FREQUENCIES[frequency]
+
+
+def at_frequency(grid: DataFrame, frequency: str) -> DataFrame:
+    """The rows of a month grid that start a month, quarter or year. Nothing is summed."""
+    return grid.where((F.month("month") - 1) % months_per_step(frequency) == 0)
+
+
 def monthly_series(grid: DataFrame) -> Series:
     """A month grid as series. Four-digit years leave each at most 120,000 rows."""
     return Series.bounded(_by_file(grid), ["file_name"], ["month"])
 
 
-def audit_files(parsed: DataFrame) -> DataFrame:
-    """Per file, its faulty, off-grid and repeated lines, its missing months and its ``status``."""
+def audit_files(months: DataFrame) -> DataFrame:
+    """Per file of :func:`count_months`, its faulty, off-grid and repeated lines, missing months and ``status``."""
     counts = ("n_bad_date", "n_bad_value", "n_kept", "n_off_grid", "n_repeated")
     on_grid = "bigint(months_between(max(month), min(month))) + int(min(first_date) = min(month))"
     status = F.expr("case when n_kept = 0 then 'empty' when n_repeated > 0 then 'rejected' else 'ok' end")
     return (
-        _months(parsed)
-        .groupBy("file_name")
+        months.groupBy("file_name")
         .agg(
             F.expr("sum(n_bad_date + n_bad_value + n_kept) as n_lines"),
             *[F.sum(name).alias(name) for name in counts],
