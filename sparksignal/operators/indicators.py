@@ -8,7 +8,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import Moments, finite
-from sparksignal.functions.smoothing import MacdSpans, window_macd
+from sparksignal.functions.smoothing import MacdSpans, decay, ewm_mean, horizon, window_macd
 from sparksignal.operators.rolling import ewm_means, relative_change, trailing_moments
 from sparksignal.operators.series import Series
 
@@ -27,6 +27,12 @@ FEATURES = (
 _MACD = ("macd", "macd_signal")
 # The number of earlier bars from which a trading decision is made.
 LOOKBACK = 60
+# What a bar must keep of its three exponential means for later bars to go on from it.
+MACD_STATE = tuple(f"{mean}{part}" for mean in ("fast", "slow", "macd_signal") for part in ("", "_weight"))
+# The number of earlier bars that the features other than the MACD look at.
+RESUME_ROWS = 20
+# After this many bars, no feature tells in double precision whether there were earlier ones.
+WARM_UP_ROWS = horizon(MacdSpans.slow) + horizon(MacdSpans.signal)
 
 
 def simple_returns(series: Series) -> Series:
@@ -110,6 +116,30 @@ def macd(series: Series, spans: MacdSpans = MacdSpans()) -> Series:
     return ewm_means(line.forward_fill({"macd": F.col("macd")}), "macd", {"macd_signal": spans.signal}, fill=False)
 
 
+def resumed_macd(series: Series, spans: MacdSpans = MacdSpans()) -> Series:
+    """Fill in the three means, their weights and ``macd``, going on from a first row that may already have them."""
+    means = _resumed_means(series.numbered("row_no"), "close", {"fast": spans.fast, "slow": spans.slow})
+    means = means.forward_fill({"fast": F.col("fast"), "slow": F.col("slow")})
+    line = means.with_columns({"macd": F.col("fast") - F.col("slow")})
+    return _resumed_means(line, "macd", {"macd_signal": spans.signal}).drop("row_no")
+
+
+def _resumed_means(series: Series, value: str, spans: dict[str, float]) -> Series:
+    """Exponential means in which a row that already has a mean enters with that mean's total weight instead of 1."""
+
+    def means(window) -> dict:
+        columns = {}
+        for name, span in spans.items():
+            own = f"coalesce({name}_weight, double({value} is not null))"
+            weight = ewm_mean(F.expr(own), span, window)
+            total = ewm_mean(F.expr(f"{own} * coalesce({name}, {value}, 0)"), span, window)
+            columns[name] = F.coalesce(name, F.when(F.col(value).isNotNull(), F.try_divide(total, weight)))
+            columns[f"{name}_weight"] = weight * (1 - F.pow(decay(span), F.col("row_no") + 1)) / (1 - decay(span))
+        return columns
+
+    return series.over(means, horizon(max(spans.values())))
+
+
 def momentum(series: Series, periods: int = 5) -> Series:
     """Add ``price_momentum``, the change over ``periods`` bars of the ``last_close`` from :func:`simple_returns`."""
     return relative_change(series, "last_close", periods, "price_momentum")
@@ -137,6 +167,12 @@ def financial_features(series: Series) -> Series:
     return _bounded_features(macd(series)).with_columns({name: finite(name) for name in FEATURES})
 
 
+def resumed_features(series: Series) -> Series:
+    """Like :func:`financial_features`, for bars whose first rows may bring a ``last_close`` and the ``MACD_STATE``."""
+    featured = _bounded_features(resumed_macd(simple_returns(series)))
+    return featured.with_columns({name: finite(name) for name in FEATURES})
+
+
 def point_in_time_features(series: Series, lookback: int = LOOKBACK) -> Series:
     """Keep the bars with ``lookback`` earlier ones, with the ``FEATURES`` as they stood just before the bar.
 

@@ -2,21 +2,24 @@
 
 The days that the slower stream hasn't left behind are carried and counted anew in every step, so the table is right
 at every moment without waiting for corrections to end. Of earlier days only each symbol's last close is carried.
+What one stream delivers ahead of the other is parked in a table, and read back when the other gets there.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import period_start
+from sparksignal.functions.clock import instant, period_start
 from sparksignal.operators.bars import current_bars
 from sparksignal.operators.forecasts import score_outcomes
 from sparksignal.operators.keyed import latest
 from sparksignal.operators.metrics import accuracy
 from sparksignal.runtime import checkpoint
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.carry import Carry, Step
 from sparksignal.streaming.feed import FILES_PER_BATCH, oldest_open_bar, read_feed, run, timely_bars
 
 DAILY_ACCURACY = "model string, day date, n_rows bigint, n_correct bigint, accuracy double"
@@ -27,29 +30,46 @@ def stream_live_accuracy(
     forecasts: str,
     feed: str,
     output: str,
+    period: str = "day",
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the table ``daily_accuracy`` current, counting only forecasts that were made before their bar."""
+    """Keep the table ``daily_accuracy`` current, counting only forecasts that were made before their bar.
+
+    Parked rows are partitioned by ``period``. Rows that come after their day was settled go to ``late_rows``.
+    """
     table = MergeTable(spark, f"{output}/daily_accuracy", DAILY_ACCURACY, "day", "year")
     bar_stream = timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
     score_stream = read_feed(spark, forecasts, "model_scores", files_per_batch).where("scored_at < ts").drop("fold")
+    events = bar_stream.unionByName(score_stream, allowMissingColumns=True)
+    parked = MergeTable(spark, f"{output}/parked", events.schema, "ts", period)
+    reaches = {f"{side}_reach": F.expr(f"nvl2({side}_id, ts, null)") for side in ("bar", "score")}
 
     def advance(step: Step) -> DataFrame:
-        bars = step.rows.where("bar_id is not null").select(*bar_stream.columns)
-        days = _daily_accuracy(step.rows.where("score_id is not null"), bars)
+        reached = (min(readings[name] for name in reaches) for readings in (step.before, step.after))
+        rows = step.carried.union(_within_reach(step, parked, *reached))
+        bars = rows.where("bar_id is not null").select(*bar_stream.columns)
+        days = _daily_accuracy(rows.where("score_id is not null"), bars)
         table.upsert(checkpoint(days), ["model", "day"], name=step.name)
         settled = F.col("ts") < step.settled_before
         last_closes = latest(current_bars(bars.where(settled)).where("close is not null"), ["symbol"], "ts")
-        return step.rows.where(~settled).unionByName(last_closes, allowMissingColumns=True)
+        return rows.where(~settled).unionByName(last_closes, allowMissingColumns=True)
 
     clocks = {"bar_clock": oldest_open_bar(), "score_clock": F.col("scored_at")}
     midnights = {name: period_start(clock, "day").cast("timestamp_ntz") for name, clock in clocks.items()}
-    events = bar_stream.unionByName(score_stream, allowMissingColumns=True)
-    run(with_carry(events, output, midnights, advance), output, follow)
+    run(Carry(events, output, midnights, gauges=reaches).writer(advance), output, follow)
     return table.read().where("n_rows > 0")
 
 
+def _within_reach(step: Step, parked: MergeTable, before: datetime, after: datetime) -> DataFrame:
+    """The rows that both streams have now reached, be they new or parked. Arrivals beyond that are parked."""
+    is_ahead = F.col("ts") > instant(after)
+    waiting = parked.read(parked.partitions_between(before.date(), after.date())).where(F.col("ts") > instant(before))
+    if partitions := parked.partitions_of(step.arrivals.where(is_ahead)):
+        parked.append(step.arrivals.where(is_ahead), step.name, partitions)
+    return waiting.union(step.arrivals).where(~is_ahead)
+
+
 def _daily_accuracy(scores: DataFrame, bars: DataFrame) -> DataFrame:
     """A row for every model and day with a forecast, so that a day whose outcomes were corrected away is blanked."""
     day = period_start("ts", "day").alias("day")

@@ -16,59 +16,108 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparksignal.functions.clock import instant
+from sparksignal.operators.keyed import Lookup
 from sparksignal.runtime import scratch_scope
-from sparksignal.sources.results import Checkpoints
+from sparksignal.sources.results import Checkpoints, MergeTable
 
 
 @dataclass(frozen=True)
 class Step:
-    """One micro-batch together with the carried rows.
+    """One micro-batch's ``arrivals`` and the ``carried`` rows.
 
     Times before ``open_from`` were settled by earlier steps, and those before ``settled_before`` are settled by this.
+    ``before`` and ``after`` hold the reading of every clock and gauge.
     """
 
     name: str
-    rows: DataFrame
+    carried: DataFrame
+    arrivals: DataFrame
     open_from: Column
     settled_before: Column
+    before: Mapping[str, datetime]
+    after: Mapping[str, datetime]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The carried rows and the arrivals together."""
+        return self.carried.union(self.arrivals)
 
-def with_carry(
-    stream: DataFrame,
-    output: str,
-    clocks: Mapping[str, Column],
-    advance: Callable[[Step], DataFrame],
-    extra: Mapping[str, str] | None = None,
-) -> DataStreamWriter:
-    """Call ``advance`` for every micro-batch of a stream with a column ``ts``, and carry on the rows it returns.
+    def changes(self) -> Lookup:
+        """Each symbol with arrivals, and the earliest of their times as ``changed_from``."""
+        return Lookup(self.arrivals.groupBy("symbol").agg(F.min("ts").alias("changed_from")), ["symbol"])
 
-    Each of the ``clocks`` gives, for a row of one input, the time before which that input will send nothing more.
-    The slowest clock settles rows; an arrival for a settled time is ignored. Carried rows may have ``extra`` columns,
-    given with their types, which are NULL in new rows.
 
-    The carry is saved under ``output`` once ``advance`` has stored its results. A step that was cut short is run
-    again under the same name, so ``advance`` must store each name's results only once.
+class Carry:
+    """The open rows of a stream, kept under ``output``.
+
+    Each of the ``clocks`` gives, for a row of one input, the ``time`` before which that input will send nothing more.
+    The slowest clock settles rows, and an arrival for a settled time goes to the table ``late_rows``. Of ``gauges``,
+    too, the highest reading is kept, but they settle nothing. Carried rows may have ``extra`` columns, given with
+    their types, which are NULL in new rows.
     """
-    spark = stream.sparkSession
-    stream = stream.withColumns({name: F.lit(None).cast(kind) for name, kind in (extra or {}).items()})
-    columns = stream.columns
-    carries = Checkpoints(spark, f"{output}/carry", keep=2)
-
-    @scratch_scope(spark)
-    def deliver(batch: DataFrame, number: int) -> None:
-        finished, location = carries.last()
-        if number < finished:
-            return
-        carried = spark.read.schema(batch.schema).parquet(*filter(None, [location]))
-        before = _readings(carried, clocks)
-        after = list(map(max, before, _readings(batch, clocks)))
-        rows = carried.union(batch.where(F.col("ts") >= instant(min(before)))).select(*columns)
-        kept = advance(Step(f"batch{number}", rows, instant(min(before)), instant(min(after))))
-        carries.save(number + 1, kept.select(*columns).withColumns(dict(zip(clocks, map(instant, after)))))
-
-    return stream.withColumns(dict(clocks)).writeStream.foreachBatch(deliver)
-
-
-def _readings(rows: DataFrame, clocks: Mapping[str, Column]) -> list[datetime]:
-    """How far each clock has come in these rows."""
-    return [reading or datetime.min for reading in rows.agg(*map(F.max, clocks)).first()]
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        output: str,
+        clocks: Mapping[str, Column],
+        extra: Mapping[str, str] | None = None,
+        gauges: Mapping[str, Column] | None = None,
+        time: str = "ts",
+    ):
+        self._spark, self._time, self._clocks = stream.sparkSession, time, list(clocks)
+        self._readings = {**clocks, **(gauges or {})}
+        self._stream = stream.withColumns({name: F.lit(None).cast(kind) for name, kind in (extra or {}).items()})
+        self._saved = Checkpoints(self._spark, f"{output}/carry", keep=2)
+        self._late = MergeTable(self._spark, f"{output}/late_rows", _numbered(stream, 0).schema, "batch", None)
+        self._known: dict[str | None, dict[str, datetime]] = {None: dict.fromkeys(self._readings, datetime.min)}
+
+    def writer(self, advance: Callable[[Step], DataFrame]) -> DataStreamWriter:
+        """Call ``advance`` for every micro-batch, and carry on the rows it returns.
+
+        The carry is saved once ``advance`` has stored its results. A step that was cut short is run again under the
+        same name, so ``advance`` must store each name's results only once.
+        """
+
+        @scratch_scope(self._spark)
+        def deliver(batch: DataFrame, number: int) -> None:
+            if number < self._saved.last()[0]:
+                return
+            carried, before = self._load()
+            is_late = F.col(self._time) < self._settled(before)
+            late, *readings = batch.agg(F.count_if(is_late), *map(F.max, self._readings.values())).first()
+            if late:
+                self._late.append(_numbered(batch.where(is_late), number), f"batch{number}", [str(number)])
+            after = {name: max(before[name], reading or datetime.min) for name, reading in zip(before, readings)}
+            settled = self._settled(before), self._settled(after)
+            step = Step(f"batch{number}", carried, batch.where(~is_late), *settled, before, after)
+            self._save(number, advance(step), after)
+
+        return self._stream.writeStream.foreachBatch(deliver)
+
+    def closing_step(self) -> Step:
+        """A step that settles all that is carried, as if the input had ended. It leaves the carry as it is."""
+        carried, readings = self._load()
+        settled = self._settled(readings), instant(datetime.max)
+        return Step("closing", carried, carried.limit(0), *settled, readings, readings)
+
+    def _settled(self, readings: Mapping[str, datetime]) -> Column:
+        return instant(min(readings[name] for name in self._clocks))
+
+    def _load(self) -> tuple[DataFrame, dict[str, datetime]]:
+        _, location = self._saved.last()
+        if location not in self._known:
+            readings = self._spark.read.parquet(location).agg(*map(F.max, self._readings)).first()
+            self._known = {location: dict(zip(self._readings, map(datetime.fromisoformat, readings)))}
+        carried = self._spark.read.schema(self._stream.schema).parquet(*filter(None, [location]))
+        return carried.where(F.col(self._time).isNotNull()), self._known[location]
+
+    def _save(self, number: int, kept: DataFrame, readings: dict[str, datetime]) -> None:
+        """The readings get a row of their own, without a time, so that they outlast an empty carry."""
+        marker = self._spark.sql("select 1").select(*(F.lit(str(at)).alias(name) for name, at in readings.items()))
+        self._saved.save(number + 1, kept.select(*self._stream.columns).unionByName(marker, allowMissingColumns=True))
+        self._known = {self._saved.last()[1]: readings}
+
+
+def _numbered(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("long"))

@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.smoothing import MacdSpans, decay, ewm_mean, horizon
 from sparksignal.operators.bars import BAR_KEY
+from sparksignal.operators.indicators import MACD_STATE, resumed_macd
 from sparksignal.operators.rolling import lags
-from sparksignal.operators.series import Series
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.carry import Carry, Step
 from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 MACD = "symbol string, ts timestamp_ntz, macd double, macd_signal double"
-_MEMORY = {f"{mean}{part}": "double" for mean in ("fast", "slow", "macd_signal") for part in ("", "_weight")}
 
 
 def stream_macd(
@@ -30,39 +28,22 @@ def stream_macd(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the table ``macd`` current. A row is rewritten if a late bar or a correction changes it."""
+    """Keep the table ``macd`` current. A row is rewritten if a late bar or a correction changes it.
+
+    Only symbols with new rows are computed. Rows of a file that comes after their time was settled go to ``late_rows``.
+    """
     table = MergeTable(spark, f"{output}/macd", MACD, "ts", period)
 
     def advance(step: Step) -> DataFrame:
-        bars = materialize(lags(resumed_macd(delivered_series(step.rows)), "ts", {"next_ts": -1}).rows())
-        table.upsert(bars.where(F.col("ts") >= step.open_from), BAR_KEY, name=step.name)
+        changes = step.changes()
+        means = resumed_macd(delivered_series(changes.join(step.rows)))
+        bars = materialize(lags(means, "ts", {"next_ts": -1}).rows())
+        table.upsert(bars.where("ts >= changed_from"), BAR_KEY, name=step.name)
         kept = bars.where(F.col("next_ts").isNull() | (F.col("next_ts") >= step.settled_before))
-        return kept.withColumns({name: F.when(F.col("ts") < step.settled_before, F.col(name)) for name in _MEMORY})
+        kept = kept.withColumns({name: F.when(F.col("ts") < step.settled_before, F.col(name)) for name in MACD_STATE})
+        return kept.select(*step.carried.columns).union(changes.join(step.carried, "left_anti"))
 
     deliveries = timely_bars(read_feed(spark, feed, "bars", files_per_batch), "close")
-    run(with_carry(deliveries, output, {"clock": oldest_open_bar()}, advance, _MEMORY), output, follow)
+    carry = Carry(deliveries, output, {"clock": oldest_open_bar()}, dict.fromkeys(MACD_STATE, "double"))
+    run(carry.writer(advance), output, follow)
     return table.read()
-
-
-def resumed_macd(series: Series, spans: MacdSpans = MacdSpans()) -> Series:
-    """Fill in the three means, their weights and ``macd``, going on from a first row that may already have them."""
-    means = _resumed_means(series.numbered("row_no"), "close", {"fast": spans.fast, "slow": spans.slow})
-    means = means.forward_fill({"fast": F.col("fast"), "slow": F.col("slow")})
-    line = means.with_columns({"macd": F.col("fast") - F.col("slow")})
-    return _resumed_means(line, "macd", {"macd_signal": spans.signal}).drop("row_no")
-
-
-def _resumed_means(series: Series, value: str, spans: dict[str, float]) -> Series:
-    """Exponential means in which a row that already has a mean enters with that mean's total weight instead of 1."""
-
-    def means(window) -> dict:
-        columns = {}
-        for name, span in spans.items():
-            own = f"coalesce({name}_weight, double({value} is not null))"
-            weight = ewm_mean(F.expr(own), span, window)
-            total = ewm_mean(F.expr(f"{own} * coalesce({name}, {value}, 0)"), span, window)
-            columns[name] = F.coalesce(name, F.when(F.col(value).isNotNull(), F.try_divide(total, weight)))
-            columns[f"{name}_weight"] = weight * (1 - F.pow(decay(span), F.col("row_no") + 1)) / (1 - decay(span))
-        return columns
-
-    return series.over(means, horizon(max(spans.values())))

@@ -1,49 +1,47 @@
-"""Daily health counts of the live feed."""
+"""Daily health counts of the live feed.
+
+Copies of a delivery share its arrival time, so a delivery is carried, once, only until its day of arrival is settled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.clock import epoch_micros
-from sparksignal.functions.numeric import positive
-from sparksignal.runtime import checkpoint
+from sparksignal.functions.clock import period_start
+from sparksignal.operators.bars import usable
+from sparksignal.runtime import checkpoint, materialize
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.feed import FILES_PER_BATCH, GRACE, read_feed, run
-
-
-def daily_quality(feed: DataFrame) -> DataFrame:
-    """Per day of arrival, the deliveries and how many are undated, late or unpriced.
-
-    Copies of a delivery share its arrival time, so an id is remembered only until the watermark passes it. A
-    watermark needs a zoned time; the exchange clock is read as UTC for it, whatever the session's zone.
-    """
-    return (
-        feed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-        .withWatermark("arrival", GRACE)
-        .dropDuplicates(["bar_id", "arrival"])
-        .groupBy(F.window("arrival", "1 day"))
-        .agg(
-            F.count("*").alias("n_bars"),
-            F.expr("count_if(ts is null) as n_no_ts"),
-            F.expr(f"count_if(received_at - ts > interval {GRACE}) as n_late"),
-            F.count_if(positive("close").isNull()).alias("n_bad_close"),
-            F.min("ts").alias("oldest_ts"),
-            F.min("received_at").cast("date").alias("day"),
-        )
-        .select("day", "n_bars", "n_no_ts", "n_late", "n_bad_close", "oldest_ts")
+from sparksignal.streaming.carry import Carry, Step
+from sparksignal.streaming.feed import FILES_PER_BATCH, GRACE, oldest_open_bar, read_feed, run
+
+
+def daily_quality(deliveries: DataFrame) -> DataFrame:
+    """Per day of arrival, the distinct deliveries and how many are undated, late or unpriced."""
+    return deliveries.groupBy(period_start("received_at", "day").alias("day")).agg(
+        F.count("*").alias("n_bars"),
+        F.expr("count_if(ts is null) as n_no_ts"),
+        F.expr(f"count_if(received_at - ts > interval {GRACE}) as n_late"),
+        F.count_if(usable("close").isNull()).alias("n_bad_close"),
+        F.min("ts").alias("oldest_ts"),
     )
 
 
 def stream_feed_quality(
     spark: SparkSession, feed: str, output: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
-    """Keep the table ``feed_quality`` current with each day's late, undated and unpriced bars."""
-    days = daily_quality(read_feed(spark, feed, "bars", files_per_batch))
-    table = MergeTable(spark, f"{output}/feed_quality", days.schema, "day", "year")
+    """Keep the table ``feed_quality`` current with each day's late, undated and unpriced bars.
+
+    Rows of a file that comes after their day of arrival was settled go to ``late_rows``.
+    """
+    deliveries = read_feed(spark, feed, "bars", files_per_batch).select("bar_id", "received_at", "ts", usable("close"))
+    table = MergeTable(spark, f"{output}/feed_quality", daily_quality(deliveries).schema, "day", "year")
 
-    def store(changed_days: DataFrame, number: int) -> None:
-        table.upsert(checkpoint(changed_days), ["day"], name=f"batch{number}")
+    def advance(step: Step) -> DataFrame:
+        distinct = materialize(step.rows.distinct())
+        table.upsert(checkpoint(daily_quality(distinct)), ["day"], name=step.name)
+        return distinct.where(F.col("received_at") >= step.settled_before)
 
-    run(days.writeStream.outputMode("update").foreachBatch(store), output, follow)
+    midnight = period_start(oldest_open_bar(), "day").cast("timestamp_ntz")
+    run(Carry(deliveries, output, {"clock": midnight}, time="received_at").writer(advance), output, follow)
     return table.read()

@@ -13,10 +13,12 @@ from sparksignal.models.logistic import linear_scorer
 from sparksignal.operators.bars import BAR_KEY
 from sparksignal.operators.indicators import FEATURES, LOOKBACK, simple_returns
 from sparksignal.operators.rolling import lags
+from sparksignal.operators.series import Series
 from sparksignal.operators.strategy import Scorer, backtest
+from sparksignal.runtime import materialize
 from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import read_input
-from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.carry import Carry, Step
 from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 SIGNALS = "symbol string, ts timestamp_ntz, p_up double, position int, net_return double"
@@ -49,18 +51,21 @@ def trade_stream(
     """Like :func:`stream_signals`, for any stream of deliveries and any scorer.
 
     A symbol carries its unsettled bars, the bar before them, whose position decides the next cost, and that bar's
-    lookback.
+    lookback. Only symbols with new rows are computed. Rows that come after their time was settled go to ``late_rows``.
     """
     table = MergeTable(bars.sparkSession, f"{output}/signals", SIGNALS, "ts", period)
 
     def advance(step: Step) -> DataFrame:
-        prices, is_open = simple_returns(delivered_series(step.rows)), F.col("ts") >= step.open_from
-        signals = backtest(prices, scorer, rules).rows().where(is_open)
-        table.upsert(signals, BAR_KEY, name=step.name, partitions=table.partitions_of(step.rows.where(is_open)))
-        reach = lags(prices, "ts", {"needed_until": -(LOOKBACK + 1)}).rows()
-        kept = reach.where(F.col("needed_until").isNull() | (F.col("needed_until") >= step.settled_before))
-        return kept.withColumn("last_close", F.when(F.col("ts") < step.settled_before, F.col("last_close")))
+        changes = step.changes()
+        prices = simple_returns(delivered_series(changes.join(step.rows)))
+        prices = materialize(lags(prices, "ts", {"needed_until": -(LOOKBACK + 1)}).rows())
+        ledger = backtest(Series.of(prices, ["symbol"], ["ts"]), scorer, rules).rows()
+        touched = table.partitions_of(prices.where("ts >= changed_from"))
+        table.upsert(changes.join(ledger).where("ts >= changed_from"), BAR_KEY, name=step.name, partitions=touched)
+        kept = prices.where(F.col("needed_until").isNull() | (F.col("needed_until") >= step.settled_before))
+        kept = kept.withColumn("last_close", F.when(F.col("ts") < step.settled_before, F.col("last_close")))
+        return kept.select(*step.carried.columns).union(changes.join(step.carried, "left_anti"))
 
-    deliveries = timely_bars(bars, "close", "volume")
-    run(with_carry(deliveries, output, {"clock": oldest_open_bar()}, advance, {"last_close": "double"}), output, follow)
+    carry = Carry(timely_bars(bars, "close", "volume"), output, {"clock": oldest_open_bar()}, {"last_close": "double"})
+    run(carry.writer(advance), output, follow)
     return table.read()

@@ -2,7 +2,9 @@
 
 An alert can't be taken back, so a forecast is carried until its bar's time has passed and no newer one can replace
 it. A strategy's last traded forecast is carried too, and holds its account. The clock is the latest ``scored_at``.
-Any row moves it, even one too late to be traded on, so a producer with nothing to say can send one as a heartbeat.
+
+When the input is used up, the forecasts that are still waiting are traded too. Their alerts are stored apart and the
+carry is left as it was, so that a later run with more input still gives the same alerts as a single run would.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from sparksignal.operators.forecasts import STRATEGY_KEY, current_scores, realis
 from sparksignal.operators.series import Series
 from sparksignal.operators.strategy import drawdown, trade_ledger
 from sparksignal.runtime import checkpoint, materialize
-from sparksignal.sources.results import MergeTable
+from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import read_input
-from sparksignal.streaming.carry import Step, with_carry
+from sparksignal.streaming.carry import Carry, Step
 from sparksignal.streaming.feed import FILES_PER_BATCH, read_feed, run
 
 ALERTS = "model string, symbol string, ts timestamp_ntz, n_bars bigint, equity double, peak double, drawdown double"
@@ -35,24 +37,35 @@ def stream_drawdown_stops(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Follow each strategy's equity against a static table of bars, and add its one stop alert to ``alerts``."""
+    """Follow each strategy's equity against a static table of bars, and return its one stop alert.
+
+    Alerts are added to ``alerts`` as the clock passes them; those that only the end of the input settles are stored as
+    ``closing_alerts``. Forecasts that come after their bar was settled go to ``late_rows``.
+    """
     table = MergeTable(spark, f"{output}/alerts", ALERTS, "ts", "year")
-    scores = read_feed(spark, forecasts, "model_scores", files_per_batch).drop("fold")
+    scores = read_feed(spark, forecasts, "model_scores", files_per_batch).where("scored_at < ts").drop("fold")
     # In time order within each file, so that a step reads only the row groups of its own stretch.
     returns = materialize(realised_returns(read_input(spark, bars, "bars")).sortWithinPartitions("ts"))
 
-    def advance(step: Step) -> DataFrame:
-        waiting, accounts = step.rows.where("equity is null and scored_at < ts"), step.rows.where("equity is not null")
+    def trade(step: Step) -> tuple[DataFrame, DataFrame]:
+        """The step's new alerts, and the rows to carry on."""
+        waiting, accounts = step.rows.where("equity is null"), step.rows.where("equity is not null")
         is_due = (F.col("ts") >= step.open_from) & (F.col("ts") < step.settled_before)
         due = current_scores(waiting.where(is_due)).where("p_up is not null").join(returns.where(is_due), list(BAR_KEY))
         series = Series.of(materialize(due.unionByName(accounts, allowMissingColumns=True)), STRATEGY_KEY, ["ts"])
         accounts = checkpoint(_accounts(series, TradingRules(cost=cost), RiskLimits(max_drawdown=max_drawdown)))
         alerts = accounts.where("breach is not null").select(*STRATEGY_KEY, "breach.*")
+        return alerts, waiting.where(~is_due).unionByName(accounts, allowMissingColumns=True)
+
+    def advance(step: Step) -> DataFrame:
+        alerts, carried = trade(step)
         table.append(alerts, step.name)
-        return waiting.where(~is_due).unionByName(accounts, allowMissingColumns=True)
+        return carried
 
-    run(with_carry(scores, output, {"clock": F.col("scored_at")}, advance, _ACCOUNT), output, follow)
-    return table.read()
+    carry = Carry(scores, output, {"clock": F.col("scored_at")}, _ACCOUNT)
+    run(carry.writer(advance), output, follow)
+    closing, _ = trade(carry.closing_step())
+    return table.read().union(Results(spark, output).store("closing_alerts", closing))
 
 
 def _accounts(series: Series, rules: TradingRules, limits: RiskLimits) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Taking in vendor price files as they arrive."""
+"""Taking in vendor price files as they arrive.
+
+A file holds one symbol's whole history, so the table is divided by symbol: its ``part`` is the batch that first
+brought it. New symbols are only appended, and an older part is rewritten only if one of its symbols comes again.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.operators.bars import BAR_KEY, BAR_VALUES
+from sparksignal.operators.keyed import Lookup
 from sparksignal.runtime import materialize, scratch_scope
-from sparksignal.sources.bar_files import dated_bars, parse_bar_lines, undated_lines
+from sparksignal.sources.bar_files import SUFFIX, dated_bars, parse_bar_lines, undated_lines
 from sparksignal.sources.lines import number_lines, scan_text
 from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import SCHEMAS
@@ -22,18 +27,14 @@ def open_quarantine(spark: SparkSession, output: str) -> MergeTable:
 
 
 def stream_bar_files(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    period: str = "month",
-    files_per_batch: int = FILES_PER_BATCH,
-    follow: bool = False,
+    spark: SparkSession, folder: str, output: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
 ) -> DataFrame:
     """Watch a folder for <symbol>_data.csv files and upsert them into ``bars``; a time's last line counts.
 
     Files must appear whole, by a rename or an object-store upload. Undated lines go to ``quarantine``.
     """
-    bars = MergeTable(spark, f"{output}/bars", VENDOR_BARS, "ts", period)
+    bars = MergeTable(spark, f"{output}/bars", f"{VENDOR_BARS}, part bigint", "part", None)
+    symbols = MergeTable(spark, f"{output}/symbols", "symbol string, part bigint", "part", None)
     quarantine = open_quarantine(spark, output)
 
     @scratch_scope(spark)
@@ -41,8 +42,12 @@ def stream_bar_files(
         parsed, name = materialize(parse_bar_lines(number_lines(batch))), f"batch{number}"
         rejected = undated_lines(parsed).withColumn("batch", F.lit(number))
         quarantine.append(rejected, name, partitions=[str(number)])
-        bars.upsert(dated_bars(parsed), BAR_KEY, "line_no", name)
+        delivered = dated_bars(parsed).select("symbol").distinct()
+        homes = materialize(delivered.join(symbols.read(), "symbol", "left").fillna({"part": number}))
+        symbols.append(homes.where(F.col("part") == number), name, partitions=[str(number)])
+        placed = Lookup(homes, ["symbol"]).join(dated_bars(parsed))
+        bars.upsert(placed, BAR_KEY, "line_no", name, bars.partitions_of(homes))
 
-    lines = scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    lines = scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, f"*{SUFFIX}")
     run(lines.writeStream.foreachBatch(store), output, follow)
-    return bars.read()
+    return bars.read().drop("part")

@@ -125,7 +125,8 @@ def test_live_accuracy_whichever_stream_runs_ahead(spark, odd_folder, tmp_path,
     for delivered in ((bar_files, score_files), (4, 4)):
         bars.deliver(delivered[0])
         scores.deliver(delivered[1])
-        found = accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, files_per_batch=1)
+        found = accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, "month", files_per_batch=1)
+        assert _most_carried(spark, output) < 700
     assert_same_rows(found, run_sql(odd_folder, DAILY_ACCURACY))
 
 
@@ -141,16 +142,14 @@ def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, odd_folder,
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before the commit"):
         patch.setattr(MergeTable, "merge", crash_after_writing)
-        accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, files_per_batch=2)
-    found = accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, files_per_batch=2)
+        accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, "month", files_per_batch=2)
+    found = accuracy.stream_live_accuracy(spark, scores.folder, bars.folder, output, "month", files_per_batch=2)
     assert_same_rows(found, run_sql(odd_folder, DAILY_ACCURACY))
 
 
 @pytest.mark.parametrize("limit", [0.02, 0.45])
 def test_each_strategy_raises_one_alert_at_its_first_breach(spark, odd_folder, tmp_path, output, limit):
-    rows = odd_tables.scores()
-    heartbeat = {**rows[0], "scored_at": datetime(2026, 1, 1)}
-    scores = Feed(tmp_path / "scores", "model_scores", [*rows, heartbeat], "scored_at")
+    scores = Feed(tmp_path / "scores", "model_scores", odd_tables.scores(), "scored_at")
     for _ in range(2):
         scores.deliver(2)
         inputs = scores.folder, table_path(odd_folder, "bars")
@@ -165,6 +164,45 @@ def test_each_strategy_raises_one_alert_at_its_first_breach(spark, odd_folder, t
     assert_same_rows(found, run_sql(odd_folder, expected))
 
 
+def test_the_last_forecast_raises_its_alert_once_however_often_the_stream_is_restarted(spark, tmp_path, output):
+    bars = deliveries("A", [100, 101, 102, 90])
+    longs = [{**bar, "score_id": bar["bar_id"], "model": "m", "p_up": 0.9} for bar in bars[1:]]
+    longs = [{**row, "scored_at": row["ts"] - timedelta(hours=1)} for row in longs]
+    scores = Feed(tmp_path / "scores", "model_scores", longs, "scored_at", [datetime.max])
+    scores.deliver(1)
+    for _ in range(2):
+        alerts = stops.stream_drawdown_stops(spark, scores.folder, write_table(tmp_path, "bars", bars), output)
+        assert [(alert.ts, alert.n_bars) for alert in alerts.collect()] == [(bars[3]["ts"], 3)]
+
+
+@pytest.mark.parametrize("stream", [macd.stream_macd, quality.stream_feed_quality])
+def test_rows_of_a_delayed_file_are_set_aside(spark, tmp_path, output, stream):
+    rows = deliveries("A", random_closes(6, 1))
+    files = [{**row, "file": datetime(2030 if row["bar_id"] == 1 else 2020, 1, 1)} for row in rows]
+    feed = Feed(tmp_path / "in", "bars", files, "file", [datetime(2025, 1, 1), datetime.max])
+    feed.deliver(2)
+    assert stream(spark, feed.folder, output, files_per_batch=1).count() == 5
+    assert [(row.bar_id, row.batch) for row in Results(spark, output).read("late_rows").collect()] == [(1, 1)]
+
+
+def test_only_changed_rows_are_recomputed(spark, tmp_path, output, monkeypatch):
+    rows = [*deliveries("A", random_closes(10, 1), step=timedelta(hours=1)), *deliveries("B", [5], first_id=50)]
+    feed = Feed(tmp_path / "in", "bars", rows, "received_at", [rows[8]["received_at"], datetime.max])
+    feed.deliver(2)
+    written = []
+    monkeypatch.setattr(MergeTable, "upsert", lambda table, batch, *_, **__: written.append(batch.count()))
+    macd.stream_macd(spark, feed.folder, output, files_per_batch=1)
+    assert written == [9, 2]
+
+
+def test_new_symbols_are_appended_and_only_the_part_of_a_repeated_one_is_rewritten(spark, tmp_path, output):
+    for name, days in (("A", (1, 2, 3)), ("B", (1, 2)), ("%41", (4,))):
+        folder = write_files(tmp_path / "in", {f"{name}_data.csv": ["timestamp", *(f"2024-01-0{day}" for day in days)]})
+        found = vendor_files.stream_bar_files(spark, folder, output)
+    assert [pq.read_table(version).num_rows for version in sorted(Path(output, "bars").glob("v*"))] == [3, 2, 4]
+    assert found.count() == 6
+
+
 def test_vendor_files_are_upserted_as_they_arrive(spark, odd_folder, tmp_path, output):
     files = odd_tables.bar_files()
     for names in np.array_split(sorted(files), 2):
