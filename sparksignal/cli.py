@@ -6,10 +6,11 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from pkgutil import resolve_name
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparksignal.jobs import direction, ingest, market_state, shapes, stores, text, trading
+from sparksignal.jobs import direction, features, ingest, market_state, shapes, stores, text, trading
 from sparksignal.runtime import open_session, scratch_scope, shared_folder
 from sparksignal.sources.results import Results
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
@@ -29,21 +30,26 @@ JOBS = {
     "prepare-bars": ingest.prepare_bars,
     "upsert-bars": stores.upsert_bars,
     "backfill-bars": stores.backfill_bars,
-    "refresh-features": stores.refresh_features,
+    "refresh-features": features.refresh_features,
     "label-states": market_state.label_states,
     "market-state": market_state.validate_pooled,
     "market-state-per-symbol": market_state.validate_per_symbol,
+    "market-state-by-calendar": market_state.validate_on_calendar,
     "train": market_state.train,
     "score": market_state.score,
     "retrain-quarterly": market_state.retrain_quarterly,
     "next-step": direction.next_step,
     "monthly-updown": direction.monthly_updown,
+    "next-period-outlook": direction.next_period_outlook,
     "classify-text": text.classify_text,
     "finetune-language-model": text.finetune_language_model,
     "shapes-by-features": shapes.classify_by_features,
     "shapes-by-network": shapes.classify_by_network,
+    "discover-patterns": shapes.discover_patterns,
     "backtest": trading.backtest_linear,
     "backtest-forest": trading.backtest_forest,
+    "backtest-requests": trading.backtest_requests,
+    "backtest-portfolios": trading.backtest_portfolios,
     "publish-evaluation": trading.publish_evaluation,
     "stream-signals": signals.stream_signals,
     "stream-macd": macd.stream_macd,
@@ -69,10 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
 def _option(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is bool:
         return {"action": "store_true"}
-    kind = parameter.annotation if parameter.annotation in (int, float) else str
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    option = {"type": kind, "nargs": "+" if get_origin(parameter.annotation) is Sequence else None}
     if parameter.default is parameter.empty:
-        return {"type": kind, "required": True}
-    return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
+        return option | {"required": True}
+    return option | {"default": parameter.default, "help": "default: %(default)s"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

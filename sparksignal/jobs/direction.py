@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparksignal.functions.numeric import threshold_predict
+from sparksignal.functions.numeric import all_known, threshold_predict
 from sparksignal.jobs.ingest import load_monthly_files
 from sparksignal.models.forest import Forest, feature_importances, predict_direction
-from sparksignal.models.logistic import logistic_walk_forward
+from sparksignal.models.logistic import logistic_outlook, logistic_walk_forward
 from sparksignal.operators import metrics
 from sparksignal.operators.labels import DIRECTIONS
 from sparksignal.operators.splits import TEST, TRAIN, chronological_split, has_role, head_and_tail
 from sparksignal.operators.supervised import (
     LAG_FEATURES,
     lag_feature_table,
+    monthly_feature_table,
     monthly_features,
     monthly_supervised_table,
     walk_series,
 )
 from sparksignal.runtime import materialize
-from sparksignal.sources.monthly_files import monthly_series
+from sparksignal.sources.monthly_files import at_frequency, monthly_series, months_per_step
 from sparksignal.sources.results import Results
 from sparksignal.sources.tables import read_input
 
-NEXT_STEP_DEPTH = 10
-
 
 def fit_next_step(
-    points: DataFrame, train_share: float = 0.8, depth: int = NEXT_STEP_DEPTH
+    points: DataFrame, train_share: float = 0.8, depth: int = Forest.depth
 ) -> tuple[PipelineModel | None, DataFrame]:
     """One forest trained on the early part of every series, and all feature rows with their ``role``."""
     rows = materialize(chronological_split(lag_feature_table(walk_series(points)), train_share))
@@ -37,7 +39,7 @@ def fit_next_step(
 
 
 def next_step(
-    spark: SparkSession, points: str, output: str, train_share: float = 0.8, depth: int = NEXT_STEP_DEPTH
+    spark: SparkSession, points: str, output: str, train_share: float = 0.8, depth: int = Forest.depth
 ) -> DataFrame:
     """Predict the direction of each series' next step with a random forest, and judge it on the series' last part.
 
@@ -61,14 +63,20 @@ def next_step(
 
 
 def monthly_updown(
-    spark: SparkSession, folder: str, output: str, folds: int = 5, season: int = 12, max_lag: int = 12
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    folds: int = 5,
+    season: int = 12,
+    max_lag: int = 12,
+    frequency: str = "MS",
 ) -> DataFrame:
     """Predict whether each monthly series rises next month, with a logistic model per series and walk-forward fold.
 
     Stores what loading the files does, the mean accuracy and ROC area of each series as ``scores``, and its last
-    36 months as ``recent_months``.
+    36 months as ``recent_months``. At another ``frequency``, QS or YS, season and lags count its steps.
     """
-    results, months = Results(spark, output), monthly_series(load_monthly_files(spark, folder, output))
+    results, months = Results(spark, output), monthly_series(load_monthly_files(spark, folder, output, frequency))
     table = monthly_supervised_table(months, max_lag, season)
     tested = logistic_walk_forward(table, monthly_features(max_lag), "up", folds)
     summary = metrics.cv_summary(tested.withColumn("prediction", threshold_predict("p_up")), ["file_name", "n_rows"])
@@ -83,3 +91,36 @@ def monthly_updown(
         recent_months=head_and_tail(months, head=0).select("file_name", "month", "value"),
     )
     return results.read("scores")
+
+
+def next_period_outlook(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    frequencies: Sequence[str] = ("MS", "QS"),
+    season: int | None = None,
+    max_lag: int | None = None,
+) -> DataFrame:
+    """Forecast whether each series rises in the month, quarter or year after its data ends.
+
+    ``season`` and ``max_lag`` count steps, and are a year's worth by default. Stores what loading the files does, and
+    the ``forecasts``.
+    """
+    grid = load_monthly_files(spark, folder, output)
+
+    def outlook(frequency: str) -> DataFrame:
+        months = months_per_step(frequency)
+        lag_count = max_lag or 12 // months
+        table = monthly_feature_table(monthly_series(at_frequency(grid, frequency)), lag_count, season or 12 // months)
+        ready = all_known("y", *monthly_features(lag_count))
+        return logistic_outlook(table, monthly_features(lag_count), "up", ready & all_known("y_next"), ready).select(
+            "file_name",
+            F.lit(frequency).alias("freq"),
+            F.col("month").alias("last_date"),
+            F.add_months("month", months).alias("target_date"),
+            "n_train",
+            "p_up",
+            threshold_predict("p_up").alias("prediction"),
+        )
+
+    return Results(spark, output).store("forecasts", reduce(DataFrame.union, map(outlook, frequencies)))

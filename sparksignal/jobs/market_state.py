@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import instant, period_start
-from sparksignal.functions.numeric import class_name
+from sparksignal.functions.numeric import class_name, threshold_predict
 from sparksignal.models.forest import Forest, feature_importances, predict_direction
+from sparksignal.models.logistic import fit_pooled
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import metrics
 from sparksignal.operators.bars import BAR_KEY, price_series
-from sparksignal.operators.indicators import FEATURES, simple_returns
-from sparksignal.operators.labels import MARKET_STATES, known_before, market_state, market_state_training_set
+from sparksignal.operators.indicators import FEATURES, WARM_UP_ROWS, simple_returns
+from sparksignal.operators.keyed import Lookup
+from sparksignal.operators.labels import (
+    HORIZON,
+    MARKET_STATES,
+    known_before,
+    market_state,
+    market_state_training_set,
+    training_sets_by_horizon,
+)
 from sparksignal.operators.series import Series
-from sparksignal.operators.splits import walk_forward_blocks
+from sparksignal.operators.splits import GAP, TEST, TRAIN, deal_to_periods, has_role, walk_forward_blocks
 from sparksignal.runtime import in_parallel, materialize
-from sparksignal.sources.results import Results
+from sparksignal.sources.results import Results, fingerprint
 from sparksignal.sources.tables import read_input
 
 _SCORES = ("label", "label_known", "p_up", "prediction")
 
 
-def training_set(spark: SparkSession, bars: str) -> Series:
+def training_set(spark: SparkSession, bars: str, horizon: int = HORIZON) -> Series:
     """Features and labels of the feed at ``bars``."""
-    return market_state_training_set(price_series(read_input(spark, bars, "bars"), "close", "volume"))
+    return market_state_training_set(price_series(read_input(spark, bars, "bars"), "close", "volume"), horizon)
 
 
 def fit_as_of(rows: DataFrame, cutoff: str | date, depth: int = Forest.depth) -> PipelineModel | None:
@@ -36,16 +47,16 @@ def fit_as_of(rows: DataFrame, cutoff: str | date, depth: int = Forest.depth) ->
     return Forest(depth=depth).fit(rows.where(known_before(instant(cutoff))), BAR_KEY, FEATURES)
 
 
-def label_states(spark: SparkSession, bars: str, output: str) -> DataFrame:
-    """Label every bar by its next 20 returns, and store ``states`` with one folder per state."""
-    labelled = market_state(simple_returns(price_series(read_input(spark, bars, "bars"), "close")))
+def label_states(spark: SparkSession, bars: str, output: str, horizon: int = HORIZON) -> DataFrame:
+    """Label every bar by its next ``horizon`` returns, and store ``states`` with one folder per state."""
+    labelled = market_state(simple_returns(price_series(read_input(spark, bars, "bars"), "close")), horizon)
     state = class_name("label", MARKET_STATES).alias("state")
     rows = labelled.rows("close", "forward_sum", "label", "label_known", "label_end", state)
     return Results(spark, output).store("states", rows, partition_by="state")
 
 
 def validate_pooled(
-    spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth
+    spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth, horizon: int = HORIZON
 ) -> DataFrame:
     """Validate one market-state forest for all symbols by walking forward through each symbol's history.
 
@@ -53,7 +64,7 @@ def validate_pooled(
     the last fold the ``classification_report``, ``confusion_matrix`` and ``feature_importances``.
     """
     results = Results(spark, output)
-    rows = materialize(walk_forward_blocks(training_set(spark, bars).keep(*FEATURES, "label"), folds))
+    rows = materialize(walk_forward_blocks(training_set(spark, bars, horizon).keep(*FEATURES, "label"), folds))
     predictions, model = pooled_walk_forward(rows, BAR_KEY, FEATURES, Forest(depth=depth), folds)
     fold_accuracy, last_fold = metrics.accuracy(predictions, ["fold"]), predictions.where(F.col("fold") == folds)
     results.store_all(
@@ -70,61 +81,123 @@ def validate_pooled(
 
 
 def validate_per_symbol(
-    spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth
+    spark: SparkSession, bars: str, output: str, folds: int = 5, depth: int = Forest.depth, horizon: int = HORIZON
 ) -> DataFrame:
     """Validate a separate market-state forest for every symbol by walking forward through its history.
 
     Stores ``predictions``, and per symbol the ``fold_accuracy`` and its ``accuracy_summary``.
     """
     results = Results(spark, output)
-    predictions = separate_walk_forward(training_set(spark, bars), FEATURES, Forest(depth=depth), folds)
+    predictions = separate_walk_forward(training_set(spark, bars, horizon), FEATURES, Forest(depth=depth), folds)
     predictions = results.store("predictions", predictions)
     fold_accuracy = metrics.accuracy(predictions, ["symbol", "fold"])
     results.store_all(fold_accuracy=fold_accuracy, accuracy_summary=metrics.accuracy_summary(fold_accuracy, ["symbol"]))
     return predictions
 
 
-def train(spark: SparkSession, bars: str, output: str, cutoff: str, depth: int = Forest.depth) -> DataFrame:
+def validate_on_calendar(
+    spark: SparkSession, bars: str, output: str, boundaries: Sequence[str], horizons: Sequence[int] = (5, 20, 60)
+) -> DataFrame:
+    """Validate one logistic market-state model for all symbols on calendar periods, for several label horizons.
+
+    Each fold tests the period between two ``boundaries`` and trains only on labels that had ended before it, so no
+    symbol's future informs another's test. Stores the test ``predictions``, the ``folds`` with their sizes, accuracy
+    and ROC area, and each horizon's ``accuracy_summary``.
+    """
+    results, keys = Results(spark, output), ["horizon", "fold"]
+    prices = price_series(read_input(spark, bars, "bars"), "close", "volume")
+    rows = materialize(training_sets_by_horizon(prices, horizons).where("label_known"))
+    rows = deal_to_periods(rows, boundaries, "ts", "label_end")
+    numbers = product(horizons, range(1, len(boundaries)))
+    cases = [F.struct(F.lit(horizon).alias("horizon"), F.lit(fold).alias("fold")) for horizon, fold in numbers]
+
+    def forecast(case: Column) -> Column:
+        is_own = (F.col("horizon") == case["horizon"]) & (F.col("fold") == case["fold"])
+        model = fit_pooled(rows.where(is_own & has_role(TRAIN)), FEATURES)
+        return F.when(is_own, model.p_up() if model else None).cast("double")
+
+    tested = rows.where(has_role(TEST)).withColumn("p_up", F.coalesce(*in_parallel(spark, forecast, cases)))
+    tested = tested.select(*keys, *BAR_KEY, "label", "p_up", threshold_predict("p_up").alias("prediction"))
+    quality = metrics.roc_auc(results.store("predictions", tested).where("p_up is not null"), keys)
+
+    sizes = spark.tvf.inline(F.array(*cases)).unionByName(rows, allowMissingColumns=True).groupBy(*keys)
+    sizes = sizes.agg(
+        *(F.count_if(has_role(role)).alias(f"n_{role}") for role in (TRAIN, GAP, TEST)),
+        F.max(F.when(has_role(TRAIN), F.col("label_end"))).alias("last_label_end"),
+    )
+    folds = results.store("folds", sizes.join(quality.select(*keys, "accuracy", "auc"), keys, "left"))
+    results.store("accuracy_summary", metrics.accuracy_summary(folds.where("accuracy is not null"), ["horizon"]))
+    return folds
+
+
+def train(
+    spark: SparkSession, bars: str, output: str, cutoff: str, depth: int = Forest.depth, horizon: int = HORIZON
+) -> DataFrame:
     """Train the market-state forest on the labels known at a cut-off and save it, with its feature names, as ``model``.
 
-    The fresh model's scores for all later bars are stored as ``holdout``. Without training rows nothing is saved.
+    The fresh model's scores for all later bars are stored as ``holdout``, and as ``warm_up`` the time from which
+    scoring has to read each symbol's history. Without training rows nothing is saved.
     """
-    results, rows = Results(spark, output), materialize(training_set(spark, bars).rows())
+    results, rows = Results(spark, output), materialize(training_set(spark, bars, horizon).rows())
     model = fit_as_of(rows, cutoff, depth)
     if model:
+        results.store("warm_up", _warm_up(rows, cutoff))
         results.store_model("model", model)
     holdout = predict_direction(model, rows.where(F.col("ts") >= instant(cutoff))).where(F.lit(model is not None))
     return results.store("holdout", holdout.select(*BAR_KEY, *_SCORES))
 
 
-def score(spark: SparkSession, bars: str, trained: str, output: str, start: str) -> DataFrame:
-    """Score the bars from a given time on with the model saved under the location ``trained``, and store ``scores``."""
-    model = Results(spark, trained).read_model("model")
-    rows = training_set(spark, bars).rows().where(F.col("ts") >= instant(start))
+def _warm_up(rows: DataFrame, cutoff: str) -> DataFrame:
+    """For each symbol with a long history, the time before which bars can't affect features from the cut-off on."""
+    earlier = Series.of(rows.where(F.col("ts") < instant(cutoff)).select(*BAR_KEY), ["symbol"], ["ts"])
+    oldest = earlier.numbered("row_no", "n_rows").rows().where(F.col("n_rows") - F.col("row_no") == WARM_UP_ROWS)
+    return oldest.select("symbol", F.col("ts").alias("read_from"), instant(cutoff).alias("valid_from"))
+
+
+def score(spark: SparkSession, bars: str, trained: str, output: str, start: str, horizon: int = HORIZON) -> DataFrame:
+    """Score the bars from a given time on with the model saved under the location ``trained``, and store ``scores``.
+
+    From the model's cut-off on, features are computed from a bounded warm-up instead of all history.
+    """
+    saved = Results(spark, trained)
+    model = saved.read_model("model")
+    warm_up = saved.read("warm_up").where((F.col("valid_from") <= instant(start)) & F.lit(horizon < WARM_UP_ROWS))
+    feed = Lookup(warm_up, ["symbol"]).join(read_input(spark, bars, "bars"), "left")
+    prices = price_series(feed.where("read_from is null or ts >= read_from"), "close", "volume")
+    rows = market_state_training_set(prices, horizon).rows().where(F.col("ts") >= instant(start))
     return Results(spark, output).store("scores", predict_direction(model, rows).select(*BAR_KEY, *_SCORES))
 
 
-def retrain_quarterly(spark: SparkSession, bars: str, output: str, year: int, depth: int = Forest.depth) -> DataFrame:
+def retrain_quarterly(
+    spark: SparkSession, bars: str, output: str, year: int, depth: int = Forest.depth, horizon: int = HORIZON
+) -> DataFrame:
     """Retrain the market-state forest at the start of each quarter of a year, and score that quarter.
 
-    Each quarter stores its ``model``, ``scores`` and ``accuracy`` in a folder named after its first day. A restart
-    reuses finished quarters and saved models.
+    Each quarter stores its ``model``, ``scores`` and ``accuracy`` in a folder named after its first day. A rerun
+    scores again only if the feed has changed, and refits a quarter only if the bars before it have.
     """
     starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
     quarters = {start: Results(spark, f"{output}/{start}") for start in starts}
-    unfinished = [start for start in starts if not quarters[start].has("accuracy")]
-    if unfinished:
-        rows = materialize(training_set(spark, bars).rows())
-        in_parallel(spark, lambda start: _retrain(rows, start, quarters[start], depth), unfinished)
+    inputs = "bar_id", F.lit(depth), F.lit(horizon)
+    histories = [fingerprint(*inputs, where=F.col("ts") < instant(start)).alias(str(start)) for start in starts]
+    sources = read_input(spark, bars, "bars").agg(fingerprint(*inputs).alias("feed"), *histories).first()
+
+    def retrain(start: date) -> None:
+        results = quarters[start]
+        if results.has("model", sources[str(start)]):
+            model = results.read_model("model")
+        elif model := fit_as_of(rows, start, depth):
+            results.store_model("model", model, sources[str(start)])
+        judged = results.store("scores", _quarter_scores(rows, start, model)).where("label_known")
+        results.store("accuracy", metrics.accuracy(judged, ["quarter"]), source=sources.feed)
+
+    if unfinished := [start for start in starts if not quarters[start].has("accuracy", sources.feed)]:
+        rows = materialize(training_set(spark, bars, horizon).rows())
+        in_parallel(spark, retrain, unfinished)
     return reduce(DataFrame.union, [results.read("scores") for results in quarters.values()])
 
 
-def _retrain(rows: DataFrame, start: date, results: Results, depth: int) -> None:
-    if results.has("model"):
-        model = results.read_model("model")
-    elif model := fit_as_of(rows, start, depth):
-        results.store_model("model", model)
+def _quarter_scores(rows: DataFrame, start: date, model: PipelineModel | None) -> DataFrame:
     n_train = F.lit(rows.where(known_before(instant(start))).count()).cast("long").alias("n_train")
     quarter = rows.where(period_start("ts", "quarter") == start).where(F.lit(model is not None))
-    scores = predict_direction(model, quarter).select(*BAR_KEY, F.lit(start).alias("quarter"), n_train, *_SCORES)
-    results.store("accuracy", metrics.accuracy(results.store("scores", scores).where("label_known"), ["quarter"]))
+    return predict_direction(model, quarter).select(*BAR_KEY, F.lit(start).alias("quarter"), n_train, *_SCORES)

@@ -9,17 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import instant, period_start
-from sparksignal.operators.bars import BAR_KEY, BAR_VALUES, backfill, current_bars, price_series
-from sparksignal.operators.indicators import FEATURES, financial_features, simple_returns
-from sparksignal.operators.keyed import Lookup
+from sparksignal.operators.bars import BAR_KEY, BAR_VALUES, backfill, current_bars
 from sparksignal.runtime import materialize, spread
 from sparksignal.sources import bar_files
-from sparksignal.sources.results import MergeTable, Results
+from sparksignal.sources.results import MergeTable, Results, fingerprint
 from sparksignal.sources.tables import read_input
 
-_FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
-_FEATURE_STORE = f"symbol string, ts timestamp_ntz, {_FEATURE_COLUMNS}, refreshed boolean"
-
 
 def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "month") -> DataFrame:
     """Merge the feed into the table ``bars``, one batch per quarter of arrival, keeping the highest bar_id.
@@ -47,48 +42,18 @@ def upsert_bars(spark: SparkSession, bars: str, output: str, period: str = "mont
 def backfill_bars(spark: SparkSession, bars: str, file_lines: str, output: str, period: str = "month") -> DataFrame:
     """Store the feed's current bars as ``bars`` and merge vendor history into them, filling gaps and bad closes.
 
-    The feed is taken in once per output location, so later runs only add further vendor lines.
+    A later run takes in further vendor lines, and the feed too if it has changed.
     """
-    current = current_bars(read_input(spark, bars, "bars")).select(*BAR_KEY, *BAR_VALUES, F.lit("feed").alias("origin"))
+    feed = read_input(spark, bars, "bars")
+    current = current_bars(feed).select(*BAR_KEY, *BAR_VALUES, F.lit("feed").alias("origin"))
     store = MergeTable(spark, f"{output}/bars", current.schema, "ts", period)
-    if store.is_empty():
-        store.append(current)
+    store.merge(current, _with_newer_feed, name=f"feed_{feed.agg(fingerprint('bar_id')).first()[0]}")
     lines = spread(read_input(spark, file_lines, "bar_file_lines"))
     store.merge(materialize(bar_files.priced_bars(bar_files.parse_bar_lines(lines))), backfill)
     return store.read()
 
 
-def open_feature_store(spark: SparkSession, output: str, period: str = "month") -> MergeTable:
-    """The table ``features`` under an output location."""
-    return MergeTable(spark, f"{output}/features", _FEATURE_STORE, "ts", period)
-
-
-def _features(feed: DataFrame, refreshed: bool) -> DataFrame:
-    series = financial_features(simple_returns(price_series(feed, "close", "volume")))
-    return series.rows(*FEATURES, F.lit(refreshed).alias("refreshed"))
-
-
-def apply_update(store: MergeTable, feed: DataFrame, update: DataFrame) -> None:
-    """Rewrite the features that the rows of ``update``, which ``feed`` includes, can have changed.
-
-    Features look only backwards, so those are each updated symbol's rows from its earliest updated bar on.
-    """
-    earliest = update.where("ts is not null").groupBy("symbol").agg(F.min("ts").alias("changed_from"))
-    changes = Lookup(earliest, ["symbol"])
-    features = _features(changes.join(feed, "left_semi"), refreshed=True)
-    store.upsert(materialize(changes.join(features).where("ts >= changed_from")), BAR_KEY)
-
-
-def refresh_features(
-    spark: SparkSession, bars: str, output: str, update_from: str, period: str = "month"
-) -> DataFrame:
-    """Bring the table ``features`` up to date with the bars received from a given time on.
-
-    If the table isn't there yet, it is first built from the bars received before that time.
-    """
-    feed, store = read_input(spark, bars, "bars"), open_feature_store(spark, output, period)
-    is_update = F.col("received_at") >= instant(update_from)
-    if store.is_empty():
-        store.append(_features(feed.where(~is_update), refreshed=False))
-    apply_update(store, feed, feed.where(is_update))
-    return store.read()
+def _with_newer_feed(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The feed's bars replace those it gave earlier, and the vendor's stay only where they are still needed."""
+    earlier = stored.where("origin = 'feed'").join(current, list(BAR_KEY), "left_anti")
+    return backfill(current.unionByName(earlier), stored.where("origin != 'feed'"))

@@ -12,14 +12,17 @@ from sparksignal.functions.trading import TradingRules
 from sparksignal.jobs.market_state import fit_as_of
 from sparksignal.models.forest import Forest, predict_direction
 from sparksignal.models.logistic import linear_scorer
-from sparksignal.operators.bars import price_series
+from sparksignal.operators.bars import adjust_closes, price_series, usable
 from sparksignal.operators.forecasts import STRATEGY_KEY, score_outcomes
-from sparksignal.operators.indicators import FEATURES, simple_returns
-from sparksignal.operators.labels import market_state_training_set
+from sparksignal.operators.histories import bars_per_request
+from sparksignal.operators.indicators import FEATURES, LOOKBACK, simple_returns
+from sparksignal.operators.keyed import Lookup
+from sparksignal.operators.labels import HORIZON, market_state_training_set
 from sparksignal.operators.metrics import accuracy
 from sparksignal.operators.series import Series
-from sparksignal.operators.strategy import backtest, trading_performance
+from sparksignal.operators.strategy import backtest, equity_drawdown, portfolio_days, trade_ledger, trading_performance
 from sparksignal.runtime import materialize
+from sparksignal.sources import bar_files
 from sparksignal.sources.results import Results
 from sparksignal.sources.tables import read_input
 
@@ -27,6 +30,8 @@ ACCURACY_REPORT = (
     "model string, symbol string, n_rows bigint, n_up bigint, n_correct bigint, accuracy double,"
     " first_ts timestamp_ntz, last_ts timestamp_ntz"
 )
+# Up to this many requested files are picked by name before any is opened. With more, all are read and then filtered.
+_MOST_NAMED_FILES = 20_000
 
 
 def _store_backtest(results: Results, ledger: Series) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +50,13 @@ def backtest_linear(
 
 
 def backtest_forest(
-    spark: SparkSession, bars: str, output: str, cutoff: str, cost: float = TradingRules.cost, depth: int = Forest.depth
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    cutoff: str,
+    cost: float = TradingRules.cost,
+    depth: int = Forest.depth,
+    horizon: int = HORIZON,
 ) -> DataFrame:
     """Train the market-state forest on the history before a cut-off, and trade on it from there on.
 
@@ -53,12 +64,71 @@ def backtest_forest(
     """
     feed = read_input(spark, bars, "bars")
     history = price_series(feed.where(F.col("ts") < instant(cutoff)), "close", "volume")
-    model = fit_as_of(materialize(market_state_training_set(history).rows()), cutoff, depth)
+    model = fit_as_of(materialize(market_state_training_set(history, horizon).rows()), cutoff, depth)
     prices = simple_returns(price_series(feed, "close", "volume"))
     ledger = backtest(prices, partial(predict_direction, model), TradingRules(cost=cost), start=instant(cutoff))
     return _store_backtest(Results(spark, output), ledger)[0]
 
 
+def backtest_requests(
+    spark: SparkSession,
+    folder: str,
+    requests: str,
+    actions: str,
+    weights: str,
+    output: str,
+    cost: float = TradingRules.cost,
+) -> DataFrame:
+    """Backtest requested symbols and date ranges from their vendor files, on prices cleared of splits and dividends.
+
+    Each request is a series of its own. Stores the ``ledger`` and ``performance``, and as ``requests`` every request's
+    metrics with its status: ok, too_short to trade, or no_file.
+    """
+    results, wanted = Results(spark, output), read_input(spark, requests, "load_requests")
+    wanted = wanted.withColumn("file_name", F.concat("symbol", F.lit(bar_files.SUFFIX)))
+    lines = _requested_lines(folder, wanted)
+    feed = materialize(bar_files.dated_bars(bar_files.parse_bar_lines(lines)).withColumnRenamed("line_no", "bar_id"))
+    adjusted = adjust_closes(feed, read_input(spark, actions, "corporate_actions"), "volume")
+    adjusted = materialize(adjusted.selectExpr("symbol", "ts", "adjusted_close as close", "volume"))
+    loaded = materialize(bars_per_request(adjusted, wanted).select("request_id", "ts", usable("close"), "volume"))
+
+    scorer = linear_scorer(read_input(spark, weights, "model_weights"), FEATURES)
+    ledger = backtest(simple_returns(Series.of(loaded, ["request_id"], ["ts"])), scorer, TradingRules(cost=cost))
+    performance = _store_backtest(results, ledger)[1].drop("n_bars")
+
+    files = Lookup(lines.select("file_name", F.lit(True).alias("has_file")).distinct(), ["file_name"])
+    status = f"case when has_file is null then 'no_file' when count > {LOOKBACK} then 'ok' else 'too_short' end"
+    report = files.join(wanted, "left").join(loaded.groupBy("request_id").count(), "request_id", "left")
+    report = report.selectExpr("request_id", "symbol", f"{status} as status", "zeroifnull(count) as n_loaded")
+    return results.store("requests", report.join(performance, "request_id", "left"))
+
+
+def _requested_lines(folder: str, wanted: DataFrame) -> DataFrame:
+    symbols = [row.symbol for row in wanted.select("symbol").distinct().take(_MOST_NAMED_FILES + 1)]
+    if len(symbols) <= _MOST_NAMED_FILES:
+        return bar_files.read_bar_lines(wanted.sparkSession, folder, symbols)
+    files = Lookup(wanted.select("file_name").distinct(), ["file_name"])
+    return files.join(bar_files.read_bar_lines(wanted.sparkSession, folder), "left_semi")
+
+
+def backtest_portfolios(
+    spark: SparkSession, scores: str, bars: str, output: str, cost: float = TradingRules.cost
+) -> DataFrame:
+    """Trade each model's forecasts as one equally weighted portfolio, day by day, after costs and slippage.
+
+    Stores the ``daily_results`` and each model's ``performance`` over them.
+    """
+    results, feed = Results(spark, output), read_input(spark, bars, "bars")
+    outcomes = score_outcomes(read_input(spark, scores, "model_scores"), feed, with_gap=True)
+    curve = equity_drawdown(portfolio_days(trade_ledger(outcomes, TradingRules(cost=cost)).rows()))
+    daily_return = F.col("net_return").alias("daily_return")
+    days = results.store("daily_results", curve.rows("n_symbols", daily_return, "slippage_cost", "equity", "drawdown"))
+    returns = days.selectExpr("model", "day", "daily_return as net_return", "0 as traded")
+    performance = trading_performance(Series.bounded(returns, ["model"], ["day"]))
+    results.store("performance", performance.drop("turnover").withColumnRenamed("n_bars", "n_days"))
+    return days
+
+
 def publish_evaluation(spark: SparkSession, scores: str, bars: str, output: str) -> DataFrame:
     """Store judged forecasts as ``predictions``, one folder per model, and their ``accuracy`` per symbol as CSV."""
     results = Results(spark, output)

@@ -6,12 +6,13 @@ Every fit minimises the summed log loss plus half the summed squared coefficient
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksignal.functions.arrays import stack_columns
@@ -27,21 +28,41 @@ _MAX_ITERATIONS = 1000
 _CONVERGED = 1e-10
 
 
+class LinearModel(NamedTuple):
+    """A logistic model of standardised features."""
+
+    features: Sequence[str]
+    centers: Sequence[float]
+    scales: Sequence[float]
+    coefficients: Sequence[float]
+    intercept: float
+
+    def p_up(self) -> Column:
+        """The probability of label 1, as one column expression."""
+        terms = " + ".join(
+            f"{coefficient!r}D * (`{name}` - {center!r}D) / {scale!r}D"
+            for name, center, scale, coefficient in zip(*self[:-1], strict=True)
+        )
+        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + ({terms}))))")
+
+
 def linear_scorer(weights: DataFrame, features: Sequence[str]) -> Scorer:
-    """The scorer stored as the ``linear.*`` tensors of a weights table. It is one column expression."""
+    """The scorer stored as the ``linear.*`` tensors of a weights table."""
     parts = [f"linear.{part}" for part in ("center", "scale", "coef", "bias")]
     tensors = read_tensors(weights, parts)
-    centers, scales, coefficients, (bias,) = (tensors[part].tolist() for part in parts)
-    terms = " + ".join(
-        f"{coefficient!r}D * (`{name}` - {center!r}D) / {scale!r}D"
-        for name, center, scale, coefficient in zip(features, centers, scales, coefficients, strict=True)
-    )
-    return lambda rows: rows.withColumn("p_up", F.expr(f"1 / (1 + exp(-({bias!r}D + ({terms}))))"))
+    *terms, (bias,) = (tensors[part].tolist() for part in parts)
+    return lambda rows: rows.withColumn("p_up", LinearModel(features, *terms, bias).p_up())
 
 
 def pooled_coefficients(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit one model on all rows with MLlib. Returns a row per term, or none unless both labels occur."""
-    spark, rows = rows.sparkSession, materialize(rows.select(*features, "label"))
+    """The model of :func:`fit_pooled` with a row per term, or no rows if there is none."""
+    model = fit_pooled(materialize(rows.select(*features, "label")), features)
+    terms = _terms(features, model.centers, model.scales, [*model.coefficients, model.intercept]) if model else []
+    return rows.sparkSession.createDataFrame(terms, _TERMS)
+
+
+def fit_pooled(rows: DataFrame, features: Sequence[str]) -> LinearModel | None:
+    """Fit one model on all rows, which are read more than once, with MLlib; ``None`` unless both labels occur."""
     count, ups, centers, scales = rows.agg(
         F.count("*"),
         F.sum("label"),
@@ -49,13 +70,13 @@ def pooled_coefficients(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         F.array(*[scale_of(F.stddev_pop(name)) for name in features]),
     ).first()
     if not count or ups in (0, count):
-        return spark.createDataFrame([], _TERMS)
+        return None
 
     scaled = F.array(*[(F.col(name) - center) / scale for name, center, scale in zip(features, centers, scales)])
     # MLlib penalises against the mean loss, so a weight of 1/n gives the objective on the summed loss.
     regression = LogisticRegression(regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-8)
     model = regression.fit(rows.select(array_to_vector(scaled).alias("features"), "label"))
-    return spark.createDataFrame(_terms(features, centers, scales, [*model.coefficients, model.intercept]), _TERMS)
+    return LinearModel(features, centers, scales, model.coefficients.tolist(), model.intercept)
 
 
 def separate_coefficients(series: Series, features: Sequence[str], label: str) -> DataFrame:
@@ -97,6 +118,30 @@ def logistic_walk_forward(series: Series, features: Sequence[str], label: str, f
     return rows.groupBy(*series.keys).applyInArrow(fit_and_score, rows.select(*kept).schema.add("p_up", "double"))
 
 
+def logistic_outlook(series: Series, features: Sequence[str], label: str, trains: Column, ready: Column) -> DataFrame:
+    """The last row of each series with ``n_train`` and ``p_up``, from a model of its rows for which ``trains`` holds.
+
+    Each series must fit a task. ``p_up`` is NULL unless the last row is ``ready`` and both labels were trained on.
+    """
+    kept = [*series.keys, *series.order]
+    rows = series.rows(*features, label, trains.alias("trains"), ready.alias("ready"))
+    order = [(name, "ascending") for name in series.order]
+
+    def fit_and_forecast(table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        known, last, p_up = table.filter(table["trains"]), table.slice(len(table) - 1), [None]
+        if len(known) and last["ready"][0].as_py():
+            matrix = stack_columns(known, features)
+            center, scale = _standardisation(matrix)
+            if (weights := newton_fit((matrix - center) / scale, known[label].to_numpy())) is not None:
+                p_up = _sigmoid((stack_columns(last, features) - center) / scale @ weights[:-1] + weights[-1])
+        forecast = last.select(kept).append_column("n_train", pa.array([len(known)]))
+        return forecast.append_column("p_up", pa.array(p_up, pa.float64()))
+
+    schema = rows.select(*kept).schema.add("n_train", "long").add("p_up", "double")
+    return rows.groupBy(*series.keys).applyInArrow(fit_and_forecast, schema)
+
+
 def _standardisation(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each column's mean and population deviation, or 1 in place of the deviation of a constant column."""
     deviation = (matrix - matrix[0]).std(axis=0)

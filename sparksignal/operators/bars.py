@@ -71,9 +71,11 @@ def _faults() -> dict[str, Column]:
 def inspect_bars(feed: DataFrame) -> DataFrame:
     """Each distinct delivery with its number of ``copies`` and the ``reasons`` to distrust it, if any."""
     corrected = (
-        feed.groupBy(*BAR_KEY)
+        feed.where("ts is not null")
+        .groupBy(*BAR_KEY)
         .agg(F.max("bar_id").alias("_newest"), F.min("bar_id").alias("_oldest"))
         .where("_newest > _oldest")
+        .withColumn("_spread", F.lit(0).cast("long"))
     )
     faults = {"repeated": F.col("copies") > 1, **_faults()}
     reasons = F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()]))
@@ -81,7 +83,10 @@ def inspect_bars(feed: DataFrame) -> DataFrame:
         *[F.any_value(name).alias(name) for name in feed.columns if name not in ("symbol", "bar_id")],
         F.count("*").alias("copies"),
     )
-    return deliveries.join(corrected, list(BAR_KEY), "left").select(*feed.columns, "copies", reasons.alias("reasons"))
+    # Undated rows match nothing, and a symbol's would all go to one task if their id didn't spread them.
+    deliveries = deliveries.withColumn("_spread", F.expr("nvl2(ts, 0, bar_id)"))
+    judged = deliveries.join(corrected, [*BAR_KEY, "_spread"], "left")
+    return judged.select(*feed.columns, "copies", reasons.alias("reasons"))
 
 
 def fault_counts(feed: DataFrame, offenders: DataFrame) -> DataFrame:
@@ -105,13 +110,14 @@ def backfill(stored: DataFrame, vendor: DataFrame) -> DataFrame:
     return stored.join(offered, list(BAR_KEY), "full").select(*BAR_KEY, *values, origin.alias("origin"))
 
 
-def adjust_closes(feed: DataFrame, actions: DataFrame) -> DataFrame:
-    """Scale each close by the ``factor`` of all later splits and dividends, so that these don't look like returns.
+def action_history(feed: DataFrame, actions: DataFrame, *values: str) -> Series:
+    """Each symbol's bars, with its splits and dividends slotted in just before the first bar of their ex-date.
 
-    Actions take their place in the symbol's history just before the ex-date's first bar. A forward pass then gives
-    each dividend the close it is measured against, and a backward pass multiplies the factors up, with no range join.
+    ``is_bar`` tells the two apart, and ``last_close`` is the latest known close. An action has its ``own_factor`` on
+    earlier prices, unless its amount is unusable or a dividend isn't covered by the close before it.
     """
-    bars = feed.select(*BAR_KEY, F.lit(True).alias("is_bar"), F.col("bar_id").alias("_version"), usable("close"))
+    own = [F.lit(True).alias("is_bar"), F.col("bar_id").alias("_version"), *map(usable, ("close", *values))]
+    bars = feed.select(*BAR_KEY, *own)
     notices = actions.where(F.col("kind").isin("split", "dividend")).select(
         "symbol",
         F.col("ex_date").cast("timestamp_ntz").alias("ts"),
@@ -123,16 +129,22 @@ def adjust_closes(feed: DataFrame, actions: DataFrame) -> DataFrame:
     events = bars.unionByName(notices, allowMissingColumns=True).where(F.col("ts").isNotNull())
     own_factor = F.expr(
         """case when kind = 'split' and amount > 0 then 1 / amount
-                when kind = 'dividend' and amount < last_close then 1 - amount / last_close
-                else 1 end"""
-    )
-    history = (
-        Series.of(events, ["symbol"], ["ts", "is_bar", "kind"], version="_version")
-        .forward_fill({"last_close": F.col("close")})
-        .accumulate({"factor": (F.product, own_factor)}, backward=True)
+                when kind = 'dividend' and amount < last_close then 1 - amount / last_close end"""
     )
+    history = Series.of(events, ["symbol"], ["ts", "is_bar", "kind"], version="_version")
+    return history.forward_fill({"last_close": F.col("close")}).with_columns({"own_factor": own_factor})
+
+
+def adjust_closes(feed: DataFrame, actions: DataFrame, *values: str) -> DataFrame:
+    """Scale each close by the ``factor`` of all later splits and dividends, so that these don't look like returns.
+
+    A backward pass over the :func:`action_history` multiplies the factors up, with no range join. The other named
+    ``values`` are passed on unscaled.
+    """
+    later = {"factor": (F.product, F.expr("coalesce(own_factor, 1)"))}
+    history = action_history(feed, actions, *values).accumulate(later, backward=True)
     adjusted = (F.col("close") * F.col("factor")).alias("adjusted_close")
-    return history.rows().where("is_bar").select(*BAR_KEY, "close", "factor", adjusted)
+    return history.rows().where("is_bar").select(*BAR_KEY, "close", "factor", adjusted, *values)
 
 
 def survivorship_gap(feed: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksignal.functions.numeric import all_known, flag, probability, threshold_predict
-from sparksignal.operators.bars import BAR_KEY, price_series, usable
+from sparksignal.functions.numeric import all_known, flag, positive, probability, threshold_predict
+from sparksignal.operators.bars import BAR_KEY, price_series
 from sparksignal.operators.keyed import latest
 from sparksignal.operators.rolling import relative_change
 from sparksignal.operators.series import Series
@@ -25,15 +25,18 @@ def realised_returns(feed: DataFrame) -> DataFrame:
     return relative_change(priced, "close", 1, "returns").rows("returns").where(all_known("returns"))
 
 
-def score_outcomes(scores: DataFrame, feed: DataFrame, *carried: str) -> Series:
+def score_outcomes(scores: DataFrame, feed: DataFrame, *carried: str, with_gap: bool = False) -> Series:
     """One series per model and symbol of the valid forecasts whose bar, and a bar before it, have a price.
 
     Rows have ``p_up``, ``returns``, ``label``, ``prediction``, ``correct`` and the ``carried`` score columns.
+    ``with_gap`` adds ``opening_gap``, the change from the previous close to the bar's open if that is usable.
 
     Forecasts are slotted into their symbol's history just ahead of the bar they are about. A single shuffle by
     symbol then settles the versions of both, finds the closes and leaves the result laid out for the ledger.
     """
-    bars = feed.select(*BAR_KEY, F.lit(True).alias("is_bar"), F.col("bar_id").alias("_version"), usable("close"))
+    changes = {"returns": "close", "opening_gap": "open"} if with_gap else {"returns": "close"}
+    prices = [positive(name).alias(name) for name in changes.values()]
+    bars = feed.select(*BAR_KEY, F.lit(True).alias("is_bar"), F.col("bar_id").alias("_version"), *prices)
     forecasts = scores.select(
         *BAR_KEY,
         F.lit(False).alias("is_bar"),
@@ -46,21 +49,21 @@ def score_outcomes(scores: DataFrame, feed: DataFrame, *carried: str) -> Series:
     history = Series.of(events, ["symbol"], ["ts", "is_bar", "model"], version="_version")
 
     def matched(rows: DataFrame) -> DataFrame:
-        own_close = F.max("close").over(Window.partitionBy(*BAR_KEY))
-        return rows.withColumn("close", own_close).where(all_known("p_up", "close", "previous_close"))
+        own_prices = {name: F.max(name).over(Window.partitionBy(*BAR_KEY)) for name in changes.values()}
+        return rows.withColumns(own_prices).where(all_known("p_up", "close", "previous_close"))
 
     return (
         history.forward_fill({"previous_close": F.col("close")})
         .regroup(STRATEGY_KEY, ["ts"], matched)
         .with_columns(
             {
-                "returns": F.col("close") / F.col("previous_close") - 1,
+                **{change: F.col(price) / F.col("previous_close") - 1 for change, price in changes.items()},
                 "label": flag(F.col("close") > F.col("previous_close")),
                 "prediction": threshold_predict("p_up"),
             }
         )
         .with_columns({"correct": F.col("label") == F.col("prediction")})
-        .keep(*carried, "p_up", "returns", "label", "prediction", "correct")
+        .keep(*carried, "p_up", *changes, "label", "prediction", "correct")
     )
 
 

@@ -14,10 +14,11 @@ from sparksignal.runtime import shuffle_tasks
 
 # Requests meet bars in stretches of time that hold about this many bars of a symbol.
 _BARS_PER_STRETCH = 1024
+REQUESTS_PER_TASK = 256
 
 
 def requested_histories(
-    feed: DataFrame, requests: DataFrame, window: int = 20, requests_per_task: int = 256
+    feed: DataFrame, requests: DataFrame, window: int = 20, requests_per_task: int = REQUESTS_PER_TASK
 ) -> DataFrame:
     """The bars of each request, with returns and volatility as if nothing before its start were known.
 
@@ -30,27 +31,33 @@ def requested_histories(
     series = price_series(extents.join(feed).where("ts between first_ts and last_ts"), "close")
     series = series.forward_fill({"priced_at": F.expr("if(close is null, null, ts)")})
     series = lags(returns_and_volatility(series, window), "priced_at", {"returns_from": 1, "volatility_from": window})
-    bars = extents.join(series.rows()).select(*series.columns, _stretch(F.col("ts")).alias("stretch"))
+    return _serve(series.rows(), requests, extents, requests_per_task).selectExpr(
+        "request_id",
+        "ts",
+        "symbol",
+        "close",
+        "if(returns_from >= start_ts, returns, null) as returns",
+        "if(returns_from >= start_ts, log_returns, null) as log_returns",
+        "if(volatility_from >= start_ts, volatility, null) as volatility",
+    )
+
+
+def bars_per_request(bars: DataFrame, requests: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
+    """Each of the bars, which are read twice, once for every ``request_id`` whose symbol and range it is in."""
+    requests = requests.where("start_ts <= end_ts")
+    served = _serve(bars, requests, _wanted_extents(bars, requests), requests_per_task)
+    return served.select("request_id", *bars.columns)
+
 
+def _serve(bars: DataFrame, requests: DataFrame, extents: Lookup, requests_per_task: int) -> DataFrame:
+    bars = extents.join(bars).select(*bars.columns, _stretch(F.col("ts")).alias("stretch"))
     covered = F.sequence(_stretch(F.greatest("start_ts", "first_ts")), _stretch(F.least("end_ts", "last_ts")))
     pieces = (
         extents.join(requests)
         .where("start_ts <= last_ts and end_ts >= first_ts")
         .select("request_id", "symbol", "start_ts", "end_ts", F.explode(covered).alias("stretch"))
     )
-    return (
-        _meet(bars, pieces, requests_per_task)
-        .where("ts between start_ts and end_ts")
-        .selectExpr(
-            "request_id",
-            "ts",
-            "symbol",
-            "close",
-            "if(returns_from >= start_ts, returns, null) as returns",
-            "if(returns_from >= start_ts, log_returns, null) as log_returns",
-            "if(volatility_from >= start_ts, volatility, null) as volatility",
-        )
-    )
+    return _meet(bars, pieces, requests_per_task).where("ts between start_ts and end_ts")
 
 
 def _wanted_extents(feed: DataFrame, requests: DataFrame) -> Lookup:

@@ -5,6 +5,8 @@ A label whose future isn't there is 0, and ``label_known`` tells it from a real
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ MARKET_STATES = ("Bearish", "Bullish")
 HORIZON = 20
 # Returns that cancel out to within this are no rise.
 _FLAT = 1e-12
+_STATE_LABEL = ("label", "label_known", "label_end")
 
 
 def next_direction(series: Series, value: str, next_value: str, label: str = "label") -> Series:
@@ -50,12 +53,22 @@ def market_state(series: Series, horizon: int = HORIZON) -> Series:
 
 
 def market_state_training_set(prices: Series, horizon: int = HORIZON) -> Series:
-    """The bars that have all nine features, with these and their market-state label.
+    """The bars that have all nine features, with these and their market-state label."""
+    return _with_features(market_state(simple_returns(prices), horizon).drop("forward_sum"), *_STATE_LABEL)
 
-    Labels see every bar. Features see only the complete ones, so a gap doesn't void the windows that follow it.
-    """
-    labels = ("label", "label_known", "label_end")
-    labelled = market_state(simple_returns(prices), horizon).drop("forward_sum")
+
+def training_sets_by_horizon(prices: Series, horizons: Sequence[int]) -> DataFrame:
+    """The rows of :func:`market_state_training_set` for each ``horizon``, with the features computed only once."""
+    labelled = simple_returns(prices)
+    for horizon in horizons:
+        own = F.struct(F.lit(horizon).alias("horizon"), *_STATE_LABEL)
+        labelled = market_state(labelled, horizon).with_columns({f"ahead_{horizon}": own})
+    names = [f"ahead_{horizon}" for horizon in horizons]
+    return _with_features(labelled, *names).rows(*FEATURES, F.inline(F.array(*names)))
+
+
+def _with_features(labelled: Series, *labels: str) -> Series:
+    """Labels see every bar. Features see only the complete ones, so a gap doesn't void the windows that follow it."""
     featured = financial_features(labelled.where(all_known("close", "volume", "returns")))
     return featured.keep(*FEATURES, *labels).where(all_known(*FEATURES))
 

@@ -83,18 +83,22 @@ def calendar_folds(series: Series, boundaries: Sequence[date | str], gap: int =
     Earlier rows train, except for the last ``gap`` of each series, which get the role ``gap`` because their labels
     reach into the tested period.
     """
+    ts = series.order[0]
+    return deal_to_periods(lags(series, ts, {"_reach": -gap}).rows(), boundaries, ts, "_reach").drop("_reach")
+
+
+def deal_to_periods(rows: DataFrame, boundaries: Sequence[date | str], ts: str, reach: str) -> DataFrame:
+    """The :func:`calendar_folds` of rows whose column ``reach`` already holds the last time that their label sees."""
     periods = [
         F.struct(F.lit(fold).alias("fold"), instant(start).alias("_start"), instant(end).alias("_end"))
         for fold, (start, end) in enumerate(pairwise(boundaries), start=1)
     ]
-    ts, start = F.col(series.order[0]), F.col("_start")
+    start = F.col("_start")
     return (
-        lags(series, series.order[0], {"_reach": -gap})
-        .rows()
-        .select("*", F.inline(F.array(*periods)))
-        .where(ts < F.col("_end"))
-        .withColumn("role", F.when(ts >= start, TEST).when(F.col("_reach") < start, TRAIN).otherwise(GAP))
-        .drop("_reach", "_start", "_end")
+        rows.select("*", F.inline(F.array(*periods)))
+        .where(F.col(ts) < F.col("_end"))
+        .withColumn("role", F.when(F.col(ts) >= start, TEST).when(F.col(reach) < start, TRAIN).otherwise(GAP))
+        .drop("_start", "_end")
     )
 
 

@@ -40,12 +40,17 @@ def monthly_features(max_lag: int = 12) -> list[str]:
     return [*(f"lag{back}" for back in range(1, max_lag + 1)), "season_lag", "sin12", "cos12"]
 
 
-def monthly_supervised_table(months: Series, max_lag: int = 12, season: int = 12) -> Series:
-    """The months that have a value ``y``, all ``monthly_features`` and a next value ``y_next``.
+def monthly_feature_table(months: Series, max_lag: int = 12, season: int = 12) -> Series:
+    """Every month with its value ``y``, the ``monthly_features``, the next value ``y_next`` and the label ``up``.
 
-    The input has one row for every month, so that an offset in rows is one in months. ``up`` is the label.
+    The input has one row for every step of its grid, so that an offset in rows is one in steps.
     """
     offsets = {**{f"lag{back}": back for back in range(1, max_lag + 1)}, "season_lag": season}
     months = months.with_columns({"y": F.col("value"), **cyclical_month("month")})
     months = next_direction(lags(months, "y", offsets), "y", "y_next", "up")
-    return months.keep("y", *monthly_features(max_lag), "y_next", "up").where(all_known("y", "y_next", *offsets))
+    return months.keep("y", *monthly_features(max_lag), "y_next", "up")
+
+
+def monthly_supervised_table(months: Series, max_lag: int = 12, season: int = 12) -> Series:
+    """The rows of :func:`monthly_feature_table` in which nothing is missing."""
+    return monthly_feature_table(months, max_lag, season).where(all_known("y", "y_next", *monthly_features(max_lag)))

@@ -78,8 +78,8 @@ SELECT symbol, ts::DATE AS day, count(*) AS n_bars, first(open ORDER BY ts) FILT
        max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close, sum(volume) AS volume
 FROM ({PRICES}) WHERE close IS NOT NULL GROUP BY ALL"""
 
-ADJUSTED_CLOSES = f"""
-WITH prices AS MATERIALIZED ({PRICES}),
+_ACTION_FACTORS = f"""
+prices AS MATERIALIZED ({PRICES}),
 notices AS (
     SELECT * FROM corporate_actions WHERE ex_date IS NOT NULL
     QUALIFY action_id = max(action_id) OVER (PARTITION BY symbol, ex_date, kind)),
@@ -89,10 +89,27 @@ priced AS (
 factors AS (
     SELECT *, CASE WHEN kind = 'split' THEN 1 / amount
                    WHEN kind = 'dividend' AND amount < price THEN 1 - amount / price END AS own
-    FROM priced)
+    FROM priced)"""
+
+ADJUSTED_CLOSES = f"""
+WITH {_ACTION_FACTORS}
 SELECT p.symbol, ts, close, coalesce(product(own), 1) AS factor, close * factor AS adjusted_close
 FROM prices p LEFT JOIN factors f ON p.symbol = f.symbol AND ex_date > ts::DATE GROUP BY p.symbol, ts, close"""
 
+MARKET_ANOMALIES = f"""
+WITH {_ACTION_FACTORS},
+scored AS (
+    SELECT *, if(lag(volatility) OVER w >= 1e-7, returns / lag(volatility) OVER w, NULL) AS score,
+           lead(close) OVER w AS next_close, lag(close IGNORE NULLS) OVER w AS old_close,
+           lag(if(close IS NULL, NULL, ts::DATE) IGNORE NULLS) OVER w AS old_day
+    FROM ({with_volatility(PRICES)}) WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, returns, score,
+       CASE WHEN EXISTS (FROM factors f WHERE f.symbol = s.symbol AND own IS NOT NULL
+                                          AND ex_date > old_day AND ex_date <= ts::DATE) THEN 'corporate_action'
+            WHEN next_close IS NULL THEN 'unconfirmed'
+            WHEN abs(next_close - old_close) + 1e-9 < abs(next_close - close) THEN 'spike' ELSE 'jump' END AS kind
+FROM scored s WHERE abs(score) > 4"""
+
 SURVIVORSHIP_GAP = f"""
 WITH months AS (
     SELECT symbol, date_trunc('month', ts)::DATE AS month, arg_max(close, ts) / arg_min(close, ts) - 1 AS change

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import period_start
 from sparksignal.functions.trading import RiskLimits, TradingRules
-from sparksignal.jobs.trading import publish_evaluation
+from sparksignal.jobs.trading import backtest_portfolios, publish_evaluation
 from sparksignal.operators import forecasts, metrics, strategy
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import simple_returns
@@ -93,6 +93,12 @@ def trading_performance(spark: SparkSession, folder: str) -> DataFrame:
     return strategy.trading_performance(_ledger(spark, folder))
 
 
+def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's daily results as one equally weighted portfolio, after costs and slippage."""
+    inputs = table_path(folder, "model_scores"), table_path(folder, "bars")
+    return backtest_portfolios(spark, *inputs, fresh_location(spark, "portfolios"))
+
+
 def risk_gated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Trading with confidence-sized positions that stops for good at a drawdown of over 2%."""
     ledger = strategy.risk_gated_ledger(_outcomes(spark, folder))

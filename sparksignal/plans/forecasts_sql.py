@@ -109,6 +109,23 @@ TRADE_LEDGER = with_net_returns(_POSITIONS, _STRATEGY)
 EQUITY_DRAWDOWN = f"SELECT model, symbol, ts, equity, peak, drawdown FROM ({_with_drawdown(TRADE_LEDGER)})"
 TRADING_PERFORMANCE = performance_of(TRADE_LEDGER, _STRATEGY)
 
+PORTFOLIO_BACKTEST = f"""
+WITH opens AS (
+    SELECT symbol, ts, if(open > 0, open / lag(close) OVER ({BY_SYMBOL}) - 1, 0) AS gap
+    FROM ({PRICES}) WHERE close IS NOT NULL),
+fills AS (
+    SELECT *, coalesce((position - lag(position) OVER (PARTITION BY {_STRATEGY} ORDER BY ts)) * gap, 0) AS slippage
+    FROM ({TRADE_LEDGER}) JOIN opens USING (symbol, ts)),
+holdings AS (
+    SELECT model, symbol, ts::DATE AS day, product(1 + net_return - slippage) - 1 AS filled,
+           product(1 + net_return) - 1 AS ideal
+    FROM fills GROUP BY ALL),
+days AS (
+    SELECT model, day, count(*) AS n_symbols, avg(filled) AS daily_return, avg(ideal) - avg(filled) AS slippage_cost,
+           product(1 + avg(filled)) OVER (PARTITION BY model ORDER BY day) AS equity
+    FROM holdings GROUP BY model, day)
+SELECT *, equity / nullif(max(equity) OVER (PARTITION BY model ORDER BY day), 0) - 1 AS drawdown FROM days"""
+
 _GATED_POSITIONS = f"""
 SELECT model, symbol, ts, returns,
        coalesce(ts > min(ts) FILTER ({BREACH}) OVER (PARTITION BY model, symbol), false) AS stopped,

@@ -11,15 +11,26 @@ import pytest
 from pytest import approx
 
 from sparksignal import cli
-from sparksignal.jobs import direction, ingest, market_state, shapes, stores, text, trading
+from sparksignal.jobs import direction, features, ingest, market_state, shapes, stores, text, trading
 from sparksignal.models.forest import Forest
 from sparksignal.models.logistic import newton_fit
 from sparksignal.operators.supervised import LAG_FEATURES, monthly_features
 from sparksignal.plans import bars_sql, forecasts_sql, indicators_sql, models, monthly_sql, splits_sql
 from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import SchemaError, table_path
+from sparksignal.sources.training_state import TrainingCheckpoints
 from tests import odd_tables
-from tests.support import assert_same_rows, data_folder, records, roc_area, run_sql, write_files, write_table
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    deliveries,
+    random_closes,
+    records,
+    roc_area,
+    run_sql,
+    write_files,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -72,9 +83,40 @@ def test_backfilling_twice_changes_nothing(spark, odd_folder, tmp_path):
     assert_same_rows(stores.backfill_bars(spark, *inputs, str(tmp_path)), run_sql(odd_folder, bars_sql.BACKFILLED_BARS))
 
 
+def test_backfilling_again_takes_in_a_newer_feed(spark, odd_folder, tmp_path):
+    lines, output = table_path(odd_folder, "bar_file_lines"), str(tmp_path / "out")
+    stores.backfill_bars(spark, write_table(tmp_path, "bars", odd_tables.bars()[::2]), lines, output, "year")
+    merged = stores.backfill_bars(spark, table_path(odd_folder, "bars"), lines, output, "year")
+    assert_same_rows(merged, run_sql(odd_folder, bars_sql.BACKFILLED_BARS))
+
+
+def test_a_refresh_reads_only_the_end_of_a_long_history(spark, tmp_path):
+    bars = write_table(tmp_path, "bars", deliveries("A", random_closes(731, 1), start=datetime(2023, 1, 1)))
+    store = features.FeatureStore(spark, str(tmp_path / "out"))
+    store.build(spark.read.parquet(bars).where("received_at < '2024-12-01'"))
+    files = tmp_path.glob("out/features/*/*/*.parquet")
+    old_files = {file: file.read_bytes() for file in files if "2024-11" not in file.parent.name}
+    # Made unreadable for the test, so that a refresh which opens them fails.
+    for file in old_files:
+        file.write_bytes(b"unreadable")
+    store.refresh(spark.read.parquet(bars), spark.read.parquet(bars).where("received_at >= '2024-12-01'"))
+    for file, content in old_files.items():
+        file.write_bytes(content)
+    assert len(old_files) == 22 and len(list(tmp_path.glob("out/features/v000002*/ts_month=*"))) == 1
+    assert_same_rows(store.read(), run_sql(str(tmp_path), bars_sql.REFRESHED_FEATURES))
+
+
+def test_only_the_files_of_chosen_symbols_are_loaded(spark, results, tmp_path):
+    files = {f"{name}_data.csv": ["timestamp,close", "2024-01-02,5"] for name in ("A", "a", "B C", "Ø")}
+    folder = write_files(tmp_path / "in", files)
+    cli.main(["load-bar-files", "--folder", folder, "--output", results.location, "--symbols", "A", "B C", "Ø", "X"])
+    assert {row.symbol for row in results.read("bars").collect()} == {"A", "B C", "Ø"}
+
+
 def test_refreshing_features_twice_changes_nothing(spark, odd_folder, tmp_path):
     for _ in range(2):
-        stored = stores.refresh_features(spark, table_path(odd_folder, "bars"), str(tmp_path), "2024-12-01", "quarter")
+        bars = table_path(odd_folder, "bars")
+        stored = features.refresh_features(spark, bars, str(tmp_path), "2024-12-01", "quarter")
     assert_same_rows(stored, run_sql(odd_folder, bars_sql.REFRESHED_FEATURES))
     assert [folder.name for folder in tmp_path.glob("features/v000003*/ts_quarter=*")] == ["ts_quarter=2024-10-01"]
 
@@ -129,6 +171,33 @@ def test_a_loaded_model_scores_as_it_did_before_saving(spark, odd_folder):
     assert [row["p_up"] for row in rows] == approx([row["p_up_before_save"] for row in rows], abs=1e-12)
 
 
+def test_scoring_from_a_bounded_warm_up_equals_scoring_from_all_history(spark):
+    rows = models.saved_model_scores(spark, data_folder("sf0.01")).toArrow().to_pandas()
+    assert list(rows["p_up"]) == approx(list(rows["p_up_before_save"]), abs=1e-12)
+    assert roc_area(*rows.query("label_known")[["label", "p_up"]].T.values) >= 0.57
+
+
+def test_quarterly_forests_rank_later_bars_better_than_chance(spark):
+    rows = models.quarterly_predictions(spark, data_folder("sf0.01")).where("label_known").toArrow()
+    assert roc_area(rows["label"], rows["p_up"]) >= 0.57
+
+
+def test_the_backtested_forest_foresees_the_state_of_the_bar_it_last_saw(spark):
+    ledger = models.forest_backtest(spark, data_folder("sf0.01")).where("p_up is not null").toArrow().to_pandas()
+    states = f"""
+    SELECT symbol, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS ts, label, label_known
+    FROM ({indicators_sql.MARKET_STATE_LABELS})"""
+    rows = ledger.merge(run_sql(data_folder("sf0.01"), states).to_pandas().query("label_known"))
+    assert roc_area(rows["label"], rows["p_up"]) >= 0.57
+
+
+def test_the_feature_most_correlated_with_the_target_ranks_first_or_second(spark):
+    ranking = records(models.top_features(spark, data_folder("sf0.01")), "rank")
+    rows = run_sql(data_folder("sf0.01"), splits_sql.LAG_FEATURE_TABLE).to_pandas()
+    assert rows[list(LAG_FEATURES)].corrwith(rows["target"]).abs().idxmax() in [row["feature"] for row in ranking[:2]]
+    assert sum(row["importance"] for row in ranking) == approx(1)
+
+
 def test_without_training_rows_nothing_is_saved_or_scored(spark, odd_folder, results):
     bars = table_path(odd_folder, "bars")
     assert market_state.train(spark, bars, results.location, "2000-01-01").isEmpty()
@@ -149,6 +218,16 @@ def test_retraining_uses_what_was_known_and_is_not_repeated(spark, odd_folder, t
     assert_same_rows(retrain(), first)
 
 
+def test_retraining_finishes_a_quarter_that_was_scored_halfway(spark, tmp_path):
+    def retrain(count: int):
+        feed = write_table(tmp_path, "bars", deliveries("A", random_closes(count, 2), start=datetime(2024, 7, 1)))
+        return market_state.retrain_quarterly(spark, feed, str(tmp_path / "out"), 2024, depth=2, horizon=5)
+
+    assert retrain(92 + 40).count() == 40
+    assert retrain(92 + 92).count() == 92
+    assert len(list(tmp_path.glob("out/*/model/*"))) == 1
+
+
 def test_later_bars_never_change_the_forests_trades(spark, tmp_path):
     def ledger(name: str, bars: list[dict]):
         (tmp_path / name).mkdir()
@@ -204,29 +283,55 @@ def _held_out_accuracy(results: Results, rows: list[dict], scores: str) -> float
     return accuracy
 
 
-def test_text_classifier_learns_and_restarts_from_its_model(spark, results, monkeypatch):
+def test_text_classifier_learns_and_reuses_its_model_only_for_the_same_samples(spark, results, monkeypatch):
     inputs = _shared("sample_rows"), _shared("token_vocab")
     first = text.classify_text(spark, *inputs, results.location)
     assert _held_out_accuracy(results, records(first), "scores") >= 0.9
     monkeypatch.setattr(text, "fit_token_classifier", _refuse)
     assert_same_rows(text.classify_text(spark, *inputs, results.location), first)
+    with pytest.raises(AssertionError, match="done again"):
+        text.classify_text(spark, _shared("sample_rows", "sf0.001"), inputs[1], results.location)
 
 
-def test_language_model_learns_and_keeps_two_checkpoints(spark, results, tmp_path, monkeypatch):
-    inputs = _shared("sample_rows"), _shared("token_vocab")
+_ENCODER_INPUTS = ("sample_rows", "token_vocab", "token_vectors", "encoder_weights")
+
+
+def test_language_model_learns_and_a_restart_ends_the_same_with_two_checkpoints(spark, results, tmp_path, monkeypatch):
+    inputs, save, saved = list(map(_shared, _ENCODER_INPUTS)), TrainingCheckpoints.save, []
     first = text.finetune_language_model(spark, *inputs, results.location)
     assert _held_out_accuracy(results, records(first), "scores") >= 0.9
-    assert sorted(folder.name[-5:] for folder in tmp_path.glob("out/checkpoints/*")) == ["step2", "step3"]
-    from_given_weights = text.finetune_language_model(spark, *inputs, f"{tmp_path}/again", results.path("pretrained"))
-    assert_same_rows(from_given_weights, first, 1e-5)
-    monkeypatch.setattr(text, "train_epoch", _refuse)
-    assert_same_rows(text.finetune_language_model(spark, *inputs, results.location), first, 1e-5)
+    losses = records(results.read("training_loss"), "step")
+    assert [row["step"] for row in losses[:3]] == [10, 20, 30] and losses[-1]["loss"] < losses[0]["loss"]
 
+    def stop_after_the_third(checkpoints, steps, state):
+        save(checkpoints, steps, state)
+        saved.append(checkpoints.steps())
+        if len(saved) == 3:
+            raise InterruptedError
 
-@pytest.mark.parametrize("job", [text.classify_text, text.finetune_language_model])
-def test_text_jobs_score_odd_samples(spark, odd_folder, results, job):
-    inputs = table_path(odd_folder, "sample_rows"), table_path(odd_folder, "token_vocab")
-    rows = records(job(spark, *inputs, results.location))
+    monkeypatch.setattr(TrainingCheckpoints, "save", stop_after_the_third)
+    with pytest.raises(InterruptedError):
+        text.finetune_language_model(spark, *inputs, f"{tmp_path}/again")
+    assert_same_rows(text.finetune_language_model(spark, *inputs, f"{tmp_path}/again"), first, 1e-6)
+    steps = [row["step"] for row in losses]
+    assert saved == [steps[: last + 1][-2:] for last in range(len(steps))]
+    assert len(list(tmp_path.glob("again/checkpoints/*.npz"))) == 2
+
+
+def test_a_half_written_checkpoint_is_passed_over(spark, tmp_path):
+    checkpoints = TrainingCheckpoints(spark, str(tmp_path), "some training")
+    for steps in (10, 20):
+        checkpoints.save(steps, {"w": np.full(2000, steps)})
+    # Cut short for the test, as a stop in mid-write would leave it.
+    (tmp_path / "checkpoint-1.npz").write_bytes((tmp_path / "checkpoint-1.npz").read_bytes()[:5000])
+    steps, state = TrainingCheckpoints(spark, str(tmp_path), "some training").last()
+    assert steps == state["w"][0] == 10
+    assert TrainingCheckpoints(spark, str(tmp_path), "another training").last() == (0, None)
+
+
+@pytest.mark.parametrize("job, tables", [(text.classify_text, 2), (text.finetune_language_model, 4)])
+def test_text_jobs_score_odd_samples(spark, odd_folder, results, job, tables):
+    rows = records(job(spark, *(table_path(odd_folder, name) for name in _ENCODER_INPUTS[:tables]), results.location))
     assert len(rows) == 198 and _held_out_accuracy(results, rows, "scores") >= 0.9
 
 
