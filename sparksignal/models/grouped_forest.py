@@ -3,6 +3,7 @@
 There is a row for every tree that an example takes part in. Each level counts the classes on either side of every
 node's candidate cuts, picks the best cut by Gini impurity, and moves the rows down. Counts are reduced before the
 shuffle, so a group of any size is spread over tasks, and they are integers, so the layout never changes a tree.
+A node is named by a 64-bit hash of its group, tree and path, which also supplies its random choices.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ MAX_FEATURES = 63 // _BIN_BITS
 _CUTS = 4
 # Votes are summed as whole multiples of this fraction.
 _VOTE_UNITS = 2**40
-_NODE = ("fit", "tree", "node")
 
 
 def score_groups(
@@ -43,7 +43,7 @@ def score_groups(
     rows = rows.withColumn("fit", F.xxhash64(*group))
     members, levels = _bootstrapped(_binned(rows, order, features, forest.seed), forest), []
     for depth in range(forest.depth + 1):
-        levels.append(materialize(_descend(members, len(features), forest.seed, last=depth == forest.depth)))
+        levels.append(materialize(_descend(members, len(features), last=depth == forest.depth)))
         members = levels[-1].where("vote is null")
         if members.isEmpty():
             break
@@ -74,24 +74,25 @@ def _bootstrapped(rows: DataFrame, forest: Forest) -> DataFrame:
     thresholds = accumulate(math.exp(-1) / math.factorial(count) for count in range(9))
     copies = F.when(F.isnull("label"), 0).otherwise(sum((F.col("lot") > limit).cast("int") for limit in thresholds))
     members = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))).withColumn("lot", lot)
-    return members.withColumns({"copies": copies, "node": F.lit(1).cast("long")}).where("copies > 0 or label is null")
+    root = F.xxhash64(F.lit(forest.seed), "fit", "tree")
+    return members.withColumns({"copies": copies, "node": root}).where("copies > 0 or label is null")
 
 
 def _bin_of(feature: str) -> str:
     return f"(shiftright(bins, {_BIN_BITS} * {feature}) & {_BINS - 1})"
 
 
-def _offers(feature_count: int, seed: int) -> dict[str, Column]:
+def _offers(feature_count: int) -> dict[str, Column]:
     """The random choices of a node: the square root of the number of features, and the first cut."""
     subsets = list(combinations(range(feature_count), math.isqrt(feature_count)))
-    subset = F.pmod(F.hash(F.lit(seed), "tree", "node"), F.lit(len(subsets)))
+    subset = F.shiftrightunsigned("node", 32) % len(subsets)
     offers = {f"feature{slot}": F.expr(f"array{(*choices, 0)}")[subset] for slot, choices in enumerate(zip(*subsets))}
-    return offers | {"first_cut": F.pmod(F.hash(F.lit(seed), "node", "tree"), F.lit(_BINS // _CUTS))}
+    return offers | {"first_cut": F.pmod("node", F.lit(_BINS // _CUTS))}
 
 
-def _descend(members: DataFrame, feature_count: int, seed: int, last: bool) -> DataFrame:
+def _descend(members: DataFrame, feature_count: int, last: bool) -> DataFrame:
     """The rows one level down. Test rows in a leaf get its ``vote``; a node without test rows isn't grown further."""
-    offers = _offers(feature_count, seed)
+    offers = _offers(feature_count)
     cuts = [(name, f"first_cut + {at}") for name in list(offers)[:-1] for at in range(0, _BINS, _BINS // _CUTS)]
     tallies, choices = ["sum(copies) as n", "sum(copies * label) as ups", "count_if(label is null) as tested"], []
     for number, (feature, cut) in enumerate(cuts):
@@ -100,14 +101,15 @@ def _descend(members: DataFrame, feature_count: int, seed: int, last: bool) -> D
         purity = f"pow({ups}, 2) / {n} + pow(ups - {ups}, 2) / (n - {n})"
         choices.append(f"if({n} in (0, n), null, struct({purity} as purity, {feature} as feature, {cut} as cut))")
 
-    nodes = members.withColumns(offers).groupBy(*_NODE).agg(*map(F.expr, tallies)).where("n > 0 and tested > 0")
+    nodes = members.withColumns(offers).groupBy("node").agg(*map(F.expr, tallies)).where("n > 0 and tested > 0")
     best = F.expr(f"if({last} or ups in (0, n), null, greatest({', '.join(choices)}))")
     nodes = nodes.withColumns(offers).withColumn("best", best)
     vote = F.expr(f"if(best is null, bigint(ups / n * {_VOTE_UNITS}), null) as vote")
+    # Both sides are far larger than the files they come from suggest, so neither may be picked for a broadcast.
     return (
         members.drop("vote")
-        .join(nodes.select(*_NODE, "best.feature", "best.cut", vote), list(_NODE))
+        .join(nodes.select("node", "best.feature", "best.cut", vote).hint("merge"), "node")
         .where("vote is null or label is null")
-        .withColumn("node", F.expr(f"2 * node + int({_bin_of('feature')} > cut)"))
-        .select(*_NODE, "row", "label", "copies", "bins", "vote")
+        .withColumn("node", F.expr(f"xxhash64(node, {_bin_of('feature')} > cut)"))
+        .select("node", "fit", "row", "label", "copies", "bins", "vote")
     )
