@@ -6,6 +6,8 @@ are called, and an empty table passes through all of them. The operators' docstr
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparksignal.llm import queries
@@ -13,7 +15,8 @@ from sparksignal.llm.exact_copies import drop_copies
 from sparksignal.llm.language import keep_identified, train_language_model
 from sparksignal.llm.mixing import mix_sources
 from sparksignal.llm.simhash import drop_near_duplicates
-from sparksignal.runtime import materialize, release, spread
+from sparksignal.runtime import materialize, open_session, release, scratch_scope, spread
+from sparksignal.sources.results import Results, fingerprint
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def store_stages(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result under ``output``, and skip those finished for these documents."""
+    results, docs = Results(spark, output), queries.read_documents(spark, folder)
+    source = docs.agg(fingerprint("*")).first()[0]
+    for name, stage in STAGES:
+        if not results.has(name, source):
+            with scratch_scope(spark):
+                results.store(name, stage(spark, docs, folder), source=source)
+        docs = results.read(name)
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--folder", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where each stage's result is stored")
+    store_stages(open_session("corpus pipeline"), **vars(parser.parse_args())).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -35,3 +35,17 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_rerun_skips_the_stages_that_are_finished_for_the_same_documents(spark, tmp_path, monkeypatch):
+    def count_call(_, docs, folder):
+        calls.append(folder)
+        return docs
+
+    calls, folders = [], [str(tmp_path / name) for name in ("one", "other")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("counted", count_call)])
+    for folder in folders:
+        documents(spark, [folder]).write.parquet(table_path(folder, "documents"))
+        for _ in range(2):
+            assert corpus_pipeline.store_stages(spark, folder, str(tmp_path / "out")).first().text == folder
+    assert calls == folders
