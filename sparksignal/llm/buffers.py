@@ -24,6 +24,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_one_list(values: pa.Array) -> pa.ListArray:
+    """A column with a single row that lists all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Runs of consecutive items whose sizes add up to at most ``limit`` plus the size of their last item."""
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sparksignal.llm.suffixes.ranking import Answers, Block, Keys, find_ties, rank_records, read_blocks
-from sparksignal.llm.suffixes.records import as_strings, pack, runs, side_by_side, sort_records
+from sparksignal.llm.suffixes.records import count_smaller, pack, runs, side_by_side, sort_records
 from sparksignal.runtime import materialize, release
 
 # Up to this depth a prefix is no larger than the record that a merge would need, so it is sorted as it is.
@@ -77,8 +77,8 @@ def _name_triples(text: Text) -> Text:
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in read_blocks(batches):
-            wanted = _wanted_samples(block["wanted"])
-            names = block["answer"] if "answer" in block else runs(block["symbols"], _sampled(len(block["symbols"])), 3)
+            wanted, places = _wanted_samples(block["wanted"]), _sampled(len(block["wanted"]))
+            names = block["answer"] if "answer" in block else runs(block["symbols"], places, 3)
             yield pa.record_batch({"block": [number], "symbols": [pack(names)], "wanted": [pack(wanted)]})
 
     fields = "block bigint, symbols binary, wanted binary"
@@ -129,7 +129,7 @@ class Prefixes:
         return _evenly_spaced(sample[np.argsort(self.ranks(sample))], ranges)
 
     def ranges(self, records: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.searchsorted(as_strings(bounds), as_strings(records))
+        return count_smaller(bounds, records)
 
 
 @dataclass(frozen=True)

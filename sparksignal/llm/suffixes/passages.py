@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.llm.buffers import flat_bytes, small_batches
 from sparksignal.llm.columns import text_or_empty, unwrap, wrap
-from sparksignal.llm.suffixes.difference_cover import Text, repeated_prefixes, sampling_period
-from sparksignal.llm.suffixes.ranking import MAX_RANGES
-from sparksignal.llm.suffixes.records import pack, unpack
+from sparksignal.llm.suffixes.difference_cover import Text, repeated_prefixes
+from sparksignal.llm.suffixes.layout import lay_out, locate_repeats
+from sparksignal.llm.suffixes.ranking import records_per_range
 from sparksignal.llm.suffixes.suspects import suspect_stretches
 from sparksignal.runtime import materialize, release, setting, shuffle_tasks
 
@@ -23,7 +19,6 @@ BLOCK_BYTES = 1 << 20
 
 # Each step is stored, so its shuffle files can go as soon as it ends instead of piling up through the recursion.
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_DOCUMENT = "struct<id_hash:bigint,text_hash:bigint>"
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -52,68 +47,25 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
     stretches = materialize(suspect_stretches(texts.where(F.octet_length("text") >= length), length))
     size = stretches.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = min(shuffle_tasks(texts.sparkSession), math.ceil((size + 1) / block_bytes))
-    blocks = materialize(_lay_out(stretches, tasks, length, block_bytes))
+    blocks = materialize(lay_out(stretches, tasks, length, block_bytes))
     release(stretches)
 
-    text = Text(blocks.select("block", "symbols", "wanted"), range_records=max(block_bytes, size // MAX_RANGES))
+    text = Text(blocks.select("block", "symbols", "wanted"), records_per_range(size, block_bytes // 4))
     repeated = repeated_prefixes(text, length)
-    spans = _to_spans(blocks.drop("symbols").join(repeated.rows, "block"), length)
+    spans = locate_repeats(blocks.drop("symbols").join(repeated.rows, "block"), length)
     spans = spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     spans = materialize(spans.select("document", _merged(F.col("spans")).alias("removed")))
     release(blocks, repeated.table)
     return spans
 
 
-def _lay_out(stretches: DataFrame, tasks: int, length: int, block_bytes: int) -> DataFrame:
-    """Join stretches into blocks, and note for each where it came from and where it is placed.
-
-    Stretches with the same lowest anchor are put side by side, with that anchor at the same phase of the sampling.
-    Near copies then yield the same records at every level, and their block sends those only once.
-    """
-    period = sampling_period(length)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", block_bytes):
-            data, offsets = flat_bytes(batch["text"])
-            sizes, leads = np.diff(offsets), -batch["anchor_at"].to_numpy() % period
-            rooms = -(-(leads + sizes) // period) * period
-            places = np.cumsum(rooms) - rooms + leads
-            symbols, wanted = np.zeros((2, rooms.sum(), 1), np.uint8)
-            for place, offset, size in zip(places, offsets, sizes):
-                symbols[place : place + size, 0] = data[offset : offset + size]
-                wanted[place : place + size - length + 1] = 1
-            origins = pa.StructArray.from_arrays([batch["document"], batch["start"], places], ["document", "start", "at"])
-            origins = pa.ListArray.from_arrays([0, len(batch)], origins)
-            yield pa.record_batch({"symbols": [pack(symbols)], "wanted": [pack(wanted)], "origins": origins})
-
-    order = ["anchor", "document", "start"]
-    fields = f"symbols binary, wanted binary, origins array<struct<document:{_DOCUMENT},start:int,at:bigint>>"
-    blocks = stretches.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(join, fields)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
-
-
-def _to_spans(blocks: DataFrame, length: int) -> DataFrame:
-    """One span of a document for each run of consecutive suffixes with a repeated prefix."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for wanted, answer, origins in zip(batch["wanted"], batch["answer"], batch["origins"]):
-                repeated = unpack(wanted.as_py())[:, 0].astype(bool)
-                repeated[repeated.copy()] = unpack(answer.as_py())[:, 0]
-                firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-                documents, starts, places = origins.values.flatten()
-                owners = np.searchsorted(places.to_numpy(), firsts, "right") - 1
-                moved = (starts.to_numpy() - places.to_numpy())[owners]
-                ends = stops - 1 + length + moved
-                yield pa.record_batch({"document": documents.take(owners), "start": firsts + moved, "end": ends})
-
-    return blocks.mapInArrow(locate, f"document {_DOCUMENT}, start bigint, end bigint")
-
-
 def _merged(spans: Column) -> Column:
     """Spans that ascend in start and in end, with those that touch or overlap joined."""
-    opening = F.filter(spans, lambda span, at: (at == 0) | (span["start"] > F.get(spans, at - 1)["end"]))
-    closing = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (F.get(spans, at + 1)["start"] > span["end"]))
+
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(F.get(spans, at)["start"] > F.get(spans, at - 1)["end"], F.lit(True))
+
+    opening, closing = F.filter(spans, lambda _, at: gap_before(at)), F.filter(spans, lambda _, at: gap_before(at + 1))
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 

@@ -21,7 +21,10 @@ Block = dict[str, np.ndarray]
 
 # Bounds the sample and the range bounds that every task gets. Beyond it ranges grow instead of multiplying.
 MAX_RANGES = 100_000
+# A range of this size is sorted within the processor's cache.
+RANGE_RECORDS = 1 << 18
 _SAMPLES_PER_RANGE = 48
+_PARCELS = "range bigint, block bigint, size bigint, content binary"
 
 
 class Keys(Protocol):
@@ -51,6 +54,11 @@ class Answers(NamedTuple):
     table: DataFrame
 
 
+def records_per_range(records: int, usual: int = RANGE_RECORDS) -> int:
+    """The size of range to ask for when there are at most so many records."""
+    return max(usual, records // MAX_RANGES)
+
+
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
     """Rows of a ``block`` number and packed matrices, unpacked one at a time."""
     for batch in batches:
@@ -103,8 +111,8 @@ def _ask_ranges(
 ) -> DataFrame:
     """Store each range's answer to each block's parcel.
 
-    A block also posts itself a note, under a negative range. For each of its records that holds the range it was sent
-    to, or minus the distance back to the equal record that went in its place.
+    A block also posts itself a note, which one of the ranges passes on under the range -1. For each of the block's
+    records it holds the range it was sent to, or minus the distance back to the equal record that went in its place.
     """
     bounds = blocks.sparkSession.sparkContext.broadcast(_sample_bounds(blocks, keys, range_records))
 
@@ -120,19 +128,19 @@ def _ask_ranges(
             ranges = np.flatnonzero(sizes)
             parcels = np.split(records.take(stable_order(note[sent]), axis=0), np.cumsum(sizes[ranges]))[:-1]
             contents = [_pack_numbers(note), *(pack(parcel.T) for parcel in parcels)]
-            yield _parcels(np.append(-1 - number, ranges), np.full(len(contents), number), contents)
+            carrier = np.random.default_rng(number).choice(ranges)
+            yield _parcels([carrier, *ranges], [number] * len(contents), [0, *sizes[ranges]], contents)
 
     def reply(parcels: pa.Table) -> pa.Table:
-        if parcels["range"][0].as_py() < 0:
-            return parcels.append_column("size", pa.array([0]))
-        records = [unpack(content).T for content in parcels["content"].to_pylist()]
-        sizes = [len(parcel) for parcel in records]
-        answers = np.split(answer(np.ascontiguousarray(np.concatenate(records))), np.cumsum(sizes)[:-1])
-        replies = _parcels(parcels["range"].to_numpy(), parcels["block"].to_numpy(), list(map(_pack_numbers, answers)))
-        return pa.table(replies).append_column("size", pa.array(sizes))
+        parcels = parcels.sort_by("size")
+        ranges, numbers, sizes, contents = (column.to_pylist() for column in parcels.columns)
+        notes = sizes.count(0)
+        records = np.ascontiguousarray(np.hstack([unpack(content) for content in contents[notes:]]).T)
+        answers = np.split(answer(records), np.cumsum(sizes[notes:-1], dtype=int))
+        ranges[:notes], contents[notes:] = [-1] * notes, map(_pack_numbers, answers)
+        return pa.table(_parcels(ranges, numbers, sizes, contents))
 
-    fields = "range bigint, block bigint, content binary"
-    return materialize(blocks.mapInArrow(post, fields).groupBy("range").applyInArrow(reply, f"{fields}, size bigint"))
+    return materialize(blocks.mapInArrow(post, _PARCELS).groupBy("range").applyInArrow(reply, _PARCELS))
 
 
 def _gather(table: DataFrame, finish: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -149,8 +157,8 @@ def _gather(table: DataFrame, finish: Callable[[np.ndarray, np.ndarray, np.ndarr
     return table.drop("size").groupBy("block").applyInArrow(gather, "block bigint, answer binary")
 
 
-def _parcels(ranges: np.ndarray, blocks: np.ndarray, contents: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"range": ranges, "block": blocks, "content": pa.array(contents, pa.binary())})
+def _parcels(ranges: list[int], blocks: list[int], sizes: list[int], contents: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"range": ranges, "block": blocks, "size": sizes, "content": contents})
 
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:

@@ -43,11 +43,6 @@ def side_by_side(fields: list[np.ndarray]) -> np.ndarray:
     return joined
 
 
-def as_strings(records: np.ndarray) -> np.ndarray:
-    """Each record as one value that NumPy can compare and search."""
-    return np.ascontiguousarray(records).view(f"S{records.shape[1]}")[:, 0]
-
-
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sorting order of keys that leave room for an index in 64 bits; sorting values beats ``argsort``."""
     index_bits = np.uint64(len(keys).bit_length())
@@ -59,12 +54,34 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 
 
 def sort_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Radix sort: the order of the records, and for each place in it the first place that holds an equal record."""
-    digits = _digits(records, (64 - len(records).bit_length()) // 8)
-    order = stable_order(digits[-1])
+    """The order of the records, and for each place in it the first place that holds an equal record.
+
+    One pass sorts by the leading bits in which the records differ. Only those that tie there need a radix sort.
+    """
+    free_bits = 64 - len(records).bit_length()
+    lead = _lead(records)
+    lead -= lead.min(initial=np.iinfo(np.uint64).max)
+    lead >>= np.uint64(max(0, int(lead.max(initial=0)).bit_length() - free_bits))
+    order, first_equal = stable_order(lead), np.arange(len(records))
+    same = np.pad(np.diff(lead[order]) == 0, 1)
+    tied = np.flatnonzero(same[1:] | same[:-1])
+
+    digits = _digits(records.take(order[tied], axis=0), free_bits // 8)
+    among_tied = stable_order(digits[-1])
     for digit in reversed(digits[:-1]):
-        order = order[stable_order(digit[order])]
-    return order, _first_equal(digits, order)
+        among_tied = among_tied[stable_order(digit[among_tied])]
+    order[tied], first_equal[tied] = order[tied[among_tied]], tied[_first_equal(digits, among_tied)]
+    return order, first_equal
+
+
+def count_smaller(bounds: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """For each record, how many of the ascending bounds are smaller. Searching in rough order is much faster."""
+    bound_leads, leads, counts = _lead(bounds), _lead(records), np.empty(len(records), np.int64)
+    order = stable_order(leads >> np.uint64(len(records).bit_length()))
+    counts[order] = np.searchsorted(bound_leads, leads[order])
+    unsure = np.flatnonzero(bound_leads.take(counts, mode="clip") == leads)
+    counts[unsure] = np.searchsorted(_as_strings(bounds), _as_strings(records[unsure]))
+    return counts
 
 
 def earlier_twins(records: np.ndarray) -> np.ndarray:
@@ -86,6 +103,15 @@ def mix(words: list[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def _as_strings(records: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(records).view(f"S{records.shape[1]}")[:, 0]
+
+
+def _lead(records: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each record as a number."""
+    return records[:, :8].view(">u8")[:, 0].astype(np.uint64) if records.shape[1] >= 8 else _digits(records, 8)[0]
+
+
 def _digits(records: np.ndarray, size: int) -> list[np.ndarray]:
     """The records cut into numbers of at most ``size`` bytes, the most significant first."""
     count, width = records.shape

@@ -14,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.llm.buffers import flat_bytes, small_batches
-from sparksignal.llm.suffixes.records import mix
+from sparksignal.llm.buffers import as_one_list, flat_bytes, small_batches
+from sparksignal.llm.suffixes.difference_cover import Prefixes
+from sparksignal.llm.suffixes.ranking import find_ties, records_per_range
+from sparksignal.llm.suffixes.records import mix, pack, unpack
+from sparksignal.runtime import materialize, release
 
 # A longer stretch is cut into overlapping ones, so that a huge document is spread over blocks.
 MAX_STARTS = 1 << 16
-_BYTES_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 16
+_BYTES_PER_BLOCK = 1 << 23
 
 
 def suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -28,11 +32,9 @@ def suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has a ``document`` key and a binary ``text``. Each stretch also gets the hash of its lowest ``anchor`` and
     that anchor's place ``anchor_at``, which similar stretches tend to share.
     """
-    radius = length // 8
-    once = _anchors(texts, radius).groupBy("anchor").agg(*map(F.first, ("id_hash", "text_hash", "at")), F.count("*"))
-    once = once.toDF("anchor", "id_hash", "text_hash", "at", "count").where("count = 1")
-    once = once.groupBy(F.struct("id_hash", "text_hash").alias("document")).agg(F.collect_list("at").alias("once"))
-    marked = texts.join(once, "document", "left").withColumn("once", F.sort_array(F.coalesce("once", F.array())))
+    radius = anchor_radius(length)
+    marked = texts.join(_anchors_that_occur_once(texts, radius), "document", "left")
+    marked = marked.withColumn("once", F.coalesce("once", F.array()))
 
     firsts = F.concat(F.array(F.lit(0)), F.transform("once", lambda at: at + 1))
     lasts = F.transform("once", lambda at: at + _anchor_bytes(radius) - 1 - length)
@@ -50,13 +52,18 @@ def suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     return _add_lowest_anchor(marked.select("document", F.inline(stretches)), radius)
 
 
+def anchor_radius(length: int) -> int:
+    """The size of anchors at which a string of ``length`` bytes nearly always holds a whole one."""
+    return length // 8
+
+
 def find_anchors(texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the place within it and the hash of every anchor with ``radius`` bytes on each side of its middle."""
     data, offsets = flat_bytes(texts)
     size = _anchor_bytes(radius)
     words = np.ndarray(len(data) + size, "<u8", np.append(data, np.zeros(size + 8, np.uint8)), strides=(1,))
-    pieces = range(0, len(data) + 1, _BYTES_AT_ONCE)
-    starts = np.concatenate([at + _lowest_middles(words[at : at + _BYTES_AT_ONCE + 2 * radius], radius) for at in pieces])
+    pieces = {at: words[at : at + _BYTES_AT_ONCE + 2 * radius] for at in range(0, len(data) + 1, _BYTES_AT_ONCE)}
+    starts = np.concatenate([at + _lowest_middles(piece, radius) for at, piece in pieces.items()])
     starts = starts[starts < len(data)]
     rows = np.searchsorted(offsets, starts, "right") - 1
     inside = starts + size <= offsets[rows + 1]
@@ -79,19 +86,39 @@ def _lowest_middles(words: np.ndarray, radius: int) -> np.ndarray:
     return np.flatnonzero(lots[radius:-radius] < np.minimum(lowest[: -radius - 1], lowest[radius + 1 :]))
 
 
-def _anchors(texts: DataFrame, radius: int) -> DataFrame:
+def _anchors_that_occur_once(texts: DataFrame, radius: int) -> DataFrame:
+    """For each document that has any, the ascending places of the anchors that occur ``once`` in the corpus."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 16 * _BYTES_AT_ONCE):
+        for batch in small_batches(batches, "text", _BYTES_PER_BLOCK):
             rows, places, hashes = find_anchors(batch["text"], radius)
-            id_hash, text_hash = batch["document"].take(rows).flatten()
-            yield pa.record_batch({"anchor": hashes, "id_hash": id_hash, "text_hash": text_hash, "at": places})
-
-    return texts.mapInArrow(find, "anchor bigint, id_hash bigint, text_hash bigint, at int")
+            if len(rows):
+                found = {"symbols": hashes[:, None], "wanted": rows[:, None] >= 0, "places": np.stack([rows, places])}
+                packed = {name: [pack(values.view(np.uint8))] for name, values in found.items()}
+                yield pa.record_batch(packed | {"documents": as_one_list(batch["document"])})
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, answer, documents in zip(batch["places"], batch["answer"], batch["documents"]):
+                rows, places = unpack(packed.as_py()).view(np.int64)[:, unpack(answer.as_py())[:, 0] == 0]
+                firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+                once = pa.ListArray.from_arrays(np.append(firsts, len(rows)), places.astype(np.int32))
+                yield pa.record_batch({"document": documents.values.take(rows[firsts]), "once": once})
+
+    document = texts.schema["document"].dataType.simpleString()
+    blocks = texts.mapInArrow(find, f"symbols binary, wanted binary, places binary, documents array<{document}>")
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    range_records = records_per_range(blocks.count() * _BYTES_PER_BLOCK // radius)
+    shared = find_ties(blocks.select("block", "symbols", "wanted"), Prefixes(1), range_records)
+    answered = blocks.select("block", "places", "documents").join(shared.rows, "block")
+    once = materialize(answered.mapInArrow(pick, f"document {document}, once array<int>"))
+    release(blocks, shared.table)
+    return once
 
 
 def _add_lowest_anchor(stretches: DataFrame, radius: int) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 16 * _BYTES_AT_ONCE):
+        for batch in small_batches(batches, "text", _BYTES_PER_BLOCK):
             rows, places, hashes = find_anchors(batch["text"], radius)
             lowest = np.lexsort((hashes, rows))[np.flatnonzero(np.diff(rows, prepend=-1))]
             anchor, anchor_at = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int32)
