@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparksignal.llm.salting import salted_join
+from sparksignal.llm.scratch import compacted
 from sparksignal.runtime import materialize, release
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, most_nodes: int) -> DataFrame:
     """For links between non-null integers ``low < high``: every linked ``node`` and a ``label`` for its component.
 
     Each step merges every node into the one of its neighbourhood that hashes lowest. That shrinks any graph by a
-    constant factor on average, so even a long chain takes a logarithmic number of steps. Every step is stored.
+    constant factor on average, so even a long chain takes a logarithmic number of steps. Every step is stored, in
+    files sized for ``most_nodes``.
     """
     steps = []
-    links = materialize(links.select("low", "high").distinct())
-    while not links.isEmpty():
+    links = materialize(compacted(links.select("low", "high").distinct(), most_nodes))
+    while count := links.count():
         ends = links.select("low", "high", F.explode(F.array("low", "high")).alias("node"))
-        steps.append(materialize(_leaders(ends, seed=len(steps))))
+        steps.append(materialize(compacted(_leaders(ends, seed=len(steps)), 2 * count)))
         moved = salted_join(ends, steps[-1], ["node"], ["low", "high"])
         moved = moved.groupBy(F.struct("low", "high")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        contracted = materialize(moved.select("low", "high").where("low < high").distinct())
+        contracted = materialize(compacted(moved.select("low", "high").where("low < high"), count))
         release(links)
         links = contracted
 

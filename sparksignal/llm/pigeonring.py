@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparksignal.llm.buffers import portions
+from sparksignal.llm.scratch import compacted
 from sparksignal.operators.keyed import Lookup
 from sparksignal.runtime import materialize
 
@@ -27,7 +28,7 @@ _FINGERPRINTS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class Ring:
-    """The lowest ``bits`` bits of a number as a ring of 2d+1 segments, so that each chain starts with two equal ones."""
+    """The lowest ``bits`` bits of a number as a ring of 2d+1 segments, so that a chain starts with two equal ones."""
 
     bits: int
     max_distance: int
@@ -69,19 +70,20 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
     """
     if not 0 <= max_distance <= 10:
         raise ValueError("The distance must be between 0 and 10 bits.")
-    links = [fingerprints.select(F.col("fingerprint").alias("low"), F.col("fingerprint").alias("high")).limit(0)]
+    if max_distance == 0:
+        return fingerprints.selectExpr("fingerprint as low", "fingerprint as high").limit(0)
     rows = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), F.col("fingerprint").alias("open_bits"))
-    ring = Ring(64, max_distance)
-    while max_distance:
+    ring, buckets = Ring(64, max_distance), []
+    while True:
         chains = _chains(rows, ring)
         limit = bucket_size if ring.remainder() != ring else 2**62
-        crowded = Lookup(chains.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"), ["bucket"])
-        links.append(_link_buckets(crowded.join(chains, "left_anti"), ring))
+        crowded = chains.groupBy("bucket").count().where(F.col("count") > limit).select("bucket")
+        crowded = Lookup(compacted(crowded, rows.count() * ring.segments // limit), ["bucket"])
+        buckets.append(_gathered(crowded.join(chains, "left_anti"), ring))
         if not crowded.size:
-            break
+            return _link_buckets(reduce(DataFrame.union, buckets), max_distance)
         rows = materialize(crowded.join(chains, "left_semi").select(*rows.columns))
         ring = ring.remainder()
-    return reduce(DataFrame.union, links)
 
 
 def _chains(rows: DataFrame, ring: Ring) -> DataFrame:
@@ -99,19 +101,31 @@ def _chains(rows: DataFrame, ring: Ring) -> DataFrame:
     return rows.select("fingerprint", F.inline(F.array(*map(chain, range(ring.segments)))))
 
 
-def _link_buckets(chains: DataFrame, ring: Ring) -> DataFrame:
+def _gathered(chains: DataFrame, ring: Ring) -> DataFrame:
+    members = F.collect_list(F.struct("fingerprint", "start", "turned")).alias("members")
+    buckets = chains.groupBy("bucket").agg(members).where(F.size("members") > 1)
+    return buckets.select(F.lit(ring.bits).alias("bits"), "members")
+
+
+def _link_buckets(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """One Python step serves the buckets of all rings, so that a task needs only one worker process."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["members"].value_lengths().to_numpy()
-            for rows in portions(sizes, _FINGERPRINTS_AT_ONCE):
-                prints, starts, turned = (field.to_numpy() for field in batch["members"][rows].flatten().flatten())
-                roots = _roots(len(prints), *_close_pairs(sizes[rows], prints, starts, turned, ring))
-                low, high = np.sort([prints, prints[roots]], axis=0)
-                yield pa.record_batch({"low": low[low < high], "high": high[low < high]})
+            bits = batch["bits"].to_numpy()
+            for own in np.unique(bits).tolist():
+                yield from _spanning_links(batch["members"].filter(bits == own), Ring(own, max_distance))
 
-    members = F.collect_list(F.struct("fingerprint", "start", "turned")).alias("members")
-    buckets = chains.groupBy("bucket").agg(members).where(F.size("members") > 1)
-    return buckets.select("members").mapInArrow(link, "low bigint, high bigint")
+    return buckets.mapInArrow(link, "low bigint, high bigint")
+
+
+def _spanning_links(buckets: pa.ListArray, ring: Ring) -> Iterator[pa.RecordBatch]:
+    sizes = buckets.value_lengths().to_numpy()
+    for rows in portions(sizes, _FINGERPRINTS_AT_ONCE):
+        prints, starts, turned = (field.to_numpy() for field in buckets[rows].flatten().flatten())
+        roots = _roots(len(prints), *_close_pairs(sizes[rows], prints, starts, turned, ring))
+        low, high = np.sort([prints, prints[roots]], axis=0)
+        yield pa.record_batch({"low": low[low < high], "high": high[low < high]})
 
 
 def within_budgets(differences: np.ndarray, starts: np.ndarray, ring: Ring) -> np.ndarray:

@@ -14,6 +14,7 @@ from sparksignal.llm.columns import let, lower_ascii, text_or_empty, unwrap, wor
 from sparksignal.llm.components import connected_components
 from sparksignal.llm.pigeonring import hamming_links
 from sparksignal.llm.salting import salted_join
+from sparksignal.llm.scratch import compacted
 from sparksignal.operators.keyed import Lookup
 from sparksignal.runtime import materialize, release
 
@@ -51,7 +52,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     long texts count whole. Repeated rows share a group. A null id names a group only if the group has no other id.
     Other columns are ignored, and an empty table gives no rows.
     """
-    groups = _groups(documents, shingle_words, max_distance)
+    groups = _groups(materialize(fingerprints(documents, shingle_words)), max_distance)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size")
 
 
@@ -59,9 +60,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Exactly one row of each of the :func:`near_duplicate_groups`, that of the smallest id, with its own columns."""
     identity = ["doc_id", "text_hash"]
     is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
-    members = _groups(documents, shingle_words, max_distance).where("group_size > 1")
+    prints = materialize(fingerprints(documents, shingle_words))
+    count, members = prints.count(), _groups(prints, max_distance).where("group_size > 1")
     verdicts = members.groupBy(*identity, is_first.alias("stays")).count().where("NOT stays OR count > 1")
-    verdicts = materialize(verdicts.select(*identity, "stays"))
+    verdicts = materialize(compacted(verdicts.select(*identity, "stays"), count))
 
     rows = wrap(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     kept = Lookup(verdicts, identity).join(rows, "left_anti")
@@ -71,13 +73,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     return unwrap(kept)
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     """Copies share a fingerprint, and the search sees each fingerprint once, so their number costs nothing."""
-    prints = materialize(fingerprints(documents, shingle_words))
-    distinct = materialize(prints.select("fingerprint").distinct())
-    labels = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "label")
+    count = prints.count()
+    distinct = materialize(compacted(prints.select("fingerprint").distinct(), count))
+    labels = connected_components(hamming_links(distinct, max_distance), count).toDF("fingerprint", "label")
     labelled = salted_join(prints, labels, ["fingerprint"], ["doc_id"], "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
+    labelled = materialize(compacted(labelled.withColumn("label", F.coalesce("label", "fingerprint")), count))
     release(prints, distinct)
 
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first")
