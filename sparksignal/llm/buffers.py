@@ -8,6 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default suits short rows. With documents it makes both the executor and its workers reserve hundreds of
+    megabytes outside the heap, which they then keep.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +53,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, limit: int) -> I
     for batch in batches:
         for rows in portions(pc.binary_length(batch[text]).to_numpy(), limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def enumerate_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksignal.llm.buffers import enumerate_repeats, flat_bytes
+from sparksignal.llm.buffers import enumerate_repeats, flat_bytes, limit_arrow_batches
 from sparksignal.llm.byte_network import PADDING, ByteNetwork, log_softmax
 from sparksignal.llm.columns import uniform, unwrap, wrap
 from sparksignal.operators.keyed import Lookup
@@ -102,6 +102,7 @@ def _identified(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
+    limit_arrow_batches(documents.sparkSession)
     found = predict(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
     rows = wrap(documents, found=F.when(_has_letter(), found))
     return rows.withColumns(

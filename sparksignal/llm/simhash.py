@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.llm.buffers import portions
+from sparksignal.llm.buffers import limit_arrow_batches, portions
 from sparksignal.llm.columns import let, lower_ascii, text_or_empty, unwrap, words, wrap
 from sparksignal.llm.components import connected_components
 from sparksignal.llm.pigeonring import hamming_links
@@ -39,6 +39,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         for batch in batches:
             yield batch.drop_columns("hashes").append_column("fingerprint", _majority_bits(batch["hashes"]))
 
+    limit_arrow_batches(documents.sparkSession)
     shingles = let(words(lower_ascii(text_or_empty())), hashes).alias("hashes")
     hashed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), shingles)
     return hashed.mapInArrow(vote, "doc_id bigint, text_hash bigint, fingerprint bigint")

@@ -12,14 +12,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from sparksignal.llm.buffers import cut_bytes, enumerate_repeats, flat_bytes, portions, small_batches
+from sparksignal.llm.buffers import (
+    cut_bytes,
+    enumerate_repeats,
+    flat_bytes,
+    limit_arrow_batches,
+    portions,
+    small_batches,
+)
 from sparksignal.llm.columns import text_or_empty
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORD_BYTES_AT_ONCE = 16 << 10
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 48 << 20
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -42,6 +49,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_token
             encoder = encoder or MemoEncoder(Tokenizer.from_str(shared.value), by_words)
             yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), end_id, max_tokens)
 
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(documents["doc_id"].cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
