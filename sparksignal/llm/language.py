@@ -129,8 +129,9 @@ def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> DataFra
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of symbols from each of the ascending starts, padded from its end on."""
+    """A row of symbols from each of the ascending starts, padded from its end on. A to Z are read as lower case."""
     stretch = np.pad(data[starts[0] : starts[-1] + WINDOW_BYTES].astype(np.int16), (0, WINDOW_BYTES))
+    stretch[(stretch >= ord("A")) & (stretch <= ord("Z"))] += ord("a") - ord("A")
     windows = sliding_window_view(stretch, WINDOW_BYTES)[starts - starts[0]]
     windows[np.arange(WINDOW_BYTES) >= (ends - starts)[:, None]] = PADDING
     return windows

@@ -55,12 +55,13 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 def test_odd_rows_and_whole_texts(spark, model):
     mostly_second = f"{prose(1, 5_000, LETTERS['xa'])} {prose(2, 200_000, LETTERS['xb'])}"
-    texts = [None, "", "12 + 3!", mostly_second, "bad cab dab", "bad cab dab"]
-    rows = with_clashing_columns(documents(spark, texts, doc_id=[0, 1, 2, None, 4, 4]))
+    texts = [None, "", "12 + 3!", mostly_second, "bad cab dab", "bad cab dab", "BAD CAB DAB"]
+    rows = with_clashing_columns(documents(spark, texts, doc_id=[0, 1, 2, None, 4, 4, 6]))
     identified = identify_languages(rows, model)
     found = records(identified)
-    assert [row["lang_pred"] for row in found] == ["und", "und", "und", "xb", "xa", "xa"]
-    assert [row["score"] for row in found[:3]] == [0, 0, 0] and found[4]["score"] == pytest.approx(found[5]["score"])
+    assert [row["lang_pred"] for row in found] == ["und", "und", "und", "xb", "xa", "xa", "xa"]
+    assert [row["score"] for row in found[:3]] == [0, 0, 0]
+    assert [row["score"] for row in found[5:]] == pytest.approx([found[4]["score"]] * 2)
     assert_extra_columns_kept(found, "score")
 
     kept = keep_identified(rows, model)
