@@ -6,13 +6,17 @@ positions can be moved into the sample by one common shift of at most 2, so a fe
 any two suffixes, and the remaining ones are merged in.
 
 Suffixes are ordered by their first ``depth`` symbols. The depth falls to a third at each level, so the recursion
-ends after a few levels however long the repeats are, and neighbours tie exactly if they share that prefix.
+ends after a few levels however long the repeats are, and neighbours tie exactly if they share that prefix. When
+only the ties are wanted, suffixes whose names already show them to be unique are discarded before the merges
+(Dementiev et al., 2008).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +35,36 @@ class Text:
     """Rows of a ``block`` number, its packed ``symbols`` of ``width`` bytes, and the packed flags ``wanted``.
 
     Only the suffixes at wanted positions are sorted. Each block has one or more, with the whole prefix in the block.
-    A task sorts about ``range_records`` records at a time.
+    A task sorts about ``range_records`` records at a time. The scratch ``tables`` behind the blocks are released
+    once they have been used.
     """
 
     blocks: DataFrame
     range_records: int
     width: int = 1
+    tables: tuple[DataFrame, ...] = ()
 
 
 def rank_suffixes(text: Text, depth: int) -> Answers:
     """The inverse suffix array: a rank for each wanted suffix, shared by those that agree in ``depth`` symbols."""
-    return _sort_suffixes(text, depth, rank_records)
+    return _sort_suffixes(_texts_of_names(text, depth), depth, rank_records)
 
 
-def repeated_prefixes(text: Text, depth: int) -> Answers:
-    """For each wanted suffix, whether it shares ``depth`` symbols with a neighbour in the suffix array."""
-    return _sort_suffixes(text, depth, find_ties)
+def repeated_prefixes(text: Text, depth: int) -> DataFrame:
+    """Per ``block``, a stored ``answer`` for each wanted suffix: whether a neighbour shares its first symbols."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in read_blocks(batches):
+            tied = np.zeros_like(block["wanted"])
+            tied[block["sorted"] > 0] = block["answer"][:, 0]
+            yield pa.record_batch({"block": [number], "answer": [pack(tied[block["wanted"] > 0, None])]})
+
+    levels = _without_unique_suffixes(_texts_of_names(text, depth), depth)
+    ties = _sort_suffixes(levels, depth, find_ties)
+    flags = text.blocks.drop("symbols").join(levels[0].blocks.selectExpr("block", "wanted as sorted"), "block")
+    answers = materialize(flags.join(ties.rows, "block").mapInArrow(expand, "block bigint, answer binary"))
+    release(ties.table)
+    return answers
 
 
 def sampling_period(depth: int) -> int:
@@ -59,14 +77,20 @@ def _sample_depth(depth: int) -> int:
     return (depth - 2) // 3
 
 
-def _sort_suffixes(text: Text, depth: int, sort: Callable[[DataFrame, Keys, int], Answers]) -> Answers:
-    if depth <= _DIRECT_DEPTH:
+def _texts_of_names(text: Text, depth: int) -> list[Text]:
+    """The way down the recursion: the text, that of the names of its sampled triples, that of theirs, and so on."""
+    return [text] if depth <= _DIRECT_DEPTH else [text, *_texts_of_names(_name_triples(text), _sample_depth(depth))]
+
+
+def _sort_suffixes(levels: list[Text], depth: int, sort: Callable[[DataFrame, Keys, int], Answers]) -> Answers:
+    """The way up: rank the sampled suffixes by the levels below, then merge all suffixes of the first."""
+    text, *below = levels
+    if not below:
         return sort(text.blocks, Prefixes(depth), text.range_records)
-    names = _name_triples(text)
-    sample = rank_suffixes(names, _sample_depth(depth))
-    release(names.blocks)
+    sample = _sort_suffixes(below, _sample_depth(depth), rank_records)
+    release(*below[0].tables)
     blocks = materialize(text.blocks.join(sample.rows.toDF("block", "sample_ranks"), "block"))
-    release(sample.table, text.blocks)
+    release(sample.table, *text.tables)
     merged = sort(blocks, MergedSuffixes(depth, text.width, sample.width), text.range_records)
     release(blocks)
     return merged
@@ -82,13 +106,46 @@ def _name_triples(text: Text) -> Text:
             yield pa.record_batch({"block": [number], "symbols": [pack(names)], "wanted": [pack(wanted)]})
 
     fields = "block bigint, symbols binary, wanted binary"
-    if text.width == 1:
+    if text.width == 1 and not text.tables:
         # Three bytes, read as a number, are already their own rank among all possible triples.
-        return replace(text, blocks=text.blocks.mapInArrow(shorten, fields), width=3)
+        return Text(text.blocks.mapInArrow(shorten, fields), text.range_records, width=3)
     names = rank_records(text.blocks, SampledTriples(), text.range_records)
     blocks = materialize(text.blocks.drop("symbols").join(names.rows, "block").mapInArrow(shorten, fields))
     release(names.table)
-    return replace(text, blocks=blocks, width=names.width)
+    return Text(blocks, text.range_records, names.width, (blocks,))
+
+
+def _without_unique_suffixes(levels: list[Text], depth: int) -> list[Text]:
+    """The same texts, wanting only the suffixes that can still tie.
+
+    Equal prefixes lead, shift by shift, to equal prefixes on the last level, all of whose names are therefore shared.
+    """
+    if not levels[-1].tables:
+        return levels
+    flag_names = [f"wanted{level}" for level in range(len(levels))]
+    last_depth = reduce(lambda above, _: _sample_depth(above), levels[1:], depth)
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in read_blocks(batches):
+            wanted = block["wanted"] & _can_tie(len(block["wanted"]), len(flag_names) - 1, block["symbols"], last_depth)
+            wanted[block["wanted"].argmax()] = 1
+            flags = accumulate(flag_names[1:], lambda above, _: _wanted_samples(above), initial=wanted)
+            yield pa.record_batch({"block": [number]} | {name: [pack(own)] for name, own in zip(flag_names, flags)})
+
+    blocks = levels[0].blocks.drop("symbols").join(levels[-1].blocks.drop("wanted"), "block")
+    flags = materialize(blocks.mapInArrow(narrow, ", ".join(["block bigint", *map("{} binary".format, flag_names)])))
+    narrowed = [flags.selectExpr("block", f"{name} as wanted") for name in flag_names]
+    return [replace(text, blocks=text.blocks.drop("wanted").join(own, "block")) for text, own in zip(levels, narrowed)]
+
+
+def _can_tie(length: int, levels_below: int, last_names: np.ndarray, last_depth: int) -> np.ndarray:
+    """Flags the positions of a text from which shifts lead to ``last_depth`` shared names, which are the odd ones."""
+    if not levels_below:
+        shared = np.pad(last_names[:, -1] & 1, (0, last_depth))
+        return np.bitwise_and.reduce([shared[at : at + length] for at in range(last_depth)])[:, None]
+    sampled = _can_tie(2 * (length // 3 + 1), levels_below - 1, last_names, last_depth).reshape(2, -1)
+    flags = np.pad(sampled, ((1, 0), (0, 1))).T.ravel()
+    return (flags[:-2] | flags[1:-1] | flags[2:])[:length, None]
 
 
 def _sampled(length: int) -> np.ndarray:

@@ -52,10 +52,10 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
 
     text = Text(blocks.select("block", "symbols", "wanted"), records_per_range(size, block_bytes // 4))
     repeated = repeated_prefixes(text, length)
-    spans = locate_repeats(blocks.drop("symbols").join(repeated.rows, "block"), length)
+    spans = locate_repeats(blocks.drop("symbols").join(repeated, "block"), length)
     spans = spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     spans = materialize(spans.select("document", _merged(F.col("spans")).alias("removed")))
-    release(blocks, repeated.table)
+    release(blocks, repeated)
     return spans
 
 

@@ -7,14 +7,23 @@ each parcel in the order it came, so positions never travel.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparksignal.llm.suffixes.records import earlier_twins, from_numbers, pack, stable_order, unpack
+from sparksignal.llm.suffixes.records import (
+    earlier_twins,
+    from_numbers,
+    pack,
+    pack_all,
+    stable_order,
+    unpack,
+    unpack_all,
+)
 from sparksignal.runtime import materialize
 
 Block = dict[str, np.ndarray]
@@ -68,15 +77,19 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]
 
 
 def rank_records(blocks: DataFrame, keys: Keys, range_records: int) -> Answers:
-    """Numbers that are ordered as the records are, and equal exactly where these are."""
-    table = _ask_ranges(blocks, keys, range_records, keys.ranks)
-    sizes = dict(table.where("range >= 0").groupBy("range").sum("size").collect())
-    offsets = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))])
-    width = int(offsets[-1]).bit_length() // 8 + 1
+    """Numbers that are ordered as the records are, equal exactly where these are, and odd if they are shared."""
+
+    def answer(records: np.ndarray) -> np.ndarray:
+        ranks = keys.ranks(records)
+        return 2 * ranks + _is_shared(ranks)
 
     def finish(ranks: np.ndarray, ranges: np.ndarray, twins: np.ndarray) -> np.ndarray:
-        return from_numbers((ranks + offsets[ranges])[twins], width)
+        return from_numbers((ranks + offsets[ranges])[twins] | _is_shared(twins), width)
 
+    table = _ask_ranges(blocks, keys, range_records, answer)
+    sizes = dict(table.where("range >= 0").groupBy("range").sum("size").collect())
+    offsets = 2 * np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))])
+    width = int(offsets[-1]).bit_length() // 8 + 1
     return Answers(_gather(table, finish), width, table)
 
 
@@ -125,9 +138,8 @@ def _ask_ranges(
             if bounds.value is not None:
                 note[sent] = keys.ranges(records, bounds.value)
             sizes = np.bincount(note[sent])
-            ranges = np.flatnonzero(sizes)
-            parcels = np.split(records.take(stable_order(note[sent]), axis=0), np.cumsum(sizes[ranges]))[:-1]
-            contents = [_pack_numbers(note), *(pack(parcel.T) for parcel in parcels)]
+            ranges, order = np.flatnonzero(sizes), stable_order(note[sent])
+            contents = [*_pack_numbers(note, [len(note)]), *_pack_runs(records.take(order, axis=0), sizes[ranges])]
             carrier = np.random.default_rng(number).choice(ranges)
             yield _parcels([carrier, *ranges], [number] * len(contents), [0, *sizes[ranges]], contents)
 
@@ -135,9 +147,8 @@ def _ask_ranges(
         parcels = parcels.sort_by("size")
         ranges, numbers, sizes, contents = (column.to_pylist() for column in parcels.columns)
         notes = sizes.count(0)
-        records = np.ascontiguousarray(np.hstack([unpack(content) for content in contents[notes:]]).T)
-        answers = np.split(answer(records), np.cumsum(sizes[notes:-1], dtype=int))
-        ranges[:notes], contents[notes:] = [-1] * notes, map(_pack_numbers, answers)
+        answers = answer(_unpack_runs(contents[notes:]))
+        ranges[:notes], contents[notes:] = [-1] * notes, _pack_numbers(answers, sizes[notes:])
         return pa.table(_parcels(ranges, numbers, sizes, contents))
 
     return materialize(blocks.mapInArrow(post, _PARCELS).groupBy("range").applyInArrow(reply, _PARCELS))
@@ -147,10 +158,11 @@ def _gather(table: DataFrame, finish: Callable[[np.ndarray, np.ndarray, np.ndarr
     """Per block, ``finish`` of each record's answer and range, which are set where it was sent, and its twin."""
 
     def gather(replies: pa.Table) -> pa.Table:
-        note, *answers = map(_unpack_numbers, replies.sort_by("range")["content"].to_pylist())
+        contents = replies.sort_by("range")["content"].to_pylist()
+        note, answers = _unpack_numbers(contents[:1]), _unpack_numbers(contents[1:])
         sent = np.flatnonzero(note >= 0)
         values = np.zeros(len(note), np.int64)
-        values[sent[stable_order(note[sent])]] = np.concatenate(answers)
+        values[sent[stable_order(note[sent])]] = answers
         answer = finish(values, np.maximum(note, 0), np.arange(len(note)) + np.minimum(note, 0))
         return pa.table({"block": replies["block"][:1], "answer": [pack(answer)]})
 
@@ -161,10 +173,19 @@ def _parcels(ranges: list[int], blocks: list[int], sizes: list[int], contents: l
     return pa.record_batch({"range": ranges, "block": blocks, "size": sizes, "content": contents})
 
 
-def _pack_numbers(numbers: np.ndarray) -> bytes:
-    """Byte by byte rather than number by number, which compresses better."""
-    return pack(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+def _pack_runs(records: np.ndarray, sizes: Iterable[int]) -> list[bytes]:
+    """Consecutive runs of records, each byte by byte rather than record by record, which compresses better."""
+    return pack_all(records[start:stop].T for start, stop in pairwise(accumulate(sizes, initial=0)))
+
+
+def _unpack_runs(contents: list[bytes]) -> np.ndarray:
+    runs = [run.T for run in unpack_all(contents)]
+    return np.concatenate(runs, out=np.empty((sum(map(len, runs)), runs[0].shape[1]), np.uint8))
+
+
+def _pack_numbers(numbers: np.ndarray, sizes: Iterable[int]) -> list[bytes]:
+    return _pack_runs(numbers.astype("<i4").view(np.uint8).reshape(-1, 4), sizes)
 
 
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    return np.stack(unpack(packed), axis=1).view("<i4")[:, 0]
+def _unpack_numbers(contents: list[bytes]) -> np.ndarray:
+    return np.stack(np.hstack(unpack_all(contents)), axis=1).view("<i4")[:, 0]

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import zstandard
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pack_all(matrices: Iterable[np.ndarray]) -> list[bytes]:
+    """Each byte matrix as one compressed value."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [len(cells).to_bytes(4) + cells.shape[1].to_bytes(4) + compress(cells.ravel().data) for cells in matrices]
+
+
+def unpack_all(values: Iterable[bytes]) -> list[np.ndarray]:
+    """The inverse of :func:`pack_all`."""
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def matrix(packed: bytes) -> np.ndarray:
+        shape = int.from_bytes(packed[:4]), int.from_bytes(packed[4:8])
+        return np.ndarray(shape, np.uint8, decompress(memoryview(packed)[8:]))
+
+    return list(map(matrix, values))
+
+
 def pack(matrix: np.ndarray) -> bytes:
-    """A byte matrix as one compressed value."""
-    rows, width = matrix.shape
-    return rows.to_bytes(4) + width.to_bytes(4) + zstandard.compress(np.ascontiguousarray(matrix).ravel().data, 1)
+    """One byte matrix as a compressed value."""
+    return pack_all([matrix])[0]
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    shape = int.from_bytes(packed[:4]), int.from_bytes(packed[4:8])
-    return np.frombuffer(zstandard.decompress(memoryview(packed)[8:]), np.uint8).reshape(shape)
+    return unpack_all([packed])[0]
 
 
 def from_numbers(numbers: np.ndarray, width: int) -> np.ndarray:

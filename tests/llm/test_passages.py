@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from sparksignal.llm import queries
 from sparksignal.llm.suffixes.difference_cover import Text, rank_suffixes
@@ -55,12 +56,13 @@ def test_query_equals_brute_force(spark):
     assert any(0 < removed < size for _, size, removed, *_ in expected)
 
 
-def test_odd_rows_overlaps_and_the_exact_threshold(spark):
-    draw, length = random.Random(4), 24
-    passages = [prose(seed, 30)[:size] for seed, size in enumerate((23, 24, 25, 60))]
+@pytest.mark.parametrize("length", [24, 31])
+def test_odd_rows_overlaps_and_the_exact_threshold(spark, length):
+    draw = random.Random(4)
+    passages = [prose(seed, 30)[:size] for seed, size in enumerate((length - 1, length, length + 1, 60))]
     mixed = ["".join(draw.choice([*passages, prose(draw.random(), 2, "abé😀")]) for _ in range(5)) for _ in range(60)]
     halves = ["x" + prose(9, 9)[:15], prose(9, 9)[15:], prose(9, 9)]
-    periodic = ["a" * 24, "b" * 25, "cd" * 40_000, "\0" * 30]
+    periodic = ["a" * length, "b" * (length + 1), "cd" * 40_000, "\0" * 40]
     texts = [None, "", *[prose(8, 20)] * 2, *halves, *periodic, *mixed, f"{prose(7, 30_000)}{passages[1]}!"]
     rows = with_clashing_columns(documents(spark, texts, doc_id=[0, 1, 2, 2, *[None] * 10, *range(14, len(texts))]))
     found, expected = records(remove_repeated_passages(rows, length, block_bytes=4096)), brute_force(texts, length)
