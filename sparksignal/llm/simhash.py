@@ -63,12 +63,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
     prints = materialize(fingerprints(documents, shingle_words))
     count, members = prints.count(), _groups(prints, max_distance).where("group_size > 1")
-    verdicts = members.groupBy(*identity, is_first.alias("stays")).count().where("NOT stays OR count > 1")
-    verdicts = materialize(compacted(verdicts.select(*identity, "stays"), count))
+    decisions = members.groupBy(*identity, is_first.alias("stays")).count().where("NOT stays OR count > 1")
+    decisions = materialize(compacted(decisions.select(*identity, "stays"), count))
 
     rows = wrap(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    kept = Lookup(verdicts, identity).join(rows, "left_anti")
-    repeated = Lookup(verdicts.where("stays"), identity)
+    kept = Lookup(decisions, identity).join(rows, "left_anti")
+    repeated = Lookup(decisions.where("stays"), identity)
     if repeated.size:
         kept = kept.union(repeated.join(rows, "left_semi").dropDuplicates(identity))
     return unwrap(kept)

@@ -14,7 +14,7 @@ from tests.llm.corpus import assert_extra_columns_kept, documents, with_clashing
 from tests.support import assert_same_rows, data_folder, records
 
 
-def verdicts(marked) -> Counter:
+def decisions(marked) -> Counter:
     return Counter(map(tuple, marked.select("doc_id", "keep_id", "group_size", "kept").collect()))
 
 
@@ -29,15 +29,15 @@ def test_colliding_hashes_do_not_make_copies(spark):
     rows = documents(spark, ["ab", "cd", "AB", "É", "é", "cd"])
     marked = mark_copies(rows, queries.comparable_text(), content_hash=F.octet_length)
     expected = [(0, 0, 2, True), (1, 1, 2, True), (2, 0, 2, False), (3, 3, 1, True), (4, 4, 1, True), (5, 1, 2, False)]
-    assert verdicts(marked) == Counter(expected)
+    assert decisions(marked) == Counter(expected)
 
 
-def test_nulls_repeated_rows_and_long_texts(spark):
+def test_nulls_repeated_rows_and_long_texts(spark, either_join):
     long = "x" * 10**6
     texts, ids = [None, "", "a", "a", "a", "b", long + "1", long + "2", "c"], [0, 1, 2, 2, None, None, 6, 7, 2]
     marked = mark_copies(with_clashing_columns(documents(spark, texts, doc_id=ids)), F.col("text"), keep_largest=True)
     copies = [(0, 1, 2, False), (1, 1, 2, True), (2, 2, 3, True), (2, 2, 3, False), (None, 2, 3, False)]
-    assert verdicts(marked) == Counter(copies + [(doc_id, doc_id, 1, True) for doc_id in (None, 6, 7, 2)])
+    assert decisions(marked) == Counter(copies + [(doc_id, doc_id, 1, True) for doc_id in (None, 6, 7, 2)])
     assert_extra_columns_kept(records(marked), "kept")
 
 

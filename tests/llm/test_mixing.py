@@ -48,7 +48,7 @@ def test_query_meets_the_reshared_targets(spark):
     assert_on_target(found)
 
 
-def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
+def test_odd_rows_are_mixed_alike_under_any_partitioning(spark, either_join):
     texts = [None, "", "w " * 50_000, "a b", "a b", "c", *["one two three"] * 300]
     sources = ["blank", "blank", "é", None, None, None, *["Z", "a", None] * 100]
     rows = with_clashing_columns(documents(spark, texts, source=sources, doc_id=[0, 1, 2, 3, 3, None, *range(9, 309)]))

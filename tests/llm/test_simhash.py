@@ -69,7 +69,7 @@ def test_a_chain_and_a_star_become_one_component_each(spark):
     assert Counter(labels.values()) == {labels[0]: 41, labels[100]: 500}
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_join):
     long = prose(1, 200_000)
     texts = [None, " \t", long, f"{long.upper()} more", "É b", "É b", "é b", "É  B", "alone"]
     rows = with_clashing_columns(documents(spark, texts, doc_id=[1, 0, 2, 3, 4, 4, 4, None, None]))
