@@ -39,15 +39,16 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_token
     """
     if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor.")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _splits_like_gpt2(json.loads(definition))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker holds on to a broadcast value from task to task, so it also keeps the encoder that is put there.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        kept = shared.value
+        if "encoder" not in kept:
+            definition = kept["definition"]
+            kept["encoder"] = MemoEncoder(Tokenizer.from_str(definition), splits_at_words(json.loads(definition)))
         for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or MemoEncoder(Tokenizer.from_str(shared.value), by_words)
-            yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), end_id, max_tokens)
+            yield _pieces(batch["doc_id"], *kept["encoder"].encode(batch["text"]), end_id, max_tokens)
 
     limit_arrow_batches(documents.sparkSession)
     texts = documents.select(documents["doc_id"].cast("long"), text_or_empty().alias("text"))
@@ -75,7 +76,9 @@ class MemoEncoder:
         cuts = self._cuts(texts, data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
 
-        entries = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        seen_as = pc.index_in(self._words, words.dictionary)
+        entries = np.full(len(words.dictionary), -1)
+        entries[seen_as.drop_null().to_numpy()] = pc.indices_nonzero(seen_as.is_valid()).to_numpy()
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
         self._learn(words.dictionary.take(unknown))
@@ -106,7 +109,8 @@ class MemoEncoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
-def _splits_like_gpt2(definition: dict) -> bool:
+def splits_at_words(definition: dict) -> bool:
+    """Whether a tokenizer file uses the standard byte-level split pattern on the text as it is."""
     splitter = definition.get("pre_tokenizer") or {}
     plain = not definition.get("normalizer") and not splitter.get("add_prefix_space")
     return plain and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

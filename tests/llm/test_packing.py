@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -88,7 +89,7 @@ def test_weights_decide_between_sequences():
         VectorFit(100, max_attention=4000).place(lengths)
 
 
-def test_odd_rows_come_back_from_the_assembled_sequences(spark):
+def test_odd_rows_come_back_from_the_assembled_sequences(spark, either_join):
     texts, ids = [None, "", prose(1, 30_000), "a" + " a" * 62, *["again"] * 200], [0, None, 2, 3, *[4] * 200]
     pieces = cut_pieces(with_clashing_columns(documents(spark, texts, doc_id=ids)), tokenizer_file(), 2, 64)
     packed = pack_pieces(with_clashing_columns(pieces), VectorFit(64), pieces_per_group=500)
@@ -103,5 +104,12 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     assert_extra_columns_kept(found, "offset")
 
 
+def test_workers_need_not_import_the_library_to_load_the_tokenizer(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    cut_pieces(documents(spark, []), tokenizer_file(), 2, 64)
+    assert sent and b"sparksignal" not in pickle.dumps(sent)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert queries.packing_layout(documents(spark, [])).count() == 0
