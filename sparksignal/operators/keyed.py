@@ -29,13 +29,18 @@ class Lookup:
         self._entries, self._keys, self._broadcast_rows = checkpoint(entries), keys, broadcast_rows
         self.size = self._entries.count()
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether joins leave the rows where they are. If not, every join shuffles them."""
+        return self.size <= self._broadcast_rows
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the entries to ``rows`` by an inner, left, semi or anti join.
 
         A small table is broadcast. Of a larger one only the entries of the busiest keys in ``rows`` are, which
         leaves the shuffle join no key with more than a tiny share of the rows.
         """
-        if self.size <= self._broadcast_rows:
+        if self.is_broadcast:
             return self._join(rows, F.broadcast(self._entries), how)
         busiest = rows.groupBy(*self._keys).count().orderBy(F.desc("count")).limit(self._broadcast_rows // 10)
         busiest = F.broadcast(checkpoint(busiest.select(*self._keys)))
