@@ -39,17 +39,23 @@ def drop_copies(documents: DataFrame, content: Column, keep_largest: bool = Fals
 
 def _grouped(documents: DataFrame, content: Column, keep_largest: bool, content_hash: Hash) -> DataFrame:
     """Hashes are grouped first, so that only documents which share one need their bytes brought together."""
-    rows = wrap(documents, doc_id=F.col("doc_id"), content=F.coalesce(content.cast("binary"), F.lit(b"")))
-    rows = rows.withColumn("hash", content_hash(F.col("content")))
-    hashes = materialize(rows.select("doc_id", "hash"))
+    content = F.coalesce(content.cast("binary"), F.lit(b""))
+    hashes = materialize(documents.select("doc_id", content_hash(content).alias("hash")))
     shared = hashes.groupBy("hash").count().where("count > 1")
-    suspect_ids = Lookup(salted_join(hashes, shared, ["hash"], ["doc_id"]).select("doc_id").distinct(), ["doc_id"])
+    sharing = salted_join(hashes, shared, ["hash"], ["doc_id"]).select("doc_id").distinct()
+    suspect_ids = Lookup(sharing.withColumn("suspect", F.lit(True)), ["doc_id"])
     release(hashes)
 
-    unique = suspect_ids.join(rows, "left_anti").select(
+    rows = suspect_ids.join(wrap(documents, doc_id=F.col("doc_id")), "left")
+    if not suspect_ids.is_broadcast:
+        # Both branches below read these rows, and each would shuffle all texts anew.
+        rows = materialize(rows)
+    unique = rows.where("suspect IS NULL").select(
         "row", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
-    return unique.unionByName(_compare_bytes(suspect_ids.join(rows, "left_semi"), keep_largest))
+    suspects = wrap(unwrap(rows.where("suspect")), doc_id=F.col("doc_id"), content=content)
+    suspects = suspects.withColumn("hash", content_hash(F.col("content")))
+    return unique.unionByName(_compare_bytes(suspects, keep_largest))
 
 
 def _compare_bytes(suspects: DataFrame, keep_largest: bool) -> DataFrame:
