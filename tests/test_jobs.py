@@ -14,6 +14,8 @@ from sparksignal import cli
 from sparksignal.jobs import direction, features, ingest, market_state, shapes, stores, text, trading
 from sparksignal.models.forest import Forest
 from sparksignal.models.logistic import newton_fit
+from sparksignal.operators.bars import price_series
+from sparksignal.operators.indicators import WARM_UP_ROWS
 from sparksignal.operators.supervised import LAG_FEATURES, monthly_features
 from sparksignal.plans import bars_sql, forecasts_sql, indicators_sql, models, monthly_sql, splits_sql
 from sparksignal.sources.results import MergeTable, Results
@@ -177,6 +179,25 @@ def test_scoring_from_a_bounded_warm_up_equals_scoring_from_all_history(spark):
     assert roc_area(*rows.query("label_known")[["label", "p_up"]].T.values) >= 0.57
 
 
+def test_the_bars_that_scoring_works_on_do_not_grow_with_history(spark, tmp_path, monkeypatch):
+    feeds = []
+
+    def recorded(feed, *columns):
+        feeds.append(feed)
+        return price_series(feed, *columns)
+
+    def bars_used(history: int) -> int:
+        folder, bars = tmp_path / str(history), deliveries("A", random_closes(history + 30, 3))
+        folder.mkdir()
+        feed, cutoff = write_table(folder, "bars", bars), str(bars[history]["ts"])
+        market_state.train(spark, feed, f"{folder}/trained", cutoff, depth=2)
+        assert market_state.score(spark, feed, f"{folder}/trained", f"{folder}/scored", cutoff).count() == 30
+        return feeds[-1].count()
+
+    monkeypatch.setattr(market_state, "price_series", recorded)
+    assert bars_used(2 * WARM_UP_ROWS) == bars_used(4 * WARM_UP_ROWS) == WARM_UP_ROWS + 30
+
+
 def test_quarterly_forests_rank_later_bars_better_than_chance(spark):
     rows = models.quarterly_predictions(spark, data_folder("sf0.01")).where("label_known").toArrow()
     assert roc_area(rows["label"], rows["p_up"]) >= 0.57

@@ -14,6 +14,7 @@ from sparksignal.plans import bars_sql, forecasts_sql, indicators_sql, models_sq
 from sparksignal.sources.results import MergeTable, Results
 from sparksignal.sources.tables import table_path
 from sparksignal.streaming import accuracy, macd, quality, signals, stops, vendor_files
+from sparksignal.streaming.feed import read_feed
 from tests import odd_tables
 from tests.support import (
     arrow_table,
@@ -75,6 +76,25 @@ def test_signals_equal_the_backtest(spark, odd_folder, bars, output):
     assert _most_carried(spark, output) <= 63
 
 
+def test_the_rows_scored_for_a_batch_do_not_grow_with_history_or_idle_symbols(spark, tmp_path):
+    def rows_scored(history: int, idle: str) -> int:
+        counts = []
+
+        def scorer(rows):
+            counts.append(rows.count())
+            return rows.withColumn("p_up", rows.rsi / 100)
+
+        active = deliveries("A", random_closes(history + 5, 1))
+        others = [bar for symbol in idle for bar in deliveries(symbol, random_closes(70, 2))]
+        ends = [active[history]["received_at"], datetime.max]
+        feed = Feed(tmp_path / f"in{history}", "bars", active + others, "received_at", ends)
+        feed.deliver(2)
+        signals.trade_stream(read_feed(spark, feed.folder, "bars", 1), scorer, f"{feed.folder}-out", period="year")
+        return counts[-1]
+
+    assert 5 <= rows_scored(80, idle="") == rows_scored(300, idle="BC") < 80
+
+
 @pytest.mark.parametrize("block_rows", [200, 100_000])
 def test_macd_never_starts_afresh(spark, odd_folder, bars, output, block_rows):
     for _ in range(2):
