@@ -62,7 +62,8 @@ def write_shards(assigned: DataFrame, location: str) -> None:
     Each shard is written by as many tasks as the session's shuffle partitions allow.
     """
     tasks = shuffle_tasks(assigned.sparkSession)
-    rows = wrap(assigned, shard=F.col("shard")).withColumn("place", F.xxhash64("row"))
+    # The row is hashed as text, because Spark refuses to hash a map.
+    rows = wrap(assigned, shard=F.col("shard")).withColumn("place", F.xxhash64(F.col("row").cast("string")))
     ordered = rows.repartitionByRange(tasks, "shard", "place").sortWithinPartitions("shard", "place")
     unwrap(ordered, "shard").write.partitionBy("shard").parquet(location)
 

@@ -41,3 +41,12 @@ def test_written_shards_read_back_as_assigned(spark, tmp_path):
     assigned = assign_shards(documents(spark, [f"text {number}" for number in range(300)]), shard_names(3), slots=307)
     write_shards(assigned, str(tmp_path / "shards"))
     assert records(spark.read.parquet(str(tmp_path / "shards")), "doc_id") == records(assigned, "doc_id")
+
+
+def test_rows_of_one_key_are_written_by_several_tasks_with_their_map_of_metadata(spark, tmp_path):
+    rows = documents(spark, ["text"] * 300).selectExpr("*", "map('place', doc_id) AS metadata")
+    assigned = assign_shards(rows, shard_names(3), key="source", slots=307)
+    write_shards(assigned, str(tmp_path / "shards"))
+    assert records(spark.read.parquet(str(tmp_path / "shards")), "doc_id") == records(assigned, "doc_id")
+    (folder,) = tmp_path.glob("shards/shard=*")
+    assert len(list(folder.glob("*.parquet"))) > 1
