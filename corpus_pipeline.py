@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparksignal.llm import queries
 from sparksignal.llm.exact_copies import drop_copies
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def store_stages(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Like :func:`run`, but keep every stage's result under ``output``, and skip those finished for these documents."""
     results, docs = Results(spark, output), queries.read_documents(spark, folder)
-    source = docs.agg(fingerprint("*")).first()[0]
+    # Rows are hashed as JSON, because Spark refuses to hash a map.
+    source = docs.agg(fingerprint(F.to_json(F.struct("*")))).first()[0]
     for name, stage in STAGES:
         if not results.has(name, source):
             with scratch_scope(spark):
