@@ -4,6 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from sparksignal.runtime import materialize
+from sparksignal.sources.results import Results
 from sparksignal.sources.tables import table_path
 from tests.llm.corpus import assert_extra_columns_kept, documents, prose, with_clashing_columns
 from tests.support import records
@@ -49,3 +50,12 @@ def test_a_rerun_skips_the_stages_that_are_finished_for_the_same_documents(spark
         for _ in range(2):
             assert corpus_pipeline.store_stages(spark, folder, str(tmp_path / "out")).first().text == folder
     assert calls == folders
+
+
+def test_a_map_of_metadata_is_carried_through_the_stored_stages(spark, tmp_path):
+    docs = documents(spark, [prose(number % 8, 60) for number in range(10)])
+    docs.selectExpr("*", "map('origin', doc_id) AS metadata").write.parquet(table_path(str(tmp_path), "documents"))
+    packed = corpus_pipeline.store_stages(spark, str(tmp_path), str(tmp_path / "out"))
+    mixed = Results(spark, str(tmp_path / "out")).read("source_mixing").collect()
+    assert mixed and all(row.metadata == {"origin": row.doc_id} for row in mixed)
+    assert packed.count() == len(mixed)
