@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.numeric import all_known, threshold_predict
 from sparksignal.jobs.ingest import load_monthly_files
-from sparksignal.models.forest import Forest, feature_importances, predict_direction
+from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.logistic import logistic_outlook, logistic_walk_forward
 from sparksignal.operators import metrics
 from sparksignal.operators.labels import DIRECTIONS
@@ -32,7 +31,7 @@ from sparksignal.sources.tables import read_input
 
 def fit_next_step(
     points: DataFrame, train_share: float = 0.8, depth: int = Forest.depth
-) -> tuple[PipelineModel | None, DataFrame]:
+) -> tuple[ForestModel | None, DataFrame]:
     """One forest trained on the early part of every series, and all feature rows with their ``role``."""
     rows = materialize(chronological_split(lag_feature_table(walk_series(points)), train_share))
     return Forest(depth=depth).fit(rows.where(has_role(TRAIN)), ["series_id", "idx"], LAG_FEATURES, "target"), rows

@@ -7,13 +7,12 @@ from datetime import date
 from functools import reduce
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import instant, period_start
 from sparksignal.functions.numeric import class_name, threshold_predict
-from sparksignal.models.forest import Forest, feature_importances, predict_direction
+from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.logistic import fit_pooled
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import metrics
@@ -42,7 +41,7 @@ def training_set(spark: SparkSession, bars: str, horizon: int = HORIZON) -> Seri
     return market_state_training_set(price_series(read_input(spark, bars, "bars"), "close", "volume"), horizon)
 
 
-def fit_as_of(rows: DataFrame, cutoff: str | date, depth: int = Forest.depth) -> PipelineModel | None:
+def fit_as_of(rows: DataFrame, cutoff: str | date, depth: int = Forest.depth) -> ForestModel | None:
     """The forest that could have been trained at the cut-off, from materialized training-set rows."""
     return Forest(depth=depth).fit(rows.where(known_before(instant(cutoff))), BAR_KEY, FEATURES)
 
@@ -142,7 +141,7 @@ def train(
     model = fit_as_of(rows, cutoff, depth)
     if model:
         results.store("warm_up", _warm_up(rows, cutoff))
-        results.store_model("model", model)
+        results.store("model", model.table(spark))
     holdout = predict_direction(model, rows.where(F.col("ts") >= instant(cutoff))).where(F.lit(model is not None))
     return results.store("holdout", holdout.select(*BAR_KEY, *_SCORES))
 
@@ -160,7 +159,7 @@ def score(spark: SparkSession, bars: str, trained: str, output: str, start: str,
     From the model's cut-off on, features are computed from a bounded warm-up instead of all history.
     """
     saved = Results(spark, trained)
-    model = saved.read_model("model")
+    model = ForestModel.of(saved.read("model"))
     warm_up = saved.read("warm_up").where((F.col("valid_from") <= instant(start)) & F.lit(horizon < WARM_UP_ROWS))
     feed = Lookup(warm_up, ["symbol"]).join(read_input(spark, bars, "bars"), "left")
     prices = price_series(feed.where("read_from is null or ts >= read_from"), "close", "volume")
@@ -185,9 +184,9 @@ def retrain_quarterly(
     def retrain(start: date) -> None:
         results = quarters[start]
         if results.has("model", sources[str(start)]):
-            model = results.read_model("model")
+            model = ForestModel.of(results.read("model"))
         elif model := fit_as_of(rows, start, depth):
-            results.store_model("model", model, sources[str(start)])
+            results.store("model", model.table(spark), source=sources[str(start)])
         judged = results.store("scores", _quarter_scores(rows, start, model)).where("label_known")
         results.store("accuracy", metrics.accuracy(judged, ["quarter"]), source=sources.feed)
 

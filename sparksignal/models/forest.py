@@ -1,27 +1,106 @@
-"""Random forests that learn from the rows of many series together, trained by MLlib."""
+"""Random forests that learn from the rows of many series together, grown a level per pass (Panda et al., 2009).
+
+The rows are stored once, with a byte per feature. In each pass, tasks count the classes per node and bin, a shuffle
+adds the counts up by tree, and the best cuts by Gini impurity extend the trees. How often a tree draws a row follows
+from a hash of the row's keys, so nothing is kept per row and tree, and the model depends on the training rows alone.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparksignal.functions.arrays import to_lists
 from sparksignal.functions.numeric import all_known
+from sparksignal.models.tallies import decide_by_counts
 from sparksignal.operators.splits import SEED
+from sparksignal.runtime import materialize, release
 from sparksignal.sources.tables import SchemaError
 
-# Every task sends statistics for every node, so their number is only the root of the rows over the first figure,
-# unless a task would exceed the second.
-_TASK_UNIT, _MOST_TASK_ROWS = 10_000, 1_000_000
-# From this depth on it pays to remember each row's node instead of walking down from the root at every level.
-_DEEP = 8
+BIN_BITS = 5
+BINS = 2**BIN_BITS
+# The chance that a bootstrap sample holds a row at most 0, 1, 2, ... times.
+POISSON_LIMITS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))
+_COPIES = np.searchsorted(POISSON_LIMITS, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+# The edges of the bins are quantiles of this many rows, drawn by hash.
+_EDGE_ROWS = 10_000
+# Every task sends counts for every node, so it gets at least this many rows.
+_FEWEST_TASK_ROWS = 30_000
+# Rows go down a tree in runs of this many, which stay in the CPU cache.
+_RUN = 50_000
+# A level with more counts than this in all trees takes several passes.
+_MOST_COUNTS = 20_000_000
+
+
+class Tree(NamedTuple):
+    """One entry per node, level by level. A row goes to ``left``, or to the node after it if its bin exceeds ``cut``.
+
+    A leaf is its own ``left``, with a cut that no bin exceeds. ``counts`` has the drawn rows of each class.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    depth: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def leaves(cls, first: int, depth: np.ndarray, counts: np.ndarray) -> Tree:
+        """New nodes, numbered from ``first``."""
+        return cls(np.zeros_like(depth), np.full_like(depth, BINS - 1), first + np.arange(len(depth)), depth, counts)
+
+    def descend(self, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The leaves of the rows that begin at these ``starts`` of the flattened ``bins``."""
+        nodes, onward = np.zeros(len(starts), np.int64), self.left * BINS + BINS - 1 - self.cut
+        for _ in range(self.depth[-1]):
+            places, nodes = self.feature.take(nodes, mode="wrap"), onward.take(nodes, mode="wrap")
+            places += starts
+            nodes += bins.take(places, mode="wrap")
+            nodes >>= BIN_BITS
+        return nodes
+
+    def split(self, nodes: np.ndarray, choices: np.ndarray) -> Tree:
+        """The tree with the :func:`_best_cuts` of these leaves applied."""
+        tree, choices = Tree(*map(np.copy, self)), choices.reshape(len(nodes), -1)
+        sides, gains = choices[:, 2:].reshape(len(nodes), 2, -1), choices[:, 0] >= 0
+        tree.counts[nodes], parents = sides.sum(axis=1), nodes[gains]
+        tree.feature[parents], tree.cut[parents] = choices[gains, :2].T
+        tree.left[parents] = len(tree.left) + 2 * np.arange(len(parents))
+        counts = sides[gains].reshape(-1, sides.shape[2])
+        children = Tree.leaves(len(tree.left), np.repeat(tree.depth[parents] + 1, 2), counts)
+        return Tree(*map(np.concatenate, zip(tree, children)))
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A trained forest: the names of its features, the edges of their bins, and its trees."""
+
+    features: list[str]
+    edges: list[np.ndarray]
+    trees: list[Tree]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The form in which the forest is saved, with a row per tree."""
+        shared = {"features": self.features, "edges": [own.tolist() for own in self.edges]}
+        parts = [{name: part.ravel() for name, part in tree._asdict().items()} for tree in self.trees]
+        rows = [{"tree": number, **shared, **own} for number, own in enumerate(parts)]
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    @classmethod
+    def of(cls, table: DataFrame) -> ForestModel:
+        """Load a forest from its :meth:`table`."""
+        rows = table.toArrow().sort_by("tree").to_pylist()
+        trees = [Tree(*(np.array(row[name]) for name in Tree._fields)) for row in rows]
+        trees = [tree._replace(counts=tree.counts.reshape(len(tree.left), -1)) for tree in trees]
+        return cls(rows[0]["features"], list(map(np.array, rows[0]["edges"])), trees)
 
 
 @dataclass(frozen=True)
@@ -34,68 +113,175 @@ class Forest:
 
     def fit(
         self, rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label", classes: int = 2
-    ) -> PipelineModel | None:
-        """Train on all ``rows``, which are read twice; ``None`` if there are none.
-
-        MLlib draws its bootstrap samples by partition and row order. Laying the rows out by their ``keys`` first
-        makes the model depend on the training rows alone, not on the cluster, and lets a lost task draw the same
-        samples again.
-        """
-        count = rows.count()
+    ) -> ForestModel | None:
+        """Train on all ``rows``, which are read three times; ``None`` if there are none."""
+        count, labelled = rows.agg(F.count("*"), F.count_if(F.col(label).isin(*range(classes)))).first()
         if count == 0:
             return None
-        tasks = math.ceil(max(math.sqrt(count / _TASK_UNIT), count / _MOST_TASK_ROWS))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-        examples = (
-            rows.repartition(tasks, *keys)
-            .sortWithinPartitions(*keys)
-            .select(*features, F.col(label).cast("double").alias("_class", metadata=nominal))
-            .persist()
-        )
-        forest = RandomForestClassifier(
-            featuresCol="_vector",
-            labelCol="_class",
-            probabilityCol="_probabilities",
-            rawPredictionCol="_votes",
-            predictionCol="_winner",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            cacheNodeIds=self.depth >= _DEEP,
-        )
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
+        if labelled < count:
+            raise ValueError(f"Every {label} must be a whole number from 0 to {classes - 1}.")
+        lot, values = F.xxhash64(F.lit(self.seed), *keys), [F.col(name).cast("double") for name in features]
+        drawn = rows.orderBy(lot, *features).limit(_EDGE_ROWS).select(*values).toArrow()
+        edges = [_edges(column.to_numpy()) for column in drawn.columns]
+
+        def packed(*columns):
+            bins = pa.py_buffer(_binned(columns, edges))
+            return pa.Array.from_buffers(pa.binary(len(edges)), len(columns[0]), [None, bins]).cast(pa.binary())
+
+        bins = F.arrow_udf(packed, "binary")(*values)
+        examples = materialize(rows.select(lot, F.col(label).cast("tinyint"), bins).toDF("lot", "label", "bins"))
         try:
-            return Pipeline(stages=[assembler, forest]).fit(examples)
+            trees = self._grow(examples.coalesce(math.ceil(count / _FEWEST_TASK_ROWS)), len(features), classes)
         finally:
-            examples.unpersist()
+            release(examples)
+        return ForestModel(list(features), edges, trees)
+
+    def _grow(self, examples: DataFrame, width: int, classes: int) -> list[Tree]:
+        random, offered = np.random.default_rng(self.seed % 2**64), math.ceil(math.sqrt(width))
+        factors = random.integers(2**64, size=self.trees, dtype=np.uint64) | 1
+        at_once = max(1, _MOST_COUNTS // (self.trees * offered * BINS * classes))
+        trees = [Tree.leaves(0, np.zeros(1, np.int64), np.zeros((1, classes), np.int64))] * self.trees
+        waiting = dict.fromkeys(range(self.trees), np.zeros(1, np.int64))
+        while waiting:
+            fronts = {}
+            for number, nodes in waiting.items():
+                offers = random.random((len(nodes[:at_once]), width)).argsort(axis=1)[:, :offered]
+                fronts[number] = _Front(trees[number], factors[number], nodes[:at_once], offers.T.copy())
+            for number, choices in _choose(examples, fronts, width, classes, may_split=self.depth > 0).items():
+                tree = trees[number] = trees[number].split(fronts[number].nodes, choices)
+                mixed = np.flatnonzero((np.count_nonzero(tree.counts, axis=1) > 1) & (tree.depth < self.depth))
+                waiting[number] = mixed[mixed > fronts[number].nodes[-1]]
+            waiting = {number: nodes for number, nodes in waiting.items() if len(nodes)}
+        return trees
+
+
+class _Front(NamedTuple):
+    """The leaves of a tree that one pass tries to split, and the features they are offered.
+
+    A row's hash times the odd ``factor`` decides how often the tree draws it.
+    """
 
+    tree: Tree
+    factor: np.uint64
+    nodes: np.ndarray
+    offers: np.ndarray
 
-def feature_names(model: PipelineModel) -> list[str]:
-    """The columns that a forest was trained on, which are saved with it."""
-    return model.stages[0].getInputCols()
 
+def _choose(
+    examples: DataFrame, fronts: dict[int, _Front], width: int, classes: int, may_split: bool
+) -> dict[int, np.ndarray]:
+    """The :func:`_best_cuts` of each tree's front, from one pass over the examples."""
+    # Executors needn't have the library, so only plain tuples are broadcast.
+    plain = {number: (tuple(tree), *rest) for number, (tree, *rest) in fronts.items()}
+    shared = examples.sparkSession.sparkContext.broadcast(plain)
 
-def predict_probabilities(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    def count(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        lots, labels = table["lot"].to_numpy().view(np.uint64), table["label"].to_numpy().astype(np.int16)
+        bins = np.frombuffer(table["bins"].combine_chunks().cast(pa.binary(width)).buffers()[1], np.uint8)
+        runs = [(lots[at : at + _RUN], labels[at:], bins[at * width :]) for at in range(0, len(lots), _RUN)]
+        for number, (tree, *rest) in shared.value.items():
+            front = _Front(Tree(*tree), *rest)
+            counts = np.zeros((len(front.offers), (len(front.nodes) + 1) * classes * BINS))
+            for run in runs:
+                _tally(counts, front, *run, width, classes)
+            yield number, counts[:, : -classes * BINS]
+
+    def decide(number: int, counts: np.ndarray) -> np.ndarray:
+        offers = _Front(*shared.value[number]).offers
+        return _best_cuts(counts.reshape(*offers.shape, classes, BINS), offers, may_split)
+
+    try:
+        return decide_by_counts(examples, count, decide)
+    finally:
+        shared.destroy()
+
+
+def _tally(
+    counts: np.ndarray, front: _Front, lots: np.ndarray, labels: np.ndarray, bins: np.ndarray, width: int, classes: int
+) -> None:
+    """Add the drawn rows to the counts by offer, node, class and bin. Those outside the front go to a last node."""
+    copies = _COPIES.take(((lots * front.factor) >> 48).view(np.int64), mode="wrap")
+    drawn = np.flatnonzero(copies > 0)
+    starts, copies = drawn * width, copies.take(drawn, mode="wrap").astype(np.float64)
+    slots = np.full(len(front.tree.left), len(front.nodes))
+    slots[front.nodes] = np.arange(len(front.nodes))
+    slots = slots.take(front.tree.descend(bins, starts), mode="wrap")
+    cells = (slots * classes + labels.take(drawn, mode="wrap")) << BIN_BITS
+    for own, offer in zip(counts, front.offers):
+        values = bins.take(offer.take(slots, mode="wrap") + starts, mode="wrap")
+        np.add.at(own, cells + values, copies)
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """The number of rows times one less their Gini impurity. Classes are the first axis."""
+    return np.square(counts, dtype=np.float64).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+
+
+def _best_cuts(counts: np.ndarray, offers: np.ndarray, may_split: bool) -> np.ndarray:
+    """A row per node: the feature, or -1 if no cut gains anything, the cut, and the class counts on either side."""
+    left = counts.transpose(2, 1, 0, 3).cumsum(axis=3).reshape(counts.shape[2], counts.shape[1], -1)
+    whole, nodes = left[:, :, -1:], np.arange(counts.shape[1])
+    gains = (_purity(left) + _purity(whole - left) - _purity(whole)) / np.maximum(whole.sum(axis=0), 1)
+    best = gains.argmax(axis=1)
+    feature = np.where(may_split & (gains[nodes, best] > 1e-14), offers[best // BINS, nodes], -1)
+    return np.column_stack([feature, best % BINS, *left[:, nodes, best], *(whole[:, :, 0] - left[:, nodes, best])])
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """The upper edge of each bin, halfway between two values. Bins are equally full, or hold a single value each."""
+    distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
+    edges = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(edges) >= BINS:
+        places = np.searchsorted(counts.cumsum(), np.arange(1, BINS) * counts.sum() / BINS)
+        edges = np.unique(edges[places.clip(max=len(edges) - 1)])
+    return np.append(edges, np.inf)
+
+
+def _binned(columns: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
+    bins = [np.searchsorted(own[:-1], column.to_numpy(zero_copy_only=False)) for column, own in zip(columns, edges)]
+    return np.column_stack(bins).astype(np.uint8).ravel()
+
+
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    """Scale the last axis to a sum of 1, unless it is all zeros."""
+    totals = amounts.sum(axis=-1, keepdims=True)
+    return amounts / np.where(totals > 0, totals, 1)
+
+
+def predict_probabilities(model: ForestModel | None, rows: DataFrame) -> DataFrame:
     """Add the array ``probabilities``, NULL where a feature is or if no model was trained."""
     if model is None:
         return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
-    features = feature_names(model)
-    if missing := [name for name in features if name not in rows.columns]:
+    if missing := [name for name in model.features if name not in rows.columns]:
         raise SchemaError(f"The model needs the missing features {', '.join(missing)}.")
-    probabilities = F.when(all_known(*features), vector_to_array(F.col("_probabilities")))
-    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))
+    edges = model.edges
+    voters = rows.sparkSession.sparkContext.broadcast([(tuple(tree), _shares(tree.counts)) for tree in model.trees])
+
+    def vote(*columns):
+        bins, starts = _binned(columns, edges), np.arange(len(columns[0])) * len(columns)
+        votes = (shares.take(Tree(*tree).descend(bins, starts), axis=0) for tree, shares in voters.value)
+        return to_lists(_shares(sum(votes)))
+
+    voted = F.arrow_udf(vote, "array<double>")(*[F.col(name).cast("double") for name in model.features])
+    return rows.withColumn("probabilities", F.when(all_known(*model.features), voted))
 
 
-def predict_direction(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict_direction(model: ForestModel | None, rows: DataFrame) -> DataFrame:
     """Add ``p_up`` and ``prediction``, which is 1 only if class 1 is strictly the more likely."""
     scored = predict_probabilities(model, rows).withColumn("p_up", F.col("probabilities")[1])
     return scored.withColumn("prediction", F.expr("int(p_up > 0.5)")).drop("probabilities")
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel | None, features: Sequence[str]) -> DataFrame:
+def _impurity_decrease(tree: Tree, width: int) -> np.ndarray:
+    purity, parents = _purity(tree.counts.T), np.flatnonzero(tree.left > np.arange(len(tree.left)))
+    gains = purity[tree.left[parents]] + purity[tree.left[parents] + 1] - purity[parents]
+    return np.bincount(tree.feature[parents], gains, width)
+
+
+def feature_importances(spark: SparkSession, model: ForestModel | None, features: Sequence[str]) -> DataFrame:
     """Each ``feature`` with its share of the forest's impurity decrease, ``importance``, and its ``rank``."""
-    shares = model.stages[-1].featureImportances.toArray().tolist() if model else [0.0] * len(features)
+    by_tree = [_shares(_impurity_decrease(tree, len(features))) for tree in (model.trees if model else [])]
+    shares = _shares(sum(by_tree, np.zeros(len(features)))).tolist()
     ranked = sorted(zip(features, shares), key=lambda entry: (-entry[1], entry[0]))
     entries = [
         F.struct(F.lit(name).alias("feature"), F.lit(share).alias("importance"), F.lit(rank).alias("rank"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.models.forest import Forest, predict_direction
+from sparksignal.models.forest import Forest, ForestModel, predict_direction
 from sparksignal.models.grouped_forest import score_groups
 from sparksignal.operators.series import Series
 from sparksignal.operators.splits import deal_to_folds, walk_forward_blocks
@@ -18,13 +17,13 @@ from sparksignal.runtime import in_parallel, materialize
 
 def pooled_walk_forward(
     blocks: DataFrame, keys: Sequence[str], features: Sequence[str], forest: Forest = Forest(), folds: int = 5
-) -> tuple[DataFrame, PipelineModel | None]:
+) -> tuple[DataFrame, ForestModel | None]:
     """Fit one forest per fold on the materialized ``walk_forward_blocks`` of all series, whose rows have ``keys``.
 
     Returns the scored test rows and the last fold's model.
     """
 
-    def validate(fold: int) -> tuple[DataFrame, PipelineModel | None]:
+    def validate(fold: int) -> tuple[DataFrame, ForestModel | None]:
         model = forest.fit(blocks.where(F.col("tested_in") < fold), keys, features)
         tested = blocks.where(F.col("tested_in") == fold).withColumnRenamed("tested_in", "fold")
         return materialize(predict_direction(model, tested).select(*keys, "fold", "label", "p_up", "prediction")), model
