@@ -6,6 +6,7 @@ from pytest import approx
 
 from sparksignal.models import forest
 from sparksignal.models.forest import Forest, ForestModel, predict_direction
+from sparksignal.models.validation import pooled_walk_forward
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import Results
 from tests.support import assert_same_rows
@@ -36,3 +37,10 @@ def test_a_forest_stores_a_few_bytes_per_row_and_scores_the_same_once_saved(spar
     assert [tree.counts[0].sum() for tree in model.trees] == approx([2000] * 100, rel=0.1)
     loaded = ForestModel.of(Results(spark, str(tmp_path)).store("model", model.table(spark)))
     assert_same_rows(predict_direction(loaded, rows), predict_direction(model, rows), tolerance=0)
+
+
+def test_each_fold_stores_its_training_rows_once(spark, monkeypatch):
+    stored = _stored_by(forest, monkeypatch)
+    blocks = _examples(spark, 900).selectExpr("*", "int(ts div 300) as tested_in")
+    scored, _ = pooled_walk_forward(blocks, ["ts"], list("xyz"), Forest(trees=5, depth=2), folds=2)
+    assert sorted(map(len, stored)) == [300, 600] and scored.where("p_up is not null").count() == 600
