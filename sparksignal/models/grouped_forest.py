@@ -1,115 +1,281 @@
-"""A separate two-class random forest for every group of rows, all grown at once by aggregations and joins.
+"""A separate two-class random forest for every group of rows.
 
-There is a row for every tree that an example takes part in. Each level counts the classes on either side of every
-node's candidate cuts, picks the best cut by Gini impurity, and moves the rows down. Counts are reduced before the
-shuffle, so a group of any size is spread over tasks, and they are integers, so the layout never changes a tree.
-A node is named by a 64-bit hash of its group, tree and path, which also supplies its random choices.
+Each level counts the classes on either side of every node's candidate cuts, picks the best cut by Gini impurity, and
+moves the rows down. A group that fits a task is shuffled once and grown there. A larger one stays spread over tasks,
+and a shuffle adds up their counts level by level. Counts are integers, so both ways give the same trees, and neither
+stores anything per row and tree. A node is named by a 64-bit hash of its group, tree and path, which also supplies
+its random choices.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import accumulate, combinations
+from itertools import batched, combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparksignal.models.forest import Forest
+from sparksignal.functions.arrays import in_tables, stack_columns
+from sparksignal.functions.hashing import xxhash64
+from sparksignal.models.forest import BIN_BITS, BINS, POISSON_LIMITS, Forest
+from sparksignal.models.tallies import decide_by_counts
 from sparksignal.operators.keyed import Lookup
+from sparksignal.operators.series import BLOCK_ROWS_SETTING
 from sparksignal.operators.splits import TRAIN, has_role
-from sparksignal.runtime import materialize, release, shuffle_tasks
-
-# Every feature is cut into 32 bins, and the bins of a row share one 64-bit number.
-_BIN_BITS = 5
-_BINS = 2**_BIN_BITS
-MAX_FEATURES = 63 // _BIN_BITS
-# A node tries this many evenly spaced cuts of each feature it is offered, from a random first one.
-_CUTS = 4
+from sparksignal.runtime import materialize, release
+
+# The bins of a row share one 64-bit number.
+MAX_FEATURES = 63 // BIN_BITS
+# A node tries every eighth cut of each feature it is offered, from a random first one.
+_STRIDE_BITS = 3
+_STRIDE = 2**_STRIDE_BITS
+_CUTS = BINS // _STRIDE
 # Votes are summed as whole multiples of this fraction.
 _VOTE_UNITS = 2**40
+# The rows that a task is meant to take, unless the session sets a block size.
+_TASK_ROWS = 100_000
+# A task grows trees side by side up to this many pairs of row and tree.
+_MEMBERS = 100_000
+# The number of large groups whose trees are broadcast together.
+_SHARED_FITS = 10
 
 
 def score_groups(
-    rows: DataFrame, group: Sequence[str], order: str, features: Sequence[str], forest: Forest = Forest()
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    features: Sequence[str],
+    forest: Forest = Forest(),
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Train on each group's rows with the ``role`` train, and return its other rows with their ``p_up``.
 
-    ``order`` identifies a row within its group, and ``label`` is 0 or 1. The rows are read several times.
+    ``order`` identifies a row within its group, and ``label`` is 0 or 1. The rows are read several times. ``deal``
+    may copy each row into several groups, adding its role and the last ``group`` columns; it runs after the shuffle.
     """
     if len(features) > MAX_FEATURES:
         raise ValueError(f"Grouped forests take at most {MAX_FEATURES} features.")
-    rows = rows.withColumn("fit", F.xxhash64(*group))
-    members, levels = _bootstrapped(_binned(rows, order, features, forest.seed), forest), []
-    for depth in range(forest.depth + 1):
-        levels.append(materialize(_descend(members, len(features), last=depth == forest.depth)))
-        members = levels[-1].where("vote is null")
-        if members.isEmpty():
-            break
-    votes = reduce(DataFrame.union, levels).where("vote is not null").groupBy("fit", F.col("row").alias(order))
-    scores = materialize(votes.agg((F.sum("vote") / F.count("*") / _VOTE_UNITS).alias("p_up")))
-    release(*levels)
-    return rows.where(~has_role(TRAIN)).join(scores, ["fit", order], "left").drop("fit")
-
-
-def _binned(rows: DataFrame, order: str, features: Sequence[str], seed: int) -> DataFrame:
+    spark, keys = rows.sparkSession, [name for name in group if name in rows.columns]
+    task_rows, cores = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_TASK_ROWS))), spark.sparkContext.defaultParallelism
+    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys), keys)
+    marks = {
+        "_fit": F.xxhash64(*group),
+        "_row": F.col(order) if dict(rows.dtypes)[order] in ("int", "bigint") else F.xxhash64(order),
+        "_lot": F.xxhash64(F.lit(forest.seed), order),
+        "_label": F.coalesce(F.when(has_role(TRAIN), F.col("label").cast("long")), F.lit(-1)),
+    }
+    small = large.join(rows, "left_anti").repartition(max(cores, rows.count() // _TASK_ROWS), *keys)
+    scored = [_score_small(deal(small).withColumns(marks), keys, features, forest)]
+    if large.size:
+        scored += _score_large(deal(large.join(rows, "left_semi")).withColumns(marks), features, forest)
+    return reduce(DataFrame.unionByName, scored).drop(*marks)
+
+
+class _Level(NamedTuple):
+    """What the nodes of one depth do. A row goes to ``left``, or to the node after it if its bin exceeds ``cut``.
+
+    A leaf has a ``left`` of -1 and a ``vote``, which is -1 if its tree drew no row.
+    """
+
+    shift: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    vote: np.ndarray
+
+    def descend(self, nodes: np.ndarray, bins: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next nodes, the bins and any other columns of the rows that aren't in a leaf."""
+        going = np.flatnonzero((self.left >= 0)[nodes])
+        if len(going) < len(nodes):
+            nodes, bins, *more = (column[going] for column in (nodes, bins, *more))
+        onward = (self.left * BINS + BINS - 1 - self.cut)[nodes]
+        return (onward + ((bins >> self.shift[nodes]) & BINS - 1)) >> BIN_BITS, bins, *more
+
+    def children(self, names: np.ndarray) -> np.ndarray:
+        """The names of the nodes one level down."""
+        return xxhash64(names[self.left >= 0, None], np.arange(2, dtype=np.int32)).ravel()
+
+
+def _seeded(seed: int, *columns: np.ndarray) -> np.ndarray:
+    return xxhash64(np.array([seed], np.int32 if -(2**31) <= seed < 2**31 else np.int64), *columns)
+
+
+def _drawn(seed: int, trees: np.ndarray, roots: np.ndarray, rows: np.ndarray, *columns: np.ndarray) -> tuple:
+    """Each pair of tree and training row with a Poisson number of copies: its root, the ``columns`` and that number."""
+    lots = _seeded(seed, trees[:, None], rows).ravel() / 2.0**64 + 0.5
+    drawn = np.flatnonzero(lots > POISSON_LIMITS[0])
+    lots = lots[drawn]
+    copies = sum((lots > limit).view(np.uint8) for limit in POISSON_LIMITS).astype(np.float64)
+    return roots.ravel()[drawn], *(np.tile(column, len(trees))[drawn] for column in columns), copies
+
+
+def _offers(names: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The random choices of each node: where the bins of the features it is offered lie, and its first cut."""
+    subsets = np.array(list(combinations(range(width), math.isqrt(width)))).T * BIN_BITS
+    return subsets.take(((names >> 32) & 2**32 - 1) % subsets.shape[1], axis=1), names & _STRIDE - 1
+
+
+def _tally(offers: tuple, nodes: np.ndarray, bins: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The drawn rows by offer, stretch between two cuts, class and node."""
+    shifts, first_cut = offers
+    size = len(first_cut)
+    starts = ((np.arange(size) * 2 * (_CUTS + 1) + 1) * _STRIDE - 1 - first_cut)[nodes] + labels * (BINS + _STRIDE)
+    cells = ((((bins >> shift[nodes]) & BINS - 1) + starts) >> _STRIDE_BITS for shift in shifts)
+    counts = np.stack([np.bincount(own, copies, size * 2 * (_CUTS + 1)) for own in cells], dtype=np.float64)
+    return counts.reshape(len(shifts), size, 2, _CUTS + 1).transpose(0, 3, 2, 1)
+
+
+def _decide(offers: tuple, counts: np.ndarray, last: bool) -> _Level:
+    """Split each node with both classes at its purest cut; on a tie, that of the highest feature and bin."""
+    shifts, first_cut = offers
+    downs, ups = sum(counts[0])
+    n = downs + ups
+    level = _Level(*np.zeros((2, len(n)), np.int64), *np.full((2, len(n)), -1))
+    level.vote[:] = np.where(n > 0, ups / np.maximum(n, 1) * _VOTE_UNITS, -1)
+    mixed = np.flatnonzero((ups > 0) & (downs > 0) & (not last))
+    left, n, ups = np.ascontiguousarray(counts[:, :_CUTS, :, mixed]), n[mixed], ups[mixed]
+    for cut in range(1, _CUTS):
+        left[:, cut] += left[:, cut - 1]
+    left_n, left_ups = left[:, :, 0] + left[:, :, 1], left[:, :, 1]
+    with np.errstate(invalid="ignore"):
+        purity = np.fmax(left_ups**2 / left_n + (ups - left_ups) ** 2 / (n - left_n), -1)
+    purity = purity.reshape(len(shifts) * _CUTS, len(mixed))
+    splits = purity.max(axis=0) >= 0
+    slot, cut = np.divmod(len(purity) - 1 - purity[::-1].argmax(axis=0)[splits], _CUTS)
+    parents = mixed[splits]
+    level.shift[parents], level.cut[parents] = shifts[slot, parents], first_cut[parents] + cut * _STRIDE
+    level.left[parents] = 2 * np.arange(len(parents))
+    return level
+
+
+def _votes(levels: Iterable[_Level], roots: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The sum and the number of each test row's votes. ``roots`` has a row per tree."""
+    votes = np.empty(roots.size, np.int64)
+    nodes, bins, places = roots.ravel(), np.tile(bins, len(roots)), np.arange(roots.size)
+    for level in levels:
+        votes[places] = level.vote[nodes]
+        nodes, bins, places = level.descend(nodes, bins, places)
+    votes = votes.reshape(roots.shape)
+    return np.stack([votes.clip(0).sum(axis=0), (votes >= 0).sum(axis=0)])
+
+
+def _with_p_up(tested: pa.Table, votes: np.ndarray) -> pa.Table:
+    total, count = votes
+    return tested.append_column("p_up", pa.array(total / np.maximum(count, 1) / _VOTE_UNITS, mask=count == 0))
+
+
+def _score_small(rows: DataFrame, keys: Sequence[str], features: Sequence[str], forest: Forest) -> DataFrame:
+    """Grow the forests of all groups with the same ``keys`` in one task."""
+    numbers, depth, seed = np.arange(1, forest.trees + 1, dtype=np.int32), forest.depth, forest.seed
+
+    def score(table: pa.Table) -> pa.Table:
+        fits, fit = np.unique(table["_fit"].to_numpy(), return_inverse=True)
+        ids, lots, labels = (table[name].to_numpy() for name in ("_row", "_lot", "_label"))
+        values, bins, trains = stack_columns(table, features), np.zeros(len(table), np.int64), labels >= 0
+        for own in (fit == number for number in range(len(fits))):
+            bins[own] = _bins_in_task(values[own], lots[own], trains[own])
+        votes, runs = 0, min(len(numbers), math.ceil(len(numbers) * len(table) / _MEMBERS))
+        for trees in np.array_split(numbers, runs):
+            names, levels = _seeded(seed, fits, trees[:, None]).ravel(), []
+            firsts = np.arange(len(trees))[:, None] * len(fits)
+            members = _drawn(seed, trees, firsts + fit[trains], ids[trains], bins[trains], labels[trains])
+            while len(names):
+                offers = _offers(names, len(features))
+                levels.append(_decide(offers, _tally(offers, *members), last=len(levels) == depth))
+                names, members = levels[-1].children(names), levels[-1].descend(*members)
+            votes += _votes(levels, firsts + fit[~trains], bins[~trains])
+        return _with_p_up(table.filter(~trains), votes)
+
+    return rows.groupBy(*keys).applyInArrow(score, f"{rows.schema.toDDL()}, p_up double")
+
+
+def _bins_in_task(values: np.ndarray, lots: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """The bins that :func:`_with_bins` gives one group."""
+    by_lot = np.flatnonzero(trains)[lots[trains].argsort()]
+    edges = np.sort(values[by_lot[np.unique(lots[by_lot] % (BINS - 1), return_index=True)[1]]], axis=0)
+    bins = (np.searchsorted(own, column) * ~np.isnan(column) for own, column in zip(edges.T, values.T))
+    return sum(own << BIN_BITS * index for index, own in enumerate(bins))
+
+
+def _with_bins(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Bin the features at the values of up to 31 training rows of the group, drawn by hash."""
-    lot = F.xxhash64(F.lit(seed), order)
-    drawn = rows.where(has_role(TRAIN)).groupBy("fit", F.pmod(lot, F.lit(_BINS - 1)))
-    edges = drawn.agg(F.min_by(F.array(*features), lot).alias("edge")).groupBy("fit")
-    edges = Lookup(edges.agg(F.collect_list("edge").alias("edges")), ["fit"], broadcast_rows=10_000)
+    drawn = rows.where("_label >= 0").groupBy("_fit", F.pmod("_lot", F.lit(BINS - 1)))
+    drawn = drawn.agg(F.min_by(F.array(*features), "_lot").alias("edge")).groupBy("_fit")
+    edges = F.array(*[F.collect_list(F.col("edge")[index]) for index in range(len(features))]).alias("_edges")
     bins = " + ".join(
-        f"shiftleft(bigint(size(filter(edges, edge -> edge[{index}] < `{name}`))), {_BIN_BITS * index})"
+        f"shiftleft(bigint(size(filter(_edges[{index}], edge -> edge < `{name}`))), {BIN_BITS * index})"
         for index, name in enumerate(features)
     )
-    label = F.when(has_role(TRAIN), F.col("label")).alias("label")
-    binned = edges.join(rows).select("fit", F.col(order).alias("row"), label, F.expr(bins).alias("bins"))
-    return materialize(binned.repartitionByRange(shuffle_tasks(rows.sparkSession), "fit", "row"))
-
-
-def _bootstrapped(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each training row at the root of each tree with a Poisson number of ``copies``, and each test row with none."""
-    lot = F.xxhash64(F.lit(forest.seed), "tree", "row") / 2.0**64 + 0.5
-    thresholds = accumulate(math.exp(-1) / math.factorial(count) for count in range(9))
-    copies = F.when(F.isnull("label"), 0).otherwise(sum((F.col("lot") > limit).cast("int") for limit in thresholds))
-    members = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees)))).withColumn("lot", lot)
-    root = F.xxhash64(F.lit(forest.seed), "fit", "tree")
-    return members.withColumns({"copies": copies, "node": root}).where("copies > 0 or label is null")
-
-
-def _bin_of(feature: str) -> str:
-    return f"(shiftright(bins, {_BIN_BITS} * {feature}) & {_BINS - 1})"
-
-
-def _offers(feature_count: int) -> dict[str, Column]:
-    """The random choices of a node: the square root of the number of features, and the first cut."""
-    subsets = list(combinations(range(feature_count), math.isqrt(feature_count)))
-    subset = F.shiftrightunsigned("node", 32) % len(subsets)
-    offers = {f"feature{slot}": F.expr(f"array{(*choices, 0)}")[subset] for slot, choices in enumerate(zip(*subsets))}
-    return offers | {"first_cut": F.pmod("node", F.lit(_BINS // _CUTS))}
-
-
-def _descend(members: DataFrame, feature_count: int, last: bool) -> DataFrame:
-    """The rows one level down. Test rows in a leaf get its ``vote``; a node without test rows isn't grown further."""
-    offers = _offers(feature_count)
-    cuts = [(name, f"first_cut + {at}") for name in list(offers)[:-1] for at in range(0, _BINS, _BINS // _CUTS)]
-    tallies, choices = ["sum(copies) as n", "sum(copies * label) as ups", "count_if(label is null) as tested"], []
-    for number, (feature, cut) in enumerate(cuts):
-        n, ups, on_left = f"n{number}", f"ups{number}", f"if({_bin_of(feature)} <= {cut}, copies, 0)"
-        tallies += [f"sum({on_left}) as {n}", f"sum({on_left} * label) as {ups}"]
-        purity = f"pow({ups}, 2) / {n} + pow(ups - {ups}, 2) / (n - {n})"
-        choices.append(f"if({n} in (0, n), null, struct({purity} as purity, {feature} as feature, {cut} as cut))")
-
-    nodes = members.withColumns(offers).groupBy("node").agg(*map(F.expr, tallies)).where("n > 0 and tested > 0")
-    best = F.expr(f"if({last} or ups in (0, n), null, greatest({', '.join(choices)}))")
-    nodes = nodes.withColumns(offers).withColumn("best", best)
-    vote = F.expr(f"if(best is null, bigint(ups / n * {_VOTE_UNITS}), null) as vote")
-    # Both sides are far larger than the files they come from suggest, so neither may be picked for a broadcast.
-    return (
-        members.drop("vote")
-        .join(nodes.select("node", "best.feature", "best.cut", vote).hint("merge"), "node")
-        .where("vote is null or label is null")
-        .withColumn("node", F.expr(f"xxhash64(node, {_bin_of('feature')} > cut)"))
-        .select("node", "fit", "row", "label", "copies", "bins", "vote")
-    )
+    rows = Lookup(drawn.agg(edges), ["_fit"], broadcast_rows=10_000).join(rows, "left")
+    return rows.withColumn("_bins", F.expr(f"nvl2(_edges, {bins}, 0L)")).drop("_edges")
+
+
+def _score_large(rows: DataFrame, features: Sequence[str], forest: Forest) -> list[DataFrame]:
+    """Grow the forests of groups that are spread over tasks, a few groups at a time."""
+    sizes = dict(rows.groupBy("_fit").count().collect())
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // (2 * _TASK_ROWS))
+    unsorted, scored = materialize(_with_bins(rows.repartition(tasks, "_fit", "_row"), features)), []
+    training = unsorted.where("_label >= 0").select("_fit", "_row", "_bins", "_label")
+    training = materialize(training.repartitionByRange(tasks, "_fit", "_row"))
+    for fits in batched(sorted(sizes), _SHARED_FITS):
+        chosen = F.col("_fit").between(fits[0], fits[-1])
+        trees = _grow_large(training.where(chosen), fits, len(features), forest)
+        scored.append(_apply_large(unsorted.where(chosen).where("_label < 0"), fits, trees))
+    release(unsorted, training)
+    return scored
+
+
+def _grow_large(training: DataFrame, fits: Sequence[int], width: int, forest: Forest) -> list[list[np.ndarray]]:
+    """The levels of every tree, group after group, each as a matrix of its fields."""
+    numbers, depth, seed = np.arange(1, forest.trees + 1, dtype=np.int32), forest.depth, forest.seed
+    names = dict(enumerate(_seeded(seed, np.array(fits)[:, None], numbers).reshape(-1, 1)))
+    trees = [[] for _ in names]
+
+    def count(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        fit = table["_fit"].to_numpy()
+        for own in np.unique(fit):
+            columns = [table[name].to_numpy()[fit == own] for name in ("_row", "_bins", "_label")]
+            runs = [[column[at : at + _MEMBERS] for column in columns] for at in range(0, len(columns[0]), _MEMBERS)]
+            for tree, number in enumerate(numbers[:, None], fits.index(own) * len(numbers)):
+                if tree in shared.value:
+                    yield tree, sum(count_run(number, *shared.value[tree], run) for run in runs)
+
+    def count_run(number: np.ndarray, levels: list[np.ndarray], front: np.ndarray, run: list[np.ndarray]) -> np.ndarray:
+        members = _drawn(seed, number, np.zeros(len(run[0]), np.int64), *run)
+        for level in levels:
+            members = _Level(*level).descend(*members)
+        return _tally(_offers(front, width), *members)
+
+    def decide(tree: int, counts: np.ndarray) -> np.ndarray:
+        levels, front = shared.value[tree]
+        counts = counts.reshape(-1, _CUTS + 1, 2, len(front)).astype(np.float64)
+        return np.stack(_decide(_offers(front, width), counts, last=len(levels) == depth))
+
+    while names:
+        shared = training.sparkSession.sparkContext.broadcast({tree: (trees[tree], names[tree]) for tree in names})
+        decided = decide_by_counts(training, count, decide)
+        shared.destroy()
+        for tree, level in decided.items():
+            trees[tree].append(level.reshape(len(_Level._fields), -1))
+        names = {tree: front for tree in decided if len(front := _Level(*trees[tree][-1]).children(names[tree]))}
+    return trees
+
+
+def _apply_large(tested: DataFrame, fits: Sequence[int], trees: list[list[np.ndarray]]) -> DataFrame:
+    shared = tested.sparkSession.sparkContext.broadcast(dict(zip(fits, batched(trees, len(trees) // len(fits)))))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_tables(batches, _MEMBERS):
+            for fit in table["_fit"].unique().to_pylist():
+                own = table.filter(table["_fit"].to_numpy() == fit)
+                roots, bins = np.zeros((1, len(own)), np.int64), own["_bins"].to_numpy()
+                votes = (_votes(map(_Level._make, levels), roots, bins) for levels in shared.value[fit] if levels)
+                yield from _with_p_up(own.drop_columns("_bins"), sum(votes, np.tile(roots, (2, 1)))).to_batches()
+
+    scored = materialize(tested.mapInArrow(score, f"{tested.drop('_bins').schema.toDDL()}, p_up double"))
+    shared.destroy()
+    return scored

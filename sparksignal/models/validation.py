@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def separate_walk_forward(
     series: Series, features: Sequence[str], forest: Forest = Forest(), folds: int = 5
 ) -> DataFrame:
     """Fit one forest per series and fold, and return the scored test rows with their fold's ``n_train``."""
-    rows = deal_to_folds(materialize(walk_forward_blocks(series.keep(*features, "label"), folds)), folds)
-    scored = score_groups(rows, [*series.keys, "fold"], "row_no", features, forest)
+    rows = materialize(walk_forward_blocks(series.keep(*features, "label"), folds))
+    scored = score_groups(rows, [*series.keys, "fold"], "row_no", features, forest, partial(deal_to_folds, folds=folds))
     prediction = F.expr("int(p_up > 0.5) as prediction")
     return scored.select(*series.keys, *series.order, "fold", "n_train", "label", "p_up", prediction)

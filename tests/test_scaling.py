@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pytest import approx
 
-from sparksignal.models import forest
+from sparksignal.functions.hashing import xxhash64
+from sparksignal.models import forest, grouped_forest
 from sparksignal.models.forest import Forest, ForestModel, predict_direction
-from sparksignal.models.validation import pooled_walk_forward
+from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
+from sparksignal.operators.series import Series
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import Results
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, blocks_of
 
 
 def _examples(spark, count: int):
@@ -44,3 +46,16 @@ def test_each_fold_stores_its_training_rows_once(spark, monkeypatch):
     blocks = _examples(spark, 900).selectExpr("*", "int(ts div 300) as tested_in")
     scored, _ = pooled_walk_forward(blocks, ["ts"], list("xyz"), Forest(trees=5, depth=2), folds=2)
     assert sorted(map(len, stored)) == [300, 600] and scored.where("p_up is not null").count() == 600
+
+
+def test_grouped_forests_store_nothing_per_row_and_tree(spark, monkeypatch):
+    stored, series = _stored_by(grouped_forest, monkeypatch), Series.of(_examples(spark, 300), ["key"], ["ts"])
+    with blocks_of(spark, 100):
+        scored = separate_walk_forward(series, list("xyz"), Forest(trees=20, depth=2), folds=2)
+    assert scored.where("p_up is not null").count() == 200 and max(map(len, stored)) == 200 + 300
+
+
+def test_hashes_in_tasks_equal_those_in_sql(spark):
+    rows = spark.range(-50, 50).selectExpr("int(id) as a", "id * 123456789012345 as b")
+    rows = rows.selectExpr("*", "xxhash64(a, b, a) as hash").toArrow()
+    assert xxhash64(*(rows[name].to_numpy() for name in "aba")).tolist() == rows["hash"].to_pylist()
