@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pytest import approx
 
 from sparksignal.functions.hashing import xxhash64
@@ -59,3 +61,16 @@ def test_hashes_in_tasks_equal_those_in_sql(spark):
     rows = spark.range(-50, 50).selectExpr("int(id) as a", "id * 123456789012345 as b")
     rows = rows.selectExpr("*", "xxhash64(a, b, a) as hash").toArrow()
     assert xxhash64(*(rows[name].to_numpy() for name in "aba")).tolist() == rows["hash"].to_pylist()
+
+
+def test_a_forest_removes_its_stored_rows_once_it_is_trained(spark, monkeypatch):
+    files = []
+
+    def recorded(rows):
+        stored = materialize(rows)
+        files.extend(Path(name.removeprefix("file://")) for name in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(forest, "materialize", recorded)
+    Forest(trees=2, depth=1).fit(_examples(spark, 100), ["ts"], ["x"])
+    assert files and not any(file.exists() for file in files)
