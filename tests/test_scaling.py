@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import numpy as np
 from pytest import approx
 
 from sparksignal.functions.hashing import xxhash64
@@ -74,3 +75,15 @@ def test_a_forest_removes_its_stored_rows_once_it_is_trained(spark, monkeypatch)
     monkeypatch.setattr(forest, "materialize", recorded)
     Forest(trees=2, depth=1).fit(_examples(spark, 100), ["ts"], ["x"])
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_forest_takes_one_pass_per_level_unless_the_level_has_too_many_counts(spark, monkeypatch):
+    passes, decide = [], forest.decide_by_counts
+    monkeypatch.setattr(forest, "decide_by_counts", lambda *steps: passes.append(1) or decide(*steps))
+    Forest(trees=5, depth=3).fit(_examples(spark, 500), ["ts"], list("xyz"))
+    assert len(passes) == 3
+    monkeypatch.setattr(forest, "_MOST_COUNTS", 1)
+    for tree in Forest(trees=5, depth=3).fit(_examples(spark, 500), ["ts"], list("xyz")).trees:
+        leaves = tree.left == np.arange(len(tree.left))
+        assert tree.depth[-1] == 3 and tree.counts[leaves].sum(axis=0).tolist() == tree.counts[0].tolist()
+    assert 3 + 3 < len(passes) <= 3 + 7
