@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from sparksignal.functions.clock import period_start
 from sparksignal.functions.numeric import class_name
 from sparksignal.functions.trading import LIMIT_SLACK, RiskLimits, TradingRules
-from sparksignal.operators.indicators import LOOKBACK, point_in_time_features
+from sparksignal.operators.indicators import LOOKBACK, RESUME_ROWS, point_in_time_features
 from sparksignal.operators.labels import MARKET_STATES
 from sparksignal.operators.metrics import exact_median
+from sparksignal.operators.rolling import lags
 from sparksignal.operators.series import Series
 from sparksignal.runtime import checkpoint
 
@@ -52,8 +53,12 @@ def backtest(
 ) -> Series:
     """The ledger of trading each bar on what ``scorer`` makes of the ``lookback`` bars before it.
 
-    The prices went through ``simple_returns``. Bars before ``start`` only serve as history.
+    The prices went through ``simple_returns``. Bars before ``start`` only serve as history, so features are computed
+    only from those that a traded bar looks back on.
     """
+    if start is not None:
+        reach = lags(prices, prices.order[0], {"_seen_until": -max(lookback, RESUME_ROWS)})
+        prices = reach.where(F.col("_seen_until").isNull() | (F.col("_seen_until") >= start)).drop("_seen_until")
     features = point_in_time_features(prices, lookback)
     if start is not None:
         features = features.where(F.col(prices.order[0]) >= start)

@@ -7,14 +7,18 @@ from pathlib import Path
 import numpy as np
 from pytest import approx
 
+from sparksignal.functions.clock import instant
 from sparksignal.functions.hashing import xxhash64
 from sparksignal.models import forest, grouped_forest
 from sparksignal.models.forest import Forest, ForestModel, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
+from sparksignal.operators import strategy
+from sparksignal.operators.bars import price_series
+from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
 from sparksignal.operators.series import Series
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import Results
-from tests.support import assert_same_rows, blocks_of
+from tests.support import assert_same_rows, blocks_of, deliveries, frame, random_closes
 
 
 def _examples(spark, count: int):
@@ -87,3 +91,21 @@ def test_a_forest_takes_one_pass_per_level_unless_the_level_has_too_many_counts(
         leaves = tree.left == np.arange(len(tree.left))
         assert tree.depth[-1] == 3 and tree.counts[leaves].sum(axis=0).tolist() == tree.counts[0].tolist()
     assert 3 + 3 < len(passes) <= 3 + 7
+
+
+def test_a_backtest_computes_features_only_from_the_bars_that_its_trades_see(spark, monkeypatch):
+    def recorded(prices, lookback):
+        counts.append(prices.rows().count())
+        return point_in_time_features(prices, lookback)
+
+    def scorer(rows):
+        return rows.withColumn("p_up", rows.rsi / 100 + rows.macd_signal + rows.kurtosis)
+
+    bars, counts = deliveries("A", random_closes(400, 1)), []
+    prices = simple_returns(price_series(frame(spark, "bars", bars), "close", "volume"))
+    start = instant(bars[370]["ts"])
+    whole = strategy.backtest(prices, scorer).rows("returns", "p_up")
+    monkeypatch.setattr(strategy, "point_in_time_features", recorded)
+    found = strategy.backtest(prices, scorer, start=start).rows("returns", "p_up")
+    assert_same_rows(found, whole.where(whole.ts >= start))
+    assert counts == [LOOKBACK + 30]
