@@ -10,7 +10,7 @@ from pytest import approx
 from sparksignal.functions.clock import instant
 from sparksignal.functions.hashing import xxhash64
 from sparksignal.models import forest, grouped_forest
-from sparksignal.models.forest import Forest, ForestModel, predict_direction
+from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import strategy
 from sparksignal.operators.bars import price_series
@@ -18,7 +18,7 @@ from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, s
 from sparksignal.operators.series import Series
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import Results
-from tests.support import assert_same_rows, blocks_of, deliveries, frame, random_closes
+from tests.support import assert_same_rows, blocks_of, deliveries, frame, random_closes, records
 
 
 def _examples(spark, count: int):
@@ -109,3 +109,11 @@ def test_a_backtest_computes_features_only_from_the_bars_that_its_trades_see(spa
     found = strategy.backtest(prices, scorer, start=start).rows("returns", "p_up")
     assert_same_rows(found, whole.where(whole.ts >= start))
     assert counts == [LOOKBACK + 30]
+
+
+def test_importances_are_shares_of_the_impurity_decrease_in_the_counts(spark):
+    counts = np.array([[6, 6], [6, 2], [0, 4], [6, 0], [0, 2]])
+    tree = forest.Tree(*np.array([[0, 1, 0, 0, 0], [0, 0, 31, 31, 31], [1, 3, 2, 3, 4], [0, 1, 1, 2, 2]]), counts)
+    model = ForestModel(list("xyz"), [np.array([0, np.inf])] * 3, [tree])
+    ranking = records(feature_importances(spark, model, model.features), "rank")
+    assert [(row["feature"], row["importance"]) for row in ranking] == [("x", 0.5), ("y", 0.5), ("z", 0)]
