@@ -9,6 +9,7 @@ from pytest import approx
 
 from sparksignal.functions.clock import instant
 from sparksignal.functions.hashing import xxhash64
+from sparksignal.jobs import features
 from sparksignal.models import forest, grouped_forest
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
@@ -18,7 +19,7 @@ from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, s
 from sparksignal.operators.series import Series
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import Results
-from tests.support import assert_same_rows, blocks_of, deliveries, frame, random_closes, records
+from tests.support import assert_same_rows, blocks_of, deliveries, frame, physical_plan, random_closes, records
 
 
 def _examples(spark, count: int):
@@ -117,3 +118,11 @@ def test_importances_are_shares_of_the_impurity_decrease_in_the_counts(spark):
     model = ForestModel(list("xyz"), [np.array([0, np.inf])] * 3, [tree])
     ranking = records(feature_importances(spark, model, model.features), "rank")
     assert [(row["feature"], row["importance"]) for row in ranking] == [("x", 0.5), ("y", 0.5), ("z", 0)]
+
+
+def test_features_are_stored_without_another_shuffle(spark, tmp_path, monkeypatch):
+    feed = frame(spark, "bars", deliveries("A", random_closes(80, 1)))
+    written, writer = [], type(feed).write
+    monkeypatch.setattr(type(feed), "write", property(lambda rows: written.append(rows) or writer.fget(rows)))
+    features.FeatureStore(spark, str(tmp_path)).build(feed)
+    assert [physical_plan(rows).count("Exchange") for rows in written if "rsi" in rows.columns] == [1]
