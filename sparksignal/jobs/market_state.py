@@ -7,7 +7,7 @@ from datetime import date
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import instant, period_start
@@ -28,7 +28,7 @@ from sparksignal.operators.labels import (
     training_sets_by_horizon,
 )
 from sparksignal.operators.series import Series
-from sparksignal.operators.splits import GAP, TEST, TRAIN, deal_to_periods, has_role, walk_forward_blocks
+from sparksignal.operators.splits import GAP, TEST, TRAIN, deal_to_periods, has_role, trains_before, walk_forward_blocks
 from sparksignal.runtime import in_parallel, materialize
 from sparksignal.sources.results import Results, fingerprint
 from sparksignal.sources.tables import read_input
@@ -105,17 +105,20 @@ def validate_on_calendar(
     """
     results, keys = Results(spark, output), ["horizon", "fold"]
     prices = price_series(read_input(spark, bars, "bars"), "close", "volume")
-    rows = materialize(training_sets_by_horizon(prices, horizons).where("label_known"))
-    rows = deal_to_periods(rows, boundaries, "ts", "label_end")
+    featured = materialize(training_sets_by_horizon(prices, horizons))
+    aheads = F.array(*[f"ahead{place}" for place in range(len(horizons))])
+    known = featured.select(*BAR_KEY, *FEATURES, F.inline(aheads)).where("label_known")
+    rows = deal_to_periods(known, boundaries, "ts", "label_end")
     numbers = product(horizons, range(1, len(boundaries)))
     cases = [F.struct(F.lit(horizon).alias("horizon"), F.lit(fold).alias("fold")) for horizon, fold in numbers]
 
-    def forecast(case: Column) -> Column:
-        is_own = (F.col("horizon") == case["horizon"]) & (F.col("fold") == case["fold"])
-        model = fit_pooled(rows.where(is_own & has_role(TRAIN)), FEATURES)
-        return F.when(is_own, model.p_up() if model else None).cast("double")
+    owners = [(F.col("horizon") == case["horizon"]) & (F.col("fold") == case["fold"]) for case in cases]
+    # All models read the same row of a bar, before it is copied to its horizons and folds.
+    labels = [_training_label(place, start) for place, start in product(range(len(horizons)), boundaries[:-1])]
+    models = fit_pooled(featured, FEATURES, labels)
+    forecasts = [F.when(own, model.p_up() if model else None).cast("double") for own, model in zip(owners, models)]
 
-    tested = rows.where(has_role(TEST)).withColumn("p_up", F.coalesce(*in_parallel(spark, forecast, cases)))
+    tested = rows.where(has_role(TEST)).withColumn("p_up", F.coalesce(*forecasts))
     tested = tested.select(*keys, *BAR_KEY, "label", "p_up", threshold_predict("p_up").alias("prediction"))
     quality = metrics.roc_auc(results.store("predictions", tested).where("p_up is not null"), keys)
 
@@ -129,6 +132,12 @@ def validate_on_calendar(
     return folds
 
 
+def _training_label(place: int, start: str) -> Column:
+    """A bar's label for the horizon at this place, or NULL unless it trains the fold that tests from ``start`` on."""
+    trains = F.col(f"ahead{place}.label_known") & trains_before(instant(start), "ts", f"ahead{place}.label_end")
+    return F.when(trains, F.col(f"ahead{place}.label"))
+
+
 def train(
     spark: SparkSession, bars: str, output: str, cutoff: str, depth: int = Forest.depth, horizon: int = HORIZON
 ) -> DataFrame:

@@ -5,22 +5,22 @@ Every fit minimises the summed log loss plus half the summed squared coefficient
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparksignal.functions.arrays import stack_columns
-from sparksignal.functions.numeric import CONSTANT_SPREAD, scale_of
+from sparksignal.functions.arrays import stack_columns, to_lists
+from sparksignal.functions.numeric import CONSTANT_SPREAD, evaluated_once, scale_of
 from sparksignal.operators.series import Series
 from sparksignal.operators.splits import walk_forward_blocks
 from sparksignal.operators.strategy import Scorer
-from sparksignal.runtime import materialize
+from sparksignal.runtime import materialize, release
 from sparksignal.sources.parameters import read_tensors
 
 _TERMS = "term string, center double, scale double, coefficient double"
@@ -56,27 +56,91 @@ def linear_scorer(weights: DataFrame, features: Sequence[str]) -> Scorer:
 
 def pooled_coefficients(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The model of :func:`fit_pooled` with a row per term, or no rows if there is none."""
-    model = fit_pooled(materialize(rows.select(*features, "label")), features)
+    (model,) = fit_pooled(rows, features, [F.col("label")])
     terms = _terms(features, model.centers, model.scales, [*model.coefficients, model.intercept]) if model else []
     return rows.sparkSession.createDataFrame(terms, _TERMS)
 
 
-def fit_pooled(rows: DataFrame, features: Sequence[str]) -> LinearModel | None:
-    """Fit one model on all rows, which are read more than once, with MLlib; ``None`` unless both labels occur."""
-    count, ups, centers, scales = rows.agg(
-        F.count("*"),
-        F.sum("label"),
-        F.array(*map(F.avg, features)),
-        F.array(*[scale_of(F.stddev_pop(name)) for name in features]),
-    ).first()
-    if not count or ups in (0, count):
-        return None
+def fit_pooled(rows: DataFrame, features: Sequence[str], labels: Sequence[Column]) -> list[LinearModel | None]:
+    """Fit one model per label on all rows in which it isn't NULL; ``None`` unless it has both 0 and 1.
 
-    scaled = F.array(*[(F.col(name) - center) / scale for name, center, scale in zip(features, centers, scales)])
-    # MLlib penalises against the mean loss, so a weight of 1/n gives the objective on the summed loss.
-    regression = LogisticRegression(regParam=1 / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-8)
-    model = regression.fit(rows.select(array_to_vector(scaled).alias("features"), "label"))
-    return LinearModel(features, centers, scales, model.coefficients.tolist(), model.intercept)
+    The rows are stored once for all models, which take their damped Newton steps together, one step per pass.
+    """
+    marks = F.concat(*[F.coalesce(label.cast("int").cast("string"), F.lit("-")) for label in labels])
+    rows = rows.select(*features, evaluated_once(marks).alias("_labels"))
+    rows = materialize(rows.where(F.col("_labels") != "-" * len(labels)))
+    scalers, models = _pooled_scalers(rows, features), [None] * len(labels)
+    trials = {number: np.zeros(len(features) + 1) for number in scalers}
+    best, penalised = dict.fromkeys(scalers, (np.inf, None)), np.append(np.ones(len(features)), 0)
+    for _ in range(_MAX_ITERATIONS):
+        if not trials:
+            break
+        for number, sums in _loss_terms(rows, features, scalers, trials).items():
+            if not np.isfinite(sums).all():
+                raise ValueError("Features and labels must be finite numbers.")
+            weights, (reached, previous) = trials[number], best[number]
+            (loss,), slope, curvature = np.split(sums, [1, 1 + len(weights)])
+            if (tried := loss + penalised @ weights**2 / 2) > reached * (1 + _CONVERGED):
+                trials[number] = (weights + previous) / 2
+                continue
+            curvature = curvature.reshape(len(weights), -1) + np.diag(penalised)
+            step = np.linalg.solve(curvature, slope + penalised * weights)
+            best[number], trials[number] = (tried, weights), weights - step
+            *coefficients, intercept = trials[number].tolist()
+            models[number] = LinearModel(features, *scalers[number], coefficients, intercept)
+            # The next step would be about the square of this one.
+            if step @ step < _CONVERGED:
+                del trials[number]
+    release(rows)
+    return models
+
+
+def _pooled_scalers(rows: DataFrame, features: Sequence[str]) -> dict[int, list]:
+    """The centers and scales of each model with both labels, joined from those of the rows with equal ``_labels``."""
+    parts = rows.groupBy("_labels").agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, features)).alias("means"),
+        F.array(*map(F.var_pop, features)).alias("variances"),
+    )
+    parts = parts.select("*", F.posexplode(F.split("_labels", "")).alias("model", "label")).where("label != '-'")
+    parts = parts.withColumn("origin", F.max_by("means", "n").over(Window.partitionBy("model")))
+    centers, scales = [], []
+    for index in range(len(features)):
+        offset = F.col("means")[index] - F.col("origin")[index]
+        square = F.col("variances")[index] + offset * offset
+        shift, square = (F.sum(F.col("n") * value) / F.sum("n") for value in (offset, square))
+        centers.append(F.first("origin")[index] + shift)
+        scales.append(scale_of(F.sqrt(F.abs(square - shift * shift))))
+    models = parts.groupBy("model").agg(F.min("label") < F.max("label"), F.array(*centers), F.array(*scales))
+    return {number: scaler for number, mixed, *scaler in models.collect() if mixed}
+
+
+def _loss_terms(
+    rows: DataFrame, features: Sequence[str], scalers: dict[int, list], trials: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Each model's summed log loss at its trial weights, followed by the gradient and the flattened curvature."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in filter(len, batches):
+            matrix = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in features])
+            marks = batch["_labels"].cast(pa.binary(len(batch["_labels"][0].as_py())))
+            marks = np.ndarray((len(marks), marks.type.byte_width), np.uint8, marks.buffers()[1])
+            for number, weights in trials.items():
+                own = np.flatnonzero(marks[:, number] != ord("-"))
+                (center, scale), design = np.array(scalers[number])[:, :, None], np.ones((len(weights), len(own)))
+                np.multiply(matrix.take(own, axis=1) - center, 1 / scale, out=design[:-1])
+                scores, ups = weights @ design, marks[own, number] == ord("1")
+                surprise = np.logaddexp(0, -scores)
+                p, loss = np.exp(-surprise), surprise.sum() + scores @ ~ups
+                found = [[loss], design @ (p - ups), (design * (p * (1 - p)) @ design.T).ravel()]
+                sums[number] = sums.get(number, 0) + np.concatenate(found)
+        if sums:
+            yield pa.record_batch({"model": list(sums), "sums": to_lists(np.stack(list(sums.values())))})
+
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    totals = rows.mapInArrow(terms, "model bigint, sums array<double>").groupBy("model").agg(total)
+    return {number: np.array(sums) for number, sums in totals.collect()}
 
 
 def separate_coefficients(series: Series, features: Sequence[str], label: str) -> DataFrame:

@@ -58,13 +58,12 @@ def market_state_training_set(prices: Series, horizon: int = HORIZON) -> Series:
 
 
 def training_sets_by_horizon(prices: Series, horizons: Sequence[int]) -> DataFrame:
-    """The rows of :func:`market_state_training_set` for each ``horizon``, with the features computed only once."""
-    labelled = simple_returns(prices)
-    for horizon in horizons:
+    """The rows of :func:`market_state_training_set`, with each ``horizon`` and its label as ``ahead0``, ``ahead1``."""
+    labelled, names = simple_returns(prices), [f"ahead{place}" for place in range(len(horizons))]
+    for name, horizon in zip(names, horizons):
         own = F.struct(F.lit(horizon).alias("horizon"), *_STATE_LABEL)
-        labelled = market_state(labelled, horizon).with_columns({f"ahead_{horizon}": own})
-    names = [f"ahead_{horizon}" for horizon in horizons]
-    return _with_features(labelled, *names).rows(*FEATURES, F.inline(F.array(*names)))
+        labelled = market_state(labelled, horizon).with_columns({name: own})
+    return _with_features(labelled.drop("forward_sum", *_STATE_LABEL), *names).rows(*FEATURES, *names)
 
 
 def _with_features(labelled: Series, *labels: str) -> Series:

@@ -10,7 +10,7 @@ from pytest import approx
 from sparksignal.functions.clock import instant
 from sparksignal.functions.hashing import xxhash64
 from sparksignal.jobs import features
-from sparksignal.models import forest, grouped_forest
+from sparksignal.models import forest, grouped_forest, logistic
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import strategy
@@ -126,3 +126,16 @@ def test_features_are_stored_without_another_shuffle(spark, tmp_path, monkeypatc
     monkeypatch.setattr(type(feed), "write", property(lambda rows: written.append(rows) or writer.fget(rows)))
     features.FeatureStore(spark, str(tmp_path)).build(feed)
     assert [physical_plan(rows).count("Exchange") for rows in written if "rsi" in rows.columns] == [1]
+
+
+def test_pooled_logistic_models_share_one_table_and_each_reaches_its_own_optimum(spark, monkeypatch):
+    stored, rows = _stored_by(logistic, monkeypatch), _examples(spark, 600)
+    labels = "if(ts < 200, label, null) as early", "int(y > 0) as separable", "nullif(label, 0) as ups"
+    rows = rows.selectExpr("*", *labels)
+    *models, nothing = logistic.fit_pooled(rows, list("xyz"), [rows.early, rows.separable, rows.ups])
+    assert nothing is None and [len(table) for table in stored] == [600]
+    for model, label in zip(models, ("early", "separable"), strict=True):
+        own = rows.toArrow().to_pandas().dropna(subset=label)
+        values = own[list("xyz")].to_numpy()
+        expected = logistic.newton_fit((values - values.mean(axis=0)) / values.std(axis=0), own[label].to_numpy())
+        assert [*model.coefficients, model.intercept] == approx(expected, abs=1e-7)
