@@ -8,12 +8,13 @@ import numpy as np
 from pytest import approx
 
 from sparksignal.functions.clock import instant
+from sparksignal.functions.distances import Warping
 from sparksignal.functions.hashing import xxhash64
 from sparksignal.jobs import features
 from sparksignal.models import forest, grouped_forest, logistic
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
-from sparksignal.operators import strategy
+from sparksignal.operators import prototypes, strategy
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
 from sparksignal.operators.series import Series
@@ -139,3 +140,11 @@ def test_pooled_logistic_models_share_one_table_and_each_reaches_its_own_optimum
         values = own[list("xyz")].to_numpy()
         expected = logistic.newton_fit((values - values.mean(axis=0)) / values.std(axis=0), own[label].to_numpy())
         assert [*model.coefficients, model.intercept] == approx(expected, abs=1e-7)
+
+
+def test_prototypes_are_chosen_from_two_bytes_per_path_and_candidate(spark, monkeypatch):
+    stored = _stored_by(prototypes, monkeypatch)
+    paths = spark.range(90).selectExpr("id as path_id", "array_repeat(id % 3 * 5 + id / 1000, 16) as points")
+    chosen = prototypes.choose_prototypes(paths, 3, Warping(12.5))
+    assert {row.path_id % 3 for row in chosen.collect()} == {0, 1, 2}
+    assert len(stored[-1]) == 90 and stored[-1].nbytes < 90 * 36 * 3
