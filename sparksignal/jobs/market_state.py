@@ -29,7 +29,7 @@ from sparksignal.operators.labels import (
 )
 from sparksignal.operators.series import Series
 from sparksignal.operators.splits import GAP, TEST, TRAIN, deal_to_periods, has_role, trains_before, walk_forward_blocks
-from sparksignal.runtime import in_parallel, materialize
+from sparksignal.runtime import in_parallel, materialize, materialize_only, scratch_scope
 from sparksignal.sources.results import Results, fingerprint
 from sparksignal.sources.tables import read_input
 
@@ -63,19 +63,21 @@ def validate_pooled(
     the last fold the ``classification_report``, ``confusion_matrix`` and ``feature_importances``.
     """
     results = Results(spark, output)
-    rows = materialize(walk_forward_blocks(training_set(spark, bars, horizon).keep(*FEATURES, "label"), folds))
-    predictions, model = pooled_walk_forward(rows, BAR_KEY, FEATURES, Forest(depth=depth), folds)
-    fold_accuracy, last_fold = metrics.accuracy(predictions, ["fold"]), predictions.where(F.col("fold") == folds)
-    results.store_all(
-        predictions=predictions,
-        class_counts=metrics.class_counts(rows),
-        matrix_size=metrics.matrix_size(rows, FEATURES),
-        fold_accuracy=fold_accuracy,
-        accuracy_summary=metrics.accuracy_summary(fold_accuracy),
-        classification_report=metrics.classification_report(last_fold, MARKET_STATES),
-        confusion_matrix=metrics.named_confusion_matrix(last_fold, MARKET_STATES),
-        feature_importances=feature_importances(spark, model, FEATURES),
-    )
+    with scratch_scope(spark):
+        blocks = walk_forward_blocks(training_set(spark, bars, horizon).keep(*FEATURES, "label"), folds)
+        rows = materialize_only(blocks.drop("row_no", "n_rows"))
+        predictions, model = pooled_walk_forward(rows, BAR_KEY, FEATURES, Forest(depth=depth), folds)
+        fold_accuracy, last_fold = metrics.accuracy(predictions, ["fold"]), predictions.where(F.col("fold") == folds)
+        results.store_all(
+            predictions=predictions,
+            class_counts=metrics.class_counts(rows),
+            matrix_size=metrics.matrix_size(rows, FEATURES),
+            fold_accuracy=fold_accuracy,
+            accuracy_summary=metrics.accuracy_summary(fold_accuracy),
+            classification_report=metrics.classification_report(last_fold, MARKET_STATES),
+            confusion_matrix=metrics.named_confusion_matrix(last_fold, MARKET_STATES),
+            feature_importances=feature_importances(spark, model, FEATURES),
+        )
     return results.read("predictions")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparksignal.functions.arrays import to_lists
 from sparksignal.functions.numeric import all_known
-from sparksignal.models.tallies import decide_by_counts
+from sparksignal.models.tallies import decide_by_counts, in_few_tasks
 from sparksignal.operators.splits import SEED
 from sparksignal.runtime import materialize, release
 from sparksignal.sources.tables import SchemaError
@@ -32,8 +32,6 @@ POISSON_LIMITS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count
 _COPIES = np.searchsorted(POISSON_LIMITS, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 # The edges of the bins are quantiles of this many rows, drawn by hash.
 _EDGE_ROWS = 10_000
-# Every task sends counts for every node, so it gets at least this many rows.
-_FEWEST_TASK_ROWS = 30_000
 # Rows go down a tree in runs of this many, which stay in the CPU cache.
 _RUN = 50_000
 # A level with more counts than this in all trees takes several passes.
@@ -131,7 +129,7 @@ class Forest:
         bins = F.arrow_udf(packed, "binary")(*values)
         examples = materialize(rows.select(lot, F.col(label).cast("tinyint"), bins).toDF("lot", "label", "bins"))
         try:
-            trees = self._grow(examples.coalesce(math.ceil(count / _FEWEST_TASK_ROWS)), len(features), classes)
+            trees = self._grow(in_few_tasks(examples, count), len(features), classes)
         finally:
             release(examples)
         return ForestModel(list(features), edges, trees)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,15 @@ from sparksignal.functions.arrays import in_tables, to_lists
 
 # A task holds at most about this many rows at a time.
 _HELD_ROWS = 4_000_000
+# Every task sends counts for every node, so it gets at least this many rows.
+_FEWEST_TASK_ROWS = 30_000
+
+
+def in_few_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in the fewest waves of tasks that hold them, so that counts don't multiply with the input's splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * _HELD_ROWS))
+    return rows.coalesce(min(math.ceil(row_count / _FEWEST_TASK_ROWS), waves * cores))
 
 
 def decide_by_counts(
@@ -22,6 +32,7 @@ def decide_by_counts(
     """For each tree, what ``decide`` makes of the sum of the flattened counts that ``count`` yields for it.
 
     Counts and decisions are whole numbers, so the layout of the rows never changes them. Only decisions are collected.
+    The shuffled counts are removed at once; Spark would keep those of every pass until its driver collects garbage.
     """
 
     def record(tree: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -42,5 +53,7 @@ def decide_by_counts(
 
     tasks = min(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     counted = rows.mapInArrow(tally, "tree bigint, counts binary").repartition(max(tasks, 1), "tree")
-    decided = counted.mapInArrow(total, "tree bigint, numbers array<bigint>").toArrow()
+    decisions = counted.mapInArrow(total, "tree bigint, numbers array<bigint>")
+    decided = decisions.toArrow()
+    decisions.rdd.cleanShuffleDependencies(blocking=True)
     return {tree: numbers.values.to_numpy() for tree, numbers in zip(decided["tree"].to_pylist(), decided["numbers"])}

@@ -10,16 +10,17 @@ from pytest import approx
 from sparksignal.functions.clock import instant
 from sparksignal.functions.distances import Warping
 from sparksignal.functions.hashing import xxhash64
-from sparksignal.jobs import features
-from sparksignal.models import forest, grouped_forest, logistic
+from sparksignal.jobs import features, market_state
+from sparksignal.models import forest, grouped_forest, logistic, tallies
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import prototypes, strategy
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
 from sparksignal.operators.series import Series
-from sparksignal.runtime import materialize
+from sparksignal.runtime import materialize, shared_folder
 from sparksignal.sources.results import Results
+from sparksignal.sources.tables import table_path
 from tests.support import assert_same_rows, blocks_of, deliveries, frame, physical_plan, random_closes, records
 
 
@@ -148,3 +149,36 @@ def test_prototypes_are_chosen_from_two_bytes_per_path_and_candidate(spark, monk
     chosen = prototypes.choose_prototypes(paths, 3, Warping(12.5))
     assert {row.path_id % 3 for row in chosen.collect()} == {0, 1, 2}
     assert len(stored[-1]) == 90 and stored[-1].nbytes < 90 * 36 * 3
+
+
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def _scratch_tables(spark) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rows-*"))
+
+
+def test_a_counting_pass_counts_each_row_once_and_leaves_no_shuffle_files(spark):
+    def count(table):
+        seen.add(len(table))
+        yield 7, np.bincount(table["id"].to_numpy() % 2)
+
+    seen, before = spark.sparkContext.accumulator(0), _shuffle_files(spark)
+    decided = tallies.decide_by_counts(spark.range(101, numPartitions=4), count, lambda _, counts: counts)
+    assert _shuffle_files(spark) <= before
+    assert decided[7].tolist() == [51, 50] and seen.value == 101
+
+
+def test_the_tasks_that_send_counts_follow_the_rows_and_not_the_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10_000, numPartitions=10 * cores)
+    tasks = [tallies.in_few_tasks(rows, count).rdd.getNumPartitions() for count in (9, cores * 10**6, cores * 10**7)]
+    assert tasks == [1, cores, 3 * cores]
+
+
+def test_walk_forward_validation_leaves_only_its_results(spark, odd_folder, tmp_path):
+    before = _scratch_tables(spark)
+    found = market_state.validate_pooled(spark, table_path(odd_folder, "bars"), str(tmp_path), folds=2, depth=1)
+    assert _scratch_tables(spark) <= before and found.where("p_up is not null").count() > 0
