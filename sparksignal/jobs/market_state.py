@@ -202,8 +202,9 @@ def retrain_quarterly(
         results.store("accuracy", metrics.accuracy(judged, ["quarter"]), source=sources.feed)
 
     if unfinished := [start for start in starts if not quarters[start].has("accuracy", sources.feed)]:
-        rows = materialize(training_set(spark, bars, horizon).rows())
-        in_parallel(spark, retrain, unfinished)
+        with scratch_scope(spark):
+            rows = materialize_only(training_set(spark, bars, horizon).rows().where(F.year("ts") <= year))
+            in_parallel(spark, retrain, unfinished)
     return reduce(DataFrame.union, [results.read("scores") for results in quarters.values()])
 
 

@@ -182,3 +182,14 @@ def test_walk_forward_validation_leaves_only_its_results(spark, odd_folder, tmp_
     before = _scratch_tables(spark)
     found = market_state.validate_pooled(spark, table_path(odd_folder, "bars"), str(tmp_path), folds=2, depth=1)
     assert _scratch_tables(spark) <= before and found.where("p_up is not null").count() > 0
+
+
+def test_retraining_stores_no_later_year_and_leaves_only_its_results(spark, odd_folder, tmp_path, monkeypatch):
+    def recorded(rows, *settings):
+        years.add(rows.selectExpr("max(year(ts))").first()[0])
+        return fit(rows, *settings)
+
+    before, years, fit = _scratch_tables(spark), set(), market_state.fit_as_of
+    monkeypatch.setattr(market_state, "fit_as_of", recorded)
+    found = market_state.retrain_quarterly(spark, table_path(odd_folder, "bars"), str(tmp_path), 2023, depth=1)
+    assert _scratch_tables(spark) <= before and years == {2023} and found.count() > 0
