@@ -13,12 +13,13 @@ from sparksignal.functions.hashing import xxhash64
 from sparksignal.jobs import features, market_state
 from sparksignal.models import forest, grouped_forest, logistic, tallies
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
+from sparksignal.models.training import Schedule
 from sparksignal.models.validation import pooled_walk_forward, separate_walk_forward
 from sparksignal.operators import prototypes, strategy
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
 from sparksignal.operators.series import Series
-from sparksignal.runtime import materialize, shared_folder
+from sparksignal.runtime import materialize, setting, shared_folder
 from sparksignal.sources.results import Results
 from sparksignal.sources.tables import table_path
 from tests.support import assert_same_rows, blocks_of, deliveries, frame, physical_plan, random_closes, records
@@ -193,3 +194,16 @@ def test_retraining_stores_no_later_year_and_leaves_only_its_results(spark, odd_
     monkeypatch.setattr(market_state, "fit_as_of", recorded)
     found = market_state.retrain_quarterly(spark, table_path(odd_folder, "bars"), str(tmp_path), 2023, depth=1)
     assert _scratch_tables(spark) <= before and years == {2023} and found.count() > 0
+
+
+def test_a_run_of_training_steps_opens_only_its_own_files(spark, tmp_path):
+    examples = spark.range(600).selectExpr("id", "array(double(id)) as inputs", "int(id % 2) as label")
+    shared_folder(spark)
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting(spark, "spark.checkpoint.dir", tmp_path / "100% shared"),
+    ):
+        schedule = Schedule.of(examples, "id", epochs=3, batch_size=4)
+    found = schedule.batches_in(range(50, 60))
+    assert len(found.inputFiles()) <= 2 < len(schedule.batches.inputFiles())
+    assert_same_rows(found, schedule.batches.where("step between 50 and 59"), tolerance=0)
