@@ -47,6 +47,11 @@ class Step:
         return Lookup(self.arrivals.groupBy("symbol").agg(F.min("ts").alias("changed_from")), ["symbol"])
 
 
+def before_changes(changes: Lookup) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that :meth:`Step.changes` leave alone: the earlier ones, and those of other symbols."""
+    return lambda rows: changes.join(rows, "left").where("(ts >= changed_from) is not true").drop("changed_from")
+
+
 class Carry:
     """The open rows of a stream, kept under ``output``.
 

@@ -18,7 +18,7 @@ from sparksignal.operators.strategy import Scorer, backtest
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import MergeTable
 from sparksignal.sources.tables import read_input
-from sparksignal.streaming.carry import Carry, Step
+from sparksignal.streaming.carry import Carry, Step, before_changes
 from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 SIGNALS = "symbol string, ts timestamp_ntz, p_up double, position int, net_return double"
@@ -61,7 +61,8 @@ def trade_stream(
         prices = materialize(lags(prices, "ts", {"needed_until": -(LOOKBACK + 1)}).rows())
         ledger = backtest(Series.of(prices, ["symbol"], ["ts"]), scorer, rules).rows()
         touched = table.partitions_of(prices.where("ts >= changed_from"))
-        table.upsert(changes.join(ledger).where("ts >= changed_from"), BAR_KEY, name=step.name, partitions=touched)
+        changed = changes.join(ledger).where("ts >= changed_from")
+        table.upsert(changed, BAR_KEY, name=step.name, partitions=touched, unchanged=before_changes(changes))
         kept = prices.where(F.col("needed_until").isNull() | (F.col("needed_until") >= step.settled_before))
         kept = kept.withColumn("last_close", F.when(F.col("ts") < step.settled_before, F.col("last_close")))
         return kept.select(*step.carried.columns).union(changes.join(step.carried, "left_anti"))

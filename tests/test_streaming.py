@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     blocks_of,
     deliveries,
+    physical_plan,
     random_closes,
     run_sql,
     write_files,
@@ -233,3 +234,24 @@ def test_vendor_files_are_upserted_as_they_arrive(spark, odd_folder, tmp_path, o
     FROM ({bars_sql.FILE_BARS}) ORDER BY line_no DESC"""
     assert_same_rows(found, run_sql(odd_folder, expected))
     assert vendor_files.open_quarantine(spark, output).read().count() == 8
+
+
+def _plans_that_write(spark, monkeypatch, column: str) -> list[str]:
+    """A list that receives the plan of every table which is written with this column."""
+
+    def recorded(rows):
+        if column in rows.columns:
+            plans.append(physical_plan(rows))
+        return writer.fget(rows)
+
+    plans, writer = [], type(spark.range(0)).write
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recorded))
+    return plans
+
+
+def test_signals_are_stored_without_grouping_them_by_key(spark, odd_folder, bars, output, monkeypatch):
+    plans = _plans_that_write(spark, monkeypatch, "ts_year")
+    bars.deliver(2)
+    weights = table_path(odd_folder, "model_weights")
+    signals.stream_signals(spark, bars.folder, weights, output, period="year", files_per_batch=1)
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
