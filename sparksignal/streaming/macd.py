@@ -14,7 +14,7 @@ from sparksignal.operators.indicators import MACD_STATE, resumed_macd
 from sparksignal.operators.rolling import lags
 from sparksignal.runtime import materialize
 from sparksignal.sources.results import MergeTable
-from sparksignal.streaming.carry import Carry, Step
+from sparksignal.streaming.carry import Carry, Step, before_changes
 from sparksignal.streaming.feed import FILES_PER_BATCH, delivered_series, oldest_open_bar, read_feed, run, timely_bars
 
 MACD = "symbol string, ts timestamp_ntz, macd double, macd_signal double"
@@ -33,13 +33,18 @@ def stream_macd(
     Only symbols with new rows are computed. Rows of a file that comes after their time was settled go to ``late_rows``.
     """
     table = MergeTable(spark, f"{output}/macd", MACD, "ts", period)
+    results = (*BAR_KEY, "macd", "macd_signal")
 
     def advance(step: Step) -> DataFrame:
         changes = step.changes()
         means = resumed_macd(delivered_series(changes.join(step.rows)))
-        bars = materialize(lags(means, "ts", {"next_ts": -1}).rows())
-        table.upsert(bars.where("ts >= changed_from"), BAR_KEY, name=step.name)
-        kept = bars.where(F.col("next_ts").isNull() | (F.col("next_ts") >= step.settled_before))
+        is_kept = F.col("next_ts").isNull() | (F.col("next_ts") >= step.settled_before)
+        # Only the few bars that are carried on need their delivery and the state of their means.
+        state = [F.when(is_kept, F.col(name)).alias(name) for name in step.carried.columns if name not in results]
+        bars = lags(means, "ts", {"next_ts": -1}).rows()
+        bars = materialize(bars.select(*results, "changed_from", is_kept.alias("is_kept"), *state))
+        table.upsert(bars.where("ts >= changed_from"), BAR_KEY, name=step.name, unchanged=before_changes(changes))
+        kept = bars.where("is_kept")
         kept = kept.withColumns({name: F.when(F.col("ts") < step.settled_before, F.col(name)) for name in MACD_STATE})
         return kept.select(*step.carried.columns).union(changes.join(step.carried, "left_anti"))
 

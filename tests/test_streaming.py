@@ -255,3 +255,18 @@ def test_signals_are_stored_without_grouping_them_by_key(spark, odd_folder, bars
     weights = table_path(odd_folder, "model_weights")
     signals.stream_signals(spark, bars.folder, weights, output, period="year", files_per_batch=1)
     assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
+
+
+def test_macd_stores_state_only_for_carried_bars_and_groups_nothing_by_key(spark, tmp_path, output, monkeypatch):
+    def recorded(rows):
+        stored = materialize(rows)
+        with_state.append(stored.where("slow is not null").count())
+        return stored
+
+    plans, with_state, materialize = _plans_that_write(spark, monkeypatch, "ts_year"), [], macd.materialize
+    monkeypatch.setattr(macd, "materialize", recorded)
+    feed = Feed(tmp_path / "in", "bars", deliveries("A", random_closes(200, 1)), "received_at", [datetime.max])
+    feed.deliver(1)
+    assert macd.stream_macd(spark, feed.folder, output, period="year").count() == 200
+    assert with_state == [_most_carried(spark, output)]
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
