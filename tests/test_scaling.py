@@ -157,8 +157,11 @@ def _shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
-def _scratch_tables(spark) -> set[Path]:
-    return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rows-*"))
+def _own_scratch(spark, monkeypatch, folder: Path) -> Path:
+    """Send intermediate tables to a folder that no other session writes to."""
+    shared_folder(spark)
+    monkeypatch.setattr("sparksignal.runtime.shared_folder", lambda _: str(folder))
+    return folder
 
 
 def test_a_counting_pass_counts_each_row_once_and_leaves_no_shuffle_files(spark):
@@ -179,10 +182,10 @@ def test_the_tasks_that_send_counts_follow_the_rows_and_not_the_splits(spark):
     assert tasks == [1, cores, 3 * cores]
 
 
-def test_walk_forward_validation_leaves_only_its_results(spark, odd_folder, tmp_path):
-    before = _scratch_tables(spark)
+def test_walk_forward_validation_leaves_only_its_results(spark, odd_folder, tmp_path, monkeypatch):
+    scratch = _own_scratch(spark, monkeypatch, tmp_path / "scratch")
     found = market_state.validate_pooled(spark, table_path(odd_folder, "bars"), str(tmp_path), folds=2, depth=1)
-    assert _scratch_tables(spark) <= before and found.where("p_up is not null").count() > 0
+    assert not any(scratch.iterdir()) and found.where("p_up is not null").count() > 0
 
 
 def test_retraining_stores_no_later_year_and_leaves_only_its_results(spark, odd_folder, tmp_path, monkeypatch):
@@ -190,19 +193,17 @@ def test_retraining_stores_no_later_year_and_leaves_only_its_results(spark, odd_
         years.add(rows.selectExpr("max(year(ts))").first()[0])
         return fit(rows, *settings)
 
-    before, years, fit = _scratch_tables(spark), set(), market_state.fit_as_of
+    scratch = _own_scratch(spark, monkeypatch, tmp_path / "scratch")
+    years, fit = set(), market_state.fit_as_of
     monkeypatch.setattr(market_state, "fit_as_of", recorded)
     found = market_state.retrain_quarterly(spark, table_path(odd_folder, "bars"), str(tmp_path), 2023, depth=1)
-    assert _scratch_tables(spark) <= before and years == {2023} and found.count() > 0
+    assert not any(scratch.iterdir()) and years == {2023} and found.count() > 0
 
 
-def test_a_run_of_training_steps_opens_only_its_own_files(spark, tmp_path):
+def test_a_run_of_training_steps_opens_only_its_own_files(spark, tmp_path, monkeypatch):
     examples = spark.range(600).selectExpr("id", "array(double(id)) as inputs", "int(id % 2) as label")
-    shared_folder(spark)
-    with (
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
-        setting(spark, "spark.checkpoint.dir", tmp_path / "100% shared"),
-    ):
+    _own_scratch(spark, monkeypatch, tmp_path / "100% shared")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         schedule = Schedule.of(examples, "id", epochs=3, batch_size=4)
     found = schedule.batches_in(range(50, 60))
     assert len(found.inputFiles()) <= 2 < len(schedule.batches.inputFiles())
