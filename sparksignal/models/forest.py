@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ _EDGE_ROWS = 10_000
 _RUN = 50_000
 # A level with more counts than this in all trees takes several passes.
 _MOST_COUNTS = 20_000_000
+# The columns of a parcel of examples, and the numbers that their bytes hold.
+_PARCEL = {"lots": np.uint64, "labels": np.int8, "bins": np.uint8}
 
 
 class Tree(NamedTuple):
@@ -128,13 +131,15 @@ class Forest:
 
         bins = F.arrow_udf(packed, "binary")(*values)
         examples = materialize(rows.select(lot, F.col(label).cast("tinyint"), bins).toDF("lot", "label", "bins"))
+        parcels = _in_parcels(in_few_tasks(examples, count), len(features)).persist(StorageLevel.MEMORY_ONLY)
         try:
-            trees = self._grow(in_few_tasks(examples, count), len(features), classes)
+            trees = self._grow(parcels, len(features), classes)
         finally:
+            parcels.unpersist()
             release(examples)
         return ForestModel(list(features), edges, trees)
 
-    def _grow(self, examples: DataFrame, width: int, classes: int) -> list[Tree]:
+    def _grow(self, parcels: DataFrame, width: int, classes: int) -> list[Tree]:
         random, offered = np.random.default_rng(self.seed % 2**64), math.ceil(math.sqrt(width))
         factors = random.integers(2**64, size=self.trees, dtype=np.uint64) | 1
         at_once = max(1, _MOST_COUNTS // (self.trees * offered * BINS * classes))
@@ -145,7 +150,7 @@ class Forest:
             for number, nodes in waiting.items():
                 offers = random.random((len(nodes[:at_once]), width)).argsort(axis=1)[:, :offered]
                 fronts[number] = _Front(trees[number], factors[number], nodes[:at_once], offers.T.copy())
-            for number, choices in _choose(examples, fronts, width, classes, may_split=self.depth > 0).items():
+            for number, choices in _choose(parcels, fronts, width, classes, may_split=self.depth > 0).items():
                 tree = trees[number] = trees[number].split(fronts[number].nodes, choices)
                 mixed = np.flatnonzero((np.count_nonzero(tree.counts, axis=1) > 1) & (tree.depth < self.depth))
                 waiting[number] = mixed[mixed > fronts[number].nodes[-1]]
@@ -153,6 +158,26 @@ class Forest:
         return trees
 
 
+def _in_parcels(examples: DataFrame, width: int) -> DataFrame:
+    """A row per batch of examples. Spark hands rows to Python one by one, so a pass over cached parcels starts at once.
+
+    Parcels that don't fit in memory are made again from the examples, and take no disk.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.frombuffer(batch["bins"].cast(pa.binary(width)).buffers()[1], np.uint8, len(batch) * width)
+            parts = batch["lot"].to_numpy(), batch["label"].to_numpy(), bins
+            yield pa.record_batch({name: [part.tobytes()] for name, part in zip(_PARCEL, parts)})
+
+    return examples.mapInArrow(pack, ", ".join(f"{name} binary" for name in _PARCEL))
+
+
+def _unpack(parcels: pa.Table) -> Iterator[np.ndarray]:
+    for name, kind in _PARCEL.items():
+        yield np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in parcels[name]])
+
+
 class _Front(NamedTuple):
     """The leaves of a tree that one pass tries to split, and the features they are offered.
 
@@ -166,16 +191,15 @@ class _Front(NamedTuple):
 
 
 def _choose(
-    examples: DataFrame, fronts: dict[int, _Front], width: int, classes: int, may_split: bool
+    parcels: DataFrame, fronts: dict[int, _Front], width: int, classes: int, may_split: bool
 ) -> dict[int, np.ndarray]:
-    """The :func:`_best_cuts` of each tree's front, from one pass over the examples."""
+    """The :func:`_best_cuts` of each tree's front, from one pass over the parcels of examples."""
     # Executors needn't have the library, so only plain tuples are broadcast.
     plain = {number: (tuple(tree), *rest) for number, (tree, *rest) in fronts.items()}
-    shared = examples.sparkSession.sparkContext.broadcast(plain)
+    shared = parcels.sparkSession.sparkContext.broadcast(plain)
 
     def count(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        lots, labels = table["lot"].to_numpy().view(np.uint64), table["label"].to_numpy().astype(np.int16)
-        bins = np.frombuffer(table["bins"].combine_chunks().cast(pa.binary(width)).buffers()[1], np.uint8)
+        lots, labels, bins = _unpack(table)
         runs = [(lots[at : at + _RUN], labels[at:], bins[at * width :]) for at in range(0, len(lots), _RUN)]
         for number, (tree, *rest) in shared.value.items():
             front = _Front(Tree(*tree), *rest)
@@ -189,7 +213,7 @@ def _choose(
         return _best_cuts(counts.reshape(*offers.shape, classes, BINS), offers, may_split)
 
     try:
-        return decide_by_counts(examples, count, decide)
+        return decide_by_counts(parcels, count, decide)
     finally:
         shared.destroy()
 

@@ -208,3 +208,18 @@ def test_a_run_of_training_steps_opens_only_its_own_files(spark, tmp_path, monke
     found = schedule.batches_in(range(50, 60))
     assert len(found.inputFiles()) <= 2 < len(schedule.batches.inputFiles())
     assert_same_rows(found, schedule.batches.where("step between 50 and 59"), tolerance=0)
+
+
+def test_a_forest_passes_over_a_few_cached_parcels_and_frees_them(spark, monkeypatch):
+    def recorded(rows, *steps):
+        passes.append((rows, rows.count(), rows.storageLevel))
+        return decide(rows, *steps)
+
+    passes, decide = [], forest.decide_by_counts
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        expected = Forest(trees=3, depth=2).fit(_examples(spark, 2000), ["ts"], list("xyz"))
+    monkeypatch.setattr(forest, "decide_by_counts", recorded)
+    found = Forest(trees=3, depth=2).fit(_examples(spark, 2000), ["ts"], list("xyz"))
+    assert [(count, level.useMemory, level.useDisk) for _, count, level in passes] == [(1, True, False)] * 2
+    assert not passes[0][0].storageLevel.useMemory
+    np.testing.assert_equal(found.trees, expected.trees)
