@@ -23,18 +23,36 @@ from sparksignal.operators.supervised import (
     monthly_supervised_table,
     walk_series,
 )
-from sparksignal.runtime import materialize
+from sparksignal.runtime import materialize, scratch_scope
 from sparksignal.sources.monthly_files import at_frequency, monthly_series, months_per_step
 from sparksignal.sources.results import Results
 from sparksignal.sources.tables import read_input
 
+_STEP_KEY = ("series_id", "idx")
+
 
 def fit_next_step(
     points: DataFrame, train_share: float = 0.8, depth: int = Forest.depth
 ) -> tuple[ForestModel | None, DataFrame]:
     """One forest trained on the early part of every series, and all feature rows with their ``role``."""
-    rows = materialize(chronological_split(lag_feature_table(walk_series(points)), train_share))
-    return Forest(depth=depth).fit(rows.where(has_role(TRAIN)), ["series_id", "idx"], LAG_FEATURES, "target"), rows
+    rows = materialize(_split_steps(points, train_share))
+    return _fit_steps(rows.where(has_role(TRAIN)), depth), rows
+
+
+def rank_lag_features(points: DataFrame, train_share: float = 0.8, depth: int = Forest.depth) -> DataFrame:
+    """The :func:`feature_importances` of the next-step forest. Only what it learns from is stored, until it has."""
+    with scratch_scope(points.sparkSession):
+        training = _split_steps(points, train_share).where(has_role(TRAIN))
+        model = _fit_steps(materialize(training.select(*_STEP_KEY, *LAG_FEATURES, "target")), depth)
+    return feature_importances(points.sparkSession, model, LAG_FEATURES)
+
+
+def _split_steps(points: DataFrame, train_share: float) -> DataFrame:
+    return chronological_split(lag_feature_table(walk_series(points)), train_share)
+
+
+def _fit_steps(training: DataFrame, depth: int) -> ForestModel | None:
+    return Forest(depth=depth).fit(training, _STEP_KEY, LAG_FEATURES, "target")
 
 
 def next_step(

@@ -10,7 +10,7 @@ from pytest import approx
 from sparksignal.functions.clock import instant
 from sparksignal.functions.distances import Warping
 from sparksignal.functions.hashing import xxhash64
-from sparksignal.jobs import features, market_state
+from sparksignal.jobs import direction, features, market_state
 from sparksignal.models import forest, grouped_forest, logistic, tallies
 from sparksignal.models.forest import Forest, ForestModel, feature_importances, predict_direction
 from sparksignal.models.training import Schedule
@@ -19,9 +19,11 @@ from sparksignal.operators import prototypes, strategy
 from sparksignal.operators.bars import price_series
 from sparksignal.operators.indicators import LOOKBACK, point_in_time_features, simple_returns
 from sparksignal.operators.series import Series
+from sparksignal.operators.supervised import LAG_FEATURES
+from sparksignal.plans import models
 from sparksignal.runtime import materialize, setting, shared_folder
 from sparksignal.sources.results import Results
-from sparksignal.sources.tables import table_path
+from sparksignal.sources.tables import load, table_path
 from tests.support import assert_same_rows, blocks_of, deliveries, frame, physical_plan, random_closes, records
 
 
@@ -223,3 +225,12 @@ def test_a_forest_passes_over_a_few_cached_parcels_and_frees_them(spark, monkeyp
     assert [(count, level.useMemory, level.useDisk) for _, count, level in passes] == [(1, True, False)] * 2
     assert not passes[0][0].storageLevel.useMemory
     np.testing.assert_equal(found.trees, expected.trees)
+
+
+def test_ranking_features_stores_only_the_training_matrix_and_removes_it(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(direction, "Forest", lambda depth: Forest(trees=3, depth=2))
+    model, rows = direction.fit_next_step(load(spark, odd_folder, "walk_points"))
+    scratch, stored = _own_scratch(spark, monkeypatch, tmp_path / "scratch"), _stored_by(direction, monkeypatch)
+    assert_same_rows(models.top_features(spark, odd_folder), feature_importances(spark, model, LAG_FEATURES), 0)
+    assert_same_rows(stored[0], rows.where("role = 'train'").select("series_id", "idx", *LAG_FEATURES, "target"))
+    assert not any(scratch.iterdir())
