@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from sparksignal.models import layers
 from sparksignal.sources.parameters import Tensors
@@ -75,46 +76,70 @@ def gradients(weights: Tensors, steps: np.ndarray, lengths: np.ndarray, labels:
     for layer, trace in reversed(traces.items()):
         if layer == POOLED_LAYER:
             flow = _unpool(trace, flow)
-        shift, stretch = flow.sum(axis=0), (flow * trace.standardised).sum(axis=0)
+        shift, stretch = flow.sum(axis=0), np.multiply(flow, trace.standardised, out=trace.outputs).sum(axis=0)
         found[f"norm{layer}.beta"], found[f"norm{layer}.gamma"] = shift, stretch
-        flow = flow - (shift + trace.standardised * stretch) * _shares(trace.lengths, flow.dtype)[:, None]
-        flow *= trace.active * (weights[f"norm{layer}.gamma"] / trace.deviation)
-        of_patches, own = layers.dense_gradients(weights, f"conv{layer}", trace.patches, flow)
-        found |= own
-        width = len(weights[f"conv{layer}.kernel"])
-        flow = np.zeros((trace.starts[-1] + width, of_patches.shape[1] // width), flow.dtype)
-        for offset, part in enumerate(np.split(of_patches, width, axis=1)):
-            flow[trace.starts + offset] += part
+        through_statistics = np.multiply(trace.standardised, stretch, out=trace.standardised)
+        through_statistics += shift
+        through_statistics *= _shares(trace.lengths, flow.dtype)[:, None]
+        flow -= through_statistics
+        flow *= trace.active
+        flow *= weights[f"norm{layer}.gamma"] / trace.deviation
+        kernel = weights[f"conv{layer}.kernel"]
+        found[f"conv{layer}.kernel"] = (trace.patches.T @ flow).reshape(kernel.shape)
+        found[f"conv{layer}.bias"] = flow.sum(axis=0)
+        if layer > min(CONVOLUTIONS):
+            flow = _to_inputs(trace, kernel, flow)
     return loss, found
 
 
 def _forward(
     weights: Tensors, values: np.ndarray, lengths: np.ndarray, training: bool
 ) -> tuple[np.ndarray, dict[int, _Trace]]:
-    """Each sequence's mean of the last layer's outputs."""
+    """Each sequence's mean of the last layer's outputs and, in training, what the backward pass needs."""
     traces = {}
     for layer in CONVOLUTIONS:
-        width = len(weights[f"conv{layer}.kernel"])
+        width, channels, filters = weights[f"conv{layer}.kernel"].shape
         starts, lengths = _runs(lengths, width, stride=1)
-        patches = values[starts[:, None] + np.arange(width)].reshape(len(starts), -1)
-        values = np.maximum(layers.dense(weights, f"conv{layer}", patches), 0)
+        patches = sliding_window_view(values.ravel(), width * channels)[starts * channels]
+        values = patches @ weights[f"conv{layer}.kernel"].reshape(-1, filters)
+        values += weights[f"conv{layer}.bias"]
+        np.maximum(values, np.zeros(filters, values.dtype), out=values)
         mean, variance = running = weights[f"norm{layer}.mean"], weights[f"norm{layer}.variance"]
         if training:
-            shares = _shares(lengths, values.dtype)
+            shares, active = _shares(lengths, values.dtype), values > 0
             mean = shares @ values
-            variance = shares @ (values - mean) ** 2
+        values -= mean
+        outputs = values
+        if training:
+            outputs = np.square(values)
+            variance = shares @ outputs
             for statistic, observed in zip(running, (mean, variance)):
                 statistic += (1 - (1 - _STATISTICS_RATE) ** len(lengths)) * (observed - statistic)
         deviation = np.sqrt(variance + NORM_EPSILON)
-        standardised = (values - mean) / deviation
-        outputs = weights[f"norm{layer}.gamma"] * standardised + weights[f"norm{layer}.beta"]
-        traces[layer], values = _Trace(starts, patches, values > 0, standardised, deviation, outputs, lengths), outputs
+        values /= deviation
+        np.multiply(values, weights[f"norm{layer}.gamma"], out=outputs)
+        outputs += weights[f"norm{layer}.beta"]
+        if training:
+            traces[layer] = _Trace(starts, patches, active, values, deviation, outputs, lengths)
+        values = outputs
         if layer == POOLED_LAYER:
             pairs, lengths = _runs(lengths, 2, stride=2)
-            values = np.maximum(outputs[pairs], outputs[pairs + 1])
+            values = outputs[pairs]
+            np.maximum(values, outputs[pairs + 1], out=values)
     return np.stack([own.mean(axis=0) for own in np.split(values, np.cumsum(lengths)[:-1])]), traces
 
 
+def _to_inputs(trace: _Trace, kernel: np.ndarray, upstream: np.ndarray) -> np.ndarray:
+    """The gradient of a convolution's inputs: each step adds up that of the patches it is in."""
+    width, channels, _ = kernel.shape
+    downstream, part = np.zeros((2, trace.starts[-1] + width, channels), upstream.dtype)
+    of_patches = np.matmul(upstream, kernel.reshape(width * channels, -1).T, out=trace.patches)
+    for offset, own in enumerate(np.split(of_patches, width, axis=1)):
+        part[trace.starts] = own
+        downstream[offset:] += part[: len(part) - offset]
+    return downstream
+
+
 def _runs(lengths: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of ``width`` steps start that lie within one sequence, and how many each sequence has."""
     counts = (lengths - width) // stride + 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -180,6 +182,18 @@ def test_network_gradients():
     _assert_gradients(odd_tables.tensors(), lambda weights: convnet.gradients(weights, steps, lengths, labels))
 
 
+def test_a_training_step_of_the_network_reuses_its_arrays():
+    weights, lengths = convnet.initial_weights(1, 6, seed=1), np.full(32, 60)
+    steps = np.random.default_rng(1).normal(size=(lengths.sum(), 1)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        convnet.gradients(weights, steps, lengths, np.arange(32) % 6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 7000 * len(steps)
+
+
 def _encoder_with_output() -> dict:
     output = {"class.kernel": np.random.default_rng(1).normal(size=(32, 2)), "class.bias": np.array([0.1, 0.3])}
     return odd_tables.encoder_tensors() | output
