@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparksignal.functions.clock import instant, period_start
 from sparksignal.operators.bars import current_bars
 from sparksignal.operators.forecasts import score_outcomes
-from sparksignal.operators.keyed import latest
+from sparksignal.operators.keyed import Lookup, latest
 from sparksignal.operators.metrics import accuracy
-from sparksignal.runtime import checkpoint
+from sparksignal.runtime import checkpoint, materialize
 from sparksignal.sources.results import MergeTable
 from sparksignal.streaming.carry import Carry, Step
 from sparksignal.streaming.feed import FILES_PER_BATCH, oldest_open_bar, read_feed, run, timely_bars
@@ -48,6 +48,7 @@ def stream_live_accuracy(
     def advance(step: Step) -> DataFrame:
         reached = (min(readings[name] for name in reaches) for readings in (step.before, step.after))
         rows = step.carried.union(_within_reach(step, parked, *reached))
+        rows = materialize(_still_needed(rows, step.settled_before))
         bars = rows.where("bar_id is not null").select(*bar_stream.columns)
         days = _daily_accuracy(rows.where("score_id is not null"), bars)
         table.upsert(checkpoint(days), ["model", "day"], name=step.name)
@@ -70,6 +71,25 @@ def _within_reach(step: Step, parked: MergeTable, before: datetime, after: datet
     return waiting.union(step.arrivals).where(~is_ahead)
 
 
+def _still_needed(rows: DataFrame, settled_before: Column) -> DataFrame:
+    """Leave out, without a shuffle of the rows, the settled bars that no forecast will be compared with.
+
+    A month's last close is sure to stand if no delivery for its time or a later one lacks a price. A symbol's rows
+    are needed from the last such close before both its first forecast and its first open bar.
+    """
+    months = rows.groupBy("symbol", period_start("ts", "month")).agg(
+        F.expr("min(ts) as start"),
+        F.expr("min(nvl2(score_id, ts, null)) as forecast"),
+        F.expr("max(nvl2(close, ts, null)) as priced"),
+        F.expr("max(if(score_id is null and close is null, ts, null)) as unpriced"),
+    )
+    months = months.withColumn("bound", F.least(F.min("forecast").over(Window.partitionBy("symbol")), settled_before))
+    sure_close = F.expr("max(if(priced < bound and (unpriced >= priced) is not true, priced, null)) as needed_from")
+    symbols = months.groupBy("symbol").agg(sure_close, F.expr("min(start) as start"))
+    shortened = Lookup(symbols.where("start < needed_from").drop("start"), ["symbol"])
+    return shortened.join(rows, "left").where("(ts < needed_from) is not true").drop("needed_from")
+
+
 def _daily_accuracy(scores: DataFrame, bars: DataFrame) -> DataFrame:
     """A row for every model and day with a forecast, so that a day whose outcomes were corrected away is blanked."""
     day = period_start("ts", "day").alias("day")

@@ -270,3 +270,30 @@ def test_macd_stores_state_only_for_carried_bars_and_groups_nothing_by_key(spark
     assert macd.stream_macd(spark, feed.folder, output, period="year").count() == 200
     assert with_state == [_most_carried(spark, output)]
     assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
+def test_live_accuracy_matches_forecasts_only_with_the_bars_they_need(spark, tmp_path, output, monkeypatch):
+    def recorded(scores, feed):
+        matched.update(feed.groupBy("symbol").count().collect())
+        return outcomes(scores, feed)
+
+    start, ts = datetime(2024, 1, 1), datetime(2024, 4, 1)
+    closes = {"plain": [50] * 90 + [10, 20], "blanked": [10] * 90 + [50, 20], "unscored": [10] * 92}
+    rows = [row for at, name in enumerate(closes) for row in deliveries(name, closes[name], 100 * at, start)]
+    rows += deliveries("blanked", [None], 1000, ts - timedelta(days=1))
+    forecast = {"ts": ts, "fold": 1, "p_up": 0.9, "scored_at": ts - timedelta(minutes=1)}
+    forecasts = [{"score_id": at, "model": name, "symbol": name, **forecast} for at, name in enumerate(closes)][:2]
+    later = ts + timedelta(days=5)
+    rows += deliveries("clock", [10], 2000, later)
+    forecasts += [{**forecasts[0], "score_id": 9, "symbol": "clock", "ts": later, "scored_at": later - timedelta(1)}]
+    feeds = [
+        Feed(tmp_path / "scores", "model_scores", forecasts, "scored_at", [datetime.max]),
+        Feed(tmp_path / "bars", "bars", rows, "received_at", [datetime.max]),
+    ]
+    for feed in feeds:
+        feed.deliver(1)
+    matched, outcomes = {}, accuracy.score_outcomes
+    monkeypatch.setattr(accuracy, "score_outcomes", recorded)
+    found = accuracy.stream_live_accuracy(spark, *(feed.folder for feed in feeds), output)
+    assert sorted(found.collect()) == [("blanked", ts.date(), 1, 1, 1.0), ("plain", ts.date(), 1, 1, 1.0)]
+    assert matched == {"plain": 2, "blanked": 1 + 31 + 1 + 1, "unscored": 1, "clock": 1}
